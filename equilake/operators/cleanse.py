@@ -33,25 +33,32 @@ BAR_COLUMNS = [
 CLEAN_DAILY_BARS_SQL = """
 WITH v AS (
   SELECT upper(trim(symbol)) AS symbol, data_timestamp, source, ingestion_timestamp, sequence_id,
-         CASE WHEN isnan(open_price) OR open_price <= 0 THEN NULL ELSE open_price END AS o,
-         CASE WHEN isnan(high_price) OR high_price <= 0 THEN NULL ELSE high_price END AS h,
-         CASE WHEN isnan(low_price) OR low_price <= 0 THEN NULL ELSE low_price END AS l,
+         CASE WHEN (NOT isfinite(open_price) AND NOT isinf(open_price)) OR open_price <= 0 THEN NULL ELSE open_price END AS o,
+         CASE WHEN (NOT isfinite(high_price) AND NOT isinf(high_price)) OR high_price <= 0 THEN NULL ELSE high_price END AS h,
+         CASE WHEN (NOT isfinite(low_price) AND NOT isinf(low_price)) OR low_price <= 0 THEN NULL ELSE low_price END AS l,
          close_price AS c,
          CASE WHEN volume IS NULL OR volume < 0 THEN 0 ELSE volume END AS volume,
          value, bid_price, ask_price
   FROM bronze_prices
-  WHERE is_valid AND close_price IS NOT NULL AND NOT isnan(close_price) AND close_price > 0
+  WHERE is_valid AND close_price IS NOT NULL AND NOT (NOT isfinite(close_price) AND NOT isinf(close_price))
+        AND close_price > 0
+), f AS (
+  SELECT symbol, data_timestamp, source, ingestion_timestamp, sequence_id,
+         coalesce(o, c) AS open,
+         CASE WHEN h IS NULL OR h < c THEN c ELSE h END AS high,
+         CASE WHEN l IS NULL OR l > c THEN c ELSE l END AS low,
+         c AS close, volume, value, bid_price, ask_price
+  FROM v
 ), r AS (
   SELECT *, row_number() OVER (PARTITION BY symbol, data_timestamp ORDER BY
          CASE source WHEN 'SSI' THEN 0 WHEN 'VNDIRECT' THEN 1 WHEN 'TCBS' THEN 2 ELSE 3 END,
-         ingestion_timestamp DESC, sequence_id DESC NULLS LAST) AS rn
-  FROM v
+         ingestion_timestamp DESC, sequence_id DESC NULLS LAST,
+         open DESC, high DESC, low DESC, close DESC, volume DESC, value DESC NULLS LAST,
+         bid_price DESC NULLS LAST, ask_price DESC NULLS LAST) AS rn
+  FROM f
 )
 SELECT symbol, data_timestamp AS timestamp, CAST(data_timestamp AS DATE) AS trade_date, source,
-       coalesce(o, c) AS open,
-       CASE WHEN h IS NULL OR h < c THEN c ELSE h END AS high,
-       CASE WHEN l IS NULL OR l > c THEN c ELSE l END AS low,
-       c AS close, volume, value, bid_price, ask_price, ingestion_timestamp
+       open, high, low, close, volume, value, bid_price, ask_price, ingestion_timestamp
 FROM r WHERE rn = 1
 """
 
@@ -112,16 +119,18 @@ def choose_one_per_day(df: DataFrame, priority=market.SOURCE_PRIORITY) -> DataFr
     """One row per symbol and data_timestamp.
 
     Preference: source priority, then latest ingestion, then highest
-    sequence id (nulls last). Expressed as ``max_by`` over a sort key so the
-    choice is a partial/final hash aggregate.
+    sequence id (nulls last). Rows still tied are compared on their values,
+    highest first, so the choice never depends on row order. Expressed as
+    ``max_by`` over a sort key so the choice is a partial/final hash aggregate.
     """
+    payload = [c for c in df.columns if c not in ("symbol", "data_timestamp")]
     order_key = F.struct(
         (-priority_rank(F.col("source"), priority)).alias("p"),
         F.col("ingestion_timestamp").alias("i"),
         F.col("sequence_id").isNotNull().alias("has_seq"),
         F.col("sequence_id").alias("s"),
+        F.struct(*[c for c in payload if c not in ("source", "ingestion_timestamp", "sequence_id")]).alias("tie"),
     )
-    payload = [c for c in df.columns if c not in ("symbol", "data_timestamp")]
     chosen = df.groupBy("symbol", "data_timestamp").agg(
         F.max_by(F.struct(*payload), order_key).alias("row")
     )

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equilake import market
+from equilake.operators.cleanse import CLEAN_DAILY_BARS_SQL as _BARS
 
 
 def series_window(key: str = "symbol", order: str = "timestamp"):
@@ -272,3 +273,163 @@ def price_change(bars: DataFrame) -> DataFrame:
             "price_limit_down": F.col("prev_close") * market.PRICE_LIMIT_DOWN,
         }
     )
+
+
+# --- reference SQL (DuckDB) over the bronze_prices table ----------------------
+
+_W = "PARTITION BY symbol ORDER BY timestamp"
+
+
+def _frame(n: int) -> str:
+    return f"({_W} ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+
+
+MOVING_AVERAGES_SQL = f"""
+WITH bars AS ({_BARS}), a AS (
+  SELECT symbol, timestamp,
+    avg(close) OVER {_frame(5)} AS sma_5, avg(close) OVER {_frame(10)} AS sma_10,
+    avg(close) OVER {_frame(20)} AS sma_20, avg(close) OVER {_frame(50)} AS sma_50,
+    avg(close) OVER {_frame(200)} AS sma_200,
+    avg(close) OVER {_frame(12)} AS ema_12, avg(close) OVER {_frame(26)} AS ema_26
+  FROM bars
+), b AS (SELECT *, ema_12 - ema_26 AS macd FROM a)
+SELECT *, avg(macd) OVER {_frame(9)} AS macd_signal,
+       macd - avg(macd) OVER {_frame(9)} AS macd_histogram
+FROM b
+"""
+
+RSI_SQL = f"""
+WITH bars AS ({_BARS}), c AS (
+  SELECT symbol, timestamp, coalesce(close - lag(close) OVER ({_W}), 0) AS chg FROM bars
+), g AS (
+  SELECT symbol, timestamp,
+    avg(CASE WHEN chg > 0 THEN chg ELSE 0 END) OVER {_frame(14)} AS avg_gain,
+    avg(CASE WHEN chg < 0 THEN -chg ELSE 0 END) OVER {_frame(14)} AS avg_loss
+  FROM c
+)
+SELECT symbol, timestamp, avg_gain, avg_loss,
+  100 - 100 / (1 + CASE WHEN avg_loss = 0 THEN 100 ELSE avg_gain / avg_loss END) AS rsi_14
+FROM g
+"""
+
+BOLLINGER_BANDS_SQL = f"""
+WITH bars AS ({_BARS}), s AS (
+  SELECT symbol, timestamp, close, avg(close) OVER {_frame(20)} AS m, stddev_samp(close) OVER {_frame(20)} AS sd
+  FROM bars
+), b AS (SELECT *, m + 2 * sd AS up, m - 2 * sd AS lo FROM s)
+SELECT symbol, timestamp, m AS bb_middle, up AS bb_upper, lo AS bb_lower,
+  CASE WHEN m <> 0 THEN (up - lo) / m END AS bb_width,
+  CASE WHEN up IS NULL OR up = lo THEN 0.5 ELSE (close - lo) / (up - lo) END AS bb_position
+FROM b
+"""
+
+STOCHASTIC_OSCILLATOR_SQL = f"""
+WITH bars AS ({_BARS}), s AS (
+  SELECT symbol, timestamp, close, min(low) OVER {_frame(14)} AS lo, max(high) OVER {_frame(14)} AS hi FROM bars
+), k AS (
+  SELECT symbol, timestamp, CASE WHEN hi = lo THEN 50.0 ELSE 100 * (close - lo) / (hi - lo) END AS stoch_k FROM s
+)
+SELECT symbol, timestamp, stoch_k, avg(stoch_k) OVER {_frame(3)} AS stoch_d FROM k
+"""
+
+AVERAGE_TRUE_RANGE_SQL = f"""
+WITH bars AS ({_BARS}), p AS (
+  SELECT symbol, timestamp, high, low, lag(close) OVER ({_W}) AS pc FROM bars
+), t AS (
+  SELECT symbol, timestamp,
+    CASE WHEN pc IS NOT NULL THEN greatest(high - low, abs(high - pc), abs(low - pc)) END AS true_range
+  FROM p
+)
+SELECT symbol, timestamp, true_range, avg(true_range) OVER {_frame(14)} AS atr_14 FROM t
+"""
+
+VOLUME_INDICATORS_SQL = f"""
+WITH bars AS ({_BARS}), p AS (
+  SELECT symbol, timestamp, volume, avg(volume) OVER {_frame(20)} AS volume_sma_20,
+    CASE WHEN close > lag(close) OVER ({_W}) THEN volume
+         WHEN close < lag(close) OVER ({_W}) THEN -volume ELSE 0 END AS signed
+  FROM bars
+)
+SELECT symbol, timestamp, volume_sma_20,
+  CASE WHEN volume_sma_20 > 0 THEN volume / volume_sma_20 ELSE 1.0 END AS volume_ratio,
+  CAST(sum(signed) OVER ({_W} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) AS on_balance_volume
+FROM p
+"""
+
+RETURNS_VOLATILITY_SQL = f"""
+WITH bars AS ({_BARS}), r AS (
+  SELECT symbol, timestamp,
+    close / lag(close, 1) OVER ({_W}) - 1 AS returns_1d,
+    close / lag(close, 5) OVER ({_W}) - 1 AS returns_5d,
+    close / lag(close, 21) OVER ({_W}) - 1 AS returns_21d,
+    close / lag(close, 63) OVER ({_W}) - 1 AS returns_63d,
+    close / lag(close, 252) OVER ({_W}) - 1 AS returns_252d
+  FROM bars
+)
+SELECT *, stddev_samp(returns_1d) OVER {_frame(10)} * sqrt(252) AS volatility_10d,
+  stddev_samp(returns_1d) OVER {_frame(30)} * sqrt(252) AS volatility_30d,
+  stddev_samp(returns_1d) OVER {_frame(60)} * sqrt(252) AS volatility_60d
+FROM r
+"""
+
+MONEY_FLOW_INDEX_SQL = f"""
+WITH bars AS ({_BARS}), t AS (
+  SELECT symbol, timestamp, volume, (high + low + close) / 3 AS tp FROM bars
+), f AS (
+  SELECT symbol, timestamp, tp * volume AS flow, tp, lag(tp) OVER ({_W}) AS ptp FROM t
+), s AS (
+  SELECT symbol, timestamp,
+    sum(CASE WHEN tp > ptp THEN flow ELSE 0 END) OVER {_frame(14)} AS up,
+    sum(CASE WHEN tp < ptp THEN flow ELSE 0 END) OVER {_frame(14)} AS down
+  FROM f
+)
+SELECT symbol, timestamp, CASE WHEN up + down = 0 THEN 50.0 ELSE 100 * up / (up + down) END AS money_flow_index FROM s
+"""
+
+SILVER_DERIVED_FIELDS_SQL = f"""
+WITH bars AS ({_BARS}), p AS (SELECT *, lag(close) OVER ({_W}) AS prev_close FROM bars)
+SELECT symbol, timestamp, prev_close, close - prev_close AS price_change,
+  CASE WHEN prev_close > 0 THEN (close - prev_close) / prev_close ELSE 0.0 END AS price_change_pct,
+  prev_close * 1.07 AS price_limit_up, prev_close * 0.93 AS price_limit_down,
+  CASE WHEN volume > 0 THEN (high + low + close) / 3 ELSE close END AS vwap,
+  ask_price - bid_price AS bid_ask_spread,
+  CASE WHEN close <> 0 THEN (ask_price - bid_price) / close END AS bid_ask_spread_pct
+FROM p
+"""
+
+PRICE_LIMIT_BREACHES_SQL = f"""
+WITH bars AS ({_BARS}), p AS (SELECT *, lag(close) OVER ({_W}) AS prev_close FROM bars)
+SELECT symbol, timestamp, prev_close, close, close / prev_close - 1 AS change_pct
+FROM p WHERE prev_close IS NOT NULL AND (close > prev_close * 1.07 OR close < prev_close * 0.93)
+"""
+
+LATEST_BAR_SQL = f"""
+WITH bars AS ({_BARS})
+SELECT symbol, trade_date, open, high, low, close, volume, value, source FROM bars
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY timestamp DESC) = 1
+"""
+
+SYMBOL_STATISTICS_SQL = f"""
+WITH bars AS ({_BARS})
+SELECT symbol, count(*) AS bars, min(trade_date) AS first_date, max(trade_date) AS last_date,
+  arg_min(close, timestamp) AS first_close, arg_max(close, timestamp) AS last_close,
+  min(close) AS min_close, max(close) AS max_close, avg(close) AS avg_close,
+  arg_max(close, timestamp) / arg_min(close, timestamp) - 1 AS period_return,
+  avg(volume) AS avg_volume, sum(value) AS total_value
+FROM bars GROUP BY symbol
+"""
+
+TOP_MOVERS_SQL = f"""
+WITH bars AS ({_BARS}), c AS (
+  SELECT *, close / lag(close) OVER ({_W}) - 1 AS change FROM bars
+), m AS (
+  SELECT trade_date, 'volume' AS criterion, symbol, CAST(volume AS DOUBLE) AS metric, -CAST(volume AS DOUBLE) AS k FROM c
+  UNION ALL SELECT trade_date, 'value', symbol, value, -value FROM c WHERE value IS NOT NULL AND isfinite(value)
+  UNION ALL SELECT trade_date, 'gain', symbol, change, -change FROM c WHERE change IS NOT NULL
+  UNION ALL SELECT trade_date, 'loss', symbol, change, change FROM c WHERE change IS NOT NULL
+), r AS (
+  SELECT trade_date, criterion, CAST(row_number() OVER (PARTITION BY trade_date, criterion ORDER BY k, symbol) AS INTEGER) AS rank,
+    symbol, metric FROM m
+)
+SELECT * FROM r WHERE rank <= 10
+"""

@@ -147,7 +147,7 @@ def top_movers(spark, root, n: int = 10):
     b = b.withColumn("change", ind.guarded_div(F.col("close"), ind.prev("close")) - 1.0)
     criteria = {
         "volume": (F.col("volume").cast("double"), True),
-        "value": (F.col("value"), True),
+        "value": (F.when(~F.isnan("value"), F.col("value")), True),
         "gain": (F.col("change"), True),
         "loss": (F.col("change"), False),
     }
