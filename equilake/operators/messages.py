@@ -28,7 +28,8 @@ MARKET_TOPICS = [t for t, r in market.ROUTES.items() if r == "market_data"]
 MARKET_TYPES = ("tick", "bar", "index")
 MARKET_NUMBERS = ("open_price", "high_price", "low_price", "close_price", "volume", "value")
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def as_instant(wall: Column) -> Column:
@@ -38,12 +39,12 @@ def as_instant(wall: Column) -> Column:
     as UTC keeps window alignment on the exchange clock whatever the session
     time zone is.
     """
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _EPOCH, wall))
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), wall))
 
 
 def as_wall(instant: Column) -> Column:
     """Inverse of :func:`as_instant`."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _EPOCH)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
 
 
 def tick_order() -> Column:

@@ -81,19 +81,19 @@ def _data(path: str):
     return f"$.data.{path}"
 
 
-def tick_rows(parsed: DataFrame) -> DataFrame:
-    """Valid ticks of topic market.ticks as flat typed rows."""
+def tick_rows(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Valid ticks of topic market.ticks as flat typed rows (plus ``keep`` columns)."""
     v = F.col("_v")
     close = json_double(v, _data("close_price"))
     volume = json_double(v, _data("volume"))
-    keep = (
+    wanted = (
         F.col("env_ok")
         & (F.col("topic") == "market.ticks")
         & (F.col("message_type") == "tick")
         & (close > 0)
         & (volume >= 0)
     )
-    return parsed.where(keep).select(
+    return parsed.where(wanted).select(
         "kafka_partition",
         "kafka_offset",
         "symbol",
@@ -107,10 +107,11 @@ def tick_rows(parsed: DataFrame) -> DataFrame:
         json_double(v, _data("value")).alias("value"),
         "sequence_id",
         "broker_time",
+        *keep,
     )
 
 
-def signal_rows(parsed: DataFrame) -> DataFrame:
+def signal_rows(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Trading-signal records as typed rows with a validity flag."""
     v = F.col("_v")
     action = json_string(v, _data("action"))
@@ -126,8 +127,8 @@ def signal_rows(parsed: DataFrame) -> DataFrame:
         & (price_node.isNull() | (price >= 0))
         & (qty_node.isNull() | (quantity >= 0))
     )
-    keep = F.col("env_ok") & (F.col("topic") == "trading.signals") & (F.col("message_type") == "signal")
-    return parsed.where(keep).select(
+    wanted = F.col("env_ok") & (F.col("topic") == "trading.signals") & (F.col("message_type") == "signal")
+    return parsed.where(wanted).select(
         "kafka_partition",
         "kafka_offset",
         "symbol",
@@ -142,6 +143,7 @@ def signal_rows(parsed: DataFrame) -> DataFrame:
         "topic",
         "message_key",
         "message_value",
+        *keep,
     )
 
 
@@ -153,7 +155,7 @@ def numeric_map(node) -> "F.Column":
     return F.coalesce(typed, F.create_map().cast("map<string,double>"))
 
 
-def risk_rows(parsed: DataFrame) -> DataFrame:
+def risk_rows(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Risk-event records as typed rows with metrics and a validity flag."""
     v = F.col("_v")
     event_type = json_string(v, _data("event_type"))
@@ -165,8 +167,8 @@ def risk_rows(parsed: DataFrame) -> DataFrame:
         & severity.isin(*market.RISK_SEVERITIES)
         & ((F.col("symbol") == market.PORTFOLIO_SYMBOL) | F.col("symbol").rlike(market.SYMBOL_PATTERN))
     )
-    keep = F.col("env_ok") & (F.col("topic") == "risk.events") & (F.col("message_type") == "risk")
-    return parsed.where(keep).select(
+    wanted = F.col("env_ok") & (F.col("topic") == "risk.events") & (F.col("message_type") == "risk")
+    return parsed.where(wanted).select(
         "kafka_partition",
         "kafka_offset",
         "symbol",
@@ -180,6 +182,7 @@ def risk_rows(parsed: DataFrame) -> DataFrame:
         "topic",
         "message_key",
         "message_value",
+        *keep,
     )
 
 
