@@ -11,18 +11,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equilake import market
-from equilake.functions.columns import (
-    is_json_integer,
-    is_json_number,
-    is_json_object,
-    is_json_string,
-    json_double,
-    json_field,
-    json_integer,
-    json_string,
-    trading_session,
+from equilake.functions.columns import trading_session
+from equilake.sources.messages import (
+    drop_redeliveries,
+    is_number_kind,
+    is_present_kind,
+    is_string_kind,
+    not_late,
+    parse_envelope,
+    tick_rows,
 )
-from equilake.sources.messages import drop_redeliveries, not_late, parse_envelope, tick_rows
 
 MARKET_TOPICS = [t for t, r in market.ROUTES.items() if r == "market_data"]
 MARKET_TYPES = ("tick", "bar", "index")
@@ -61,10 +59,6 @@ def tick_order() -> Column:
 # --- validation and routing -------------------------------------------------
 
 
-def _present(node: Column) -> Column:
-    return node.isNotNull() & (F.schema_of_variant(node) != F.lit("NULL"))
-
-
 def _code(cond: Column, code: str) -> Column:
     return F.when(F.coalesce(cond, F.lit(False)), F.lit(code))
 
@@ -72,34 +66,34 @@ def _code(cond: Column, code: str) -> Column:
 def validate_messages(records: DataFrame) -> DataFrame:
     """Check each record against the envelope and per-type contracts; list violations."""
     parsed = parse_envelope(records)
-    v = F.col("_v")
+    k = {f: F.col(f"k_{f}") for f in ("source", "symbol", "timestamp", "message_type", "sequence_id")}
+    data = F.col("_e.data")
+    data_present = data.isNotNull() & ~F.is_variant_null(data)
     codes: list[Column] = []
-    fields = {name: json_field(v, f"$.{name}") for name in market.ENVELOPE_KEYS}
-    for name in ("source", "symbol", "timestamp", "message_type", "data"):
-        codes.append(_code(~_present(fields[name]), f"missing:{name}"))
+    for name in ("source", "symbol", "timestamp", "message_type"):
+        codes.append(_code(~is_present_kind(k[name]), f"missing:{name}"))
+    codes.append(_code(~data_present, "missing:data"))
     for name in ("source", "symbol", "message_type"):
-        codes.append(_code(_present(fields[name]) & ~is_json_string(fields[name]), f"type:{name}"))
-    codes.append(_code(_present(fields["data"]) & ~is_json_object(fields["data"]), "type:data"))
+        codes.append(_code(is_present_kind(k[name]) & ~is_string_kind(k[name]), f"type:{name}"))
+    codes.append(_code(data_present & ~F.col("_data_is_object"), "type:data"))
+    seq_present = is_present_kind(k["sequence_id"])
     codes.append(
-        _code(_present(fields["sequence_id"]) & ~is_json_integer(fields["sequence_id"]), "type:sequence_id")
+        _code(seq_present & ~(is_number_kind(k["sequence_id"]) & F.col("sequence_is_integer")), "type:sequence_id")
     )
-    codes.append(_code(_present(fields["timestamp"]) & F.col("event_time").isNull(), "type:timestamp"))
+    codes.append(_code(is_present_kind(k["timestamp"]) & F.col("event_time").isNull(), "type:timestamp"))
 
-    mtype = json_string(v, "$.message_type")
-    symbol = json_string(v, "$.symbol")
-    has_data = is_json_object(fields["data"])
-
-    def node(name):
-        return json_field(v, f"$.data.{name}")
+    mtype = F.col("message_type")
+    symbol = F.col("symbol")
+    has_data = F.col("_data_is_object")
 
     def number_checks(names, lo=None, hi=None, required=()):
         out = []
         for name in names:
-            n = node(name)
+            kind = F.col(f"pk_{name}")
             if name in required:
-                out.append(_code(~_present(n), f"missing:{name}"))
-            out.append(_code(_present(n) & ~is_json_number(n), f"type:{name}"))
-            d = F.when(is_json_number(n), F.try_variant_get(n, "$", "double"))
+                out.append(_code(~is_present_kind(kind), f"missing:{name}"))
+            out.append(_code(is_present_kind(kind) & ~is_number_kind(kind), f"type:{name}"))
+            d = F.col(f"pn_{name}")
             bad = F.lit(False)
             if lo is not None:
                 bad = bad | (d < lo)
@@ -108,16 +102,13 @@ def validate_messages(records: DataFrame) -> DataFrame:
             out.append(_code(bad, f"range:{name}"))
         return out
 
-    def enum_check(name, allowed, required=True):
-        n = node(name)
-        text = F.when(is_json_string(n), F.try_variant_get(n, "$", "string"))
-        out = [
-            _code(_present(n) & ~is_json_string(n), f"type:{name}"),
+    def enum_check(name, allowed):
+        kind, text = F.col(f"pk_{name}"), F.col(f"ps_{name}")
+        return [
+            _code(~is_present_kind(kind), f"missing:{name}"),
+            _code(is_present_kind(kind) & ~is_string_kind(kind), f"type:{name}"),
             _code(text.isNotNull() & ~text.isin(*allowed), f"enum:{name}"),
         ]
-        if required:
-            out.append(_code(~_present(n), f"missing:{name}"))
-        return out
 
     pattern_bad = symbol.isNotNull() & ~symbol.rlike(market.SYMBOL_PATTERN)
     market_codes = number_checks(MARKET_NUMBERS, lo=0.0, required=("close_price", "volume")) + [
@@ -133,16 +124,9 @@ def validate_messages(records: DataFrame) -> DataFrame:
         enum_check("event_type", market.RISK_EVENT_TYPES)
         + enum_check("severity", market.RISK_SEVERITIES)
         + [
-            _code(
-                is_json_string(fields["source"]) & (json_string(v, "$.source") != market.RISK_SOURCE),
-                "enum:source",
-            ),
-            _code(
-                symbol.isNotNull()
-                & (symbol != market.PORTFOLIO_SYMBOL)
-                & ~symbol.rlike(market.SYMBOL_PATTERN),
-                "pattern:symbol",
-            ),
+            _code(F.col("source").isNotNull() & (F.col("source") != market.RISK_SOURCE), "enum:source"),
+            _code(symbol.isNotNull() & (symbol != market.PORTFOLIO_SYMBOL) & ~symbol.rlike(market.SYMBOL_PATTERN),
+                  "pattern:symbol"),
         ]
     )
 
@@ -157,7 +141,7 @@ def validate_messages(records: DataFrame) -> DataFrame:
 
     keys = F.json_object_keys("message_value")
     extras = F.transform(
-        F.filter(keys, lambda k: ~k.isin(*market.ENVELOPE_KEYS)), lambda k: F.concat(F.lit("extra:"), k)
+        F.filter(keys, lambda key: ~key.isin(*market.ENVELOPE_KEYS)), lambda key: F.concat(F.lit("extra:"), key)
     )
     found = F.array_sort(F.array_distinct(F.array_compact(F.concat(F.array(*codes), F.coalesce(extras, F.array())))))
     errors = F.when(F.col("_is_object"), found).otherwise(F.array(F.lit("unparsable")))
@@ -237,18 +221,15 @@ def market_ticks(parsed: DataFrame) -> DataFrame:
 
 def latest_prices(parsed: DataFrame) -> DataFrame:
     """Last tick price and running total volume per symbol, in event-time order."""
-    v = F.col("_v")
-    order = F.struct(
-        "event_time", F.col("sequence_id"), "kafka_partition", "kafka_offset"
-    )
+    order = F.struct("event_time", F.col("sequence_id"), "kafka_partition", "kafka_offset")
     ticks = market_ticks(parsed).select(
         "symbol",
         "event_time",
         "sequence_id",
         "kafka_partition",
         "kafka_offset",
-        F.coalesce(json_double(v, "$.data.close_price"), F.lit(0.0)).alias("_price"),
-        F.coalesce(json_integer(v, "$.data.volume"), F.lit(0).cast("bigint")).alias("_volume"),
+        F.coalesce(F.col("pn_close_price"), F.lit(0.0)).alias("_price"),
+        F.coalesce(F.col("pn_volume").cast("bigint"), F.lit(0).cast("bigint")).alias("_volume"),
     )
     return ticks.groupBy("symbol").agg(
         F.max_by("_price", order).alias("last_price"),
@@ -260,15 +241,14 @@ def latest_prices(parsed: DataFrame) -> DataFrame:
 
 def active_signals(parsed: DataFrame) -> DataFrame:
     """Most recent signal per symbol with HOLD / 0 / 'unknown' defaults."""
-    v = F.col("_v")
     sig = parsed.where(
         F.col("env_ok") & (F.col("topic") == "trading.signals") & (F.col("message_type") == "signal")
     )
     row = F.struct(
-        F.coalesce(json_string(v, "$.data.action"), F.lit("HOLD")).alias("action"),
-        F.coalesce(json_double(v, "$.data.confidence"), F.lit(0.0)).alias("confidence"),
-        F.coalesce(json_string(v, "$.data.strategy"), F.lit("unknown")).alias("strategy"),
-        json_double(v, "$.data.price").alias("price"),
+        F.coalesce(F.col("ps_action"), F.lit("HOLD")).alias("action"),
+        F.coalesce(F.col("pn_confidence"), F.lit(0.0)).alias("confidence"),
+        F.coalesce(F.col("ps_strategy"), F.lit("unknown")).alias("strategy"),
+        F.col("pn_price").alias("price"),
         F.col("event_time"),
     )
     order = F.struct("event_time", F.col("sequence_id"), "kafka_partition", "kafka_offset")
@@ -277,9 +257,6 @@ def active_signals(parsed: DataFrame) -> DataFrame:
 
 def portfolio_metrics(parsed: DataFrame) -> DataFrame:
     """Latest value of each metric over PORTFOLIO risk events."""
-    from equilake.sources.messages import numeric_map
-
-    v = F.col("_v")
     ev = parsed.where(
         F.col("env_ok")
         & (F.col("topic") == "risk.events")
@@ -290,7 +267,7 @@ def portfolio_metrics(parsed: DataFrame) -> DataFrame:
         "event_time",
         "kafka_partition",
         "kafka_offset",
-        F.explode(numeric_map(json_field(v, "$.data.metrics"))).alias("metric", "value"),
+        F.explode("metrics_map").alias("metric", "value"),
     )
     order = F.struct("event_time", "kafka_partition", "kafka_offset")
     return obs.groupBy("metric").agg(

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equilake.context import read_table
+from equilake.context import read_table, spread
 from equilake.operators import messages as msg
 from equilake.plans.bars import bars
 from equilake.sources.messages import drop_redeliveries, not_late, parse_envelope, risk_rows, signal_rows, tick_rows
@@ -21,7 +21,8 @@ RISK_COLUMNS = ["kafka_partition", "kafka_offset", "symbol", "event_time", "even
 
 
 def records(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "market_messages")
+    """Landed bus records, spread over the cores before JSON decoding."""
+    return spread(read_table(spark, root, "market_messages"))
 
 
 def parsed(spark, root, dedup: bool = False) -> DataFrame:
@@ -94,28 +95,22 @@ def portfolio_metrics(spark, root):
 
 def recent_signals(spark, root, n: int = 100):
     p = parsed(spark, root, dedup=True)
-    v = F.col("_v")
-    from equilake.functions.columns import json_double, json_string
-
     sig = p.where(F.col("env_ok") & (F.col("topic") == "trading.signals") & (F.col("message_type") == "signal")).select(
         "symbol", "event_time", "kafka_partition", "kafka_offset",
         F.col("source").alias("strategy"),
-        json_string(v, "$.data.action").alias("action"),
-        json_double(v, "$.data.confidence").alias("confidence"),
-        json_double(v, "$.data.price").alias("price"),
+        F.col("ps_action").alias("action"),
+        F.col("pn_confidence").alias("confidence"),
+        F.col("pn_price").alias("price"),
     )
     return msg.top_recent(sig, n).select("rank", "symbol", "event_time", "strategy", "action", "confidence", "price")
 
 
 def recent_alerts(spark, root, n: int = 50):
     p = parsed(spark, root, dedup=True)
-    v = F.col("_v")
-    from equilake.functions.columns import json_string
-
     ev = p.where(F.col("env_ok") & (F.col("topic") == "risk.events") & (F.col("message_type") == "risk")).select(
         "symbol", "event_time", "kafka_partition", "kafka_offset",
-        json_string(v, "$.data.event_type").alias("event_type"),
-        json_string(v, "$.data.severity").alias("severity"),
+        F.col("ps_event_type").alias("event_type"),
+        F.col("ps_severity").alias("severity"),
     )
     return msg.top_recent(ev, n).select("rank", "symbol", "event_time", "event_type", "severity")
 

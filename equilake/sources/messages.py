@@ -8,45 +8,101 @@ batch jobs and in Structured Streaming.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from equilake import market
-from equilake.functions.columns import (
-    is_json_object,
-    is_json_string,
-    iso_local_timestamp,
-    json_double,
-    json_field,
-    json_integer,
-    json_string,
-)
+from equilake.functions.columns import iso_local_timestamp
 
 BUS_COLUMNS = ["topic", "kafka_partition", "kafka_offset", "message_key", "message_value", "broker_time"]
 
+ENVELOPE_FIELDS = ("source", "symbol", "timestamp", "message_type", "data", "sequence_id")
+PAYLOAD_FIELDS = (
+    "open_price", "high_price", "low_price", "close_price", "volume", "value", "timeframe", "change",
+    "action", "confidence", "price", "quantity", "strategy", "indicators",
+    "event_type", "severity", "details", "metrics",
+)
+_NUMBER_KIND = r"^(DECIMAL|BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT)"
 
-def parse_envelope(records: DataFrame) -> DataFrame:
-    """Add the decoded envelope.
 
-    ``env_ok`` is true when the value is a JSON object with string source,
-    symbol, timestamp and message_type, an ISO local timestamp and an object
-    ``data``. ``_v`` holds the parsed VARIANT for payload access.
+def _struct_of(fields) -> str:
+    return "struct<" + ", ".join(f"`{f}`: variant" for f in fields) + ">"
+
+
+def is_number_kind(kind: Column) -> Column:
+    return F.coalesce(kind.rlike(_NUMBER_KIND), F.lit(False))
+
+
+def is_string_kind(kind: Column) -> Column:
+    return F.coalesce(kind == F.lit("STRING"), F.lit(False))
+
+
+def is_present_kind(kind: Column) -> Column:
+    """The key exists and its value is not JSON null."""
+    return kind.isNotNull() & (kind != F.lit("NULL"))
+
+
+def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns computed exactly once per row.
+
+    Filters above a projection are pushed below it with the projected
+    expressions substituted, so a costly decode referenced by many predicates
+    would run once per reference. Producing the columns from a one-element
+    ``inline`` generator keeps them as real attributes that filters cannot
+    look through; the generator costs one struct per row.
     """
-    v = F.try_parse_json("message_value")
-    out = records.withColumn("_v", v)
-    v = F.col("_v")
-    ts_text = json_string(v, "$.timestamp")
-    out = out.withColumns(
-        {
-            "source": json_string(v, "$.source"),
-            "symbol": json_string(v, "$.symbol"),
-            "message_type": json_string(v, "$.message_type"),
-            "event_time": iso_local_timestamp(ts_text),
-            "sequence_id": json_integer(v, "$.sequence_id"),
-            "_is_object": is_json_object(v),
-            "_data_is_object": is_json_object(json_field(v, "$.data")),
-        }
-    )
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
+
+
+def parse_envelope(records: DataFrame) -> DataFrame:
+    """Add the decoded envelope and typed payload fields.
+
+    The value is parsed once into a VARIANT, the envelope and the payload are
+    each cast once to a struct of VARIANT leaves, and every leaf's JSON type is
+    read once; typed columns are then plain expressions over those. Columns a
+    query does not use are pruned by the optimizer.
+
+    Added columns: ``_is_object`` (value is a JSON object), ``env_ok``
+    (string source, symbol and message_type, an ISO local timestamp and an
+    object ``data``), typed ``source``, ``symbol``, ``message_type``,
+    ``event_time``, ``sequence_id``; per envelope field ``k_<f>`` (its JSON
+    type); per payload field ``pk_<f>`` (type), ``pn_<f>`` (number as double)
+    and ``ps_<f>`` (text); ``details_json`` and ``metrics_map``.
+    """
+    out = evaluate_once(records, _v=F.try_parse_json("message_value"))
+    out = evaluate_once(out, _e=F.try_variant_get("_v", "$", _struct_of(ENVELOPE_FIELDS)))
+    out = evaluate_once(out, _p=F.try_variant_get(F.col("_e.data"), "$", _struct_of(PAYLOAD_FIELDS)))
+    kinds = {f"k_{f}": F.schema_of_variant(F.col("_e")[f]) for f in ENVELOPE_FIELDS if f != "data"}
+    kinds |= {f"pk_{f}": F.schema_of_variant(F.col("_p")[f]) for f in PAYLOAD_FIELDS if f not in ("details", "metrics", "indicators")}
+    out = evaluate_once(out, **kinds)
+
+    def text(node, kind):
+        return F.when(is_string_kind(kind), F.try_variant_get(node, "$", "string"))
+
+    def number(node, kind):
+        return F.when(is_number_kind(kind), F.try_variant_get(node, "$", "double"))
+
+    e, p = F.col("_e"), F.col("_p")
+    seq = number(e["sequence_id"], F.col("k_sequence_id"))
+    typed = {
+        "_is_object": e.isNotNull(),
+        "_data_is_object": p.isNotNull(),
+        "source": text(e["source"], F.col("k_source")),
+        "symbol": text(e["symbol"], F.col("k_symbol")),
+        "message_type": text(e["message_type"], F.col("k_message_type")),
+        "event_time": iso_local_timestamp(text(e["timestamp"], F.col("k_timestamp"))),
+        "sequence_id": _to_long(seq),
+        "sequence_is_integer": seq == F.floor(seq),
+    }
+    for f in PAYLOAD_FIELDS:
+        if f in ("details", "metrics", "indicators"):
+            continue
+        typed[f"pn_{f}"] = number(p[f], F.col(f"pk_{f}"))
+        typed[f"ps_{f}"] = text(p[f], F.col(f"pk_{f}"))
+    details = p["details"]
+    typed["details_json"] = F.when(details.isNotNull() & ~F.is_variant_null(details), F.to_json(details))
+    typed["metrics_map"] = numeric_map(p["metrics"])
+    out = out.withColumns(typed)
     ok = (
         F.col("_is_object")
         & F.col("source").isNotNull()
@@ -58,6 +114,10 @@ def parse_envelope(records: DataFrame) -> DataFrame:
     return out.withColumn("env_ok", F.coalesce(ok, F.lit(False)))
 
 
+def _to_long(d: Column) -> Column:
+    return F.when(F.abs(d) < F.lit(9.2e18), F.when(d >= 0, F.floor(d)).otherwise(F.ceil(d))).cast("bigint")
+
+
 def drop_redeliveries(records: DataFrame) -> DataFrame:
     """Keep the first delivery of each (topic, message_key, message_value).
 
@@ -77,15 +137,9 @@ def not_late(lateness_seconds: int = market.LATENESS_SECONDS):
     return F.col("event_time") >= F.col("broker_time") - F.make_dt_interval(secs=F.lit(lateness_seconds))
 
 
-def _data(path: str):
-    return f"$.data.{path}"
-
-
 def tick_rows(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Valid ticks of topic market.ticks as flat typed rows (plus ``keep`` columns)."""
-    v = F.col("_v")
-    close = json_double(v, _data("close_price"))
-    volume = json_double(v, _data("volume"))
+    close, volume = F.col("pn_close_price"), F.col("pn_volume")
     wanted = (
         F.col("env_ok")
         & (F.col("topic") == "market.ticks")
@@ -99,12 +153,12 @@ def tick_rows(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         "symbol",
         "event_time",
         "source",
-        json_double(v, _data("open_price")).alias("open_price"),
-        json_double(v, _data("high_price")).alias("high_price"),
-        json_double(v, _data("low_price")).alias("low_price"),
+        F.col("pn_open_price").alias("open_price"),
+        F.col("pn_high_price").alias("high_price"),
+        F.col("pn_low_price").alias("low_price"),
         close.alias("close_price"),
-        json_integer(v, _data("volume")).alias("volume"),
-        json_double(v, _data("value")).alias("value"),
+        _to_long(volume).alias("volume"),
+        F.col("pn_value").alias("value"),
         "sequence_id",
         "broker_time",
         *keep,
@@ -113,19 +167,18 @@ def tick_rows(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 def signal_rows(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Trading-signal records as typed rows with a validity flag."""
-    v = F.col("_v")
-    action = json_string(v, _data("action"))
-    confidence = json_double(v, _data("confidence"))
-    price = json_double(v, _data("price"))
-    qty_node = json_field(v, _data("quantity"))
-    quantity = json_integer(v, _data("quantity"))
-    price_node = json_field(v, _data("price"))
+    action = F.col("ps_action")
+    confidence = F.col("pn_confidence")
+    price = F.col("pn_price")
+    quantity = _to_long(F.col("pn_quantity"))
+    price_absent = ~is_present_kind(F.col("pk_price"))
+    qty_absent = ~is_present_kind(F.col("pk_quantity"))
     valid = (
         F.col("symbol").rlike(market.SYMBOL_PATTERN)
         & action.isin(*market.SIGNAL_ACTIONS)
         & confidence.between(0.0, 1.0)
-        & (price_node.isNull() | (price >= 0))
-        & (qty_node.isNull() | (quantity >= 0))
+        & (price_absent | (price >= 0))
+        & (qty_absent | (quantity >= 0))
     )
     wanted = F.col("env_ok") & (F.col("topic") == "trading.signals") & (F.col("message_type") == "signal")
     return parsed.where(wanted).select(
@@ -147,20 +200,17 @@ def signal_rows(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def numeric_map(node) -> "F.Column":
+def numeric_map(node: Column) -> Column:
     """Entries of a JSON object whose values are numbers, as map<string,double>."""
     m = F.try_variant_get(node, "$", "map<string,variant>")
-    numbers = F.map_filter(m, lambda k, x: F.schema_of_variant(x).rlike("^(DECIMAL|BIGINT|INT|DOUBLE|FLOAT|SMALLINT|TINYINT)"))
+    numbers = F.map_filter(m, lambda k, x: F.coalesce(F.schema_of_variant(x).rlike(_NUMBER_KIND), F.lit(False)))
     typed = F.transform_values(numbers, lambda k, x: F.try_variant_get(x, "$", "double"))
     return F.coalesce(typed, F.create_map().cast("map<string,double>"))
 
 
 def risk_rows(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Risk-event records as typed rows with metrics and a validity flag."""
-    v = F.col("_v")
-    event_type = json_string(v, _data("event_type"))
-    severity = json_string(v, _data("severity"))
-    details = json_field(v, _data("details"))
+    event_type, severity = F.col("ps_event_type"), F.col("ps_severity")
     valid = (
         (F.col("source") == market.RISK_SOURCE)
         & event_type.isin(*market.RISK_EVENT_TYPES)
@@ -175,8 +225,8 @@ def risk_rows(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         "event_time",
         event_type.alias("event_type"),
         severity.alias("severity"),
-        F.when(details.isNotNull() & (F.schema_of_variant(details) != "NULL"), F.to_json(details)).alias("details"),
-        numeric_map(json_field(v, _data("metrics"))).alias("metrics"),
+        F.col("details_json").alias("details"),
+        F.col("metrics_map").alias("metrics"),
         F.coalesce(valid, F.lit(False)).alias("valid"),
         "broker_time",
         "topic",
@@ -184,7 +234,3 @@ def risk_rows(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         "message_value",
         *keep,
     )
-
-
-def is_string_node(v, path):
-    return is_json_string(json_field(v, path))
