@@ -33,7 +33,7 @@ def clean_daily_bars(spark, root):
 
 def latest_bar(spark, root):
     b = bars(spark, root)
-    payload = [c for c in BAR_COLUMNS if c not in ("symbol", "timestamp", "bid_price", "ask_price", "ingestion_timestamp")]
+    payload = ["trade_date", "open", "high", "low", "close", "volume", "value", "source"]
     latest = b.groupBy("symbol").agg(F.max_by(F.struct(*payload), "timestamp").alias("_r"))
     return latest.select("symbol", "_r.*")
 
