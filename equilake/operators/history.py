@@ -173,3 +173,83 @@ def add_label(labels: DataFrame, label: str, version: int, note: str | None = No
     return labels.sparkSession.createDataFrame(
         [(label, version, note)], "label string, version bigint, note string"
     ).select("label", "version", F.localtimestamp().alias("created_at"), "note")
+
+
+# --- reference SQL (DuckDB) over the price_history table -----------------------------
+
+_STATE_AT = """
+SELECT symbol, date, close_price, volume, data_source, _version FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol, date ORDER BY _version DESC) AS rn
+  FROM price_history WHERE _version <= {v}
+) WHERE rn = 1 AND _op <> 'delete'
+"""
+
+HISTORY_AS_OF_VERSION_SQL = _STATE_AT.format(v=20)
+
+HISTORY_AS_OF_TIME_SQL = _STATE_AT.format(
+    v="(SELECT max(_version) FROM price_history WHERE _committed_at <= TIMESTAMP '2024-12-01 00:00:00')"
+)
+
+VERSION_HISTORY_SQL = """
+WITH v AS (
+  SELECT _version, min(_committed_at) AS committed_at,
+    count(*) FILTER (WHERE _op = 'insert') AS inserts,
+    count(*) FILTER (WHERE _op = 'update') AS updates,
+    count(*) FILTER (WHERE _op = 'delete') AS deletes
+  FROM price_history GROUP BY _version
+)
+SELECT v._version, committed_at, inserts, updates, deletes,
+  (SELECT count(*) FROM (
+     SELECT _op, row_number() OVER (PARTITION BY symbol, date ORDER BY _version DESC) AS rn
+     FROM price_history h WHERE h._version <= v._version) s
+   WHERE rn = 1 AND _op <> 'delete') AS rows_after
+FROM v ORDER BY _version DESC LIMIT 50
+"""
+
+COMPARE_VERSIONS_SQL = f"""
+WITH a AS ({_STATE_AT.format(v=10)}), b AS ({_STATE_AT.format(v=30)})
+SELECT CAST(10 AS BIGINT) AS v1, CAST(30 AS BIGINT) AS v2,
+  (SELECT count(*) FROM a) AS rows_v1, (SELECT count(*) FROM b) AS rows_v2,
+  (SELECT count(*) FROM b) - (SELECT count(*) FROM a) AS difference,
+  (SELECT count(*) FROM b WHERE NOT EXISTS (SELECT 1 FROM a WHERE a.symbol = b.symbol AND a.date = b.date)) AS keys_added,
+  (SELECT count(*) FROM a WHERE NOT EXISTS (SELECT 1 FROM b WHERE a.symbol = b.symbol AND a.date = b.date)) AS keys_removed,
+  (SELECT count(*) FROM a JOIN b USING (symbol, date)
+     WHERE a.close_price IS DISTINCT FROM b.close_price OR a.volume IS DISTINCT FROM b.volume
+        OR a.data_source IS DISTINCT FROM b.data_source) AS keys_changed,
+  false AS schema_changed
+"""
+
+CHANGE_FEED_SQL = """
+WITH h AS (
+  SELECT *, lag(close_price) OVER w AS p_close, lag(volume) OVER w AS p_volume, lag(data_source) OVER w AS p_source
+  FROM price_history WINDOW w AS (PARTITION BY symbol, date ORDER BY _version)
+)
+SELECT _version, _committed_at, 'insert' AS change_type, symbol, date, close_price, volume, data_source
+FROM h WHERE _op = 'insert' AND _version BETWEEN 5 AND 15
+UNION ALL
+SELECT _version, _committed_at, 'delete', symbol, date, p_close, p_volume, p_source
+FROM h WHERE _op = 'delete' AND _version BETWEEN 5 AND 15
+UNION ALL
+SELECT _version, _committed_at, 'update_preimage', symbol, date, p_close, p_volume, p_source
+FROM h WHERE _op = 'update' AND _version BETWEEN 5 AND 15
+UNION ALL
+SELECT _version, _committed_at, 'update_postimage', symbol, date, close_price, volume, data_source
+FROM h WHERE _op = 'update' AND _version BETWEEN 5 AND 15
+"""
+
+HISTORY_VACUUM_SQL = """
+SELECT _version, _committed_at, _op, symbol, date, close_price, volume, data_source FROM (
+  SELECT *, lead(_committed_at) OVER (PARTITION BY symbol, date ORDER BY _version) AS superseded FROM price_history
+) WHERE superseded IS NULL OR superseded >= TIMESTAMP '2024-12-31 00:00:00' - INTERVAL 168 HOUR
+"""
+
+SNAPSHOT_BY_LABEL_SQL = """
+SELECT 'eom-2024-11' AS label, s.* FROM (
+  SELECT symbol, date, close_price, volume, data_source, _version FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, date ORDER BY _version DESC) AS rn
+    FROM price_history WHERE _version <= (
+      SELECT max(version) FROM snapshot_labels
+      WHERE label = 'eom-2024-11' AND version <= (SELECT max(_version) FROM price_history))
+  ) WHERE rn = 1 AND _op <> 'delete'
+) s
+"""

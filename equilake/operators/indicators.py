@@ -433,3 +433,74 @@ WITH bars AS ({_BARS}), c AS (
 )
 SELECT * FROM r WHERE rank <= 10
 """
+
+ROW_QUALITY_SCORES_SQL = f"""
+WITH bars AS ({_BARS}), s AS (
+  SELECT trade_date,
+    ((open IS NOT NULL)::INT + (high IS NOT NULL)::INT + (low IS NOT NULL)::INT + (volume IS NOT NULL)::INT) / 4.0 AS c,
+    CASE WHEN open BETWEEN low AND high AND close BETWEEN low AND high THEN 1.0 ELSE 0.5 END AS a,
+    CASE WHEN source IN ('SSI', 'VNDIRECT') THEN 1.0 WHEN source = 'TCBS' THEN 0.9 ELSE 0.7 END AS r
+  FROM bars
+)
+SELECT trade_date, count(*) AS rows, avg(c) AS avg_completeness, avg(a) AS avg_accuracy, avg(r) AS avg_reliability,
+  CAST(round(CAST(0.4 * avg(c) + 0.4 * avg(a) + 0.2 * avg(r) AS DECIMAL(20, 10)), 3) AS DOUBLE) AS quality_score
+FROM s GROUP BY trade_date
+"""
+
+CLASSIFY_SYMBOLS_SQL = f"""
+WITH bars AS ({_BARS}), s AS (SELECT DISTINCT symbol FROM bars)
+SELECT s.symbol,
+  CASE WHEN upper(trim(l.exchange)) IN ('HOSE', 'HNX', 'UPCOM') THEN upper(trim(l.exchange))
+       WHEN coalesce(l.is_index_member, false) THEN 'HOSE' ELSE 'HNX' END AS exchange,
+  coalesce(l.sector, 'Other') AS sector, coalesce(l.industry, l.sector, 'Other') AS industry,
+  coalesce(l.market_cap_category, 'SMALL') AS market_cap_category,
+  coalesce(l.is_index_member, false) AS is_index_member, l.symbol IS NOT NULL AS listed
+FROM s LEFT JOIN listings l ON l.symbol = s.symbol
+"""
+
+MARKET_STRUCTURE_WEIGHTS_SQL = f"""
+WITH bars AS ({_BARS}), b AS (
+  SELECT bars.symbol, timestamp, trade_date, close * CAST(coalesce(l.shares_outstanding, 1000000) AS DOUBLE) AS market_cap,
+    coalesce(l.is_index_member, false) AS member
+  FROM bars LEFT JOIN listings l ON l.symbol = bars.symbol
+), t AS (SELECT trade_date, sum(market_cap) AS total FROM b WHERE member GROUP BY trade_date)
+SELECT symbol, timestamp, market_cap, market_cap AS enterprise_value, 0.7 * market_cap AS free_float_market_cap,
+  CASE WHEN member AND total > 0 THEN market_cap / total ELSE 0.0 END AS index_weight
+FROM b LEFT JOIN t USING (trade_date)
+"""
+
+CALENDAR_GAPS_SQL = f"""
+WITH bars AS ({_BARS}), span AS (SELECT symbol, min(trade_date) AS s, max(trade_date) AS e FROM bars GROUP BY symbol),
+expected AS (
+  SELECT symbol, CAST(d AS DATE) AS missing_date FROM span, LATERAL (SELECT unnest(generate_series(s, e, INTERVAL 1 DAY)) AS d)
+  WHERE isodow(CAST(d AS DATE)) <= 5
+), flagged AS (
+  SELECT x.symbol, x.missing_date, b.symbol IS NOT NULL AS present
+  FROM expected x LEFT JOIN bars b ON b.symbol = x.symbol AND b.trade_date = x.missing_date
+), counts AS (SELECT symbol, count(*) AS expected_days, count(*) FILTER (WHERE present) AS present_days FROM flagged GROUP BY symbol)
+SELECT f.symbol, f.missing_date, c.expected_days, c.present_days FROM flagged f JOIN counts c USING (symbol) WHERE NOT f.present
+"""
+
+HISTORICAL_VAR_SQL = f"""
+WITH bars AS ({_BARS}), r AS (
+  SELECT symbol, timestamp, close / lag(close) OVER ({_W}) - 1 AS ret,
+    row_number() OVER (PARTITION BY symbol ORDER BY timestamp DESC) AS age,
+    max(timestamp) OVER (PARTITION BY symbol) AS as_of
+  FROM bars
+)
+SELECT symbol, any_value(as_of) AS as_of, count(*) AS observations,
+  quantile_cont(ret, 0.05) AS var_95, quantile_cont(ret, 0.01) AS var_99, avg(ret) AS mean_return,
+  stddev_samp(ret) AS stddev_return
+FROM r WHERE age <= 252 AND ret IS NOT NULL GROUP BY symbol
+"""
+
+FLAG_ANOMALIES_SQL = f"""
+WITH bars AS ({_BARS}), p AS (
+  SELECT symbol, timestamp, volume, lag(close) OVER ({_W}) AS pc, close, avg(volume) OVER {_frame(20)} AS volume_sma_20 FROM bars
+), f AS (
+  SELECT *, CASE WHEN pc > 0 THEN (close - pc) / pc ELSE 0.0 END AS price_change_pct FROM p
+)
+SELECT symbol, timestamp, abs(price_change_pct) > 0.15 AS big_move, volume < 100 AS low_volume,
+  coalesce(volume > 10 * volume_sma_20, false) AS volume_spike, price_change_pct, volume, volume_sma_20
+FROM f WHERE abs(price_change_pct) > 0.15 OR volume < 100 OR coalesce(volume > 10 * volume_sma_20, false)
+"""

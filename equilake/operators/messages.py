@@ -483,3 +483,125 @@ def signal_table_rows(signals: DataFrame) -> DataFrame:
         F.month("event_time").alias("month"),
         F.dayofmonth("event_time").alias("day"),
     )
+
+
+# --- reference SQL (DuckDB) over the market_messages table ------------------------
+
+_NUM = "('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT', 'INTEGER')"
+
+
+def _num(path: str) -> str:
+    return f"CASE WHEN json_type(j, '{path}') IN {_NUM} THEN CAST(json_extract(j, '{path}') AS DOUBLE) END"
+
+
+_DECODED = rf"""
+m AS (SELECT *, CASE WHEN json_valid(message_value) THEN message_value END AS j FROM market_messages),
+e AS (
+  SELECT *, json_extract_string(j, '$.timestamp') AS ts_text,
+    coalesce(json_type(j) = 'OBJECT' AND json_type(j, '$.source') = 'VARCHAR' AND json_type(j, '$.symbol') = 'VARCHAR'
+      AND json_type(j, '$.message_type') = 'VARCHAR' AND json_type(j, '$.data') = 'OBJECT'
+      AND json_type(j, '$.timestamp') = 'VARCHAR'
+      AND regexp_matches(json_extract_string(j, '$.timestamp'), '^\d{{4}}-\d{{2}}-\d{{2}}[T ]\d{{2}}:\d{{2}}:\d{{2}}(\.\d{{1,9}})?$'), false) AS ok
+  FROM m
+),
+env AS (
+  SELECT topic, kafka_partition, kafka_offset, message_key, message_value, broker_time, j,
+    json_extract_string(j, '$.symbol') AS symbol, json_extract_string(j, '$.source') AS source,
+    json_extract_string(j, '$.message_type') AS message_type, CAST(ts_text AS TIMESTAMP) AS event_time,
+    CAST(trunc({_num('$.sequence_id')}) AS BIGINT) AS sequence_id
+  FROM e WHERE ok
+),
+ticks AS (
+  SELECT kafka_partition, kafka_offset, symbol, event_time, source,
+    {_num('$.data.open_price')} AS open_price, {_num('$.data.high_price')} AS high_price,
+    {_num('$.data.low_price')} AS low_price, {_num('$.data.close_price')} AS close_price,
+    CAST(trunc({_num('$.data.volume')}) AS BIGINT) AS volume, {_num('$.data.value')} AS value,
+    sequence_id, broker_time, topic, message_key, message_value
+  FROM env
+  WHERE topic = 'market.ticks' AND message_type = 'tick' AND {_num('$.data.close_price')} > 0
+    AND {_num('$.data.volume')} >= 0
+)"""
+
+STREAM_TICK_LANDING_SQL = f"""
+WITH {_DECODED}
+SELECT kafka_partition, kafka_offset, symbol, event_time, source, open_price, high_price, low_price, close_price,
+  volume, value, sequence_id, broker_time FROM ticks
+"""
+
+TICK_SESSIONS_SQL = f"""
+WITH {_DECODED}, s AS (
+  SELECT symbol, CAST(event_time AS DATE) AS trade_date, volume,
+    CASE WHEN CAST(event_time AS TIME) BETWEEN TIME '14:45:00' AND TIME '15:00:00' THEN 'ATC'
+         WHEN CAST(event_time AS TIME) BETWEEN TIME '09:00:00' AND TIME '11:30:00' THEN 'MORNING'
+         WHEN CAST(event_time AS TIME) BETWEEN TIME '13:00:00' AND TIME '15:00:00' THEN 'AFTERNOON'
+         ELSE 'AFTER_HOURS' END AS session
+  FROM ticks
+)
+SELECT symbol, trade_date, session, count(*) AS tick_count, sum(volume) AS volume FROM s GROUP BY ALL
+"""
+
+STREAM_DAILY_SUMMARY_SQL = f"""
+WITH {_DECODED}, first_delivery AS (
+  SELECT * FROM ticks
+  QUALIFY row_number() OVER (PARTITION BY topic, message_key, message_value ORDER BY broker_time, kafka_offset) = 1
+), kept AS (
+  SELECT *, CAST(event_time AS DATE) AS trade_date FROM first_delivery
+  WHERE event_time >= broker_time - INTERVAL 2 MINUTE
+), ordered AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY symbol, trade_date ORDER BY event_time, sequence_id NULLS LAST, kafka_partition, kafka_offset) AS up,
+    row_number() OVER (PARTITION BY symbol, trade_date ORDER BY event_time DESC, sequence_id DESC NULLS FIRST, kafka_partition DESC, kafka_offset DESC) AS down
+  FROM kept
+)
+SELECT symbol, trade_date,
+  max(CASE WHEN up = 1 THEN close_price END) AS open, max(close_price) AS high, min(close_price) AS low,
+  max(CASE WHEN down = 1 THEN close_price END) AS close, sum(volume) AS volume, sum(value) AS value,
+  count(*) AS tick_count
+FROM ordered GROUP BY symbol, trade_date
+"""
+
+LATEST_PRICES_SQL = f"""
+WITH {_DECODED}, t AS (
+  SELECT * FROM env
+  WHERE topic IN ('market.ticks', 'market.bars', 'market.indices') AND message_type = 'tick'
+  QUALIFY row_number() OVER (PARTITION BY topic, message_key, message_value ORDER BY broker_time, kafka_offset) = 1
+)
+SELECT symbol,
+  arg_max(coalesce({_num('$.data.close_price')}, 0.0), (event_time, coalesce(sequence_id, -9223372036854775807), kafka_partition, kafka_offset)) AS last_price,
+  sum(coalesce(CAST(trunc({_num('$.data.volume')}) AS BIGINT), 0)) AS total_volume,
+  count(*) AS tick_count, max(event_time) AS last_event_time
+FROM t GROUP BY symbol
+"""
+
+STREAM_SIGNALS_SQL = rf"""
+WITH {_DECODED}, s AS (
+  SELECT kafka_partition, kafka_offset, symbol, event_time, source AS strategy,
+    CASE WHEN json_type(j, '$.data.action') = 'VARCHAR' THEN json_extract_string(j, '$.data.action') END AS action,
+    {_num('$.data.confidence')} AS confidence, {_num('$.data.price')} AS price,
+    CAST(trunc({_num('$.data.quantity')}) AS BIGINT) AS quantity,
+    coalesce(json_type(j, '$.data.price'), 'NULL') = 'NULL' AS no_price,
+    coalesce(json_type(j, '$.data.quantity'), 'NULL') = 'NULL' AS no_qty
+  FROM env WHERE topic = 'trading.signals' AND message_type = 'signal'
+)
+SELECT kafka_partition, kafka_offset, symbol, event_time, strategy, action, confidence, price, quantity,
+  coalesce(regexp_matches(symbol, '^[A-Z]{{3,4}}$') AND action IN ('BUY', 'SELL', 'HOLD')
+    AND confidence BETWEEN 0 AND 1 AND (no_price OR price >= 0) AND (no_qty OR quantity >= 0), false) AS valid
+FROM s
+"""
+
+MESSAGE_ROUTING_SQL = f"""
+WITH {_DECODED}, r AS (
+  SELECT e.topic, e.kafka_partition, e.kafka_offset,
+    CASE WHEN e.topic IN ('market.ticks', 'market.bars', 'market.indices') THEN 'market_data'
+         WHEN e.topic = 'trading.signals' THEN 'trading_signals' WHEN e.topic = 'risk.events' THEN 'risk_events' END AS route,
+    CASE WHEN json_type(e.j) = 'OBJECT' THEN
+      CASE WHEN json_type(e.j, '$.message_type') = 'VARCHAR' THEN json_extract_string(e.j, '$.message_type') END END AS message_type,
+    e.ok
+  FROM e
+)
+SELECT topic, kafka_partition, kafka_offset, route, message_type,
+  CASE WHEN NOT ok OR route IS NULL THEN 'failed'
+       WHEN message_type <> CASE route WHEN 'market_data' THEN 'tick' WHEN 'trading_signals' THEN 'signal' ELSE 'risk' END THEN 'skipped'
+       ELSE 'processed' END AS status
+FROM r
+"""

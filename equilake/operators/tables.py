@@ -127,3 +127,9 @@ def update_where(table: DataFrame, condition: str, assignments: dict[str, str],
             cols.append(F.col(name))
     counts = table.agg(F.count_if(hit).alias("updated"))
     return Change(table.select(*cols), counts)
+
+
+# Reference SQL (DuckDB) of the default conditional delete over daily_prices.
+DELETE_WHERE_SQL = """
+SELECT * FROM daily_prices WHERE NOT coalesce(data_source = 'TCBS' AND date < DATE '2024-03-01', false)
+"""

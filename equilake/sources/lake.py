@@ -97,3 +97,27 @@ def apply_retention(df: DataFrame, hot_path: str, cold_path: str, as_of: dt.date
     write_partitioned(tagged.where(F.col("tier") == "hot").drop("tier"), hot_path, DAY_PARTITION, mode="errorifexists")
     write_partitioned(tagged.where(F.col("tier") == "cold").drop("tier"), cold_path, DAY_PARTITION, mode="errorifexists")
     return tiers
+
+
+# Reference SQL (DuckDB) of the per-month statistics and the retention tiers of bronze_prices.
+TABLE_STATISTICS_SQL = """
+SELECT year, month, count(*) AS rows, count(DISTINCT day) AS days, count(DISTINCT symbol) AS distinct_symbols,
+  min(data_timestamp) AS first_timestamp, max(data_timestamp) AS last_timestamp,
+  sum((source IS NULL)::INT + (ingestion_timestamp IS NULL)::INT + (data_timestamp IS NULL)::INT
+    + (sequence_id IS NULL)::INT + (symbol IS NULL)::INT + (exchange IS NULL)::INT + (market_type IS NULL)::INT
+    + (open_price IS NULL)::INT + (high_price IS NULL)::INT + (low_price IS NULL)::INT + (close_price IS NULL)::INT
+    + (volume IS NULL)::INT + (value IS NULL)::INT + (bid_price IS NULL)::INT + (ask_price IS NULL)::INT
+    + (bid_volume IS NULL)::INT + (ask_volume IS NULL)::INT + (trading_session IS NULL)::INT
+    + (is_trading_halt IS NULL)::INT + (raw_data IS NULL)::INT + (is_valid IS NULL)::INT
+    + (validation_errors IS NULL)::INT + (year IS NULL)::INT + (month IS NULL)::INT + (day IS NULL)::INT) AS null_cells,
+  count(*) FILTER (WHERE is_valid = false) AS invalid_rows
+FROM bronze_prices GROUP BY year, month
+"""
+
+RETENTION_TIERS_SQL = """
+SELECT year, month, day, CAST(DATE '2025-01-01' - make_date(year, month, day) AS INTEGER) AS age_days,
+  CASE WHEN DATE '2025-01-01' - make_date(year, month, day) <= 7 THEN 'hot'
+       WHEN DATE '2025-01-01' - make_date(year, month, day) <= 30 THEN 'cold' ELSE 'expired' END AS tier,
+  count(*) AS rows
+FROM bronze_prices GROUP BY year, month, day
+"""

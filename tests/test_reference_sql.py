@@ -5,8 +5,9 @@ import pytest
 from conftest import data_dir
 from oracle import assert_matches
 
-from equilake.operators import cleanse, indicators as ind
-from equilake.plans import bars
+from equilake.operators import cleanse, history as hist, indicators as ind, messages as msg, tables as tb
+from equilake.plans import bars, bus, lake as lake_jobs, tables
+from equilake.sources import lake
 
 CASES = {
     "clean_daily_bars": (bars.clean_daily_bars, cleanse.CLEAN_DAILY_BARS_SQL, [0, 1]),
@@ -23,6 +24,28 @@ CASES = {
     "price_limit_breaches": (bars.price_limit_breaches, ind.PRICE_LIMIT_BREACHES_SQL, [0, 1]),
     "symbol_statistics": (bars.symbol_statistics, ind.SYMBOL_STATISTICS_SQL, [0]),
     "top_movers": (bars.top_movers, ind.TOP_MOVERS_SQL, [0, 1, 2]),
+    "history_as_of_version": (tables.history_as_of_version, hist.HISTORY_AS_OF_VERSION_SQL, [0, 1]),
+    "history_as_of_time": (tables.history_as_of_time, hist.HISTORY_AS_OF_TIME_SQL, [0, 1]),
+    "version_history": (tables.version_history, hist.VERSION_HISTORY_SQL, [0]),
+    "compare_versions": (tables.compare_versions, hist.COMPARE_VERSIONS_SQL, None),
+    "change_feed": (tables.change_feed, hist.CHANGE_FEED_SQL, [0, 3, 4, 2]),
+    "history_vacuum": (tables.history_vacuum, hist.HISTORY_VACUUM_SQL, [0, 3, 4]),
+    "snapshot_by_label": (tables.snapshot_by_label, hist.SNAPSHOT_BY_LABEL_SQL, [1, 2]),
+    "delete_where": (tables.delete_where, tb.DELETE_WHERE_SQL, [0]),
+    "stream_tick_landing": (bus.stream_tick_landing, msg.STREAM_TICK_LANDING_SQL, [0, 1]),
+    "tick_sessions": (bus.tick_sessions, msg.TICK_SESSIONS_SQL, [0, 1, 2]),
+    "stream_daily_summary": (bus.stream_daily_summary, msg.STREAM_DAILY_SUMMARY_SQL, [0, 1]),
+    "latest_prices": (bus.latest_prices, msg.LATEST_PRICES_SQL, [0]),
+    "stream_signals": (bus.stream_signals, msg.STREAM_SIGNALS_SQL, [0, 1]),
+    "message_routing": (bus.message_routing, msg.MESSAGE_ROUTING_SQL, [0, 1, 2]),
+    "row_quality_scores": (bars.row_quality_scores, ind.ROW_QUALITY_SCORES_SQL, [0]),
+    "classify_symbols": (bars.classify_symbols, ind.CLASSIFY_SYMBOLS_SQL, [0]),
+    "market_structure_weights": (bars.market_structure_weights, ind.MARKET_STRUCTURE_WEIGHTS_SQL, [0, 1]),
+    "calendar_gaps": (bars.calendar_gaps, ind.CALENDAR_GAPS_SQL, [0, 1]),
+    "historical_var": (bars.historical_var, ind.HISTORICAL_VAR_SQL, [0]),
+    "flag_anomalies": (bars.flag_anomalies, ind.FLAG_ANOMALIES_SQL, [0, 1]),
+    "table_statistics": (lake_jobs.table_statistics, lake.TABLE_STATISTICS_SQL, [0, 1]),
+    "retention_tiers": (lake_jobs.retention_tiers, lake.RETENTION_TIERS_SQL, [0, 1, 2]),
 }
 
 
