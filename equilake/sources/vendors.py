@@ -8,7 +8,7 @@ else becomes NULL instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from equilake.functions.columns import (
@@ -73,10 +73,26 @@ def _drop_incomplete(df: DataFrame) -> DataFrame:
     return df.dropna(subset=["open_price", "high_price", "low_price", "close_price"])
 
 
-def _first_per_timestamp(df: DataFrame) -> DataFrame:
-    """Keep the first element (by array position) of each timestamp within a response."""
-    w = Window.partitionBy("payload_id", "timestamp").orderBy("_pos")
-    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+def _first_elements(df: DataFrame, ts_of) -> DataFrame:
+    """One row per element of body.data, keeping the first element of each timestamp.
+
+    Decided inside each response row, before exploding: the elements' (timestamp,
+    position) pairs are sorted and an element is kept when its timestamp differs
+    from its predecessor's. A response never leaves its row, so no shuffle is
+    needed. Elements whose timestamp does not parse are dropped; ``_ts`` holds
+    the parsed timestamp.
+    """
+    arr = F.try_variant_get(F.col("_body"), "$.data", "array<variant>")
+    df = df.withColumn("_arr", arr)
+    keyed = F.transform(F.col("_arr"), lambda x, i: F.struct(ts_of(x).alias("ts"), i.alias("pos")))
+    df = df.withColumn("_sorted", F.array_sort(F.filter(keyed, lambda k: k["ts"].isNotNull())))
+    firsts = F.filter(
+        F.col("_sorted"), lambda k, j: (j == 0) | (F.col("_sorted")[j - 1]["ts"] != k["ts"])
+    )
+    out = df.select("*", F.explode(firsts).alias("_k"))
+    return out.withColumns(
+        {"_pos": F.col("_k.pos"), "_ts": F.col("_k.ts"), "_el": F.element_at(F.col("_arr"), F.col("_k.pos") + 1)}
+    )
 
 
 def _parse_date(text: Column, fmt: str, pattern: str) -> Column:
@@ -98,12 +114,11 @@ def normalize_ssi_history(payloads: DataFrame, with_arrival: bool = False) -> Da
     """SSI history: status 'success', data[] with tradingDate dd/MM/yyyy; first entry per date."""
     df = _responses(payloads, "SSI", "history")
     ok = is_json_object(F.col("_body")) & (json_string(F.col("_body"), "$.status") == "success")
-    df = _elements(df.where(ok))
-    ts = _parse_date(
-        json_string(F.col("_el"), "$.tradingDate"), "dd/MM/yyyy", r"^\d{2}/\d{2}/\d{4}$"
-    )
-    out = _typed_bar(df, ts).where(F.col("timestamp").isNotNull())
-    out = _drop_incomplete(_first_per_timestamp(out))
+    def ts_of(el):
+        return _parse_date(json_string(el, "$.tradingDate"), "dd/MM/yyyy", r"^\d{2}/\d{2}/\d{4}$")
+
+    df = _first_elements(df.where(ok), ts_of)
+    out = _drop_incomplete(_typed_bar(df, F.col("_ts")))
     return out.select(*HISTORY_COLUMNS, *(["received_at"] if with_arrival else []))
 
 
@@ -111,21 +126,22 @@ def normalize_tcbs_history(payloads: DataFrame, with_arrival: bool = False) -> D
     """TCBS history: data[] with tradingDate as epoch seconds or ISO date text."""
     df = _responses(payloads, "TCBS", "history")
     arr_ok = F.try_variant_get(F.col("_body"), "$.data", "array<variant>").isNotNull()
-    df = _elements(df.where(is_json_object(F.col("_body")) & arr_ok))
-    node = json_field(F.col("_el"), "$.tradingDate")
-    seconds = F.when(is_json_number(node), F.try_variant_get(node, "$", "double"))
-    text = json_string(F.col("_el"), "$.tradingDate")
-    # Seconds since 1970-01-01 00:00 read as wall time, with no zone shift.
-    from_seconds = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(
-        secs=seconds.cast("decimal(18,6)")
-    )
-    from_text = F.when(
-        text.rlike(r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?)?$"),
-        text.try_cast("timestamp_ntz"),
-    )
-    ts = F.coalesce(F.when(seconds.isNotNull(), from_seconds), from_text)
-    out = _typed_bar(df, ts).where(F.col("timestamp").isNotNull())
-    out = _drop_incomplete(_first_per_timestamp(out))
+    def ts_of(el):
+        node = json_field(el, "$.tradingDate")
+        seconds = F.when(is_json_number(node), F.try_variant_get(node, "$", "double"))
+        text = json_string(el, "$.tradingDate")
+        # Seconds since 1970-01-01 00:00 read as wall time, with no zone shift.
+        from_seconds = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(
+            secs=seconds.cast("decimal(18,6)")
+        )
+        from_text = F.when(
+            text.rlike(r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?)?$"),
+            text.try_cast("timestamp_ntz"),
+        )
+        return F.coalesce(F.when(seconds.isNotNull(), from_seconds), from_text)
+
+    df = _first_elements(df.where(is_json_object(F.col("_body")) & arr_ok), ts_of)
+    out = _drop_incomplete(_typed_bar(df, F.col("_ts")))
     return out.select(*HISTORY_COLUMNS, *(["received_at"] if with_arrival else []))
 
 
