@@ -78,8 +78,8 @@ def _null_safe_differs(values):
     return cond
 
 
-def restore_changes(history: DataFrame, version: int, key=KEY, values=VALUES) -> DataFrame:
-    """Compensating rows that bring the latest state back to the state at ``version``."""
+def restore_changes(history: DataFrame, version, key=KEY, values=VALUES) -> DataFrame:
+    """Compensating rows that bring the latest state back to the state at ``version`` (int or Column)."""
     target = as_of_version(history, version, key, values).alias("a")
     latest = as_of_version(history, F.lit(2**62), key, values).alias("b")
     joined = target.join(latest, key, "full_outer")
@@ -253,3 +253,10 @@ SELECT 'eom-2024-11' AS label, s.* FROM (
   ) WHERE rn = 1 AND _op <> 'delete'
 ) s
 """
+
+
+def restore_by_label(history: DataFrame, labels: DataFrame, label: str, key=KEY, values=VALUES) -> DataFrame:
+    """Compensating rows that restore the version a label names (no rows if it does not resolve)."""
+    chosen = label_version(labels, history, label)
+    changes = restore_changes(history, chosen.select(F.max("version")).scalar(), key, values)
+    return changes.where(chosen.select(F.count("*")).scalar() > 0)

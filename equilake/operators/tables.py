@@ -92,11 +92,12 @@ def upsert_daily_prices(table: DataFrame, updates: DataFrame) -> Change:
     result = untouched.select(*table.columns).unionByName(updated.select(*table.columns)).unionByName(
         inserted.select(*table.columns)
     )
-    counts = (
-        new.agg(F.count("*").alias("inserted"))
-        .join(matched.agg(F.count("*").alias("updated")), how="cross")
-        .join(rejected.agg(F.count("*").alias("rejected")), how="cross")
+    tags = (
+        new.select(F.lit("inserted").alias("_k"))
+        .unionByName(matched.select(F.lit("updated").alias("_k")))
+        .unionByName(rejected.select(F.lit("rejected").alias("_k")))
     )
+    counts = tags.agg(*[F.count_if(F.col("_k") == k).alias(k) for k in ("inserted", "updated", "rejected")])
     return Change(result, counts)
 
 

@@ -78,3 +78,14 @@ def audit_files(lines: DataFrame) -> DataFrame:
         "file_name", "rows", F.coalesce("dropped_lines", F.lit(0)).alias("dropped_lines"), "null_rows",
         "bad_ohlc_rows", "nonpositive_rows", "out_of_range_rows", "min_close", "max_close", "avg_volume", "total_value",
     )
+
+
+def combined_count_check(lines: DataFrame) -> DataFrame:
+    """Rows loaded from all files together against the sum of the per-file counts."""
+    per_file = audit_files(lines).select(F.lit("files").alias("_k"), "rows")
+    combined = parse_bar_lines(lines).select(F.lit("combined").alias("_k"), F.lit(1).cast("bigint").alias("rows"))
+    both = per_file.unionByName(combined).agg(
+        F.sum(F.when(F.col("_k") == "combined", F.col("rows"))).alias("combined_rows"),
+        F.sum(F.when(F.col("_k") == "files", F.col("rows"))).alias("sum_of_files"),
+    )
+    return both.withColumn("matches", F.col("combined_rows").eqNullSafe(F.col("sum_of_files")))

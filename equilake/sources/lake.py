@@ -121,3 +121,37 @@ SELECT year, month, day, CAST(DATE '2025-01-01' - make_date(year, month, day) AS
   count(*) AS rows
 FROM bronze_prices GROUP BY year, month, day
 """
+
+
+def write_messages(messages: DataFrame, path: str) -> DataFrame:
+    """Write (topic, key, value) message rows as JSON lines; return the count sent per topic.
+
+    A file sink stands in for a message broker here; a Kafka sink takes the
+    same three columns (``df.write.format("kafka")``).
+    """
+    messages.write.mode("errorifexists").json(path)
+    return messages.sparkSession.read.schema(messages.schema).json(path).groupBy("topic").agg(F.count("*").alias("sent"))
+
+
+def store_change(table: DataFrame, path: str, staging: str, partition_by=MONTH_PARTITION, date_col: str = "date") -> None:
+    """Store a changed keyed table by replacing only the month partitions whose rows changed.
+
+    ``table`` is the whole table after the change. It is staged first, because
+    a partition cannot be overwritten while the same files are being read;
+    unchanged partitions are compared by content and left alone.
+    """
+    with_parts = table.withColumns({"year": F.year(date_col), "month": F.month(date_col)})
+    with_parts.write.mode("errorifexists").partitionBy(*partition_by).parquet(staging)
+    staged = table.sparkSession.read.parquet(staging)
+    try:
+        current = table.sparkSession.read.parquet(path)
+    except Exception:
+        replace_partitions(staged, path, partition_by)
+        return
+    changed = (
+        staged.exceptAll(current.select(*staged.columns))
+        .select(*partition_by)
+        .union(current.select(*staged.columns).exceptAll(staged).select(*partition_by))
+        .distinct()
+    )
+    replace_partitions(staged.join(changed, partition_by, "left_semi"), path, partition_by)

@@ -163,3 +163,30 @@ def test_bronze_rules_fire_on_defects(spark):
     assert res["exchange"] == (False, 1)
     assert res["trading_hours"] == (False, 1)
     assert "fractional_close" not in res
+
+
+def test_label_restore_and_store_change(spark, tmp_path):
+    from equilake.sources import csv_bars, lake
+
+    root = data_dir("sf0.01")
+    h = spark.read.parquet(f"{root}/price_history.parquet")
+    labels = spark.read.parquet(f"{root}/snapshot_labels.parquet")
+    assert hist.restore_by_label(h, labels, "no-such-label").count() == 0
+    assert hist.restore_by_label(h, labels, "future-plan").count() == 0
+    comp = hist.restore_by_label(h, labels, "eom-2024-11")
+    restored = h.unionByName(comp.select(*h.columns))
+    want = sorted(map(repr, hist.as_of_version(h, 20).drop("_version").collect()))
+    assert sorted(map(repr, hist.as_of_version(restored, 10**6).drop("_version").collect())) == want
+
+    prices = spark.read.parquet(f"{root}/daily_prices.parquet")
+    table = str(tmp_path / "prices")
+    lake.store_change(prices, table, str(tmp_path / "stage1"))
+    change = tb.upsert_daily_prices(spark.read.parquet(table).drop("year", "month"), spark.read.parquet(f"{root}/price_updates.parquet"))
+    # The change reads the stored table lazily, so take its rows before the table is replaced.
+    want = sorted(map(repr, change.table.select(*prices.columns).collect()))
+    lake.store_change(change.table, table, str(tmp_path / "stage2"))
+    stored = spark.read.parquet(table).drop("year", "month")
+    assert sorted(map(repr, stored.select(*prices.columns).collect())) == want
+
+    check = csv_bars.combined_count_check(spark.read.parquet(f"{root}/bar_files.parquet")).first()
+    assert check.matches

@@ -98,3 +98,40 @@ def test_latest_prices_state_survives_restart(spark, landed):
     batch = bus.latest_prices(spark, root)
     cols = batch.columns
     assert _rows(spark.read.parquet(table), cols) == _rows(batch, cols)
+
+
+def test_signal_and_risk_landing_restart_equals_batch(spark, landed):
+    root, tmp, staging = landed
+    for name, start, batch_job in (
+        ("signals", jobs.land_signals, bus.stream_signals),
+        ("risk", jobs.land_risk_events, bus.stream_risk_events),
+    ):
+        inbox, sink, ckpt = (os.path.join(tmp, f"{x}_{name}") for x in ("inbox", "sink", "ckpt"))
+        _feed(staging, inbox, [0, 1])
+        _run(start(jobs.read_bus(spark, inbox, 1), sink, ckpt, trigger={"availableNow": True}))
+        _feed(staging, inbox, [2, 3])
+        _run(start(jobs.read_bus(spark, inbox, 1), sink, ckpt, trigger={"availableNow": True}))
+        batch = batch_job(spark, root)
+        cols = [c for c in batch.columns if c != "metrics"]
+        assert sorted(map(repr, spark.read.parquet(sink).select(*cols).collect())) == sorted(
+            map(repr, batch.select(*cols).collect())
+        )
+
+
+def test_window_summaries_emit_only_batch_rows(spark, landed):
+    root, tmp, staging = landed
+    for name, start, batch_job in (
+        ("sig_summary", jobs.signal_summary, bus.stream_signal_summary),
+        ("risk_summary", jobs.risk_summary, bus.stream_risk_summary),
+    ):
+        inbox, sink, ckpt = (os.path.join(tmp, f"{x}_{name}") for x in ("inbox", "sink", "ckpt"))
+        _feed(staging, inbox, [0, 1, 2, 3])
+        _run(start(jobs.read_bus(spark, inbox, 1), sink, ckpt, trigger={"availableNow": True}))
+        key = batch_job(spark, root).columns[:2]
+        want = {tuple(r[:2]): r for r in batch_job(spark, root).collect()}
+        got = spark.read.parquet(sink).collect()
+        assert got
+        for r in got:
+            w = want[tuple(r[:2])]
+            for a, b in zip(r, w):
+                assert a == pytest.approx(b) if isinstance(a, float) else a == b, (key, r, w)
