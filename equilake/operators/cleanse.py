@@ -158,13 +158,14 @@ def clean_daily_bars(bronze: DataFrame, priority=market.SOURCE_PRIORITY) -> Data
 
 
 def latest_source_rows(df: DataFrame) -> DataFrame:
-    """Per source, symbol and day, the latest landed row (then highest sequence id)."""
+    """Per source, symbol and day, the latest landed row (then highest sequence id, then values)."""
+    payload = [c for c in df.columns if c not in ("source", "symbol", "data_timestamp")]
     order_key = F.struct(
         F.col("ingestion_timestamp").alias("i"),
         F.col("sequence_id").isNotNull().alias("has_seq"),
         F.col("sequence_id").alias("s"),
+        F.struct(*[c for c in payload if c not in ("ingestion_timestamp", "sequence_id")]).alias("tie"),
     )
-    payload = [c for c in df.columns if c not in ("source", "symbol", "data_timestamp")]
     return df.groupBy("source", "symbol", "data_timestamp").agg(
         F.max_by(F.struct(*payload), order_key).alias("row")
     ).select("source", "symbol", "data_timestamp", "row.*")

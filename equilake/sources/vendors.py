@@ -103,7 +103,7 @@ def _parse_date(text: Column, fmt: str, pattern: str) -> Column:
 def normalize_vndirect_history(payloads: DataFrame, with_arrival: bool = False) -> DataFrame:
     """VNDirect history: code "200", data[] of date (yyyy-MM-dd), open, high, low, close, volume, value."""
     df = _responses(payloads, "VNDIRECT", "history")
-    ok = is_json_object(F.col("_body")) & (F.try_variant_get("_body", "$.code", "string") == "200")
+    ok = is_json_object(F.col("_body")) & (json_string(F.col("_body"), "$.code") == "200")
     df = _elements(df.where(ok))
     ts = _parse_date(json_string(F.col("_el"), "$.date"), "yyyy-MM-dd", r"^\d{4}-\d{2}-\d{2}$")
     out = _drop_incomplete(_typed_bar(df, ts).where(F.col("timestamp").isNotNull()))
