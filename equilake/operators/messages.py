@@ -219,10 +219,18 @@ def market_ticks(parsed: DataFrame) -> DataFrame:
     )
 
 
-def latest_prices(parsed: DataFrame) -> DataFrame:
-    """Last tick price and running total volume per symbol, in event-time order."""
+def latest_prices(parsed: DataFrame, dedup: bool = False) -> DataFrame:
+    """Last tick price and running total volume per symbol, in event-time order.
+
+    With ``dedup`` the tick subset drops redeliveries before the aggregate;
+    a stream drops them upstream within its watermark instead.
+    """
     order = F.struct("event_time", F.col("sequence_id"), "kafka_partition", "kafka_offset")
     ticks = market_ticks(parsed).select(
+        "topic",
+        "message_key",
+        "message_value",
+        "broker_time",
         "symbol",
         "event_time",
         "sequence_id",
@@ -231,6 +239,8 @@ def latest_prices(parsed: DataFrame) -> DataFrame:
         F.coalesce(F.col("pn_close_price"), F.lit(0.0)).alias("_price"),
         F.coalesce(F.col("pn_volume").cast("bigint"), F.lit(0).cast("bigint")).alias("_volume"),
     )
+    if dedup:
+        ticks = drop_redeliveries(ticks)
     return ticks.groupBy("symbol").agg(
         F.max_by("_price", order).alias("last_price"),
         F.sum("_volume").alias("total_volume"),
@@ -255,14 +265,17 @@ def active_signals(parsed: DataFrame) -> DataFrame:
     return sig.groupBy("symbol").agg(F.max_by(row, order).alias("_r")).select("symbol", "_r.*")
 
 
-def portfolio_metrics(parsed: DataFrame) -> DataFrame:
-    """Latest value of each metric over PORTFOLIO risk events."""
+def portfolio_metrics(parsed: DataFrame, dedup: bool = False) -> DataFrame:
+    """Latest value of each metric over PORTFOLIO risk events (redeliveries counted once with ``dedup``)."""
     ev = parsed.where(
         F.col("env_ok")
         & (F.col("topic") == "risk.events")
         & (F.col("message_type") == "risk")
         & (F.col("symbol") == market.PORTFOLIO_SYMBOL)
-    )
+    ).select("topic", "message_key", "message_value", "broker_time", "event_time", "kafka_partition", "kafka_offset",
+             "metrics_map")
+    if dedup:
+        ev = drop_redeliveries(ev)
     obs = ev.select(
         "event_time",
         "kafka_partition",

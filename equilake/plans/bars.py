@@ -142,27 +142,34 @@ def top_performers(spark, root, n: int = 10):
 
 
 def top_movers(spark, root, n: int = 10):
-    """Per trading date, the n leaders by volume, value, gain and loss."""
+    """Per trading date, the n leaders by volume, value, gain and loss.
+
+    Each bar is stacked once per criterion with a sort key (descending
+    criteria negated), so all four rankings come from one window partitioned
+    by (trade_date, criterion), which Spark runs with a per-group limit.
+    """
     b = bars(spark, root)
     b = b.withColumn("change", ind.guarded_div(F.col("close"), ind.prev("close")) - 1.0)
-    criteria = {
-        "volume": (F.col("volume").cast("double"), True),
-        "value": (F.when(~F.isnan("value"), F.col("value")), True),
-        "gain": (F.col("change"), True),
-        "loss": (F.col("change"), False),
-    }
-    parts = []
-    for name, (metric, desc) in criteria.items():
-        m = b.select("trade_date", "symbol", metric.alias("metric")).where(F.col("metric").isNotNull())
-        w = Window.partitionBy("trade_date").orderBy(
-            F.col("metric").desc() if desc else F.col("metric").asc(), F.col("symbol").asc()
-        )
-        ranked = m.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
-        parts.append(ranked.select("trade_date", F.lit(name).alias("criterion"), F.col("rank").cast("int"), "symbol", "metric"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    value = F.when(~F.isnan("value"), F.col("value"))
+    criteria = [
+        ("volume", F.col("volume").cast("double"), True),
+        ("value", value, True),
+        ("gain", F.col("change"), True),
+        ("loss", F.col("change"), False),
+    ]
+    stacked = b.select(
+        "trade_date",
+        "symbol",
+        F.explode(
+            F.array(*[
+                F.struct(F.lit(name).alias("criterion"), metric.alias("metric"), (-metric if desc else metric).alias("k"))
+                for name, metric, desc in criteria
+            ])
+        ).alias("_c"),
+    ).select("trade_date", "symbol", "_c.*").where(F.col("metric").isNotNull())
+    w = Window.partitionBy("trade_date", "criterion").orderBy(F.col("k").asc(), F.col("symbol").asc())
+    ranked = stacked.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+    return ranked.select("trade_date", "criterion", F.col("rank").cast("int"), "symbol", "metric")
 
 
 def symbol_statistics(spark, root):

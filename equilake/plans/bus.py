@@ -25,9 +25,21 @@ def records(spark: SparkSession, root: str) -> DataFrame:
     return spread(read_table(spark, root, "market_messages"))
 
 
-def parsed(spark, root, dedup: bool = False) -> DataFrame:
-    r = records(spark, root)
-    return parse_envelope(drop_redeliveries(r) if dedup else r)
+def parsed(spark, root) -> DataFrame:
+    """Landed bus records with the decoded envelope and payload fields."""
+    return parse_envelope(records(spark, root))
+
+
+DELIVERY = ("topic", "message_key", "message_value")
+
+
+def first_deliveries(rows: DataFrame) -> DataFrame:
+    """Redeliveries removed after the rows are narrowed to one message kind.
+
+    Copies share topic and value, so filtering first keeps the same first
+    deliveries while shuffling only the rows the job needs.
+    """
+    return drop_redeliveries(rows)
 
 
 def stream_tick_landing(spark, root):
@@ -35,7 +47,8 @@ def stream_tick_landing(spark, root):
 
 
 def _clean_ticks(spark, root):
-    return tick_rows(parsed(spark, root, dedup=True)).where(not_late())
+    ticks = first_deliveries(tick_rows(parsed(spark, root), keep=DELIVERY))
+    return ticks.where(not_late()).drop(*DELIVERY)
 
 
 def stream_minute_bars(spark, root):
@@ -52,7 +65,7 @@ def stream_signals(spark, root):
 
 
 def stream_signal_summary(spark, root):
-    s = signal_rows(parsed(spark, root, dedup=True)).where(F.col("valid")).where(not_late())
+    s = first_deliveries(signal_rows(parsed(spark, root))).where(F.col("valid")).where(not_late())
     return msg.signal_summary(s)
 
 
@@ -61,7 +74,7 @@ def stream_risk_events(spark, root):
 
 
 def stream_risk_summary(spark, root):
-    r = risk_rows(parsed(spark, root, dedup=True)).where(F.col("valid")).where(not_late())
+    r = first_deliveries(risk_rows(parsed(spark, root))).where(F.col("valid")).where(not_late())
     return msg.risk_summary(r)
 
 
@@ -82,7 +95,7 @@ def message_statistics(spark, root):
 
 
 def latest_prices(spark, root):
-    return msg.latest_prices(parsed(spark, root, dedup=True))
+    return msg.latest_prices(parsed(spark, root), dedup=True)
 
 
 def active_signals(spark, root):
@@ -90,34 +103,35 @@ def active_signals(spark, root):
 
 
 def portfolio_metrics(spark, root):
-    return msg.portfolio_metrics(parsed(spark, root, dedup=True))
+    return msg.portfolio_metrics(parsed(spark, root), dedup=True)
 
 
 def recent_signals(spark, root, n: int = 100):
-    p = parsed(spark, root, dedup=True)
+    p = parsed(spark, root)
     sig = p.where(F.col("env_ok") & (F.col("topic") == "trading.signals") & (F.col("message_type") == "signal")).select(
-        "symbol", "event_time", "kafka_partition", "kafka_offset",
+        *DELIVERY, "broker_time", "symbol", "event_time", "kafka_partition", "kafka_offset",
         F.col("source").alias("strategy"),
         F.col("ps_action").alias("action"),
         F.col("pn_confidence").alias("confidence"),
         F.col("pn_price").alias("price"),
     )
-    return msg.top_recent(sig, n).select("rank", "symbol", "event_time", "strategy", "action", "confidence", "price")
+    return msg.top_recent(first_deliveries(sig), n).select(
+        "rank", "symbol", "event_time", "strategy", "action", "confidence", "price"
+    )
 
 
 def recent_alerts(spark, root, n: int = 50):
-    p = parsed(spark, root, dedup=True)
+    p = parsed(spark, root)
     ev = p.where(F.col("env_ok") & (F.col("topic") == "risk.events") & (F.col("message_type") == "risk")).select(
-        "symbol", "event_time", "kafka_partition", "kafka_offset",
+        *DELIVERY, "broker_time", "symbol", "event_time", "kafka_partition", "kafka_offset",
         F.col("ps_event_type").alias("event_type"),
         F.col("ps_severity").alias("severity"),
     )
-    return msg.top_recent(ev, n).select("rank", "symbol", "event_time", "event_type", "severity")
+    return msg.top_recent(first_deliveries(ev), n).select("rank", "symbol", "event_time", "event_type", "severity")
 
 
 def signal_table_load(spark, root):
-    s = signal_rows(parsed(spark, root, dedup=True))
-    return msg.signal_table_rows(s)
+    return msg.signal_table_rows(first_deliveries(signal_rows(parsed(spark, root))))
 
 
 def publish_minute_bars(spark, root):
@@ -139,7 +153,7 @@ def backfill_missing_symbols(spark, root, start=dt.date(2024, 12, 2), end=dt.dat
 def liquidity_fields(spark, root):
     from equilake.operators import enrich
 
-    ticks = tick_rows(parsed(spark, root, dedup=True))
+    ticks = first_deliveries(tick_rows(parsed(spark, root), keep=DELIVERY))
     return enrich.liquidity_fields(bars(spark, root), ticks, read_table(spark, root, "listings"))
 
 
