@@ -618,3 +618,24 @@ SELECT topic, kafka_partition, kafka_offset, route, message_type,
        ELSE 'processed' END AS status
 FROM r
 """
+
+
+def bar_features(bars: DataFrame) -> DataFrame:
+    """Body and range of each bar in price and percent, typical price and VWAP.
+
+    Works on the bar output of :func:`ticks_to_bars` in batch or stream.
+    Percents are 0 when their base is not positive; VWAP is value / volume,
+    else the close.
+    """
+    body = F.col("close") - F.col("open")
+    rng = F.col("high") - F.col("low")
+    return bars.withColumns(
+        {
+            "price_change": body,
+            "price_change_pct": F.when(F.col("open") > 0, body / F.col("open") * 100.0).otherwise(0.0),
+            "price_range": rng,
+            "price_range_pct": F.when(F.col("low") > 0, rng / F.col("low") * 100.0).otherwise(0.0),
+            "typical_price": (F.col("high") + F.col("low") + F.col("close")) / 3.0,
+            "vwap": F.when(F.col("volume") > 0, F.col("value") / F.col("volume")).otherwise(F.col("close")),
+        }
+    )

@@ -123,3 +123,12 @@ def silver_derived_fields(bars: DataFrame) -> DataFrame:
         spread.alias("bid_ask_spread"),
         ind.guarded_div(spread, F.col("close")).alias("bid_ask_spread_pct"),
     )
+
+
+def batch_quality_score(bars: DataFrame) -> DataFrame:
+    """One-row blended quality of a batch of bars: 0.4 / 0.4 / 0.2 of the mean scores, to 3 places."""
+    scored = bar_quality(bars).agg(
+        F.avg("completeness").alias("c"), F.avg("accuracy").alias("a"), F.avg("reliability").alias("r")
+    )
+    blend = blended_quality(*[F.coalesce(F.col(x), F.lit(0.0)) for x in ("c", "a", "r")])
+    return scored.select(F.round(blend.cast("decimal(20,10)"), 3).cast("double").alias("quality_score"))

@@ -182,3 +182,17 @@ def start_stream_pipeline(spark: SparkSession, source: str, out_root: str, trigg
     return started
 
 
+
+
+def ingest_signals(signals: DataFrame, source: str) -> DataFrame:
+    """Stamp trading signals with source, ingestion time and date parts; a missing time means now."""
+    ts = F.coalesce(F.col("timestamp"), F.localtimestamp())
+    return signals.withColumns(
+        {"source": F.lit(source), "ingestion_timestamp": F.localtimestamp(), "timestamp": ts}
+        | {n: c for n, c in date_parts(ts).items()}
+    )
+
+
+def ingest_risk_events(events: DataFrame, source: str) -> DataFrame:
+    """Stamp risk events with source, ingestion time and date parts; a missing time means now."""
+    return ingest_signals(events, source)

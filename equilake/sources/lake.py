@@ -155,3 +155,40 @@ def store_change(table: DataFrame, path: str, staging: str, partition_by=MONTH_P
         .distinct()
     )
     replace_partitions(staged.join(changed, partition_by, "left_semi"), path, partition_by)
+
+
+def write_table(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> int:
+    """Append ``df`` to a partitioned table (created on first write) and return the rows written.
+
+    The count is collected by ``observe`` during the write itself, so the data
+    is not read twice.
+    """
+    from pyspark.sql import Observation
+
+    seen = Observation("rows_written")
+    observed = df.observe(seen, F.count(F.lit(1)).alias("rows"))
+    observed.write.mode("append").partitionBy(*partition_by).format(fmt).save(path)
+    return int(seen.get.get("rows", 0))
+
+
+def conform(df: DataFrame, schema, required: list[str], allow_drop: bool = False) -> DataFrame:
+    """Shape a load to a table schema: required columns present, types unchanged.
+
+    Missing optional columns are added as NULL, extra columns are dropped only
+    when ``allow_drop`` (the gold layer), and a column whose type differs
+    from the schema raises instead of being silently cast.
+    """
+    from pyspark.sql.types import StructType
+
+    schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    missing = [c for c in required if c not in df.columns]
+    if missing:
+        raise ValueError(f"missing required columns: {missing}")
+    extra = [c for c in df.columns if c not in schema.fieldNames()]
+    if extra and not allow_drop:
+        raise ValueError(f"columns not in the table schema: {extra}")
+    types = dict(df.dtypes)
+    for f in schema.fields:
+        if f.name in types and types[f.name] != f.dataType.simpleString():
+            raise ValueError(f"column {f.name} is {types[f.name]}, the table has {f.dataType.simpleString()}")
+    return df.select(*[F.col(f.name) if f.name in types else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -66,14 +66,16 @@ def _with_event_watermark(parsed: DataFrame, lateness: str = market.LATENESS) ->
 
 
 def _start(df: DataFrame, sink: str, checkpoint: str, mode: str = "append", trigger=None,
-           partition_by: list[str] | None = None, name: str | None = None) -> StreamingQuery:
+           partition_by: list[str] | None = None, name: str | None = None, fmt: str = "parquet") -> StreamingQuery:
     w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     if name:
         w = w.queryName(name)
     w = w.trigger(**(trigger or DEFAULT_TRIGGER))
     if partition_by:
         w = w.partitionBy(*partition_by)
-    return w.format("parquet").start(sink)
+    if fmt == "console":
+        return w.format("console").start()
+    return w.format(fmt).start(sink)
 
 
 def land_ticks(records: DataFrame, sink: str, checkpoint: str, trigger=None) -> StreamingQuery:

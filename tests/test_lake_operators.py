@@ -190,3 +190,41 @@ def test_label_restore_and_store_change(spark, tmp_path):
 
     check = csv_bars.combined_count_check(spark.read.parquet(f"{root}/bar_files.parquet")).first()
     assert check.matches
+
+
+def test_layer_suites_and_table_writes(spark, tmp_path):
+    from equilake.plans import layers
+    from equilake.sources import lake
+    from equilake.operators import scores
+
+    root = data_dir("sf0.01")
+    silver = layers.silver_bars(spark, root)
+    rep = quality.layer_quality_report(silver, quality.silver_rules()).first()
+    assert 0.0 <= rep.score <= 1.0 and rep.total_records == silver.count()
+    gold = layers.gold_analytics(spark, root)
+    g = quality.layer_quality_report(gold, quality.gold_rules()).first()
+    assert g.failed_errors == 0
+    written = lake.write_table(silver, str(tmp_path / "silver"), ["year", "month"])
+    assert written == silver.count()
+    assert scores.batch_quality_score(spark.read.parquet(f"{root}/bronze_prices.parquet").transform(cleanse.clean_daily_bars)).first()[0] > 0
+    with pytest.raises(ValueError):
+        lake.conform(silver.drop("close_price"), "close_price double, symbol string", ["close_price"])
+
+
+def test_ingest_gate_rejects_bad_batch(spark, tmp_path):
+    from equilake.plans import layers
+
+    points = spark.createDataFrame(
+        [("VIC", dt.datetime(2024, 1, 2, 10, 0), 100.0, 102.0, 98.5, 101.0, 1_000_000, 101e6)],
+        "symbol string, timestamp timestamp_ntz, open_price double, high_price double, low_price double, "
+        "close_price double, volume bigint, value double",
+    )
+    good = layers.ingest_bronze(points, "SSI", str(tmp_path / "bronze"), as_of=dt.datetime(2024, 1, 2, 10, 5)).first()
+    assert good.accepted and spark.read.parquet(str(tmp_path / "bronze")).count() == 1
+    # Made-up defective rows: lower-case symbol, negative and inconsistent prices, negative volume,
+    # outside trading hours. The score weighs failed rules, not rows, so enough rules must fail.
+    bad = spark.createDataFrame(
+        [("vic", dt.datetime(2024, 1, 2, 3, 0), -3.0, -1.0, -2.0, -1.5, -5, None)], points.schema
+    )
+    verdict = layers.ingest_bronze(bad, "SSI", str(tmp_path / "bronze2"), as_of=dt.datetime(2024, 1, 3)).first()
+    assert not verdict.accepted
