@@ -338,6 +338,44 @@ def ticks_to_bars(ticks: DataFrame, duration: str, timeframe: str) -> DataFrame:
     )
 
 
+def bucket_start(wall: Column, seconds: int) -> Column:
+    """Start of the clock-aligned interval of ``seconds`` holding a wall-clock timestamp."""
+    step = seconds * 1_000_000
+    micros = F.timestamp_diff("MICROSECOND", _epoch(), wall)
+    return F.timestamp_add("MICROSECOND", F.floor(micros / step).cast("bigint") * step, _epoch())
+
+
+def ticks_to_bars_multi(ticks: DataFrame, timeframes: dict[str, int]) -> DataFrame:
+    """Bars for several timeframes in one aggregation (batch).
+
+    Each tick is stacked once per timeframe with its interval start, so all
+    timeframes share one decode and one shuffle. Intervals align to the
+    clock like the tumbling windows of :func:`ticks_to_bars`, which remains
+    the form a stream uses.
+    """
+    stacked = ticks.select(
+        "*",
+        F.explode(
+            F.array(*[
+                F.struct(F.lit(name).alias("timeframe"), bucket_start(F.col("event_time"), secs).alias("window_start"),
+                         F.timestamp_add("SECOND", F.lit(secs), bucket_start(F.col("event_time"), secs)).alias("window_end"))
+                for name, secs in timeframes.items()
+            ])
+        ).alias("_b"),
+    ).select("*", "_b.*").drop("_b")
+    order = tick_order()
+    return stacked.groupBy("symbol", "timeframe", "window_start", "window_end").agg(
+        F.min_by("close_price", order).alias("open"),
+        F.max("close_price").alias("high"),
+        F.min("close_price").alias("low"),
+        F.max_by("close_price", order).alias("close"),
+        F.sum("volume").alias("volume"),
+        F.sum("value").alias("value"),
+        F.count("*").alias("tick_count"),
+        F.min_by("source", order).alias("source"),
+    )
+
+
 def daily_summary(ticks: DataFrame) -> DataFrame:
     """Open, high, low, close, volume, value and tick count per symbol and date."""
     order = tick_order()
@@ -639,3 +677,27 @@ def bar_features(bars: DataFrame) -> DataFrame:
             "vwap": F.when(F.col("volume") > 0, F.col("value") / F.col("volume")).otherwise(F.col("close")),
         }
     )
+
+STREAM_MINUTE_BARS_SQL = f"""
+WITH {_DECODED}, kept AS (
+  SELECT * FROM ticks
+  WHERE event_time >= broker_time - INTERVAL 2 MINUTE
+  QUALIFY row_number() OVER (PARTITION BY topic, message_key, message_value ORDER BY broker_time, kafka_offset) = 1
+), stacked AS (
+  SELECT *, '1m' AS timeframe, time_bucket(INTERVAL 1 MINUTE, event_time) AS window_start,
+    time_bucket(INTERVAL 1 MINUTE, event_time) + INTERVAL 1 MINUTE AS window_end FROM kept
+  UNION ALL
+  SELECT *, '5m', time_bucket(INTERVAL 5 MINUTE, event_time),
+    time_bucket(INTERVAL 5 MINUTE, event_time) + INTERVAL 5 MINUTE FROM kept
+), ordered AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY symbol, timeframe, window_start ORDER BY event_time, sequence_id NULLS LAST, kafka_partition, kafka_offset) AS up,
+    row_number() OVER (PARTITION BY symbol, timeframe, window_start ORDER BY event_time DESC, sequence_id DESC NULLS FIRST, kafka_partition DESC, kafka_offset DESC) AS down
+  FROM stacked
+)
+SELECT symbol, timeframe, window_start, window_end,
+  max(CASE WHEN up = 1 THEN close_price END) AS open, max(close_price) AS high, min(close_price) AS low,
+  max(CASE WHEN down = 1 THEN close_price END) AS close, sum(volume) AS volume, sum(value) AS value,
+  count(*) AS tick_count, max(CASE WHEN up = 1 THEN source END) AS source
+FROM ordered GROUP BY symbol, timeframe, window_start, window_end
+"""

@@ -52,8 +52,7 @@ def _clean_ticks(spark, root):
 
 
 def stream_minute_bars(spark, root):
-    ticks = _clean_ticks(spark, root)
-    return msg.ticks_to_bars(ticks, "1 minute", "1m").unionByName(msg.ticks_to_bars(ticks, "5 minutes", "5m"))
+    return msg.ticks_to_bars_multi(_clean_ticks(spark, root), {"1m": 60, "5m": 300})
 
 
 def stream_daily_summary(spark, root):
@@ -135,7 +134,7 @@ def signal_table_load(spark, root):
 
 
 def publish_minute_bars(spark, root):
-    b = msg.ticks_to_bars(_clean_ticks(spark, root), "1 minute", "1m")
+    b = msg.ticks_to_bars_multi(_clean_ticks(spark, root), {"1m": 60})
     return msg.minute_bar_messages(b)
 
 

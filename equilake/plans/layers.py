@@ -196,3 +196,26 @@ def ingest_signals(signals: DataFrame, source: str) -> DataFrame:
 def ingest_risk_events(events: DataFrame, source: str) -> DataFrame:
     """Stamp risk events with source, ingestion time and date parts; a missing time means now."""
     return ingest_signals(events, source)
+
+
+def minute_bar_features(spark: SparkSession, root: str) -> DataFrame:
+    """One- and five-minute bars from the tick stream with body, range, typical price and VWAP."""
+    from equilake.operators import messages as msg
+    from equilake.plans import bus
+
+    return msg.bar_features(bus.stream_minute_bars(spark, root))
+
+
+def silver_rule_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The silver rule suite per year and month of the silver table: level, passed, affected rows."""
+    return quality.run_rules(silver_bars(spark, root), quality.silver_rules(), ["year", "month"]).drop("_rows")
+
+
+def gold_rule_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The gold invariant suite per year and month of the gold table."""
+    return quality.run_rules(gold_analytics(spark, root), quality.gold_rules(), ["year", "month"]).drop("_rows")
+
+
+def batch_quality_score(spark: SparkSession, root: str) -> DataFrame:
+    """Blended quality score of all trusted daily bars, as the silver job reports per batch."""
+    return scores.batch_quality_score(trusted_bars(spark, root))

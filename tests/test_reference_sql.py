@@ -36,6 +36,7 @@ CASES = {
     "tick_sessions": (bus.tick_sessions, msg.TICK_SESSIONS_SQL, [0, 1, 2]),
     "stream_daily_summary": (bus.stream_daily_summary, msg.STREAM_DAILY_SUMMARY_SQL, [0, 1]),
     "latest_prices": (bus.latest_prices, msg.LATEST_PRICES_SQL, [0]),
+    "stream_minute_bars": (bus.stream_minute_bars, msg.STREAM_MINUTE_BARS_SQL, [0, 1, 2]),
     "stream_signals": (bus.stream_signals, msg.STREAM_SIGNALS_SQL, [0, 1]),
     "message_routing": (bus.message_routing, msg.MESSAGE_ROUTING_SQL, [0, 1, 2]),
     "row_quality_scores": (bars.row_quality_scores, ind.ROW_QUALITY_SCORES_SQL, [0]),
