@@ -701,3 +701,94 @@ SELECT symbol, timeframe, window_start, window_end,
   count(*) AS tick_count, max(CASE WHEN up = 1 THEN source END) AS source
 FROM ordered GROUP BY symbol, timeframe, window_start, window_end
 """
+
+_SIGNALS = rf"""
+sig AS (
+  SELECT topic, message_key, message_value, broker_time, kafka_partition, kafka_offset, symbol, event_time,
+    source AS strategy,
+    CASE WHEN json_type(j, '$.data.action') = 'VARCHAR' THEN json_extract_string(j, '$.data.action') END AS action,
+    {_num('$.data.confidence')} AS confidence, {_num('$.data.price')} AS price,
+    CAST(trunc({_num('$.data.quantity')}) AS BIGINT) AS quantity,
+    coalesce(json_type(j, '$.data.price'), 'NULL') = 'NULL' AS no_price,
+    coalesce(json_type(j, '$.data.quantity'), 'NULL') = 'NULL' AS no_qty
+  FROM env WHERE topic = 'trading.signals' AND message_type = 'signal'
+),
+first_sig AS (
+  SELECT *, coalesce(regexp_matches(symbol, '^[A-Z]{{3,4}}$') AND action IN ('BUY', 'SELL', 'HOLD')
+    AND confidence BETWEEN 0 AND 1 AND (no_price OR price >= 0) AND (no_qty OR quantity >= 0), false) AS valid
+  FROM sig
+  QUALIFY row_number() OVER (PARTITION BY topic, message_key, message_value ORDER BY broker_time, kafka_offset) = 1
+)"""
+
+STREAM_SIGNAL_SUMMARY_SQL = f"""
+WITH {_DECODED}, {_SIGNALS}
+SELECT strategy, time_bucket(INTERVAL 1 HOUR, event_time) AS window_start,
+  time_bucket(INTERVAL 1 HOUR, event_time) + INTERVAL 1 HOUR AS window_end,
+  count(*) AS signal_count, avg(confidence) AS avg_confidence,
+  count(*) FILTER (WHERE action = 'BUY') AS buy_count, count(*) FILTER (WHERE action = 'SELL') AS sell_count,
+  count(*) FILTER (WHERE action = 'HOLD') AS hold_count
+FROM first_sig WHERE valid AND event_time >= broker_time - INTERVAL 2 MINUTE
+GROUP BY ALL
+"""
+
+RECENT_SIGNALS_SQL = f"""
+WITH {_DECODED}, {_SIGNALS}
+SELECT CAST(row_number() OVER (ORDER BY event_time DESC, kafka_partition, kafka_offset) AS INTEGER) AS rank,
+  symbol, event_time, strategy, action, confidence, price
+FROM first_sig ORDER BY event_time DESC, kafka_partition, kafka_offset LIMIT 100
+"""
+
+SIGNAL_TABLE_KEYS_SQL = f"""
+WITH {_DECODED}, {_SIGNALS}
+SELECT topic || '-' || kafka_partition || '-' || kafka_offset AS signal_id FROM first_sig WHERE valid AND price IS NOT NULL
+"""
+
+_RISK = rf"""
+risk AS (
+  SELECT topic, message_key, message_value, broker_time, kafka_partition, kafka_offset, symbol, event_time, source,
+    CASE WHEN json_type(j, '$.data.event_type') = 'VARCHAR' THEN json_extract_string(j, '$.data.event_type') END AS event_type,
+    CASE WHEN json_type(j, '$.data.severity') = 'VARCHAR' THEN json_extract_string(j, '$.data.severity') END AS severity
+  FROM env WHERE topic = 'risk.events' AND message_type = 'risk'
+  QUALIFY row_number() OVER (PARTITION BY topic, message_key, message_value ORDER BY broker_time, kafka_offset) = 1
+)"""
+
+STREAM_RISK_SUMMARY_SQL = rf"""
+WITH {_DECODED}, {_RISK}
+SELECT severity, time_bucket(INTERVAL 15 MINUTE, event_time) AS window_start,
+  time_bucket(INTERVAL 15 MINUTE, event_time) + INTERVAL 15 MINUTE AS window_end, count(*) AS event_count,
+  list_sort(list_distinct(list(event_type))) AS event_types, list_sort(list_distinct(list(symbol))) AS symbols
+FROM risk
+WHERE source = 'risk_manager'
+  AND event_type IN ('POSITION_LIMIT_BREACH', 'STOP_LOSS_TRIGGERED', 'DRAWDOWN_ALERT', 'VOLATILITY_SPIKE',
+                     'CORRELATION_BREAKDOWN', 'LIQUIDITY_WARNING')
+  AND severity IN ('LOW', 'MEDIUM', 'HIGH', 'CRITICAL')
+  AND (symbol = 'PORTFOLIO' OR regexp_matches(symbol, '^[A-Z]{{3,4}}$'))
+  AND event_time >= broker_time - INTERVAL 2 MINUTE
+GROUP BY ALL
+"""
+
+RECENT_ALERTS_SQL = f"""
+WITH {_DECODED}, {_RISK}
+SELECT CAST(row_number() OVER (ORDER BY event_time DESC, kafka_partition, kafka_offset) AS INTEGER) AS rank,
+  symbol, event_time, event_type, severity
+FROM risk ORDER BY event_time DESC, kafka_partition, kafka_offset LIMIT 50
+"""
+
+MESSAGE_STATISTICS_SQL = f"""
+WITH {_DECODED}, r AS (
+  SELECT e.topic, e.broker_time,
+    CASE WHEN e.topic IN ('market.ticks', 'market.bars', 'market.indices') THEN 'tick'
+         WHEN e.topic = 'trading.signals' THEN 'signal' WHEN e.topic = 'risk.events' THEN 'risk' END AS want,
+    json_extract_string(e.j, '$.message_type') AS mt, e.ok
+  FROM e
+), s AS (
+  SELECT topic, broker_time,
+    CASE WHEN NOT ok OR want IS NULL THEN 'failed' WHEN mt <> want THEN 'skipped' ELSE 'processed' END AS status FROM r
+)
+SELECT topic, count(*) AS records, count(*) FILTER (WHERE status IN ('processed', 'skipped')) AS processed,
+  count(*) FILTER (WHERE status = 'failed') AS failed, count(*) FILTER (WHERE status = 'skipped') AS skipped,
+  count(*) FILTER (WHERE status IN ('processed', 'skipped')) / count(*) AS success_rate,
+  CASE WHEN epoch_us(max(broker_time)) > epoch_us(min(broker_time))
+       THEN count(*) / ((epoch_us(max(broker_time)) - epoch_us(min(broker_time))) / 1e6) END AS rate_per_second
+FROM s GROUP BY topic
+"""

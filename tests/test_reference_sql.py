@@ -37,6 +37,11 @@ CASES = {
     "stream_daily_summary": (bus.stream_daily_summary, msg.STREAM_DAILY_SUMMARY_SQL, [0, 1]),
     "latest_prices": (bus.latest_prices, msg.LATEST_PRICES_SQL, [0]),
     "stream_minute_bars": (bus.stream_minute_bars, msg.STREAM_MINUTE_BARS_SQL, [0, 1, 2]),
+    "stream_signal_summary": (bus.stream_signal_summary, msg.STREAM_SIGNAL_SUMMARY_SQL, [0, 1]),
+    "recent_signals": (bus.recent_signals, msg.RECENT_SIGNALS_SQL, [0]),
+    "stream_risk_summary": (bus.stream_risk_summary, msg.STREAM_RISK_SUMMARY_SQL, [0, 1]),
+    "recent_alerts": (bus.recent_alerts, msg.RECENT_ALERTS_SQL, [0]),
+    "message_statistics": (bus.message_statistics, msg.MESSAGE_STATISTICS_SQL, [0]),
     "stream_signals": (bus.stream_signals, msg.STREAM_SIGNALS_SQL, [0, 1]),
     "message_routing": (bus.message_routing, msg.MESSAGE_ROUTING_SQL, [0, 1, 2]),
     "row_quality_scores": (bars.row_quality_scores, ind.ROW_QUALITY_SCORES_SQL, [0]),
@@ -56,3 +61,8 @@ def test_matches_reference_sql(spark, name, scale):
     job, sql, key = CASES[name]
     root = data_dir(scale)
     assert_matches(job(spark, root), root, sql, tol=1e-7, key=key)
+
+
+def test_signal_table_keys_match_reference_sql(spark):
+    root = data_dir("sf0.01")
+    assert_matches(bus.signal_table_load(spark, root).select("signal_id"), root, msg.SIGNAL_TABLE_KEYS_SQL, key=[0])
