@@ -254,3 +254,68 @@ def market_overview(payloads: DataFrame) -> DataFrame:
         F.when(vnd, lenient_long(b, "$.totalVolume")).otherwise(lenient_long(b, "$.volume")).alias("volume"),
         F.when(vnd, lenient_double(b, "$.totalValue")).alias("value"),
     )
+
+
+# --- reference SQL (DuckDB) over the vendor_payloads table ----------------------------
+
+_NUM = "('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT', 'INTEGER')"
+
+
+def _lenient_sql(path: str) -> str:
+    text = f"trim(json_extract_string(el, '{path}'))"
+    return (
+        f"CASE WHEN json_type(el, '{path}') IN {_NUM} THEN CAST(json_extract(el, '{path}') AS DOUBLE) "
+        f"WHEN json_type(el, '{path}') = 'VARCHAR' AND regexp_matches({text}, '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$') "
+        f"THEN TRY_CAST({text} AS DOUBLE) END"
+    )
+
+
+def _history_sql(source: str, accept: str, date_expr: str, first_per_date: bool) -> str:
+    dedup = "QUALIFY row_number() OVER (PARTITION BY payload_id, ts ORDER BY pos) = 1" if first_per_date else ""
+    return f"""
+WITH r AS (
+  SELECT payload_id, source, upper(trim(symbol)) AS symbol, body FROM vendor_payloads
+  WHERE source = '{source}' AND endpoint = 'history' AND json_valid(body) AND json_type(body) = 'OBJECT' AND {accept}
+), els AS (
+  SELECT payload_id, source, symbol, unnest(json_extract(body, '$.data[*]')) AS el,
+    unnest(generate_series(1, CAST(json_array_length(body, '$.data') AS BIGINT))) AS pos
+  FROM r WHERE json_type(body, '$.data') = 'ARRAY'
+), t AS (
+  SELECT *, {date_expr} AS ts FROM els
+), k AS (
+  SELECT * FROM t WHERE ts IS NOT NULL {dedup}
+)
+SELECT payload_id, source, symbol, ts AS timestamp,
+  {_lenient_sql('$.open')} AS open_price, {_lenient_sql('$.high')} AS high_price,
+  {_lenient_sql('$.low')} AS low_price, {_lenient_sql('$.close')} AS close_price,
+  coalesce(CAST(trunc({_lenient_sql('$.volume')}) AS BIGINT), 0) AS volume, {_lenient_sql('$.value')} AS value
+FROM k
+WHERE {_lenient_sql('$.open')} IS NOT NULL AND {_lenient_sql('$.high')} IS NOT NULL
+  AND {_lenient_sql('$.low')} IS NOT NULL AND {_lenient_sql('$.close')} IS NOT NULL
+"""
+
+
+NORMALIZE_VNDIRECT_HISTORY_SQL = _history_sql(
+    "VNDIRECT",
+    "json_type(body, '$.code') = 'VARCHAR' AND json_extract_string(body, '$.code') = '200'",
+    "CASE WHEN json_type(el, '$.date') = 'VARCHAR' AND regexp_matches(json_extract_string(el, '$.date'), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') "
+    "THEN CAST(TRY_STRPTIME(json_extract_string(el, '$.date'), '%Y-%m-%d') AS TIMESTAMP) END",
+    first_per_date=False,
+)
+
+NORMALIZE_SSI_HISTORY_SQL = _history_sql(
+    "SSI",
+    "json_type(body, '$.status') = 'VARCHAR' AND json_extract_string(body, '$.status') = 'success'",
+    "CASE WHEN json_type(el, '$.tradingDate') = 'VARCHAR' AND regexp_matches(json_extract_string(el, '$.tradingDate'), '^[0-9]{2}/[0-9]{2}/[0-9]{4}$') "
+    "THEN CAST(TRY_STRPTIME(json_extract_string(el, '$.tradingDate'), '%d/%m/%Y') AS TIMESTAMP) END",
+    first_per_date=True,
+)
+
+NORMALIZE_TCBS_HISTORY_SQL = _history_sql(
+    "TCBS",
+    "true",
+    f"CASE WHEN json_type(el, '$.tradingDate') IN {_NUM} THEN TIMESTAMP '1970-01-01' + to_microseconds(CAST(CAST(json_extract(el, '$.tradingDate') AS DOUBLE) * 1e6 AS BIGINT)) "
+    "WHEN json_type(el, '$.tradingDate') = 'VARCHAR' AND regexp_matches(json_extract_string(el, '$.tradingDate'), '^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,9})?)?$') "
+    "THEN TRY_CAST(json_extract_string(el, '$.tradingDate') AS TIMESTAMP) END",
+    first_per_date=True,
+)

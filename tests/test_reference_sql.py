@@ -7,7 +7,8 @@ from oracle import assert_matches
 
 from equilake.operators import cleanse, history as hist, indicators as ind, messages as msg, tables as tb
 from equilake.plans import bars, bus, lake as lake_jobs, tables
-from equilake.sources import lake
+from equilake.sources import lake, vendors as vendor_io
+from equilake.plans import vendors
 
 CASES = {
     "clean_daily_bars": (bars.clean_daily_bars, cleanse.CLEAN_DAILY_BARS_SQL, [0, 1]),
@@ -42,6 +43,9 @@ CASES = {
     "stream_risk_summary": (bus.stream_risk_summary, msg.STREAM_RISK_SUMMARY_SQL, [0, 1]),
     "recent_alerts": (bus.recent_alerts, msg.RECENT_ALERTS_SQL, [0]),
     "message_statistics": (bus.message_statistics, msg.MESSAGE_STATISTICS_SQL, [0]),
+    "normalize_vndirect_history": (vendors.normalize_vndirect_history, vendor_io.NORMALIZE_VNDIRECT_HISTORY_SQL, [0, 3, 4, 7]),
+    "normalize_ssi_history": (vendors.normalize_ssi_history, vendor_io.NORMALIZE_SSI_HISTORY_SQL, [0, 3]),
+    "normalize_tcbs_history": (vendors.normalize_tcbs_history, vendor_io.NORMALIZE_TCBS_HISTORY_SQL, [0, 3]),
     "stream_signals": (bus.stream_signals, msg.STREAM_SIGNALS_SQL, [0, 1]),
     "message_routing": (bus.message_routing, msg.MESSAGE_ROUTING_SQL, [0, 1, 2]),
     "row_quality_scores": (bars.row_quality_scores, ind.ROW_QUALITY_SCORES_SQL, [0]),
