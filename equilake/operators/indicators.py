@@ -504,3 +504,111 @@ SELECT symbol, timestamp, abs(price_change_pct) > 0.15 AS big_move, volume < 100
   coalesce(volume > 10 * volume_sma_20, false) AS volume_spike, price_change_pct, volume, volume_sma_20
 FROM f WHERE abs(price_change_pct) > 0.15 OR volume < 100 OR coalesce(volume > 10 * volume_sma_20, false)
 """
+
+TOP_PERFORMERS_SQL = f"""
+WITH bars AS ({_BARS}), f AS (
+  SELECT symbol, timestamp, trade_date, close,
+    close / lag(close, 21) OVER ({_W}) - 1 AS returns_21d,
+    avg(close) OVER {_frame(20)} AS sma_20,
+    coalesce(close - lag(close) OVER ({_W}), 0) AS chg,
+    close / lag(close, 1) OVER ({_W}) - 1 AS r1
+  FROM bars
+), g AS (
+  SELECT *, avg(CASE WHEN chg > 0 THEN chg ELSE 0 END) OVER {_frame(14)} AS ag,
+    avg(CASE WHEN chg < 0 THEN -chg ELSE 0 END) OVER {_frame(14)} AS al,
+    stddev_samp(r1) OVER {_frame(30)} * sqrt(252) AS volatility_30d
+  FROM f
+), c AS (
+  SELECT *, 100 - 100 / (1 + CASE WHEN al = 0 THEN 100 ELSE ag / al END) AS rsi_14 FROM g
+  WHERE trade_date = (SELECT max(trade_date) FROM bars) AND returns_21d IS NOT NULL
+)
+SELECT CAST(row_number() OVER (ORDER BY returns_21d DESC, symbol) AS INTEGER) AS rank, symbol, trade_date, close,
+  returns_21d, sma_20, rsi_14, volatility_30d
+FROM c ORDER BY returns_21d DESC, symbol LIMIT 10
+"""
+
+CROSS_SOURCE_CONSISTENCY_SQL = """
+WITH v AS (
+  SELECT upper(trim(symbol)) AS symbol, data_timestamp, source, ingestion_timestamp, sequence_id, close_price AS c,
+    CASE WHEN (NOT isfinite(open_price) AND NOT isinf(open_price)) OR open_price <= 0 THEN NULL ELSE open_price END AS o,
+    CASE WHEN (NOT isfinite(high_price) AND NOT isinf(high_price)) OR high_price <= 0 THEN NULL ELSE high_price END AS h,
+    CASE WHEN (NOT isfinite(low_price) AND NOT isinf(low_price)) OR low_price <= 0 THEN NULL ELSE low_price END AS l,
+    CASE WHEN volume IS NULL OR volume < 0 THEN 0 ELSE volume END AS volume, value, bid_price, ask_price
+  FROM bronze_prices
+  WHERE is_valid AND close_price IS NOT NULL AND NOT (NOT isfinite(close_price) AND NOT isinf(close_price))
+        AND close_price > 0
+), f AS (
+  SELECT *, coalesce(o, c) AS open, CASE WHEN h IS NULL OR h < c THEN c ELSE h END AS high,
+    CASE WHEN l IS NULL OR l > c THEN c ELSE l END AS low
+  FROM v
+), latest AS (
+  SELECT * FROM f
+  QUALIFY row_number() OVER (PARTITION BY source, symbol, data_timestamp
+                             ORDER BY ingestion_timestamp DESC, sequence_id DESC NULLS LAST, open DESC, high DESC,
+                                      low DESC, c DESC, volume DESC, value DESC NULLS LAST,
+                                      bid_price DESC NULLS LAST, ask_price DESC NULLS LAST) = 1
+), a AS (
+  SELECT symbol, data_timestamp, CAST(count(*) AS INTEGER) AS sources, min(c) AS min_c, max(c) AS max_c,
+    min(volume) AS min_v, max(volume) AS max_v
+  FROM latest GROUP BY symbol, data_timestamp HAVING count(*) >= 2
+)
+SELECT symbol, data_timestamp AS timestamp, sources, (max_c - min_c) / min_c AS price_spread,
+  CASE WHEN min_v <> 0 THEN (max_v - min_v) / min_v END AS volume_spread,
+  (max_c - min_c) / min_c > 0.02 AS price_inconsistent,
+  coalesce(CASE WHEN min_v <> 0 THEN (max_v - min_v) / min_v END > 0.05, false) AS volume_inconsistent
+FROM a
+"""
+
+SILVER_QUALITY_REPORT_SQL = f"""
+WITH bars AS ({_BARS}), s AS (
+  SELECT symbol, timestamp,
+    ((open IS NOT NULL)::INT + (high IS NOT NULL)::INT + (low IS NOT NULL)::INT + (volume IS NOT NULL)::INT) / 4.0 AS c,
+    CASE WHEN open BETWEEN low AND high AND close BETWEEN low AND high THEN 1.0 ELSE 0.5 END AS a,
+    CASE WHEN source IN ('SSI', 'VNDIRECT') THEN 1.0 WHEN source = 'TCBS' THEN 0.9 ELSE 0.7 END AS r
+  FROM bars
+)
+SELECT count(*) AS total_rows, count(DISTINCT symbol) AS distinct_symbols, avg(c) AS avg_completeness,
+  avg(a) AS avg_accuracy, avg(r) AS avg_reliability, min(c) AS min_completeness, max(c) AS max_completeness,
+  min(timestamp) AS first_timestamp, max(timestamp) AS last_timestamp
+FROM s
+"""
+
+TOP_SYMBOLS_BY_ROWS_SQL = f"""
+WITH bars AS ({_BARS}), s AS (
+  SELECT symbol, count(*) AS bars,
+    avg(((open IS NOT NULL)::INT + (high IS NOT NULL)::INT + (low IS NOT NULL)::INT + (volume IS NOT NULL)::INT) / 4.0) AS avg_completeness
+  FROM bars GROUP BY symbol
+)
+SELECT CAST(row_number() OVER (ORDER BY bars DESC, symbol) AS INTEGER) AS rank, symbol, bars, avg_completeness
+FROM s ORDER BY bars DESC, symbol LIMIT 10
+"""
+
+SECTOR_RELATIVE_STRENGTH_SQL = f"""
+WITH bars AS ({_BARS}), r AS (
+  SELECT b.symbol, timestamp, trade_date, coalesce(l.sector, 'Other') AS sector,
+    close / lag(close, 21) OVER (PARTITION BY b.symbol ORDER BY timestamp) - 1 AS r21
+  FROM bars b LEFT JOIN listings l ON l.symbol = b.symbol
+), m AS (SELECT sector, trade_date, avg(r21) AS sector_mean_return_21d FROM r GROUP BY sector, trade_date)
+SELECT symbol, timestamp, sector, sector_mean_return_21d,
+  CASE WHEN r21 IS NOT NULL AND 1 + sector_mean_return_21d <> 0 THEN (1 + r21) / (1 + sector_mean_return_21d) END
+    AS sector_relative_strength
+FROM r LEFT JOIN m USING (sector, trade_date)
+"""
+
+SELECT_UNIVERSE_SQL = f"""
+WITH bars AS ({_BARS})
+SELECT * FROM bars WHERE trade_date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'
+  AND symbol IN (SELECT symbol FROM listings WHERE is_index_member)
+"""
+
+INDEX_DAILY_SUMMARY_SQL = """
+WITH j AS (
+  SELECT p.symbol, l.company_name, p.date, p.close_price, p.volume,
+    coalesce(lag(p.close_price) OVER (PARTITION BY p.symbol ORDER BY p.date), p.close_price) AS prev_close
+  FROM daily_prices p JOIN listings l ON l.symbol = p.symbol AND l.is_index_member
+)
+SELECT symbol, company_name, date, close_price, volume, CAST(prev_close AS DECIMAL(15, 2)) AS prev_close,
+  CAST(CASE WHEN prev_close <> 0 THEN round((close_price - prev_close) / prev_close * 100, 2) ELSE 0 END AS DECIMAL(10, 2))
+    AS change_pct
+FROM j
+"""

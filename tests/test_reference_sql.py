@@ -43,6 +43,13 @@ CASES = {
     "stream_risk_summary": (bus.stream_risk_summary, msg.STREAM_RISK_SUMMARY_SQL, [0, 1]),
     "recent_alerts": (bus.recent_alerts, msg.RECENT_ALERTS_SQL, [0]),
     "message_statistics": (bus.message_statistics, msg.MESSAGE_STATISTICS_SQL, [0]),
+    "top_performers": (bars.top_performers, ind.TOP_PERFORMERS_SQL, [0]),
+    "cross_source_consistency": (bars.cross_source_consistency, ind.CROSS_SOURCE_CONSISTENCY_SQL, [0, 1]),
+    "silver_quality_report": (bars.silver_quality_report, ind.SILVER_QUALITY_REPORT_SQL, None),
+    "top_symbols_by_rows": (bars.top_symbols_by_rows, ind.TOP_SYMBOLS_BY_ROWS_SQL, [0]),
+    "sector_relative_strength": (bars.sector_relative_strength, ind.SECTOR_RELATIVE_STRENGTH_SQL, [0, 1]),
+    "select_universe": (bars.select_universe, ind.SELECT_UNIVERSE_SQL, [0, 1]),
+    "index_daily_summary": (tables.index_daily_summary, ind.INDEX_DAILY_SUMMARY_SQL, [0, 2]),
     "normalize_vndirect_history": (vendors.normalize_vndirect_history, vendor_io.NORMALIZE_VNDIRECT_HISTORY_SQL, [0, 3, 4, 7]),
     "normalize_ssi_history": (vendors.normalize_ssi_history, vendor_io.NORMALIZE_SSI_HISTORY_SQL, [0, 3]),
     "normalize_tcbs_history": (vendors.normalize_tcbs_history, vendor_io.NORMALIZE_TCBS_HISTORY_SQL, [0, 3]),
