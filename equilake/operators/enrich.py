@@ -170,6 +170,6 @@ def adjust_prices(bars: DataFrame, dividends: DataFrame) -> DataFrame:
         (F.col("high") * F.col("_F")).alias("adj_high"),
         (F.col("low") * F.col("_F")).alias("adj_low"),
         (F.col("close") * F.col("_F")).alias("adj_close"),
-        F.round((F.col("volume") * F.col("_VF")).cast("decimal(38,6)"), 0).cast("bigint").alias("adj_volume"),
+        F.round(F.col("volume") * F.col("_VF"), 0).cast("bigint").alias("adj_volume"),
         F.col("_F").alias("adjustment_factor"),
     )

@@ -612,3 +612,85 @@ SELECT symbol, company_name, date, close_price, volume, CAST(prev_close AS DECIM
     AS change_pct
 FROM j
 """
+
+COMPOSITE_SCORES_SQL = f"""
+WITH bars AS ({_BARS}), r AS (
+  SELECT symbol, timestamp, close, volume, open, high, low, source,
+    close / lag(close, 1) OVER ({_W}) - 1 AS r1, close / lag(close, 21) OVER ({_W}) - 1 AS r21,
+    close / lag(close, 63) OVER ({_W}) - 1 AS r63, close / lag(close, 126) OVER ({_W}) - 1 AS r126,
+    close / lag(close, 252) OVER ({_W}) - 1 AS r252, avg(volume) OVER {_frame(20)} AS vsma
+  FROM bars
+), v AS (
+  SELECT *, stddev_samp(r1) OVER {_frame(30)} * sqrt(252) AS vol30, stddev_samp(r1) OVER {_frame(60)} * sqrt(252) AS vol60,
+    CASE WHEN vsma > 0 THEN volume / vsma ELSE 1.0 END AS ratio
+  FROM r
+)
+SELECT symbol, timestamp, coalesce(100 * r21, 0.0) AS momentum_score_1m, coalesce(100 * r63, 0.0) AS momentum_score_3m,
+  coalesce(100 * r126, 0.0) AS momentum_score_6m, coalesce(100 * r252, 0.0) AS momentum_score_12m,
+  coalesce(CASE WHEN vol60 <> 0 THEN r63 / vol60 END, 0.0) AS sharpe_ratio_60d,
+  0.4 * (((open IS NOT NULL)::INT + (high IS NOT NULL)::INT + (low IS NOT NULL)::INT + (volume IS NOT NULL)::INT) / 4.0)
+    + 0.4 * CASE WHEN open BETWEEN low AND high AND close BETWEEN low AND high THEN 1.0 ELSE 0.5 END
+    + 0.2 * CASE WHEN source IN ('SSI', 'VNDIRECT') THEN 1.0 WHEN source = 'TCBS' THEN 0.9 ELSE 0.7 END AS quality_score,
+  CASE WHEN ratio > 1.5 THEN 1.0 WHEN ratio > 1.0 THEN 0.8 WHEN ratio > 0.5 THEN 0.6 ELSE 0.3 END AS liquidity_score,
+  CASE WHEN vol30 < 0.2 THEN 1.0 WHEN vol30 < 0.4 THEN 0.8 WHEN vol30 < 0.6 THEN 0.6 ELSE 0.3 END AS volatility_score
+FROM v
+"""
+
+INDEX_CORRELATION_BETA_SQL = f"""
+WITH bars AS ({_BARS}), r AS (
+  SELECT symbol, timestamp, trade_date, close / lag(close) OVER ({_W}) - 1 AS r1 FROM bars
+), idx AS (
+  SELECT trade_date, avg(r1) AS index_return FROM r
+  WHERE r1 IS NOT NULL AND symbol IN (SELECT symbol FROM listings WHERE is_index_member) GROUP BY trade_date
+), j AS (
+  SELECT r.symbol, r.timestamp, i.index_return,
+    CASE WHEN r.r1 IS NOT NULL AND i.index_return IS NOT NULL THEN r.r1 END AS x,
+    CASE WHEN r.r1 IS NOT NULL AND i.index_return IS NOT NULL THEN i.index_return END AS y
+  FROM r LEFT JOIN idx i USING (trade_date)
+), s AS (
+  SELECT symbol, timestamp, index_return,
+    count(x) OVER {_frame(30)} AS n30, covar_samp(x, y) OVER {_frame(30)} AS c30,
+    var_samp(x) OVER {_frame(30)} AS vx30, var_samp(y) OVER {_frame(30)} AS vy30,
+    count(x) OVER {_frame(60)} AS n60, covar_samp(x, y) OVER {_frame(60)} AS c60, var_samp(y) OVER {_frame(60)} AS vy60,
+    count(x) OVER {_frame(252)} AS n252, covar_samp(x, y) OVER {_frame(252)} AS c252,
+    var_samp(y) OVER {_frame(252)} AS vy252
+  FROM j
+)
+SELECT symbol, timestamp, index_return,
+  CASE WHEN n30 >= 2 AND vx30 > 0 AND vy30 > 0 THEN c30 / sqrt(vx30 * vy30) END AS index_correlation_30d,
+  CASE WHEN n60 >= 2 AND vy60 > 0 THEN c60 / vy60 END AS beta_60d,
+  CASE WHEN n252 >= 2 AND vy252 > 0 THEN c252 / vy252 END AS beta_252d
+FROM s
+"""
+
+ADJUST_PRICES_SQL = f"""
+WITH bars AS ({_BARS}), d AS (
+  SELECT payload_id, received_at, upper(trim(symbol)) AS symbol, unnest(json_extract(body, '$.data[*]')) AS el
+  FROM vendor_payloads WHERE endpoint = 'dividends' AND json_valid(body) AND json_type(body) = 'OBJECT'
+    AND json_type(body, '$.data') = 'ARRAY'
+), ev AS (
+  SELECT symbol, CAST(TRY_STRPTIME(json_extract_string(el, '$.exDate'), '%Y-%m-%d') AS DATE) AS ex_date,
+    coalesce(TRY_CAST(json_extract(el, '$.cashDividend') AS DOUBLE), 0) AS cash,
+    coalesce(TRY_CAST(json_extract(el, '$.stockDividend') AS DOUBLE), 0) AS stock, received_at, payload_id
+  FROM d WHERE json_type(el, '$.exDate') = 'VARCHAR'
+    AND regexp_matches(json_extract_string(el, '$.exDate'), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
+), e AS (
+  SELECT symbol, ex_date, cash, stock FROM ev WHERE ex_date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY symbol, ex_date ORDER BY received_at DESC, payload_id DESC) = 1
+), f AS (
+  SELECT e.*, (SELECT arg_max(b.close, b.trade_date) FROM bars b WHERE b.symbol = e.symbol AND b.trade_date < e.ex_date) AS p
+  FROM e
+), fac AS (
+  SELECT symbol, ex_date, CASE WHEN p IS NOT NULL AND p > cash THEN ((p - cash) / p) / (1 + stock) ELSE 1.0 END AS factor,
+    1 + stock AS vfactor
+  FROM f
+), adj AS (
+  SELECT b.symbol, b.timestamp, b.open, b.high, b.low, b.close, b.volume,
+    coalesce(product(fac.factor), 1.0) AS F, coalesce(product(fac.vfactor), 1.0) AS VF
+  FROM bars b LEFT JOIN fac ON fac.symbol = b.symbol AND fac.ex_date > b.trade_date
+  GROUP BY ALL
+)
+SELECT symbol, timestamp, open * F AS adj_open, high * F AS adj_high, low * F AS adj_low, close * F AS adj_close,
+  CAST(round(volume * VF) AS BIGINT) AS adj_volume, F AS adjustment_factor
+FROM adj
+"""

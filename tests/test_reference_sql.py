@@ -50,6 +50,9 @@ CASES = {
     "sector_relative_strength": (bars.sector_relative_strength, ind.SECTOR_RELATIVE_STRENGTH_SQL, [0, 1]),
     "select_universe": (bars.select_universe, ind.SELECT_UNIVERSE_SQL, [0, 1]),
     "index_daily_summary": (tables.index_daily_summary, ind.INDEX_DAILY_SUMMARY_SQL, [0, 2]),
+    "composite_scores": (bars.composite_scores, ind.COMPOSITE_SCORES_SQL, [0, 1]),
+    "index_correlation_beta": (bars.index_correlation_beta, ind.INDEX_CORRELATION_BETA_SQL, [0, 1]),
+    "adjust_prices": (vendors.adjust_prices, ind.ADJUST_PRICES_SQL, [0, 1]),
     "normalize_vndirect_history": (vendors.normalize_vndirect_history, vendor_io.NORMALIZE_VNDIRECT_HISTORY_SQL, [0, 3, 4, 7]),
     "normalize_ssi_history": (vendors.normalize_ssi_history, vendor_io.NORMALIZE_SSI_HISTORY_SQL, [0, 3]),
     "normalize_tcbs_history": (vendors.normalize_tcbs_history, vendor_io.NORMALIZE_TCBS_HISTORY_SQL, [0, 3]),
