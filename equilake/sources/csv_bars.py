@@ -89,3 +89,27 @@ def combined_count_check(lines: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("_k") == "files", F.col("rows"))).alias("sum_of_files"),
     )
     return both.withColumn("matches", F.col("combined_rows").eqNullSafe(F.col("sum_of_files")))
+
+
+# --- reference SQL (DuckDB) over the bar_files table ------------------------------------
+
+_NUM_SQL = "'^\\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\\s*$'"
+
+
+def _num_sql(i: int) -> str:
+    return f"CASE WHEN regexp_matches(f[{i}], {_NUM_SQL}) THEN TRY_CAST(trim(f[{i}]) AS DOUBLE) END"
+
+
+CSV_BARS_LOAD_SQL = f"""
+WITH l AS (
+  SELECT file_name, line_number, string_split(line, ',') AS f FROM bar_files
+  WHERE line_number > 1 AND trim(line) <> ''
+)
+SELECT file_name, line_number, CASE WHEN f[1] <> '' THEN f[1] END AS symbol,
+  CASE WHEN regexp_matches(trim(f[2]), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$')
+       THEN TRY_CAST(trim(f[2]) AS TIMESTAMP) END AS timestamp,
+  {_num_sql(3)} AS open_price, {_num_sql(4)} AS high_price, {_num_sql(5)} AS low_price, {_num_sql(6)} AS close_price,
+  CASE WHEN regexp_matches(f[7], '^\\s*[+-]?[0-9]+\\s*$') THEN TRY_CAST(trim(f[7]) AS BIGINT) END AS volume,
+  {_num_sql(8)} AS value
+FROM l WHERE len(f) = 8
+"""

@@ -319,3 +319,59 @@ NORMALIZE_TCBS_HISTORY_SQL = _history_sql(
     "THEN TRY_CAST(json_extract_string(el, '$.tradingDate') AS TIMESTAMP) END",
     first_per_date=True,
 )
+
+
+def _body_lenient(path: str) -> str:
+    return _lenient_sql(path).replace("el,", "body,").replace("(el", "(body")
+
+
+MARKET_OVERVIEW_SQL = f"""
+SELECT payload_id, source, CASE WHEN json_type(body, '$.code') = 'VARCHAR' THEN json_extract_string(body, '$.code') END AS index_code,
+  request_from AS trade_date,
+  CASE WHEN source = 'VNDIRECT' THEN {_body_lenient('$.indexValue')} ELSE {_body_lenient('$.close')} END AS level,
+  {_body_lenient('$.change')} AS change, {_body_lenient('$.changePercent')} AS change_pct,
+  CAST(trunc(CASE WHEN source = 'VNDIRECT' THEN {_body_lenient('$.totalVolume')} ELSE {_body_lenient('$.volume')} END) AS BIGINT) AS volume,
+  CASE WHEN source = 'VNDIRECT' THEN {_body_lenient('$.totalValue')} END AS value
+FROM vendor_payloads WHERE endpoint = 'index' AND json_valid(body) AND json_type(body) = 'OBJECT'
+"""
+
+NORMALIZE_RATIOS_SQL = f"""
+SELECT payload_id, upper(trim(symbol)) AS symbol, {_body_lenient('$.pe')} AS pe, {_body_lenient('$.pb')} AS pb,
+  {_body_lenient('$.roe')} AS roe, {_body_lenient('$.roa')} AS roa, {_body_lenient('$.debtToEquity')} AS debt_to_equity,
+  {_body_lenient('$.currentRatio')} AS current_ratio, {_body_lenient('$.quickRatio')} AS quick_ratio
+FROM vendor_payloads WHERE endpoint = 'ratios' AND json_valid(body) AND json_type(body) = 'OBJECT'
+"""
+
+NORMALIZE_QUOTES_SQL = f"""
+WITH q AS (
+  SELECT payload_id, source, symbol AS requested, received_at, body FROM vendor_payloads
+  WHERE endpoint = 'quote' AND json_valid(body) AND json_type(body) = 'OBJECT'
+    AND ((source = 'SSI' AND json_type(body, '$.channel') = 'VARCHAR' AND json_extract_string(body, '$.channel') = 'securities')
+         OR source = 'TCBS')
+)
+SELECT payload_id, source,
+  CASE WHEN source = 'SSI' THEN CASE WHEN json_type(body, '$.data.sym') = 'VARCHAR' THEN json_extract_string(body, '$.data.sym') END
+       ELSE upper(trim(requested)) END AS symbol,
+  received_at AS timestamp,
+  coalesce(CASE WHEN source = 'SSI' THEN {_body_lenient('$.data.op')} ELSE {_body_lenient('$.data.open')} END, 0) AS open_price,
+  coalesce(CASE WHEN source = 'SSI' THEN {_body_lenient('$.data.hp')} ELSE {_body_lenient('$.data.high')} END, 0) AS high_price,
+  coalesce(CASE WHEN source = 'SSI' THEN {_body_lenient('$.data.lp')} ELSE {_body_lenient('$.data.low')} END, 0) AS low_price,
+  coalesce(CASE WHEN source = 'SSI' THEN {_body_lenient('$.data.cp')} ELSE {_body_lenient('$.data.close')} END, 0) AS close_price,
+  coalesce(CAST(trunc(CASE WHEN source = 'SSI' THEN {_body_lenient('$.data.vol')} ELSE {_body_lenient('$.data.volume')} END) AS BIGINT), 0) AS volume,
+  coalesce(CASE WHEN source = 'SSI' THEN {_body_lenient('$.data.val')} ELSE {_body_lenient('$.data.value')} END, 0) AS value
+FROM q
+"""
+
+VENDOR_FAILOVER_SQL = f"""
+WITH h AS (
+  SELECT *, 'a' AS k FROM ({NORMALIZE_SSI_HISTORY_SQL})
+  UNION ALL SELECT *, 'b' FROM ({NORMALIZE_VNDIRECT_HISTORY_SQL})
+  UNION ALL SELECT *, 'c' FROM ({NORMALIZE_TCBS_HISTORY_SQL})
+), r AS (
+  SELECT h.*, p.received_at FROM h JOIN vendor_payloads p USING (payload_id)
+), one AS (
+  SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY source, symbol, timestamp ORDER BY received_at DESC, payload_id DESC) = 1
+), pick AS (SELECT symbol, min(k) AS k FROM one GROUP BY symbol)
+SELECT symbol, timestamp, source, open_price, high_price, low_price, close_price, volume, value
+FROM one JOIN pick USING (symbol, k)
+"""

@@ -7,7 +7,7 @@ from oracle import assert_matches
 
 from equilake.operators import cleanse, history as hist, indicators as ind, messages as msg, tables as tb
 from equilake.plans import bars, bus, lake as lake_jobs, tables
-from equilake.sources import lake, vendors as vendor_io
+from equilake.sources import csv_bars, lake, vendors as vendor_io
 from equilake.plans import vendors
 
 CASES = {
@@ -53,6 +53,11 @@ CASES = {
     "composite_scores": (bars.composite_scores, ind.COMPOSITE_SCORES_SQL, [0, 1]),
     "index_correlation_beta": (bars.index_correlation_beta, ind.INDEX_CORRELATION_BETA_SQL, [0, 1]),
     "adjust_prices": (vendors.adjust_prices, ind.ADJUST_PRICES_SQL, [0, 1]),
+    "csv_bars_load": (lake_jobs.csv_bars_load, csv_bars.CSV_BARS_LOAD_SQL, [0, 1]),
+    "market_overview": (vendors.market_overview, vendor_io.MARKET_OVERVIEW_SQL, [0]),
+    "normalize_ratios": (vendors.normalize_ratios, vendor_io.NORMALIZE_RATIOS_SQL, [0]),
+    "normalize_quotes": (vendors.normalize_quotes, vendor_io.NORMALIZE_QUOTES_SQL, [0]),
+    "vendor_failover": (vendors.vendor_failover, vendor_io.VENDOR_FAILOVER_SQL, [0, 1]),
     "normalize_vndirect_history": (vendors.normalize_vndirect_history, vendor_io.NORMALIZE_VNDIRECT_HISTORY_SQL, [0, 3, 4, 7]),
     "normalize_ssi_history": (vendors.normalize_ssi_history, vendor_io.NORMALIZE_SSI_HISTORY_SQL, [0, 3]),
     "normalize_tcbs_history": (vendors.normalize_tcbs_history, vendor_io.NORMALIZE_TCBS_HISTORY_SQL, [0, 3]),
