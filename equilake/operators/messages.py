@@ -792,3 +792,45 @@ SELECT topic, count(*) AS records, count(*) FILTER (WHERE status IN ('processed'
        THEN count(*) / ((epoch_us(max(broker_time)) - epoch_us(min(broker_time))) / 1e6) END AS rate_per_second
 FROM s GROUP BY topic
 """
+
+ACTIVE_SIGNALS_SQL = f"""
+WITH {_DECODED}
+SELECT symbol,
+  arg_max(coalesce(CASE WHEN json_type(j, '$.data.action') = 'VARCHAR' THEN json_extract_string(j, '$.data.action') END, 'HOLD'), k) AS action,
+  arg_max(coalesce({_num('$.data.confidence')}, 0.0), k) AS confidence,
+  arg_max(coalesce(CASE WHEN json_type(j, '$.data.strategy') = 'VARCHAR' THEN json_extract_string(j, '$.data.strategy') END, 'unknown'), k) AS strategy,
+  arg_max({_num('$.data.price')}, k) AS price, max(event_time) AS event_time
+FROM (SELECT *, (event_time, coalesce(sequence_id, -9223372036854775807), kafka_partition, kafka_offset) AS k FROM env
+      WHERE topic = 'trading.signals' AND message_type = 'signal')
+GROUP BY symbol
+"""
+
+PORTFOLIO_METRICS_SQL = f"""
+WITH {_DECODED}, ev AS (
+  SELECT * FROM env WHERE topic = 'risk.events' AND message_type = 'risk' AND symbol = 'PORTFOLIO'
+    AND json_type(j, '$.data.metrics') = 'OBJECT'
+  QUALIFY row_number() OVER (PARTITION BY topic, message_key, message_value ORDER BY broker_time, kafka_offset) = 1
+), obs AS (
+  SELECT event_time, kafka_partition, kafka_offset, unnest(json_keys(j, '$.data.metrics')) AS metric, j FROM ev
+), num AS (
+  SELECT *, json_extract(j, '$.data.metrics') AS m FROM obs
+)
+SELECT metric, arg_max(CAST(json_extract(m, '$."' || metric || '"') AS DOUBLE), (event_time, kafka_partition, kafka_offset)) AS value,
+  max(event_time) AS updated_at, count(*) AS observations
+FROM num WHERE json_type(m, '$."' || metric || '"') IN {_NUM}
+GROUP BY metric
+"""
+
+VALIDATE_SYMBOLS_SQL = """
+WITH c AS (
+  SELECT DISTINCT json_extract_string(message_value, '$.symbol') AS symbol FROM market_messages
+  WHERE json_valid(message_value) AND json_type(message_value) = 'OBJECT' AND json_type(message_value, '$.symbol') = 'VARCHAR'
+), recent AS (
+  SELECT DISTINCT upper(trim(symbol)) AS symbol FROM bronze_prices
+  WHERE is_valid AND close_price > 0 AND isfinite(close_price)
+    AND CAST(data_timestamp AS DATE) BETWEEN DATE '2024-12-26' AND DATE '2024-12-31'
+)
+SELECT c.symbol, c.symbol IN (SELECT symbol FROM listings) AS listed, c.symbol IN (SELECT symbol FROM recent) AS recent_data,
+  c.symbol IN (SELECT symbol FROM listings) OR c.symbol IN (SELECT symbol FROM recent) AS valid
+FROM c
+"""

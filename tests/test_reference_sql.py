@@ -5,7 +5,7 @@ import pytest
 from conftest import data_dir
 from oracle import assert_matches
 
-from equilake.operators import cleanse, history as hist, indicators as ind, messages as msg, tables as tb
+from equilake.operators import cleanse, history as hist, indicators as ind, messages as msg, quality, tables as tb
 from equilake.plans import bars, bus, lake as lake_jobs, tables
 from equilake.sources import csv_bars, lake, vendors as vendor_io
 from equilake.plans import vendors
@@ -58,6 +58,9 @@ CASES = {
     "normalize_ratios": (vendors.normalize_ratios, vendor_io.NORMALIZE_RATIOS_SQL, [0]),
     "normalize_quotes": (vendors.normalize_quotes, vendor_io.NORMALIZE_QUOTES_SQL, [0]),
     "vendor_failover": (vendors.vendor_failover, vendor_io.VENDOR_FAILOVER_SQL, [0, 1]),
+    "active_signals": (bus.active_signals, msg.ACTIVE_SIGNALS_SQL, [0]),
+    "portfolio_metrics": (bus.portfolio_metrics, msg.PORTFOLIO_METRICS_SQL, [0]),
+    "validate_symbols": (bus.validate_symbols, msg.VALIDATE_SYMBOLS_SQL, [0]),
     "normalize_vndirect_history": (vendors.normalize_vndirect_history, vendor_io.NORMALIZE_VNDIRECT_HISTORY_SQL, [0, 3, 4, 7]),
     "normalize_ssi_history": (vendors.normalize_ssi_history, vendor_io.NORMALIZE_SSI_HISTORY_SQL, [0, 3]),
     "normalize_tcbs_history": (vendors.normalize_tcbs_history, vendor_io.NORMALIZE_TCBS_HISTORY_SQL, [0, 3]),
@@ -85,3 +88,9 @@ def test_matches_reference_sql(spark, name, scale):
 def test_signal_table_keys_match_reference_sql(spark):
     root = data_dir("sf0.01")
     assert_matches(bus.signal_table_load(spark, root).select("signal_id"), root, msg.SIGNAL_TABLE_KEYS_SQL, key=[0])
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_constraints_match_reference_sql(spark, scale):
+    root = data_dir(scale)
+    assert_matches(tables.check_constraints(spark, root), root, quality.CHECK_CONSTRAINTS_SQL, key=[0, 1])
