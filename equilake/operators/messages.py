@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from equilake import market
 from equilake.functions.columns import trading_session
+from equilake.operators.cleanse import CLEAN_DAILY_BARS_SQL as _BARS_SQL
 from equilake.sources.messages import (
     drop_redeliveries,
     is_number_kind,
@@ -834,3 +835,33 @@ SELECT c.symbol, c.symbol IN (SELECT symbol FROM listings) AS listed, c.symbol I
   c.symbol IN (SELECT symbol FROM listings) OR c.symbol IN (SELECT symbol FROM recent) AS valid
 FROM c
 """
+
+LIQUIDITY_FIELDS_SQL = f"""
+WITH {_DECODED}, bars AS ({_BARS_SQL}), t AS (
+  SELECT symbol, CAST(event_time AS DATE) AS trade_date, count(*) AS n FROM (
+    SELECT * FROM ticks
+    QUALIFY row_number() OVER (PARTITION BY topic, message_key, message_value ORDER BY broker_time, kafka_offset) = 1
+  ) GROUP BY ALL
+)
+SELECT b.symbol, b.timestamp, t.n AS trades_count, b.volume / t.n AS avg_trade_size,
+  CASE WHEN l.shares_outstanding > 0 THEN b.volume / l.shares_outstanding END AS turnover_ratio,
+  CAST(l.foreign_ownership_limit AS DOUBLE) AS foreign_ownership_limit_pct
+FROM bars b LEFT JOIN t ON t.symbol = b.symbol AND t.trade_date = b.trade_date
+LEFT JOIN listings l ON l.symbol = b.symbol
+"""
+
+HISTORICAL_BACKFILL_SQL = f"""
+WITH bars AS ({_BARS_SQL})
+SELECT symbol AS message_key, symbol, timestamp AS event_time, 'historical' AS source, 'tick' AS message_type,
+  open AS open_price, high AS high_price, low AS low_price, close AS close_price, volume, value,
+  row_number() OVER (PARTITION BY symbol ORDER BY timestamp) AS sequence_id
+FROM bars WHERE trade_date BETWEEN DATE '2024-12-02' AND DATE '2024-12-31'
+"""
+
+PUBLISH_MINUTE_BARS_SQL = f"""
+WITH b AS (SELECT * FROM ({STREAM_MINUTE_BARS_SQL}) WHERE timeframe = '1m')
+SELECT symbol || '-' || timeframe AS message_key, symbol, window_start AS event_time, 'aggregated' AS source,
+  'bar' AS message_type, open AS open_price, high AS high_price, low AS low_price, close AS close_price, volume, value,
+  timeframe, row_number() OVER (PARTITION BY symbol || '-' || timeframe ORDER BY window_start) AS sequence_id
+FROM b
+"""

@@ -113,3 +113,21 @@ SELECT file_name, line_number, CASE WHEN f[1] <> '' THEN f[1] END AS symbol,
   {_num_sql(8)} AS value
 FROM l WHERE len(f) = 8
 """
+
+CSV_FILE_AUDIT_SQL = f"""
+WITH rows AS ({CSV_BARS_LOAD_SQL}), d AS (
+  SELECT file_name, count(*) FILTER (WHERE len(string_split(line, ',')) <> 8) AS dropped_lines
+  FROM bar_files WHERE line_number > 1 AND trim(line) <> '' GROUP BY file_name
+)
+SELECT file_name, count(*) AS rows, coalesce(any_value(d.dropped_lines), 0) AS dropped_lines,
+  count(*) FILTER (WHERE symbol IS NULL OR timestamp IS NULL OR open_price IS NULL OR high_price IS NULL
+                   OR low_price IS NULL OR close_price IS NULL OR volume IS NULL OR value IS NULL) AS null_rows,
+  count(*) FILTER (WHERE open_price IS NOT NULL AND high_price IS NOT NULL AND low_price IS NOT NULL AND close_price IS NOT NULL
+                   AND (high_price < low_price OR open_price NOT BETWEEN low_price AND high_price
+                        OR close_price NOT BETWEEN low_price AND high_price)) AS bad_ohlc_rows,
+  count(*) FILTER (WHERE volume <= 0 OR value <= 0) AS nonpositive_rows,
+  count(*) FILTER (WHERE open_price < 1000 OR open_price > 1000000 OR high_price < 1000 OR high_price > 1000000
+                   OR low_price < 1000 OR low_price > 1000000 OR close_price < 1000 OR close_price > 1000000) AS out_of_range_rows,
+  min(close_price) AS min_close, max(close_price) AS max_close, avg(volume) AS avg_volume, sum(value) AS total_value
+FROM rows LEFT JOIN d USING (file_name) GROUP BY file_name
+"""

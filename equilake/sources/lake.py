@@ -192,3 +192,15 @@ def conform(df: DataFrame, schema, required: list[str], allow_drop: bool = False
         if f.name in types and types[f.name] != f.dataType.simpleString():
             raise ValueError(f"column {f.name} is {types[f.name]}, the table has {f.dataType.simpleString()}")
     return df.select(*[F.col(f.name) if f.name in types else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+SCAN_BRONZE_DAY_SQL = """
+SELECT * FROM bronze_prices WHERE year = 2024 AND month = 6 AND day = 14 AND is_valid
+"""
+
+CLUSTER_BRONZE_SQL = """
+SELECT * FROM bronze_prices
+"""
+
+BRONZE_JSON_EXPORT_SQL = """
+SELECT year, month, day, count(*) AS rows FROM bronze_prices GROUP BY year, month, day
+"""

@@ -61,6 +61,13 @@ CASES = {
     "active_signals": (bus.active_signals, msg.ACTIVE_SIGNALS_SQL, [0]),
     "portfolio_metrics": (bus.portfolio_metrics, msg.PORTFOLIO_METRICS_SQL, [0]),
     "validate_symbols": (bus.validate_symbols, msg.VALIDATE_SYMBOLS_SQL, [0]),
+    "scan_bronze_day": (lake_jobs.scan_bronze_day, lake.SCAN_BRONZE_DAY_SQL, None),
+    "cluster_bronze": (lake_jobs.cluster_bronze, lake.CLUSTER_BRONZE_SQL, None),
+    "bronze_json_export": (lake_jobs.bronze_json_export, lake.BRONZE_JSON_EXPORT_SQL, [0, 1, 2]),
+    "csv_file_audit": (lake_jobs.csv_file_audit, csv_bars.CSV_FILE_AUDIT_SQL, [0]),
+    "liquidity_fields": (bus.liquidity_fields, msg.LIQUIDITY_FIELDS_SQL, [0, 1]),
+    "historical_backfill": (bus.historical_backfill, msg.HISTORICAL_BACKFILL_SQL, [1, 2]),
+    "publish_minute_bars": (bus.publish_minute_bars, msg.PUBLISH_MINUTE_BARS_SQL, [0, 2]),
     "normalize_vndirect_history": (vendors.normalize_vndirect_history, vendor_io.NORMALIZE_VNDIRECT_HISTORY_SQL, [0, 3, 4, 7]),
     "normalize_ssi_history": (vendors.normalize_ssi_history, vendor_io.NORMALIZE_SSI_HISTORY_SQL, [0, 3]),
     "normalize_tcbs_history": (vendors.normalize_tcbs_history, vendor_io.NORMALIZE_TCBS_HISTORY_SQL, [0, 3]),
