@@ -68,6 +68,8 @@ CASES = {
     "liquidity_fields": (bus.liquidity_fields, msg.LIQUIDITY_FIELDS_SQL, [0, 1]),
     "historical_backfill": (bus.historical_backfill, msg.HISTORICAL_BACKFILL_SQL, [1, 2]),
     "publish_minute_bars": (bus.publish_minute_bars, msg.PUBLISH_MINUTE_BARS_SQL, [0, 2]),
+    "bronze_rule_counts": (lake_jobs.bronze_rule_counts, quality.BRONZE_RULE_COUNTS_SQL, [0, 1, 2, 3]),
+    "bronze_quality_report": (lake_jobs.bronze_quality_report, quality.BRONZE_QUALITY_REPORT_SQL, [0, 1, 2]),
     "normalize_vndirect_history": (vendors.normalize_vndirect_history, vendor_io.NORMALIZE_VNDIRECT_HISTORY_SQL, [0, 3, 4, 7]),
     "normalize_ssi_history": (vendors.normalize_ssi_history, vendor_io.NORMALIZE_SSI_HISTORY_SQL, [0, 3]),
     "normalize_tcbs_history": (vendors.normalize_tcbs_history, vendor_io.NORMALIZE_TCBS_HISTORY_SQL, [0, 3]),
