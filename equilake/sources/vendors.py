@@ -375,3 +375,68 @@ WITH h AS (
 SELECT symbol, timestamp, source, open_price, high_price, low_price, close_price, volume, value
 FROM one JOIN pick USING (symbol, k)
 """
+
+_VENDOR_ROWS = f"""
+h AS (
+  SELECT * FROM ({NORMALIZE_SSI_HISTORY_SQL})
+  UNION ALL SELECT * FROM ({NORMALIZE_VNDIRECT_HISTORY_SQL})
+  UNION ALL SELECT * FROM ({NORMALIZE_TCBS_HISTORY_SQL})
+), one AS (
+  SELECT h.* FROM h JOIN vendor_payloads p USING (payload_id)
+  QUALIFY row_number() OVER (PARTITION BY h.source, h.symbol, h.timestamp ORDER BY p.received_at DESC, h.payload_id DESC) = 1
+)"""
+
+VENDOR_RECONCILE_SQL = f"""
+WITH {_VENDOR_ROWS}, counts AS (
+  SELECT symbol, source, count(*) AS n,
+    CASE source WHEN 'SSI' THEN 0 WHEN 'VNDIRECT' THEN 1 WHEN 'TCBS' THEN 2 ELSE 3 END AS pr FROM one GROUP BY symbol, source
+), base AS (
+  SELECT symbol, source AS base_source, CAST(count(*) OVER (PARTITION BY symbol) AS INTEGER) AS total_sources_available
+  FROM counts QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY n DESC, pr) = 1
+), b AS (
+  SELECT one.*, base.base_source, base.total_sources_available FROM one JOIN base
+    ON one.symbol = base.symbol AND one.source = base.base_source
+)
+SELECT b.symbol, b.timestamp, b.base_source, b.open_price, b.high_price, b.low_price, b.close_price, b.volume,
+  CAST(1 + count(o.source) AS INTEGER) AS data_sources,
+  pow(0.8, count(*) FILTER (WHERE abs(o.close_price - b.close_price) > 0.02 * b.close_price)) AS source_consensus,
+  b.total_sources_available
+FROM b LEFT JOIN one o ON o.symbol = b.symbol AND o.timestamp = b.timestamp AND o.source <> b.base_source
+GROUP BY b.symbol, b.timestamp, b.base_source, b.open_price, b.high_price, b.low_price, b.close_price, b.volume,
+  b.total_sources_available
+"""
+
+SERIES_QUALITY_SQL = f"""
+WITH s AS ({VENDOR_FAILOVER_SQL}), m AS (
+  SELECT *, abs(close_price / lag(close_price) OVER (PARTITION BY symbol ORDER BY timestamp) - 1) > 0.10 AS mv FROM s
+), a AS (
+  SELECT symbol, count(*) AS rows,
+    bool_or(timestamp IS NULL OR open_price IS NULL OR high_price IS NULL OR low_price IS NULL OR close_price IS NULL
+            OR volume IS NULL OR value IS NULL) AS has_nulls,
+    coalesce(bool_or(high_price < low_price OR open_price NOT BETWEEN low_price AND high_price
+                     OR close_price NOT BETWEEN low_price AND high_price), false) AS invalid_ohlc,
+    count(*) FILTER (WHERE volume = 0) > 0.10 * count(*) AS zero_volume,
+    count(*) < 0.9 * (SELECT count(*) FROM generate_series(CAST(min(timestamp) AS DATE), CAST(max(timestamp) AS DATE), INTERVAL 1 DAY) g(d)
+                       WHERE isodow(CAST(g.d AS DATE)) <= 5) AS missing_days,
+    count(*) FILTER (WHERE coalesce(mv, false)) > 0.05 * count(*) AS extreme_moves
+  FROM m GROUP BY symbol
+), sc AS (
+  SELECT *, (CASE WHEN has_nulls THEN 0.9 ELSE 1 END) * (CASE WHEN invalid_ohlc THEN 0.8 ELSE 1 END)
+    * (CASE WHEN zero_volume THEN 0.9 ELSE 1 END) * (CASE WHEN missing_days THEN 0.8 ELSE 1 END)
+    * (CASE WHEN extreme_moves THEN 0.95 ELSE 1 END) AS score FROM a
+)
+SELECT symbol, rows, CAST(score AS DOUBLE) AS score, CASE WHEN score > 0.7 THEN 'valid' ELSE 'poor_quality' END AS status,
+  list_sort(list_filter(['has_nulls', 'invalid_ohlc', 'zero_volume', 'missing_days', 'extreme_moves'],
+    lambda x, i: [has_nulls, invalid_ohlc, zero_volume, missing_days, extreme_moves][i])) AS issues
+FROM sc
+"""
+
+NORMALIZE_COMPANY_SQL = f"""
+SELECT payload_id, upper(trim(symbol)) AS symbol,
+  CASE WHEN json_type(body, '$.companyName') = 'VARCHAR' THEN json_extract_string(body, '$.companyName') END AS company_name,
+  CASE WHEN json_type(body, '$.industry') = 'VARCHAR' THEN json_extract_string(body, '$.industry') END AS industry,
+  CASE WHEN json_type(body, '$.sector') = 'VARCHAR' THEN json_extract_string(body, '$.sector') END AS sector,
+  {_body_lenient('$.marketCap')} AS market_cap, CAST(trunc({_body_lenient('$.sharesOutstanding')}) AS BIGINT) AS shares_outstanding,
+  coalesce(CASE WHEN json_type(body, '$.exchange') = 'VARCHAR' THEN json_extract_string(body, '$.exchange') END, 'HOSE') AS exchange
+FROM vendor_payloads WHERE endpoint = 'company' AND json_valid(body) AND json_type(body) = 'OBJECT'
+"""

@@ -70,6 +70,9 @@ CASES = {
     "publish_minute_bars": (bus.publish_minute_bars, msg.PUBLISH_MINUTE_BARS_SQL, [0, 2]),
     "bronze_rule_counts": (lake_jobs.bronze_rule_counts, quality.BRONZE_RULE_COUNTS_SQL, [0, 1, 2, 3]),
     "bronze_quality_report": (lake_jobs.bronze_quality_report, quality.BRONZE_QUALITY_REPORT_SQL, [0, 1, 2]),
+    "vendor_reconcile": (vendors.vendor_reconcile, vendor_io.VENDOR_RECONCILE_SQL, [0, 1]),
+    "series_quality": (vendors.series_quality, vendor_io.SERIES_QUALITY_SQL, [0]),
+    "normalize_company": (vendors.normalize_company, vendor_io.NORMALIZE_COMPANY_SQL, [0]),
     "normalize_vndirect_history": (vendors.normalize_vndirect_history, vendor_io.NORMALIZE_VNDIRECT_HISTORY_SQL, [0, 3, 4, 7]),
     "normalize_ssi_history": (vendors.normalize_ssi_history, vendor_io.NORMALIZE_SSI_HISTORY_SQL, [0, 3]),
     "normalize_tcbs_history": (vendors.normalize_tcbs_history, vendor_io.NORMALIZE_TCBS_HISTORY_SQL, [0, 3]),
