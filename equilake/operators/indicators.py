@@ -694,3 +694,26 @@ SELECT symbol, timestamp, open * F AS adj_open, high * F AS adj_high, low * F AS
   CAST(round(volume * VF) AS BIGINT) AS adj_volume, F AS adjustment_factor
 FROM adj
 """
+
+ANALYTICS_SUMMARY_SQL = f"""
+WITH bars AS ({_BARS}), f AS (
+  SELECT b.*, close / lag(close, 21) OVER (PARTITION BY b.symbol ORDER BY timestamp) - 1 AS r21,
+    close / lag(close, 1) OVER (PARTITION BY b.symbol ORDER BY timestamp) - 1 AS r1,
+    close * CAST(coalesce(l.shares_outstanding, 1000000) AS DOUBLE) AS cap, coalesce(l.is_index_member, false) AS member
+  FROM bars b LEFT JOIN listings l ON l.symbol = b.symbol
+), g AS (
+  SELECT *, stddev_samp(r1) OVER (PARTITION BY symbol ORDER BY timestamp ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) * sqrt(252) AS vol30,
+    0.4 * (((open IS NOT NULL)::INT + (high IS NOT NULL)::INT + (low IS NOT NULL)::INT + (volume IS NOT NULL)::INT) / 4.0)
+    + 0.4 * CASE WHEN open BETWEEN low AND high AND close BETWEEN low AND high THEN 1.0 ELSE 0.5 END
+    + 0.2 * CASE WHEN source IN ('SSI', 'VNDIRECT') THEN 1.0 WHEN source = 'TCBS' THEN 0.9 ELSE 0.7 END AS q,
+    sum(CASE WHEN member THEN cap END) OVER (PARTITION BY trade_date) AS total
+  FROM f
+), d AS (
+  SELECT *, CASE WHEN member AND total > 0 THEN cap / total ELSE 0.0 END AS w FROM g
+  WHERE trade_date = (SELECT max(trade_date) FROM bars)
+)
+SELECT max(trade_date) AS trade_date, count(*) AS rows, avg(q) AS avg_quality_score, avg(vol30) AS avg_volatility_30d,
+  avg(r21) AS avg_returns_21d, min(volume) AS min_volume, max(volume) AS max_volume,
+  count(*) FILTER (WHERE w > 0) AS member_rows, avg(r21) FILTER (WHERE w > 0) AS member_avg_returns_21d
+FROM d
+"""

@@ -134,3 +134,30 @@ def update_where(table: DataFrame, condition: str, assignments: dict[str, str],
 DELETE_WHERE_SQL = """
 SELECT * FROM daily_prices WHERE NOT coalesce(data_source = 'TCBS' AND date < DATE '2024-03-01', false)
 """
+
+UPSERT_DAILY_PRICES_SQL = """
+WITH src AS (
+  SELECT * FROM price_updates WHERE symbol IS NOT NULL AND date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY received_at DESC, update_id DESC) = 1
+), s AS (
+  SELECT symbol, date, CAST(round(CAST(open_price AS DECIMAL(38, 8)), 2) AS DECIMAL(15, 2)) AS open_price,
+    CAST(round(CAST(high_price AS DECIMAL(38, 8)), 2) AS DECIMAL(15, 2)) AS high_price,
+    CAST(round(CAST(low_price AS DECIMAL(38, 8)), 2) AS DECIMAL(15, 2)) AS low_price,
+    CAST(round(CAST(close_price AS DECIMAL(38, 8)), 2) AS DECIMAL(15, 2)) AS close_price,
+    volume, CAST(round(CAST(value AS DECIMAL(38, 8)), 2) AS DECIMAL(20, 2)) AS value, data_source, received_at
+  FROM src
+), upd AS (
+  SELECT t.price_id, t.symbol, t.date, s.open_price, s.high_price, s.low_price, s.close_price, t.vwap, s.volume, s.value,
+    t.trades_count, s.data_source, t.data_quality_score, t.created_at, s.received_at AS updated_at
+  FROM daily_prices t JOIN s USING (symbol, date)
+), keep AS (
+  SELECT * FROM daily_prices t WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.symbol = t.symbol AND s.date = t.date)
+), ins AS (
+  SELECT (SELECT max(price_id) FROM daily_prices) + row_number() OVER (ORDER BY symbol, date) AS price_id,
+    symbol, date, open_price, high_price, low_price, close_price, CAST(NULL AS DECIMAL(15, 2)) AS vwap, volume, value,
+    CAST(NULL AS INTEGER) AS trades_count, data_source, CAST(NULL AS DECIMAL(3, 2)) AS data_quality_score,
+    received_at AS created_at, received_at AS updated_at
+  FROM s WHERE NOT EXISTS (SELECT 1 FROM daily_prices t WHERE s.symbol = t.symbol AND s.date = t.date)
+)
+SELECT * FROM keep UNION ALL SELECT * FROM upd UNION ALL SELECT * FROM ins
+"""

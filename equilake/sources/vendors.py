@@ -440,3 +440,23 @@ SELECT payload_id, upper(trim(symbol)) AS symbol,
   coalesce(CASE WHEN json_type(body, '$.exchange') = 'VARCHAR' THEN json_extract_string(body, '$.exchange') END, 'HOSE') AS exchange
 FROM vendor_payloads WHERE endpoint = 'company' AND json_valid(body) AND json_type(body) = 'OBJECT'
 """
+
+NORMALIZE_DIVIDENDS_SQL = f"""
+WITH d AS (
+  SELECT payload_id, source, upper(trim(symbol)) AS symbol, unnest(json_extract(body, '$.data[*]')) AS el
+  FROM vendor_payloads WHERE endpoint = 'dividends' AND json_valid(body) AND json_type(body) = 'OBJECT'
+    AND json_type(body, '$.data') = 'ARRAY'
+), t AS (
+  SELECT *,
+    CASE WHEN regexp_matches(json_extract_string(el, '$.exDate'), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') AND json_type(el, '$.exDate') = 'VARCHAR'
+         THEN CAST(TRY_STRPTIME(json_extract_string(el, '$.exDate'), '%Y-%m-%d') AS DATE) END AS ex_date,
+    CASE WHEN regexp_matches(json_extract_string(el, '$.recordDate'), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') AND json_type(el, '$.recordDate') = 'VARCHAR'
+         THEN CAST(TRY_STRPTIME(json_extract_string(el, '$.recordDate'), '%Y-%m-%d') AS DATE) END AS record_date,
+    CASE WHEN regexp_matches(json_extract_string(el, '$.paymentDate'), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') AND json_type(el, '$.paymentDate') = 'VARCHAR'
+         THEN CAST(TRY_STRPTIME(json_extract_string(el, '$.paymentDate'), '%Y-%m-%d') AS DATE) END AS payment_date
+  FROM d
+)
+SELECT payload_id, source, symbol, ex_date, record_date, payment_date, {_lenient_sql('$.cashDividend')} AS cash_dividend,
+  {_lenient_sql('$.stockDividend')} AS stock_dividend
+FROM t WHERE ex_date IS NOT NULL
+"""

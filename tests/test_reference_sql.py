@@ -73,6 +73,9 @@ CASES = {
     "vendor_reconcile": (vendors.vendor_reconcile, vendor_io.VENDOR_RECONCILE_SQL, [0, 1]),
     "series_quality": (vendors.series_quality, vendor_io.SERIES_QUALITY_SQL, [0]),
     "normalize_company": (vendors.normalize_company, vendor_io.NORMALIZE_COMPANY_SQL, [0]),
+    "upsert_daily_prices": (tables.upsert_daily_prices, tb.UPSERT_DAILY_PRICES_SQL, [1, 2]),
+    "analytics_summary": (bars.analytics_summary, ind.ANALYTICS_SUMMARY_SQL, None),
+    "normalize_dividends": (vendors.normalize_dividends, vendor_io.NORMALIZE_DIVIDENDS_SQL, [0, 3]),
     "normalize_vndirect_history": (vendors.normalize_vndirect_history, vendor_io.NORMALIZE_VNDIRECT_HISTORY_SQL, [0, 3, 4, 7]),
     "normalize_ssi_history": (vendors.normalize_ssi_history, vendor_io.NORMALIZE_SSI_HISTORY_SQL, [0, 3]),
     "normalize_tcbs_history": (vendors.normalize_tcbs_history, vendor_io.NORMALIZE_TCBS_HISTORY_SQL, [0, 3]),
