@@ -717,3 +717,24 @@ SELECT max(trade_date) AS trade_date, count(*) AS rows, avg(q) AS avg_quality_sc
   count(*) FILTER (WHERE w > 0) AS member_rows, avg(r21) FILTER (WHERE w > 0) AS member_avg_returns_21d
 FROM d
 """
+
+MAX_DRAWDOWN_SQL = f"""
+WITH bars AS ({_BARS}), w AS (
+  SELECT symbol, timestamp, list(close) OVER {_frame(60)} AS l FROM bars
+)
+SELECT symbol, timestamp,
+  list_min(list_transform(l, lambda x, i: x / list_max(l[1:i]) - 1)) AS max_drawdown_60d
+FROM w
+"""
+
+BATCH_QUALITY_SCORE_SQL = f"""
+WITH bars AS ({_BARS}), s AS (
+  SELECT ((open IS NOT NULL)::INT + (high IS NOT NULL)::INT + (low IS NOT NULL)::INT + (volume IS NOT NULL)::INT) / 4.0 AS c,
+    CASE WHEN open BETWEEN low AND high AND close BETWEEN low AND high THEN 1.0 ELSE 0.5 END AS a,
+    CASE WHEN source IN ('SSI', 'VNDIRECT') THEN 1.0 WHEN source = 'TCBS' THEN 0.9 ELSE 0.7 END AS r
+  FROM bars
+)
+SELECT CAST(round(CAST(0.4 * coalesce(avg(c), 0) + 0.4 * coalesce(avg(a), 0) + 0.2 * coalesce(avg(r), 0) AS DECIMAL(20, 10)), 3) AS DOUBLE)
+  AS quality_score
+FROM s
+"""

@@ -865,3 +865,10 @@ SELECT symbol || '-' || timeframe AS message_key, symbol, window_start AS event_
   timeframe, row_number() OVER (PARTITION BY symbol || '-' || timeframe ORDER BY window_start) AS sequence_id
 FROM b
 """
+
+MINUTE_BAR_FEATURES_SQL = f"""
+SELECT *, close - open AS price_change, CASE WHEN open > 0 THEN (close - open) / open * 100 ELSE 0.0 END AS price_change_pct,
+  high - low AS price_range, CASE WHEN low > 0 THEN (high - low) / low * 100 ELSE 0.0 END AS price_range_pct,
+  (high + low + close) / 3 AS typical_price, CASE WHEN volume > 0 THEN value / volume ELSE close END AS vwap
+FROM ({STREAM_MINUTE_BARS_SQL})
+"""

@@ -6,7 +6,7 @@ from conftest import data_dir
 from oracle import assert_matches
 
 from equilake.operators import cleanse, history as hist, indicators as ind, messages as msg, quality, tables as tb
-from equilake.plans import bars, bus, lake as lake_jobs, tables
+from equilake.plans import bars, bus, lake as lake_jobs, layers, tables
 from equilake.sources import csv_bars, lake, vendors as vendor_io
 from equilake.plans import vendors
 
@@ -76,6 +76,9 @@ CASES = {
     "upsert_daily_prices": (tables.upsert_daily_prices, tb.UPSERT_DAILY_PRICES_SQL, [1, 2]),
     "analytics_summary": (bars.analytics_summary, ind.ANALYTICS_SUMMARY_SQL, None),
     "normalize_dividends": (vendors.normalize_dividends, vendor_io.NORMALIZE_DIVIDENDS_SQL, [0, 3]),
+    "max_drawdown": (bars.max_drawdown, ind.MAX_DRAWDOWN_SQL, [0, 1]),
+    "batch_quality_score": (layers.batch_quality_score, ind.BATCH_QUALITY_SCORE_SQL, None),
+    "minute_bar_features": (layers.minute_bar_features, msg.MINUTE_BAR_FEATURES_SQL, [0, 1, 2]),
     "normalize_vndirect_history": (vendors.normalize_vndirect_history, vendor_io.NORMALIZE_VNDIRECT_HISTORY_SQL, [0, 3, 4, 7]),
     "normalize_ssi_history": (vendors.normalize_ssi_history, vendor_io.NORMALIZE_SSI_HISTORY_SQL, [0, 3]),
     "normalize_tcbs_history": (vendors.normalize_tcbs_history, vendor_io.NORMALIZE_TCBS_HISTORY_SQL, [0, 3]),
