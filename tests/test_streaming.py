@@ -135,3 +135,24 @@ def test_window_summaries_emit_only_batch_rows(spark, landed):
             w = want[tuple(r[:2])]
             for a, b in zip(r, w):
                 assert a == pytest.approx(b) if isinstance(a, float) else a == b, (key, r, w)
+
+
+def test_active_signals_and_routing_streams(spark, landed):
+    root, tmp, staging = landed
+    inbox, table, ckpt, stage = (os.path.join(tmp, x) for x in ("inbox_as", "as", "ckpt_as", "stage_as"))
+    _feed(staging, inbox, [0, 1])
+    _run(jobs.active_signals(jobs.read_bus(spark, inbox, 1), table, ckpt, stage, trigger={"availableNow": True}))
+    _feed(staging, inbox, [2, 3])
+    _run(jobs.active_signals(jobs.read_bus(spark, inbox, 1), table, ckpt, stage, trigger={"availableNow": True}))
+    batch = bus.active_signals(spark, root)
+    assert _rows(spark.read.parquet(table), batch.columns) == _rows(batch, batch.columns)
+
+    inbox, out, ckpt = (os.path.join(tmp, x) for x in ("inbox_route", "routes", "ckpt_route"))
+    _feed(staging, inbox, [0, 1, 2, 3])
+    _run(jobs.route_and_fan_out(jobs.read_bus(spark, inbox, 1), out, ckpt, trigger={"availableNow": True}))
+    routed = bus.message_routing(spark, root)
+    rejects = spark.read.parquet(os.path.join(out, "rejects"))
+    processed = spark.read.parquet(os.path.join(out, "routed"))
+    assert rejects.count() == routed.where("status = 'failed'").count()
+    assert processed.count() == routed.where("status = 'processed'").count()
+    assert "message_value" in rejects.columns
