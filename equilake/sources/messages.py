@@ -74,7 +74,9 @@ def parse_envelope(records: DataFrame) -> DataFrame:
     out = evaluate_once(out, _p=F.try_variant_get(F.col("_e.data"), "$", _struct_of(PAYLOAD_FIELDS)))
     kinds = {f"k_{f}": F.schema_of_variant(F.col("_e")[f]) for f in ENVELOPE_FIELDS if f != "data"}
     kinds |= {f"pk_{f}": F.schema_of_variant(F.col("_p")[f]) for f in PAYLOAD_FIELDS if f not in ("details", "metrics", "indicators")}
-    out = evaluate_once(out, **kinds)
+    # Leaf types are cheap on an already extracted struct; as plain columns the
+    # ones a query does not use are pruned.
+    out = out.withColumns(kinds)
 
     def text(node, kind):
         return F.when(is_string_kind(kind), F.try_variant_get(node, "$", "string"))
