@@ -52,12 +52,10 @@ def market_structure_weights(bars: DataFrame, listings: DataFrame) -> DataFrame:
     cap = F.col("close") * F.coalesce(F.col("shares_outstanding"), F.lit(DEFAULT_SHARES)).cast("double")
     member = F.coalesce(F.col("is_index_member"), F.lit(False))
     out = out.withColumns({"market_cap": cap, "_member": member})
-    member_caps = (
-        out.where(F.col("_member"))
-        .groupBy("trade_date")
-        .agg(F.sum("market_cap").alias("_total"))
-    )
-    out = out.join(member_caps, "trade_date", "left")
+    # Members' total per day as a window over the day's bars (one per listed symbol),
+    # so the bars are not computed a second time for the total.
+    day = Window.partitionBy("trade_date")
+    out = out.withColumn("_total", F.sum(F.when(F.col("_member"), F.col("market_cap"))).over(day))
     return out.select(
         "symbol",
         "timestamp",

@@ -43,19 +43,21 @@ def historical_var_approx(bars: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
-def index_returns(ret: DataFrame, members: DataFrame) -> DataFrame:
-    """Equal-weight index return per trade_date: mean member returns_1d."""
-    member_rows = ret.join(members.select("symbol"), "symbol", "left_semi")
-    return member_rows.where(F.col("returns_1d").isNotNull()).groupBy("trade_date").agg(
-        F.avg("returns_1d").alias("index_return")
-    )
+def with_index_return(ret: DataFrame, members: DataFrame) -> DataFrame:
+    """Add the equal-weight index return of each trade_date: mean member returns_1d.
+
+    Computed as a window over the day's bars (one row per listed symbol), so
+    the bar pipeline is evaluated once instead of once more for the index.
+    """
+    flags = members.select("symbol").distinct().withColumn("_member", F.lit(True))
+    day = Window.partitionBy("trade_date")
+    member_ret = F.when(F.col("_member") & F.col("returns_1d").isNotNull(), F.col("returns_1d"))
+    return ret.join(flags, "symbol", "left").withColumn("index_return", F.avg(member_ret).over(day)).drop("_member")
 
 
 def index_correlation_beta(bars: DataFrame, members: DataFrame) -> DataFrame:
     """Rolling correlation (30 bars) and beta (60, 252 bars) against the index return."""
-    ret = ind.returns(bars, periods=(1,))
-    idx = index_returns(ret, members)
-    joined = ret.join(idx, "trade_date", "left")
+    joined = with_index_return(ind.returns(bars, periods=(1,)), members)
     both = F.col("returns_1d").isNotNull() & F.col("index_return").isNotNull()
     x = F.when(both, F.col("returns_1d"))
     y = F.when(both, F.col("index_return"))
@@ -97,13 +99,16 @@ def index_correlation_beta(bars: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def sector_relative_strength(bars: DataFrame, sectors: DataFrame) -> DataFrame:
-    """(1 + returns_21d) / (1 + mean returns_21d of the sector that day)."""
+    """(1 + returns_21d) / (1 + mean returns_21d of the sector that day).
+
+    The sector mean is a window over the (sector, day) group, which holds at
+    most one bar per listed symbol.
+    """
     ret = ind.returns(bars, periods=(21,)).join(sectors.select("symbol", "sector"), "symbol", "left")
     ret = ret.withColumn("sector", F.coalesce(F.col("sector"), F.lit("Other")))
-    sector_day = ret.groupBy("sector", "trade_date").agg(
-        F.avg("returns_21d").alias("sector_mean_return_21d")
+    out = ret.withColumn(
+        "sector_mean_return_21d", F.avg("returns_21d").over(Window.partitionBy("sector", "trade_date"))
     )
-    out = ret.join(sector_day, ["sector", "trade_date"], "left")
     return out.select(
         "symbol",
         "timestamp",
