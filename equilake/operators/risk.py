@@ -55,22 +55,16 @@ def with_index_return(ret: DataFrame, members: DataFrame) -> DataFrame:
     return ret.join(flags, "symbol", "left").withColumn("index_return", F.avg(member_ret).over(day)).drop("_member")
 
 
-def index_correlation_beta(bars: DataFrame, members: DataFrame) -> DataFrame:
-    """Rolling correlation (30 bars) and beta (60, 252 bars) against the index return."""
-    joined = with_index_return(ind.returns(bars, periods=(1,)), members)
+def with_index_correlation_beta(bars: DataFrame, members: DataFrame) -> DataFrame:
+    """Add index_return, 30-bar correlation and 60- and 252-bar beta against the index return."""
+    base = bars if "returns_1d" in bars.columns else ind.returns(bars, periods=(1,))
+    joined = with_index_return(base, members)
     both = F.col("returns_1d").isNotNull() & F.col("index_return").isNotNull()
-    x = F.when(both, F.col("returns_1d"))
-    y = F.when(both, F.col("index_return"))
-    joined = joined.withColumns({"_x": x, "_y": y})
+    joined = joined.withColumns({"_x": F.when(both, F.col("returns_1d")), "_y": F.when(both, F.col("index_return"))})
 
     def stats(n):
         w = ind.trailing(n)
-        return (
-            F.count("_x").over(w),
-            F.covar_samp("_x", "_y").over(w),
-            F.var_samp("_x").over(w),
-            F.var_samp("_y").over(w),
-        )
+        return F.count("_x").over(w), F.covar_samp("_x", "_y").over(w), F.var_samp("_x").over(w), F.var_samp("_y").over(w)
 
     n30, cov30, vx30, vy30 = stats(30)
     n60, cov60, _, vy60 = stats(60)
@@ -82,39 +76,46 @@ def index_correlation_beta(bars: DataFrame, members: DataFrame) -> DataFrame:
             "_n252": n252, "_c252": cov252, "_vy252": vy252,
         }
     )
-    corr = F.when(
-        (F.col("_n30") >= 2) & (F.col("_vx30") > 0) & (F.col("_vy30") > 0),
-        F.col("_c30") / F.sqrt(F.col("_vx30") * F.col("_vy30")),
+    out = out.withColumns(
+        {
+            "index_correlation_30d": F.when(
+                (F.col("_n30") >= 2) & (F.col("_vx30") > 0) & (F.col("_vy30") > 0),
+                F.col("_c30") / F.sqrt(F.col("_vx30") * F.col("_vy30")),
+            ),
+            "beta_60d": F.when((F.col("_n60") >= 2) & (F.col("_vy60") > 0), F.col("_c60") / F.col("_vy60")),
+            "beta_252d": F.when((F.col("_n252") >= 2) & (F.col("_vy252") > 0), F.col("_c252") / F.col("_vy252")),
+        }
     )
-    return out.select(
-        "symbol",
-        "timestamp",
-        "index_return",
-        corr.alias("index_correlation_30d"),
-        F.when((F.col("_n60") >= 2) & (F.col("_vy60") > 0), F.col("_c60") / F.col("_vy60")).alias("beta_60d"),
-        F.when((F.col("_n252") >= 2) & (F.col("_vy252") > 0), F.col("_c252") / F.col("_vy252")).alias(
-            "beta_252d"
-        ),
+    return out.drop("_x", "_y", "_n30", "_c30", "_vx30", "_vy30", "_n60", "_c60", "_vy60", "_n252", "_c252", "_vy252")
+
+
+def index_correlation_beta(bars: DataFrame, members: DataFrame) -> DataFrame:
+    """Rolling correlation (30 bars) and beta (60, 252 bars) against the index return."""
+    return with_index_correlation_beta(bars, members).select(
+        "symbol", "timestamp", "index_return", "index_correlation_30d", "beta_60d", "beta_252d"
     )
 
 
-def sector_relative_strength(bars: DataFrame, sectors: DataFrame) -> DataFrame:
-    """(1 + returns_21d) / (1 + mean returns_21d of the sector that day).
+def with_sector_relative_strength(bars: DataFrame, sectors: DataFrame) -> DataFrame:
+    """Add sector, the sector's mean 21-bar return that day and the relative strength.
 
     The sector mean is a window over the (sector, day) group, which holds at
     most one bar per listed symbol.
     """
-    ret = ind.returns(bars, periods=(21,)).join(sectors.select("symbol", "sector"), "symbol", "left")
-    ret = ret.withColumn("sector", F.coalesce(F.col("sector"), F.lit("Other")))
-    out = ret.withColumn(
+    base = bars if "returns_21d" in bars.columns else ind.returns(bars, periods=(21,))
+    dim = sectors.select("symbol", F.col("sector").alias("_sector"))
+    out = base.join(dim, "symbol", "left").withColumn("sector", F.coalesce(F.col("_sector"), F.lit("Other"))).drop("_sector")
+    out = out.withColumn(
         "sector_mean_return_21d", F.avg("returns_21d").over(Window.partitionBy("sector", "trade_date"))
     )
-    return out.select(
-        "symbol",
-        "timestamp",
-        "sector",
-        "sector_mean_return_21d",
-        ind.guarded_div(1.0 + F.col("returns_21d"), 1.0 + F.col("sector_mean_return_21d")).alias(
-            "sector_relative_strength"
-        ),
+    return out.withColumn(
+        "sector_relative_strength",
+        ind.guarded_div(1.0 + F.col("returns_21d"), 1.0 + F.col("sector_mean_return_21d")),
+    )
+
+
+def sector_relative_strength(bars: DataFrame, sectors: DataFrame) -> DataFrame:
+    """(1 + returns_21d) / (1 + mean returns_21d of the sector that day)."""
+    return with_sector_relative_strength(bars, sectors).select(
+        "symbol", "timestamp", "sector", "sector_mean_return_21d", "sector_relative_strength"
     )

@@ -113,9 +113,7 @@ def index_correlation_beta(spark, root):
 
 
 def sector_relative_strength(spark, root):
-    b = bars(spark, root)
-    sectors = enrich.classify_symbols(b, read_table(spark, root, "listings"))
-    return risk.sector_relative_strength(b, sectors)
+    return risk.sector_relative_strength(bars(spark, root), read_table(spark, root, "listings"))
 
 
 def historical_var(spark, root):

@@ -82,14 +82,10 @@ def silver_bars(spark: SparkSession, root: str) -> DataFrame:
     """The 39-column silver table: cleansed, classified, derived and scored daily bars."""
     listings = read_table(spark, root, "listings")
     bars = trusted_bars(spark, root)
-    derived = scores.bar_quality(ind.price_change(bars))
-    classes = enrich.classify_symbols(bars, listings)
+    derived = enrich.with_classification(scores.bar_quality(ind.price_change(bars)), listings)
     ticks = tick_rows(parse_envelope(spread(read_table(spark, root, "market_messages"))))
-    liquidity = enrich.liquidity_fields(bars, ticks, listings)
-    adjusted = enrich.adjust_prices(bars, normalize_dividends(read_table(spark, root, "vendor_payloads")))
-    out = derived.join(classes, "symbol", "left").join(liquidity, ["symbol", "timestamp"], "left").join(
-        adjusted, ["symbol", "timestamp"], "left"
-    )
+    out = enrich.with_liquidity(derived, ticks, listings)
+    out = enrich.with_adjustment(out, normalize_dividends(read_table(spark, root, "vendor_payloads")))
     spread_abs = F.col("ask_price") - F.col("bid_price")
     return out.select(
         "symbol", "timestamp", F.col("trade_date").alias("date"), "exchange", "sector", "industry",
@@ -114,9 +110,10 @@ def silver_bars(spark: SparkSession, root: str) -> DataFrame:
 def gold_analytics(spark: SparkSession, root: str) -> DataFrame:
     """The 61-column gold table: indicators, returns, risk, market structure and scores per bar.
 
-    All single-series indicators share one window specification, so they run
-    in one shuffle and sort by symbol; cross-sectional measures are joined on
-    (symbol, timestamp).
+    Every measure is a column added to one chain over the trusted bars: series
+    indicators are windows by symbol, the index return, member weights and
+    sector means are windows by day, so the bars are computed once and no
+    result is joined back on (symbol, timestamp).
     """
     listings = read_table(spark, root, "listings")
     bars = trusted_bars(spark, root)
@@ -125,18 +122,10 @@ def gold_analytics(spark: SparkSession, root: str) -> DataFrame:
                  ind.volume_indicators, ind.returns_volatility, ind.money_flow_index, ind.max_drawdown):
         series = step(series)
     members = listings.where(F.col("is_index_member"))
-    structure = enrich.market_structure_weights(bars, listings)
-    beta = risk.index_correlation_beta(bars, members).drop("index_return")
-    rs = risk.sector_relative_strength(bars, enrich.classify_symbols(bars, listings)).select(
-        "symbol", "timestamp", "sector_relative_strength"
-    )
-    comp = scores.composite_scores(bars)
-    out = (
-        series.join(structure, ["symbol", "timestamp"], "left")
-        .join(beta, ["symbol", "timestamp"], "left")
-        .join(rs, ["symbol", "timestamp"], "left")
-        .join(comp, ["symbol", "timestamp"], "left")
-    )
+    out = enrich.with_market_structure(series, listings)
+    out = risk.with_index_correlation_beta(out, members)
+    out = risk.with_sector_relative_strength(out, listings)
+    out = scores.with_composite_scores(out)
     vwap = F.when(F.col("volume") > 0, F.col("value") / F.col("volume")).otherwise(F.col("close"))
     return out.select(
         "symbol", F.col("trade_date").alias("date"), "timestamp", "open", "high", "low", "close", "volume", "value",
