@@ -34,7 +34,7 @@ TRADING_DAYS = 252
 # Quality rule weights by level.
 LEVEL_WEIGHTS = {"CRITICAL": 4, "ERROR": 3, "WARNING": 2, "INFO": 1}
 
-# Message contracts: envelope keys, message types per route, enums.
+# Message schema: envelope keys, message types per route, enums.
 ENVELOPE_KEYS = ("source", "symbol", "timestamp", "message_type", "data", "sequence_id")
 ROUTES = {
     "market.ticks": "market_data",

@@ -65,7 +65,7 @@ def _code(cond: Column, code: str) -> Column:
 
 
 def validate_messages(records: DataFrame) -> DataFrame:
-    """Check each record against the envelope and per-type contracts; list violations."""
+    """Check each record against the envelope and per-type message schemas; list violations."""
     parsed = parse_envelope(records)
     k = {f: F.col(f"k_{f}") for f in ("source", "symbol", "timestamp", "message_type", "sequence_id")}
     data = F.col("_e.data")
