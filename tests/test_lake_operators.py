@@ -228,3 +228,29 @@ def test_ingest_gate_rejects_bad_batch(spark, tmp_path):
     )
     verdict = layers.ingest_bronze(bad, "SSI", str(tmp_path / "bronze2"), as_of=dt.datetime(2024, 1, 3)).first()
     assert not verdict.accepted
+
+
+def test_csv_round_trip_and_retention(spark, tmp_path):
+    from equilake.sources import csv_bars, lake
+
+    root = data_dir("sf0.01")
+    rows = csv_bars.parse_bar_lines(spark.read.parquet(f"{root}/bar_files.parquet"))
+    clean = rows.dropna(subset=csv_bars.CSV_FIELDS).drop("file_name", "line_number")
+    out = str(tmp_path / "bars_csv")
+    csv_bars.write_bars_csv(clean, out)
+    back = spark.read.option("header", True).schema(
+        "symbol string, timestamp timestamp_ntz, open_price double, high_price double, low_price double, "
+        "close_price double, volume bigint, value double"
+    ).csv(out)
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, clean.select(*csv_bars.CSV_FIELDS).collect()))
+
+    bronze = spark.read.parquet(f"{root}/bronze_prices.parquet")
+    as_of = dt.date(2025, 1, 1)
+    tiers = lake.apply_retention(bronze, str(tmp_path / "hot"), str(tmp_path / "cold"), as_of)
+    by_tier = {r.tier: r.n for r in tiers.groupBy("tier").agg(F.count("*").alias("n")).collect()}
+    rows_by_tier = {
+        r.tier: r.rows for r in lake.retention_tiers(bronze, as_of).groupBy("tier").agg(F.sum("rows").alias("rows")).collect()
+    }
+    assert spark.read.parquet(str(tmp_path / "hot")).count() == rows_by_tier.get("hot", 0)
+    assert spark.read.parquet(str(tmp_path / "cold")).count() == rows_by_tier.get("cold", 0)
+    assert set(by_tier) <= {"hot", "cold", "expired"}
