@@ -15,9 +15,14 @@ def historical_var(bars: DataFrame, lookback: int = 252) -> DataFrame:
     lookback bounds the values any one group holds.
     """
     ret = ind.returns(bars, periods=(1,))
-    recent = ret.withColumn(
-        "_age", F.row_number().over(Window.partitionBy("symbol").orderBy(F.col("timestamp").desc()))
-    ).withColumn("as_of", F.max("timestamp").over(Window.partitionBy("symbol")))
+    # Age from the newest bar, from the same ascending order the returns use, so one sort serves both.
+    whole = Window.partitionBy("symbol")
+    recent = ret.withColumns(
+        {
+            "_age": F.count("*").over(whole) - F.row_number().over(ind.series_window()) + 1,
+            "as_of": F.max("timestamp").over(whole),
+        }
+    )
     recent = recent.where((F.col("_age") <= lookback) & F.col("returns_1d").isNotNull())
     return recent.groupBy("symbol").agg(
         F.first("as_of").alias("as_of"),
