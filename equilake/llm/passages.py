@@ -35,7 +35,9 @@ def _once_a_document(bodies: list[bytes]) -> np.ndarray:
 
 
 def shared_windows(blocks: DataFrame, stripes: int) -> DataFrame:
-    """``block``, window hashes ``h`` and ``g``, and ``first``, the least ``doc_id`` with that window, for blocks with a later one.
+    """``block``, window hashes ``h`` and ``g``, and ``first``, for blocks with a document that isn't the first with that window.
+
+    ``first`` is the first such document, or the least id of all if that lies in another block.
 
     Windows are joined in each block first, so a window has one row a block at most, however many documents hold it.
     """
@@ -53,13 +55,15 @@ def shared_windows(blocks: DataFrame, stripes: int) -> DataFrame:
         starts = np.flatnonzero(np.concatenate((np.ones(min(len(h), 1), bool), (h[1:] != h[:-1]) | (g[1:] != g[:-1]))))
         ends = np.append(starts[1:], len(h))[: len(starts)] - 1
         own = np.full(len(starts), block["block"][0].as_py() if len(block) else 0, np.int32)
-        return pa.table({"block": own, "h": h[starts].view(np.int64), "g": g[starts], "low": ids[starts], "high": ids[ends]})
+        return pa.table({"block": own, "h": h[starts].view(np.int64), "g": g[starts], "low": ids[starts],
+                         "several": ids[starts] < ids[ends]})
 
     bits = sketch.repeated_cells(blocks, _once_a_document, stripes)
     rows = blocks.groupBy("block").cogroup(bits.groupBy("block")).applyInArrow(
-        candidates, "block int, h bigint, g int, low bigint, high bigint")
+        candidates, "block int, h bigint, g int, low bigint, several boolean")
     first = F.min("low").over(W.partitionBy("h", "g"))
-    return rows.withColumn("first", first).where("first < high").select("block", "h", "g", "first")
+    elsewhere = F.when(F.col("first") == F.col("low"), F.col("low")).otherwise(F.lit(sketch.LEAST_ID))
+    return rows.withColumn("first", first).where("first < low or several").select("block", "h", "g", elsewhere.alias("first"))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -103,7 +107,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     left = blocks.groupBy("block").cogroup(shared_windows(blocks, stripes).groupBy("block")).applyInArrow(
         remove, "doc_id bigint, n_words bigint, n_removed bigint, text string")
-    return left.withColumn("doc_id", F.when(F.col("doc_id") > -(1 << 63), F.col("doc_id")))
+    return left.withColumn("doc_id", F.when(F.col("doc_id") > sketch.LEAST_ID, F.col("doc_id")))
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:

@@ -26,6 +26,8 @@ BLOCK_BYTES = 8 << 20
 WIDTH = 1 << 22
 CELLS = 4
 ROWS = 2
+#: Stands for a null ``doc_id``.
+LEAST_ID = -(1 << 63)
 Keys = Callable[[list[bytes]], np.ndarray]
 
 
@@ -35,7 +37,7 @@ def in_blocks(docs: DataFrame, carried: bool = False) -> tuple[DataFrame, int]:
     If ``carried``, the struct ``row`` has the document's other columns.
     """
     rows = texts(docs, F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("row")) if carried else texts(docs)
-    rows = rows.withColumn("doc_id", F.coalesce("doc_id", F.lit(-(1 << 63))))
+    rows = rows.withColumn("doc_id", F.coalesce("doc_id", F.lit(LEAST_ID)))
     total = rows.agg(F.sum(F.octet_length("body"))).first()[0] or 0
     block = F.pmod(F.xxhash64("doc_id", "body"), F.lit(total // BLOCK_BYTES + 1)).cast("int")
     return rows.withColumn("block", block), total
@@ -52,12 +54,12 @@ def cells(keys: np.ndarray, stripes: int) -> np.ndarray:
 
 
 def _pack(cell: np.ndarray) -> bytes:
-    """Ascending numbers as differences, equal bytes together, which shuffles compress well."""
-    return np.diff(cell, prepend=0).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    """Ascending numbers as compressed differences, with bytes of equal weight side by side."""
+    return pa.compress(np.diff(cell, prepend=np.uint64(0)).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
 
 
-def _unpack(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(4, -1)
+def _unpack(data: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 4 * n, "zstd"), np.uint8).reshape(4, -1)
     return np.cumsum(np.ascontiguousarray(planes.T).view("<u4").ravel(), dtype=np.int64)
 
 
@@ -67,22 +69,22 @@ def repeated_cells(blocks: DataFrame, keys_of: Keys, stripes: int) -> DataFrame:
     def count(block: pa.Table) -> pa.Table:
         used, times = np.unique(cells(keys_of(block["body"].to_pylist()), stripes), return_counts=True)
         at = np.searchsorted(used, np.arange(ROWS * stripes + 1, dtype=np.uint64) * np.uint64(WIDTH))
-        rows = [(s, _pack(used[a:b] & np.uint64(WIDTH - 1)), np.packbits(times[a:b] > 1).tobytes())
+        rows = [(s, b - a, _pack(used[a:b] & np.uint64(WIDTH - 1)), np.packbits(times[a:b] > 1).tobytes())
                 for s, (a, b) in enumerate(zip(at, at[1:])) if a < b]
-        stripe, cell, twice = zip(*rows) if rows else ((), (), ())
+        stripe, n, cell, twice = zip(*rows) if rows else [()] * 4
         return pa.table({"stripe": pa.array(stripe, pa.int32()), "block": pa.array([block["block"][0].as_py()] * len(rows), pa.int32()),
-                         "cells": pa.array(cell, pa.binary()), "twice": pa.array(twice, pa.binary())})
+                         "n": pa.array(n, pa.int32()), "cells": pa.array(cell, pa.binary()), "twice": pa.array(twice, pa.binary())})
 
     def merge(stripe: pa.Table) -> pa.Table:
         total = np.zeros(WIDTH, np.uint8)
-        sketches = list(zip(stripe["cells"].to_pylist(), stripe["twice"].to_pylist()))
-        for data, twice in sketches:
-            used = _unpack(data)
+        sketches = list(zip(stripe["n"].to_pylist(), stripe["cells"].to_pylist(), stripe["twice"].to_pylist()))
+        for n, data, twice in sketches:
+            used = _unpack(data, n)
             total[used] = np.minimum(total[used] + 1 + np.unpackbits(np.frombuffer(twice, np.uint8), count=len(used)), 2)
-        bits = [np.packbits(total[_unpack(data)] > 1).tobytes() for data, _ in sketches]
+        bits = [np.packbits(total[_unpack(data, n)] > 1).tobytes() for n, data, _ in sketches]
         return pa.table({"block": stripe["block"], "stripe": stripe["stripe"], "bits": pa.array(bits, pa.binary())})
 
-    sketches = blocks.groupBy("block").applyInArrow(count, "stripe int, block int, cells binary, twice binary")
+    sketches = blocks.groupBy("block").applyInArrow(count, "stripe int, block int, n int, cells binary, twice binary")
     return sketches.groupBy("stripe").applyInArrow(merge, "block int, stripe int, bits binary")
 
 

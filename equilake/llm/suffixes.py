@@ -257,7 +257,7 @@ def without_repeats(docs: DataFrame, carried: bool = False) -> DataFrame:
     schema = StructType.fromDDL("doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, body binary")
     schema = StructType([*schema, *(f for f in blocks.schema if f.name == "row")])
     left = blocks.groupBy("block").cogroup(repeated_regions(blocks, stripes).groupBy("block")).applyInArrow(remove, schema)
-    return left.withColumn("doc_id", F.when(F.col("doc_id") > -(1 << 63), F.col("doc_id")))
+    return left.withColumn("doc_id", F.when(F.col("doc_id") > sketch.LEAST_ID, F.col("doc_id")))
 
 
 @F.pandas_udf(StringType())
