@@ -1,6 +1,6 @@
 """Removal of byte strings that occur earlier in the corpus, by suffix arrays.
 
-Every 100-byte string has an anchor: its least 20-byte gram, by hash. Strings
+Every 100-byte string has an anchor: its least 40-byte gram, by hash. Strings
 with the same anchor position follow each other and make up a region. Equal
 strings have equal anchors, so only regions with a repeated anchor matter, and
 all occurrences of a string lie in regions of one anchor. Equal regions are
@@ -18,6 +18,7 @@ import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -25,7 +26,7 @@ from equilake.llm import sketch
 from equilake.llm.corpus import documents, mixed, spans, staged
 
 LENGTH = 100
-GRAM = 20
+GRAM = 40
 #: Bytes of regions in a shard, about.
 SHARD_BYTES = 2 << 20
 #: Differing regions of one anchor that a single shard takes; the strings of more are grouped by hash.
@@ -46,13 +47,12 @@ def regions(body: bytes) -> Regions:
     if n < 1:
         return Regions(*(np.zeros(0, t) for t in (np.uint64, np.int64, np.int64, np.int64)))
     h = np.frombuffer(body, np.uint8).astype(np.uint64) + np.uint64(1)
-    grams, width = {1: h}, 1
-    while width < 16:
-        grams[2 * width] = h = h[:-width] * np.uint64(0x9E3779B97F4A7C15 + 2 * width) + h[width:]
-        h = h ^ (h >> np.uint64(29))
-        width *= 2
-    rest = GRAM - 16
-    h = mixed(h[:-rest] * np.uint64(0xC2B2AE3D27D4EB4F) + grams[rest][16 : 16 + len(h) - rest])
+    width = 1
+    while width < GRAM:  # a gram is made of two shorter ones, the last time of two that overlap
+        step = min(width, GRAM - width)
+        h = h[:-step] * np.uint64(0x9E3779B97F4A7C15 + 2 * width) + h[step:]
+        width += step
+    h = mixed(h)
     least = h >> np.uint64(32) << np.uint64(32) | np.arange(len(h), dtype=np.uint64)
     width, span = 1, LENGTH - GRAM + 1
     while 2 * width <= span:
@@ -123,7 +123,8 @@ def seen_before(bodies: list[bytes], doc: np.ndarray, start: np.ndarray) -> list
     return np.split(later, np.cumsum(strings)[:-1])
 
 
-FOUND = "block int, anchor bigint, lead int, region bigint, body binary, doc_id bigint, start bigint, n bigint"
+PLACES = "block int, anchor bigint, lead int, region bigint, doc_id bigint, start bigint"
+PLACE = [x.split()[0] for x in PLACES.split(", ")]
 
 
 def candidate_regions(blocks: DataFrame, stripes: int) -> DataFrame:
@@ -140,91 +141,103 @@ def candidate_regions(blocks: DataFrame, stripes: int) -> DataFrame:
             at += len(which)
             r = Regions(*(x[which] for x in r))
             for key, anchor, lead, a, b in zip(_keys(body, r), r.anchor.view(np.int64).tolist(), r.lead.tolist(), r.start.tolist(), r.last.tolist()):
-                row = found.get((key, anchor, lead))
+                row = found.get((anchor, lead, key))
                 if row is None:
-                    found[key, anchor, lead] = [body[a : b + LENGTH], doc_id, a, 1]
+                    found[anchor, lead, key] = [doc_id, a, 1, body[a : b + LENGTH]]
                 else:
-                    row[3] += 1
-                    if (doc_id, a) < (row[1], row[2]):
-                        row[1:3] = doc_id, a
+                    row[2] += 1
+                    if (doc_id, a) < (row[0], row[1]):
+                        row[:2] = doc_id, a
         number = block["block"][0].as_py() if len(block) else 0
-        rows = [(number, anchor, lead, key, *v) for (key, anchor, lead), v in found.items()]
-        kinds = (pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64())
-        names = [x.split()[0] for x in FOUND.split(", ")]
-        return pa.table({name: pa.array(x, kind) for name, kind, x in zip(names, kinds, zip(*rows) if rows else [()] * 8)})
+        columns = list(zip(*((number, *k, *v) for k, v in found.items()))) or [()] * 8
+        kinds = (pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
+        return pa.table({name: pa.array(x, kind) for name, kind, x in zip([*PLACE, "n", "body"], kinds, columns)})
 
     bits = sketch.repeated_cells(blocks, _anchors, stripes)
-    return blocks.groupBy("block").cogroup(bits.groupBy("block")).applyInArrow(find, FOUND)
+    return blocks.groupBy("block").cogroup(bits.groupBy("block")).applyInArrow(find, f"{PLACES}, n bigint, body binary")
 
 
-def _bits(flags: np.ndarray) -> bytes:
-    return np.packbits(flags).tobytes()
+def _bits(flags: np.ndarray) -> bytes | None:
+    return np.packbits(flags).tobytes() if flags.any() else None
 
 
-def shared_in_shards(distinct: DataFrame) -> DataFrame:
-    """``anchor``, ``lead``, ``region`` and ``bits``: which strings of a region's first place occur earlier elsewhere."""
-    per_anchor = distinct.groupBy("anchor").agg(F.count("*").alias("differing")).where("differing > 1")
-    rows = staged(distinct.join(per_anchor, "anchor"), "regions")
-    size = rows.agg(F.sum(F.octet_length("body"))).first()[0] or 0
-    shards = size // SHARD_BYTES + 1
+def shared_in_shards(firsts: DataFrame) -> DataFrame:
+    """``firsts`` with ``bits`` in place of ``body``: which strings of a region's first place occur earlier in other regions."""
+    many = firsts.groupBy("anchor").count().where(F.col("count") > ANCHOR_REGIONS).select("anchor")
+    shards = (firsts.agg(F.sum(F.octet_length("body"))).first()[0] or 0) // SHARD_BYTES + 1
 
     def mark(shard: pa.Table) -> pa.Table:
-        found = seen_before(shard["body"].to_pylist(), shard["doc_id"].to_numpy(), shard["start"].to_numpy())
-        bits = pa.array([_bits(x) if x.any() else None for x in found], pa.binary())
-        return shard.select(["anchor", "lead", "region"]).append_column("bits", bits)
+        _, anchor, regions_of = np.unique(shard["anchor"].to_numpy(), return_inverse=True, return_counts=True)
+        shard = shard.filter(pa.array(regions_of[anchor] > 1))
+        found = seen_before(shard["body"].to_pylist(), shard["doc_id"].to_numpy(), shard["start"].to_numpy()) if len(shard) else []
+        return shard.select(PLACE).append_column("bits", pa.array(map(_bits, found), pa.binary()))
 
-    few = rows.where(F.col("differing") <= ANCHOR_REGIONS).withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
-    few = few.select("shard", "anchor", "lead", "region", "body", "doc_id", "start").groupBy("shard").applyInArrow(
-        mark, "anchor bigint, lead int, region bigint, bits binary")
-    return few.unionByName(shared_by_hash(rows.where(F.col("differing") > ANCHOR_REGIONS))).where("bits is not null")
+    few = firsts.join(many, "anchor", "left_anti").withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
+    few = few.select("shard", *PLACE, "body").groupBy("shard").applyInArrow(mark, f"{PLACES}, bits binary")
+    return few.unionByName(shared_by_hash(firsts.join(many, "anchor", "left_semi"))).where("bits is not null")
 
 
 def shared_by_hash(rows: DataFrame) -> DataFrame:
     """The same for anchors with very many differing regions: one row a string, grouped by 128 bits of hash."""
     at = F.explode(F.sequence(F.lit(0), F.octet_length("body") - LENGTH)).alias("at")
-    string = F.substring("body", F.col("at") + 1, F.lit(LENGTH))
-    one = rows.select("anchor", "lead", "region", "doc_id", "start", "body", at).select(
-        "anchor", "lead", "region", "at", F.unhex(F.md5(string)).alias("string"),
+    one = rows.select(*PLACE, "body", at).select(
+        *PLACE, "at", F.md5(F.substring("body", F.col("at") + 1, F.lit(LENGTH))).alias("string"),
         F.struct("doc_id", (F.col("start") + F.col("at")).alias("start")).alias("place"))
     first = one.groupBy("string").agg(F.min("place").alias("first"))
-    later = one.join(first, "string").groupBy("anchor", "lead", "region").agg(
+    later = one.join(first, "string").groupBy(*PLACE).agg(
         F.array_sort(F.collect_list(F.struct("at", (F.col("first") < F.col("place")).alias("later")))).alias("flags"))
 
     @F.pandas_udf("binary")
-    def packed(flags):
+    def packed(flags: pd.Series) -> pd.Series:
         return flags.map(lambda x: _bits(np.array([f["later"] for f in x])))
 
-    return later.select("anchor", "lead", "region", packed("flags").alias("bits"))
+    return later.select(*PLACE, packed("flags").alias("bits"))
 
 
 def repeated_regions(blocks: DataFrame, stripes: int) -> DataFrame:
-    """For each block its regions with repeated strings: ``region``, first place ``doc_id`` and ``start``, and ``bits`` there."""
-    key = ["anchor", "lead", "region"]
-    found = staged(candidate_regions(blocks, stripes), "candidates")
-    distinct = found.groupBy(*key).agg(
-        F.min(F.struct("doc_id", "start")).alias("first"), F.sum("n").alias("n"), F.first("body").alias("body"))
-    distinct = distinct.select(*key, "first.doc_id", "first.start", "n", "body")
-    shared = shared_in_shards(distinct)
-    known = distinct.drop("body").join(shared, key, "left").where("n > 1 or bits is not null").drop("n")
-    return found.select("block", *key).join(known, key).select("block", "region", "lead", "doc_id", "start", "bits")
-
-
-def covered(body: bytes, doc_id: int, known: dict[tuple[int, int], tuple]) -> np.ndarray:
-    """Which bytes lie in a string that occurs earlier."""
-    edge = np.zeros(len(body) + 1, np.int32)
-    r = regions(body)
-    for key, lead, a, b in zip(_keys(body, r), r.lead.tolist(), r.start.tolist(), r.last.tolist()):
-        if (hit := known.get((key, lead))) is None:
-            continue
-        first_doc, first_start, bits = hit
-        if (first_doc, first_start) != (doc_id, a):
-            edge[a] += 1
-            edge[b + LENGTH] -= 1
-        elif bits is not None:
-            starts, ends = spans(np.unpackbits(np.frombuffer(bits, np.uint8), count=b - a + 1).view(bool))
-            np.add.at(edge, a + starts, 1)
-            np.add.at(edge, a + ends - 1 + LENGTH, -1)
-    return np.cumsum(edge[:-1]) > 0
+    """For each block its regions that occur earlier, wholly or in part.
+
+    ``bits`` is null if a region repeats as a whole: then all its places in the
+    block are repeats, but for the one at ``doc_id`` and ``start``, if these
+    aren't null. Otherwise it tells which strings at that place are repeats.
+    """
+    same = W.partitionBy("anchor", "lead", "region")
+    found = candidate_regions(blocks, stripes).withColumns({"first": F.min("doc_id").over(same), "n": F.sum("n").over(same)})
+    is_first = F.col("doc_id") == F.col("first")
+    found = staged(found.select(*PLACE, "n", is_first.alias("is_first"), F.when(is_first, F.col("body")).alias("body")), "regions")
+    whole = found.where("n > 1").select(
+        "block", "anchor", "lead", "region", F.when(F.col("is_first"), F.col("doc_id")).alias("doc_id"), "start", F.lit(None).cast("binary").alias("bits"))
+    return whole.unionByName(shared_in_shards(found.where("is_first").select(*PLACE, "body")))
+
+
+class Repeats:
+    """What ``repeated_regions`` says of one block."""
+
+    def __init__(self, rows: pa.Table):
+        self.anchors = np.unique(rows["anchor"].to_numpy().view(np.uint64))
+        self.whole, self.parts = {}, {}
+        for region, lead, *place, bits in zip(*(rows[c].to_pylist() for c in ("region", "lead", "doc_id", "start", "bits"))):
+            if bits is None:
+                self.whole[region, lead] = place
+            else:
+                self.parts[region, lead, *place] = bits
+
+    def covered(self, doc_id: int, body: bytes) -> np.ndarray:
+        """Which bytes lie in a string that occurs earlier."""
+        edge = np.zeros(len(body) + 1, np.int32)
+        r = regions(body)
+        if len(r.anchor) and len(self.anchors):
+            known = self.anchors[np.minimum(np.searchsorted(self.anchors, r.anchor), len(self.anchors) - 1)] == r.anchor
+            r = Regions(*(x[known] for x in r))
+            for key, lead, a, b in zip(_keys(body, r), r.lead.tolist(), r.start.tolist(), r.last.tolist()):
+                if self.whole.get((key, lead), [doc_id, a]) != [doc_id, a]:
+                    edge[a] += 1
+                    edge[b + LENGTH] -= 1
+                elif bits := self.parts.get((key, lead, doc_id, a)):
+                    starts, ends = spans(np.unpackbits(np.frombuffer(bits, np.uint8), count=b - a + 1).view(bool))
+                    np.add.at(edge, a + starts, 1)
+                    np.add.at(edge, a + ends - 1 + LENGTH, -1)
+        return np.cumsum(edge[:-1]) > 0
 
 
 def without_repeats(docs: DataFrame, carried: bool = False) -> DataFrame:
@@ -240,11 +253,9 @@ def without_repeats(docs: DataFrame, carried: bool = False) -> DataFrame:
     stripes = sketch.stripes_for(size // 40)
 
     def remove(block: pa.Table, repeats: pa.Table) -> pa.Table:
-        columns = [repeats[c].to_pylist() for c in ("region", "lead", "doc_id", "start", "bits")]
-        known = {(region, lead): place for region, lead, *place in zip(*columns)}
-        rows = []
+        known, rows = Repeats(repeats), []
         for doc_id, body in zip(block["doc_id"].to_pylist(), block["body"].to_pylist()):
-            gone = covered(body, doc_id, known) if known else np.zeros(len(body), bool)
+            gone = known.covered(doc_id, body)
             starts, _ = spans(gone)
             left = np.frombuffer(body, np.uint8)[~gone].tobytes() if len(starts) else body
             rows.append((doc_id, len(body), len(body) - len(left), len(starts), left))
