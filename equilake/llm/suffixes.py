@@ -1,6 +1,6 @@
 """Removal of byte strings that occur earlier in the corpus, by suffix arrays.
 
-Every 100-byte string has an anchor: its least 40-byte gram, by hash. Strings
+Every 100-byte string has an anchor: its least 32-byte gram, by hash. Strings
 with the same anchor position follow each other and make up a region. Equal
 strings have equal anchors, so only regions with a repeated anchor matter, and
 all occurrences of a string lie in regions of one anchor. Equal regions are
@@ -26,7 +26,7 @@ from equilake.llm import sketch
 from equilake.llm.corpus import documents, mixed, spans, staged
 
 LENGTH = 100
-GRAM = 40
+GRAM = 32
 #: Bytes of regions in a shard, about.
 SHARD_BYTES = 2 << 20
 #: Differing regions of one anchor that a single shard takes; the strings of more are grouped by hash.
@@ -68,9 +68,12 @@ def _anchors(bodies: list[bytes]) -> np.ndarray:
     return np.concatenate([np.zeros(0, np.uint64), *(regions(x).anchor for x in bodies)])
 
 
+def region_hash(region: bytes) -> int:
+    return xxhash.xxh3_64_intdigest(region) - (1 << 63)
+
+
 def _keys(body: bytes, r: Regions) -> list[int]:
-    """A signed 64-bit hash of each region's bytes."""
-    return [xxhash.xxh3_64_intdigest(body[a : b + LENGTH]) - (1 << 63) for a, b in zip(r.start.tolist(), r.last.tolist())]
+    return [region_hash(body[a : b + LENGTH]) for a, b in zip(r.start.tolist(), r.last.tolist())]
 
 
 def suffix_ranks(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -143,28 +146,45 @@ def candidate_regions(blocks: DataFrame, stripes: int) -> DataFrame:
             for key, anchor, lead, a, b in zip(_keys(body, r), r.anchor.view(np.int64).tolist(), r.lead.tolist(), r.start.tolist(), r.last.tolist()):
                 row = found.get((anchor, lead, key))
                 if row is None:
-                    found[anchor, lead, key] = [doc_id, a, 1, body[a : b + LENGTH]]
+                    found[anchor, lead, key] = [doc_id, a, 1, b + LENGTH - a]
                 else:
                     row[2] += 1
                     if (doc_id, a) < (row[0], row[1]):
                         row[:2] = doc_id, a
         number = block["block"][0].as_py() if len(block) else 0
         columns = list(zip(*((number, *k, *v) for k, v in found.items()))) or [()] * 8
-        kinds = (pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
-        return pa.table({name: pa.array(x, kind) for name, kind, x in zip([*PLACE, "n", "body"], kinds, columns)})
+        kinds = (pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32())
+        return pa.table({name: pa.array(x, kind) for name, kind, x in zip([*PLACE, "n", "length"], kinds, columns)})
 
     bits = sketch.repeated_cells(blocks, _anchors, stripes)
-    return blocks.groupBy("block").cogroup(bits.groupBy("block")).applyInArrow(find, f"{PLACES}, n bigint, body binary")
+    return blocks.groupBy("block").cogroup(bits.groupBy("block")).applyInArrow(find, f"{PLACES}, n bigint, length int")
 
 
 def _bits(flags: np.ndarray) -> bytes | None:
     return np.packbits(flags).tobytes() if flags.any() else None
 
 
-def shared_in_shards(firsts: DataFrame) -> DataFrame:
-    """``firsts`` with ``bits`` in place of ``body``: which strings of a region's first place occur earlier in other regions."""
-    many = firsts.groupBy("anchor").count().where(F.col("count") > ANCHOR_REGIONS).select("anchor")
-    shards = (firsts.agg(F.sum(F.octet_length("body"))).first()[0] or 0) // SHARD_BYTES + 1
+def with_bodies(blocks: DataFrame, places: DataFrame) -> DataFrame:
+    """``places`` with the bytes that stand there."""
+
+    def read(block: pa.Table, wanted: pa.Table) -> pa.Table:
+        known: dict[int, list[bytes]] = {}
+        for doc_id, body in zip(block["doc_id"].to_pylist(), block["body"].to_pylist()):
+            known.setdefault(doc_id, []).append(body)
+        found = []
+        for doc_id, start, length, region in zip(*(wanted[c].to_pylist() for c in ("doc_id", "start", "length", "region"))):
+            parts = [x[start : start + length] for x in known[doc_id]]
+            found.append(parts[0] if len(parts) == 1 else next(x for x in parts if region_hash(x) == region))
+        return wanted.select(PLACE).append_column("body", pa.array(found, pa.binary()))
+
+    return blocks.groupBy("block").cogroup(places.groupBy("block")).applyInArrow(read, f"{PLACES}, body binary")
+
+
+def shared_in_shards(blocks: DataFrame, places: DataFrame) -> DataFrame:
+    """``places`` of different regions with ``bits``: which strings of a region's first place occur earlier in other regions."""
+    many = staged(places.groupBy("anchor").count().where(F.col("count") > ANCHOR_REGIONS).select("anchor"), "anchors")
+    shards = (places.agg(F.sum("length")).first()[0] or 0) // SHARD_BYTES + 1
+    firsts = with_bodies(blocks, places)
 
     def mark(shard: pa.Table) -> pa.Table:
         _, anchor, regions_of = np.unique(shard["anchor"].to_numpy(), return_inverse=True, return_counts=True)
@@ -172,9 +192,13 @@ def shared_in_shards(firsts: DataFrame) -> DataFrame:
         found = seen_before(shard["body"].to_pylist(), shard["doc_id"].to_numpy(), shard["start"].to_numpy()) if len(shard) else []
         return shard.select(PLACE).append_column("bits", pa.array(map(_bits, found), pa.binary()))
 
-    few = firsts.join(many, "anchor", "left_anti").withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
-    few = few.select("shard", *PLACE, "body").groupBy("shard").applyInArrow(mark, f"{PLACES}, bits binary")
-    return few.unionByName(shared_by_hash(firsts.join(many, "anchor", "left_semi"))).where("bits is not null")
+    some = not many.isEmpty()
+    few = firsts.join(many, "anchor", "left_anti") if some else firsts
+    few = few.select(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"), *PLACE, "body")
+    found = few.groupBy("shard").applyInArrow(mark, f"{PLACES}, bits binary")
+    if some:
+        found = found.unionByName(shared_by_hash(firsts.join(many, "anchor", "left_semi")))
+    return found.where("bits is not null")
 
 
 def shared_by_hash(rows: DataFrame) -> DataFrame:
@@ -204,17 +228,17 @@ def repeated_regions(blocks: DataFrame, stripes: int) -> DataFrame:
     same = W.partitionBy("anchor", "lead", "region")
     found = candidate_regions(blocks, stripes).withColumns({"first": F.min("doc_id").over(same), "n": F.sum("n").over(same)})
     is_first = F.col("doc_id") == F.col("first")
-    found = staged(found.select(*PLACE, "n", is_first.alias("is_first"), F.when(is_first, F.col("body")).alias("body")), "regions")
+    found = staged(found.select(*PLACE, "length", "n", is_first.alias("is_first")), "regions")
     whole = found.where("n > 1").select(
-        "block", "anchor", "lead", "region", F.when(F.col("is_first"), F.col("doc_id")).alias("doc_id"), "start", F.lit(None).cast("binary").alias("bits"))
-    return whole.unionByName(shared_in_shards(found.where("is_first").select(*PLACE, "body")))
+        "block", "lead", "region", F.when(F.col("is_first"), F.col("doc_id")).alias("doc_id"),
+        F.when(F.col("is_first"), F.col("start")).alias("start"), F.lit(None).cast("binary").alias("bits"))
+    return whole.unionByName(shared_in_shards(blocks, found.where("is_first")).drop("anchor"))
 
 
 class Repeats:
     """What ``repeated_regions`` says of one block."""
 
     def __init__(self, rows: pa.Table):
-        self.anchors = np.unique(rows["anchor"].to_numpy().view(np.uint64))
         self.whole, self.parts = {}, {}
         for region, lead, *place, bits in zip(*(rows[c].to_pylist() for c in ("region", "lead", "doc_id", "start", "bits"))):
             if bits is None:
@@ -225,10 +249,8 @@ class Repeats:
     def covered(self, doc_id: int, body: bytes) -> np.ndarray:
         """Which bytes lie in a string that occurs earlier."""
         edge = np.zeros(len(body) + 1, np.int32)
-        r = regions(body)
-        if len(r.anchor) and len(self.anchors):
-            known = self.anchors[np.minimum(np.searchsorted(self.anchors, r.anchor), len(self.anchors) - 1)] == r.anchor
-            r = Regions(*(x[known] for x in r))
+        if self.whole or self.parts:
+            r = regions(body)
             for key, lead, a, b in zip(_keys(body, r), r.lead.tolist(), r.start.tolist(), r.last.tolist()):
                 if self.whole.get((key, lead), [doc_id, a]) != [doc_id, a]:
                     edge[a] += 1

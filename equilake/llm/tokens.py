@@ -27,9 +27,11 @@ from equilake.context import new_location
 from equilake.llm.corpus import documents, texts
 
 #: Words whose ids a worker keeps, about 200 bytes each.
-KEPT_WORDS = 600_000
+KEPT_WORDS = 1_000_000
 #: New words encoded in one call.
 TOGETHER = 500
+#: Letters before ASCII punctuation; every supported tokenizer splits there, so "word," and "word." share "word".
+LETTERS = r"[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[!-/:-@[-`{-~])"
 
 
 class Encoder:
@@ -40,7 +42,7 @@ class Encoder:
         self.known: dict[str, bytes] = {}
         spaced = bool(self._direct(" "))
         # A tokenizer that keeps white space has the space before a word in the word's first piece.
-        self.split = re.compile(r" ?\S+|\s+(?!\S)|\s+" if spaced else r"\S+").findall
+        self.split = re.compile(rf" ?{LETTERS}| ?\S+|\s+(?!\S)|\s+" if spaced else rf"{LETTERS}|\S+").findall
         self.between = "\n" if spaced else " \x01 "
         self.mark = np.frombuffer(self._direct(self.between), "<u4")[-1]
         # Texts with special tokens' names, the mark or separators on which libraries differ are encoded whole.
@@ -125,13 +127,13 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end: int = 0) -> No
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """Documents of a token table, with ``start`` counted from the table's first id.
 
-    Only the files' totals, one row a file, are summed in order.
+    Only the files' totals, one row a file, are summed in order and sent to all tasks.
     """
     rows = spark.read.schema("doc_id bigint, start bigint, n_tokens bigint, tokens array<int>").orc(path)
     rows = rows.withColumn("file", F.col("_metadata.file_name"))
     totals = rows.groupBy("file").agg(F.max(F.col("start") + F.col("n_tokens")).alias("total"))
     before = totals.select("file", (F.sum("total").over(W.orderBy("file")) - F.col("total")).alias("before"))
-    return rows.join(before, "file").select(
+    return rows.join(F.broadcast(before), "file").select(
         "doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "tokens")
 
 
