@@ -184,7 +184,6 @@ def shared_in_shards(blocks: DataFrame, places: DataFrame) -> DataFrame:
     """``places`` of different regions with ``bits``: which strings of a region's first place occur earlier in other regions."""
     many = staged(places.groupBy("anchor").count().where(F.col("count") > ANCHOR_REGIONS).select("anchor"), "anchors")
     shards = (places.agg(F.sum("length")).first()[0] or 0) // SHARD_BYTES + 1
-    firsts = with_bodies(blocks, places)
 
     def mark(shard: pa.Table) -> pa.Table:
         _, anchor, regions_of = np.unique(shard["anchor"].to_numpy(), return_inverse=True, return_counts=True)
@@ -193,11 +192,11 @@ def shared_in_shards(blocks: DataFrame, places: DataFrame) -> DataFrame:
         return shard.select(PLACE).append_column("bits", pa.array(map(_bits, found), pa.binary()))
 
     some = not many.isEmpty()
-    few = firsts.join(many, "anchor", "left_anti") if some else firsts
-    few = few.select(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"), *PLACE, "body")
+    few = places.join(many, "anchor", "left_anti") if some else places
+    few = with_bodies(blocks, few).select(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"), *PLACE, "body")
     found = few.groupBy("shard").applyInArrow(mark, f"{PLACES}, bits binary")
     if some:
-        found = found.unionByName(shared_by_hash(firsts.join(many, "anchor", "left_semi")))
+        found = found.unionByName(shared_by_hash(with_bodies(blocks, places.join(many, "anchor", "left_semi"))))
     return found.where("bits is not null")
 
 
