@@ -112,24 +112,19 @@ def validate_messages(records: DataFrame) -> DataFrame:
         ]
 
     pattern_bad = symbol.isNotNull() & ~symbol.rlike(market.SYMBOL_PATTERN)
-    market_codes = number_checks(MARKET_NUMBERS, lo=0.0, required=("close_price", "volume")) + [
-        _code(pattern_bad, "pattern:symbol")
-    ]
+    market_codes = number_checks(MARKET_NUMBERS, lo=0.0, required=("close_price", "volume"))
     signal_codes = (
         enum_check("action", market.SIGNAL_ACTIONS)
         + number_checks(("confidence",), lo=0.0, hi=1.0, required=("confidence",))
         + number_checks(("price", "quantity"), lo=0.0)
-        + [_code(pattern_bad, "pattern:symbol")]
-    )
-    risk_codes = (
-        enum_check("event_type", market.RISK_EVENT_TYPES)
-        + enum_check("severity", market.RISK_SEVERITIES)
-        + [
-            _code(F.col("source").isNotNull() & (F.col("source") != market.RISK_SOURCE), "enum:source"),
-            _code(symbol.isNotNull() & (symbol != market.PORTFOLIO_SYMBOL) & ~symbol.rlike(market.SYMBOL_PATTERN),
-                  "pattern:symbol"),
-        ]
     )
+    risk_codes = enum_check("event_type", market.RISK_EVENT_TYPES) + enum_check("severity", market.RISK_SEVERITIES)
+    # Envelope fields are checked whether or not there is a payload.
+    codes += [
+        _code(mtype.isin(*MARKET_TYPES, "signal") & pattern_bad, "pattern:symbol"),
+        _code((mtype == "risk") & pattern_bad & (symbol != market.PORTFOLIO_SYMBOL), "pattern:symbol"),
+        _code((mtype == "risk") & (F.col("source") != market.RISK_SOURCE), "enum:source"),
+    ]
 
     def only_when(cond, items):
         return [F.when(cond & has_data, c) for c in items]

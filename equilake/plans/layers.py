@@ -16,6 +16,7 @@ from equilake.context import read_table, spread
 from equilake.functions.columns import date_parts, trading_session
 from equilake.operators import enrich, indicators as ind, quality, risk, scores
 from equilake.plans.bars import bars as trusted_bars
+from equilake.plans.bus import DELIVERY, first_deliveries
 from equilake.sources import lake
 from equilake.sources.messages import parse_envelope, tick_rows
 from equilake.sources.vendors import normalize_dividends
@@ -63,7 +64,7 @@ def ingest_bronze(points: DataFrame, source: str, table_path: str, min_score: fl
     batch = bronze.withColumn("_batch", F.lit(1))
     report = quality.quality_report(quality.run_rules(batch, rules, ["_batch"]), ["_batch"])
     verdict = report.first()
-    if verdict is not None and verdict.accepted:
+    if verdict is not None and verdict.score >= min_score:
         lake.write_partitioned(bronze, table_path, lake.DAY_PARTITION)
     return report.drop("_batch")
 
@@ -83,7 +84,7 @@ def silver_bars(spark: SparkSession, root: str) -> DataFrame:
     listings = read_table(spark, root, "listings")
     bars = trusted_bars(spark, root)
     derived = enrich.with_classification(scores.bar_quality(ind.price_change(bars)), listings)
-    ticks = tick_rows(parse_envelope(spread(read_table(spark, root, "market_messages"))))
+    ticks = first_deliveries(tick_rows(parse_envelope(spread(read_table(spark, root, "market_messages"))), keep=DELIVERY))
     out = enrich.with_liquidity(derived, ticks, listings)
     out = enrich.with_adjustment(out, normalize_dividends(read_table(spark, root, "vendor_payloads")))
     spread_abs = F.col("ask_price") - F.col("bid_price")

@@ -34,9 +34,10 @@ def scan_date_range(spark: SparkSession, path: str, start: dt.date, end: dt.date
     )
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet", mode: str = "append") -> None:
+def write_partitioned(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet", mode: str = "append",
+                      options: dict[str, str] | None = None) -> None:
     """Write ``df`` partitioned by ``partition_by``; one file set per partition."""
-    df.repartition(*partition_by).write.mode(mode).partitionBy(*partition_by).format(fmt).save(path)
+    df.repartition(*partition_by).write.mode(mode).options(**(options or {})).partitionBy(*partition_by).format(fmt).save(path)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
@@ -50,14 +51,18 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
     )
 
 
+#: Times keep their microseconds in JSON files; readers need the same options.
+JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
 def export_json(df: DataFrame, path: str) -> DataFrame:
     """Write rows as JSON under year=/month=/day= folders; return rows per folder.
 
     The per-folder counts come from the same pass as the write, via
     ``observe``-free aggregation of the written data's partition columns.
     """
-    write_partitioned(df, path, DAY_PARTITION, fmt="json", mode="errorifexists")
-    written = df.sparkSession.read.schema(df.schema).json(path)
+    write_partitioned(df, path, DAY_PARTITION, fmt="json", mode="errorifexists", options=JSON_TIMES)
+    written = df.sparkSession.read.schema(df.schema).options(**JSON_TIMES).json(path)
     return written.groupBy(*DAY_PARTITION).agg(F.count("*").alias("rows"))
 
 

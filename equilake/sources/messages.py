@@ -39,7 +39,7 @@ def is_string_kind(kind: Column) -> Column:
 
 def is_present_kind(kind: Column) -> Column:
     """The key exists and its value is not JSON null."""
-    return kind.isNotNull() & (kind != F.lit("NULL"))
+    return kind.isNotNull() & ~kind.isin("NULL", "VOID")
 
 
 def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:

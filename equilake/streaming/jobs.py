@@ -7,9 +7,9 @@ where it left off without losing or repeating output.
 
 Late data: a record whose event time is more than the allowed lateness before
 its broker time is removed by a per-record filter, which is exactly the batch
-rule. The event-time watermark uses the same delay and only evicts state; a
-record that passes the filter is never behind it, because event times trail
-broker append times.
+rule. The event-time watermark only evicts state and waits for ``PATIENCE``, so
+that bus partitions which are read later than others lose no records; windows
+are appended that much later.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ BUS_SCHEMA = (
     "broker_time timestamp_ntz"
 )
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
+#: How far one bus partition may be read behind another.
+PATIENCE = "6 hours"
 DEDUP_KEY = ["topic", "message_key", "message_value"]
 
 
@@ -61,8 +63,8 @@ def read_kafka(spark: SparkSession, servers: str, topics: list[str]) -> DataFram
     )
 
 
-def _with_event_watermark(parsed: DataFrame, lateness: str = market.LATENESS) -> DataFrame:
-    return parsed.withColumn("_t", msg.as_instant(F.col("event_time"))).withWatermark("_t", lateness)
+def _with_event_watermark(parsed: DataFrame, patience: str = PATIENCE) -> DataFrame:
+    return parsed.withColumn("_t", msg.as_instant(F.col("event_time"))).withWatermark("_t", patience)
 
 
 def _start(df: DataFrame, sink: str, checkpoint: str, mode: str = "append", trigger=None,
@@ -96,34 +98,41 @@ def land_risk_events(records: DataFrame, sink: str, checkpoint: str, trigger=Non
     return _start(rows, sink, checkpoint, trigger=trigger, partition_by=["event_date"], name="risk_events")
 
 
-def _clean_stream(records: DataFrame, lateness: str, lateness_seconds: int) -> DataFrame:
+def _clean_stream(records: DataFrame, patience: str, lateness_seconds: int) -> DataFrame:
     """Parsed records, late ones removed, watermarked, redeliveries dropped."""
     parsed = parse_envelope(records).where(F.col("env_ok")).where(not_late(lateness_seconds))
-    return _with_event_watermark(parsed, lateness).dropDuplicatesWithinWatermark(DEDUP_KEY)
+    return _with_event_watermark(parsed, patience).dropDuplicatesWithinWatermark(DEDUP_KEY)
 
 
 def minute_bars(records: DataFrame, sink: str, checkpoint: str, duration: str = "1 minute", timeframe: str = "1m",
-                trigger=None, lateness: str = market.LATENESS,
+                trigger=None, patience: str = PATIENCE,
                 lateness_seconds: int = market.LATENESS_SECONDS) -> StreamingQuery:
     """Append each bar once its window closes; one sink and checkpoint per timeframe."""
-    ticks = tick_rows(_clean_stream(records, lateness, lateness_seconds), keep=("_t",))
+    ticks = tick_rows(_clean_stream(records, patience, lateness_seconds), keep=("_t",))
     bars = msg.ticks_to_bars(ticks, duration, timeframe)
     return _start(bars, sink, checkpoint, trigger=trigger, name=f"bars_{timeframe}")
 
 
 def signal_summary(records: DataFrame, sink: str, checkpoint: str, trigger=None) -> StreamingQuery:
-    s = signal_rows(_clean_stream(records, market.LATENESS, market.LATENESS_SECONDS), keep=("_t",))
+    s = signal_rows(_clean_stream(records, PATIENCE, market.LATENESS_SECONDS), keep=("_t",))
     return _start(msg.signal_summary(s.where(F.col("valid"))), sink, checkpoint, trigger=trigger, name="signal_summary")
 
 
 def risk_summary(records: DataFrame, sink: str, checkpoint: str, trigger=None) -> StreamingQuery:
-    r = risk_rows(_clean_stream(records, market.LATENESS, market.LATENESS_SECONDS), keep=("_t",))
+    r = risk_rows(_clean_stream(records, PATIENCE, market.LATENESS_SECONDS), keep=("_t",))
     return _start(msg.risk_summary(r.where(F.col("valid"))), sink, checkpoint, trigger=trigger, name="risk_summary")
 
 
 # --- upserted tables --------------------------------------------------------------
 
 
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether a folder with anything in it is at ``path``, in whichever store the path names."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return store.exists(folder) and len(store.listStatus(folder)) > 0
+
+
 def upsert_into(table_path: str, key: list[str], partition_by: list[str], staging_root: str):
     """foreachBatch function that upserts a micro-batch into a Parquet table by ``key``.
 
@@ -139,7 +148,7 @@ def upsert_into(table_path: str, key: list[str], partition_by: list[str], stagin
         staged_batch = os.path.join(staging_root, f"batch-{epoch_id}-{uuid.uuid4().hex}")
         batch.write.parquet(staged_batch)
         fresh = spark.read.parquet(staged_batch)
-        if os.path.exists(table_path) and os.listdir(table_path):
+        if has_files(spark, table_path):
             current = spark.read.parquet(table_path)
             touched = fresh.select(*partition_by).distinct()
             kept = current.join(touched, partition_by, "left_semi").join(fresh.select(*key), key, "left_anti")
@@ -160,13 +169,13 @@ def upsert_into(table_path: str, key: list[str], partition_by: list[str], stagin
 
 
 def daily_summary(records: DataFrame, table_path: str, checkpoint: str, staging_root: str, trigger=None,
-                  lateness: str = market.LATENESS, lateness_seconds: int = market.LATENESS_SECONDS) -> StreamingQuery:
+                  patience: str = PATIENCE, lateness_seconds: int = market.LATENESS_SECONDS) -> StreamingQuery:
     """Keep a per-symbol daily OHLCV table current by upsert on (symbol, trade_date).
 
     A one-day event-time window with the watermark bounds state: a day no
     longer changes once the watermark passes its end, and its state is dropped.
     """
-    ticks = tick_rows(_clean_stream(records, lateness, lateness_seconds), keep=("_t",))
+    ticks = tick_rows(_clean_stream(records, patience, lateness_seconds), keep=("_t",))
     order = msg.tick_order()
     day = ticks.groupBy("symbol", F.window("_t", "1 day").alias("_w")).agg(
         F.min_by("close_price", order).alias("open"),
@@ -191,16 +200,14 @@ def daily_summary(records: DataFrame, table_path: str, checkpoint: str, staging_
     )
 
 
-def latest_prices(records: DataFrame, table_path: str, checkpoint: str, staging_root: str, trigger=None,
-                  dedup_horizon: str = "1 hour") -> StreamingQuery:
+def latest_prices(records: DataFrame, table_path: str, checkpoint: str, staging_root: str, trigger=None) -> StreamingQuery:
     """Keyed last price and running volume per symbol, upserted each micro-batch.
 
-    Redeliveries are dropped within ``dedup_horizon`` of broker time; the
+    Redeliveries are dropped however late they come, so the state keeps a key for each record; the
     per-symbol aggregate state lives in the state store and is restored from
     the checkpoint on restart, so totals stay exact.
     """
-    parsed = parse_envelope(records).withColumn("_b", msg.as_instant(F.col("broker_time")))
-    parsed = parsed.withWatermark("_b", dedup_horizon).dropDuplicatesWithinWatermark(DEDUP_KEY)
+    parsed = parse_envelope(records).dropDuplicates(DEDUP_KEY)
     state = msg.latest_prices(parsed).withColumn("_part", F.lit(0))
     return (
         state.writeStream.outputMode("update")

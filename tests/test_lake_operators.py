@@ -254,3 +254,27 @@ def test_csv_round_trip_and_retention(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "hot")).count() == rows_by_tier.get("hot", 0)
     assert spark.read.parquet(str(tmp_path / "cold")).count() == rows_by_tier.get("cold", 0)
     assert set(by_tier) <= {"hot", "cold", "expired"}
+
+
+def test_messages_with_null_fields_and_without_payload(spark):
+    # Messages made up for the test.
+    values = [
+        '{"source": null, "symbol": "ABC", "timestamp": "2024-12-02T09:30:00", "message_type": "tick", "data": {"close_price": 1.0, "volume": 5, "open_price": null}}',
+        '{"source": "SSI", "symbol": "abc", "timestamp": "2024-12-02T09:30:00", "message_type": "tick", "data": null}',
+    ]
+    from equilake.operators.messages import validate_messages
+
+    rows = [("market.ticks", 0, i, "ABC", v) for i, v in enumerate(values)]
+    records = spark.createDataFrame(rows, "topic string, kafka_partition int, kafka_offset bigint, message_key string, message_value string")
+    records = records.selectExpr("*", "timestamp_ntz'2024-12-02 09:30:01' as broker_time")
+    found = {r.kafka_offset: r.errors for r in validate_messages(records).collect()}
+    assert found == {0: ["missing:source"], 1: ["missing:data", "pattern:symbol"]}
+
+
+def test_json_export_keeps_microseconds(spark, tmp_path):
+    from equilake.sources import lake
+
+    df = spark.sql("select timestamp_ntz'2024-12-02 09:00:00.123456' as t, 2024 as year, 12 as month, 2 as day")
+    lake.export_json(df, f"{tmp_path}/json").collect()
+    back = spark.read.schema(df.schema).options(**lake.JSON_TIMES).json(f"{tmp_path}/json")
+    assert back.collect() == df.collect()

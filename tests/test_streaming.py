@@ -73,7 +73,7 @@ def test_minute_bars_stream_equals_batch_for_closed_windows(spark, landed):
     got = _rows(streamed, cols)
     closed = [r for r in _rows(batch, cols) if r[3] <= cutoff]
     assert set(got) <= set(_rows(batch, cols))
-    assert len(got) >= len([r for r in closed if (cutoff - r[3]).total_seconds() >= 120])
+    assert len(got) >= len([r for r in closed if (cutoff - r[3]).total_seconds() >= 6 * 3600])
 
 
 def test_daily_summary_upsert_equals_batch(spark, landed):
@@ -156,3 +156,11 @@ def test_active_signals_and_routing_streams(spark, landed):
     assert rejects.count() == routed.where("status = 'failed'").count()
     assert processed.count() == routed.where("status = 'processed'").count()
     assert "message_value" in rejects.columns
+
+
+def test_upsert_keeps_stored_rows_of_a_table_named_by_uri(spark, tmp_path):
+    upsert = jobs.upsert_into(f"file://{tmp_path}/table", ["symbol"], ["part"], f"file://{tmp_path}/staging")
+    upsert(spark.createDataFrame([("A", 1, 0), ("B", 2, 0)], "symbol string, price int, part int"), 0)
+    upsert(spark.createDataFrame([("C", 3, 0), ("B", 4, 0)], "symbol string, price int, part int"), 1)
+    stored = spark.read.parquet(f"file://{tmp_path}/table")
+    assert _rows(stored, ["symbol", "price"]) == [("A", 1), ("B", 4), ("C", 3)]
