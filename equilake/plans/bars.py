@@ -18,9 +18,15 @@ BRONZE_COLUMNS = [
 ]
 
 
-def bars(spark: SparkSession, root: str) -> DataFrame:
-    """Trusted daily bars of the bronze table (only the columns cleansing needs are read)."""
-    return _clean(read_table(spark, root, "bronze_prices").select(*BRONZE_COLUMNS))
+def bars(spark: SparkSession, root: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """Trusted daily bars of the bronze table, of the days from ``start`` to ``end`` if both are given.
+
+    Only the columns cleansing needs are read, and only the partitions of these days.
+    """
+    landed = read_table(spark, root, "bronze_prices")
+    if start and end:
+        landed = landed.where(F.make_date("year", "month", "day").between(F.lit(start), F.lit(end)))
+    return _clean(landed.select(*BRONZE_COLUMNS))
 
 
 def _key(df: DataFrame, *cols: str) -> DataFrame:
@@ -252,7 +258,7 @@ def cross_source_consistency(spark, root):
 
 
 def select_universe(spark, root, start=dt.date(2024, 1, 1), end=dt.date(2024, 12, 31), symbols=None):
-    b = bars(spark, root).where(F.col("trade_date").between(F.lit(start), F.lit(end)))
+    b = bars(spark, root, start, end)
     if symbols is None:
         universe = _members(spark, root).select("symbol")
     else:

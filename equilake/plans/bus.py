@@ -139,13 +139,13 @@ def publish_minute_bars(spark, root):
 
 
 def historical_backfill(spark, root, start=dt.date(2024, 12, 2), end=dt.date(2024, 12, 31)):
-    b = bars(spark, root).where(F.col("trade_date").between(F.lit(start), F.lit(end)))
+    b = bars(spark, root, start, end)
     return msg.backfill_messages(b)
 
 
 def backfill_missing_symbols(spark, root, start=dt.date(2024, 12, 2), end=dt.date(2024, 12, 31)):
     """Requested (listed) symbols with no bar in the backfill range."""
-    b = bars(spark, root).where(F.col("trade_date").between(F.lit(start), F.lit(end)))
+    b = bars(spark, root, start, end)
     return read_table(spark, root, "listings").select("symbol").join(b.select("symbol"), "symbol", "left_anti")
 
 
@@ -161,8 +161,7 @@ def validate_symbols(spark, root, as_of=dt.date(2024, 12, 31), days: int = 5):
     cand = p.where(F.col("_is_object") & F.col("symbol").isNotNull()).select("symbol").distinct()
     listed = read_table(spark, root, "listings").select("symbol").distinct().withColumn("listed", F.lit(True))
     recent = (
-        bars(spark, root)
-        .where(F.col("trade_date").between(F.lit(as_of - dt.timedelta(days=days)), F.lit(as_of)))
+        bars(spark, root, as_of - dt.timedelta(days=days), as_of)
         .select("symbol")
         .distinct()
         .withColumn("recent_data", F.lit(True))

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equilake.context import read_table, spread
@@ -17,17 +18,18 @@ from equilake.functions.columns import date_parts, trading_session
 from equilake.operators import enrich, indicators as ind, quality, risk, scores
 from equilake.plans.bars import bars as trusted_bars
 from equilake.plans.bus import DELIVERY, first_deliveries
-from equilake.sources import lake
+from equilake.sources import lake, vendors
 from equilake.sources.messages import parse_envelope, tick_rows
 from equilake.sources.vendors import normalize_dividends
 from equilake.streaming import jobs as stream_jobs
 
 
-def to_bronze(points: DataFrame, source: str, now: dt.datetime | None = None) -> DataFrame:
-    """Price points (symbol, timestamp, OHLC, volume, value) as bronze rows with lineage and session."""
-    ingested = F.lit(now) if now else F.localtimestamp()
+def to_bronze(points: DataFrame, source: str | Column, now: dt.datetime | Column | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Price points (symbol, timestamp, OHLC, volume, value) as bronze rows with lineage and session, after the columns ``keep``."""
+    ingested = F.localtimestamp() if now is None else F.lit(now)
     raw = F.to_json(F.struct(*points.columns))
     return points.select(
+        *keep,
         F.lit(source).alias("source"),
         ingested.alias("ingestion_timestamp"),
         F.col("timestamp").alias("data_timestamp"),
@@ -60,7 +62,7 @@ def ingest_bronze(points: DataFrame, source: str, table_path: str, min_score: fl
     Returns the quality report of the batch.
     """
     bronze = to_bronze(points, source)
-    rules = quality.bronze_rules(as_of or dt.datetime.now())
+    rules = quality.scored_bronze_rules(as_of or dt.datetime.now())
     batch = bronze.withColumn("_batch", F.lit(1))
     report = quality.quality_report(quality.run_rules(batch, rules, ["_batch"]), ["_batch"])
     verdict = report.first()
@@ -69,6 +71,33 @@ def ingest_bronze(points: DataFrame, source: str, table_path: str, min_score: fl
     return report.drop("_batch")
 
 
+def response_points(payloads: DataFrame) -> DataFrame:
+    """Bronze rows of all price points in vendor responses, with the ``payload_id`` of their response."""
+    history = (vendors.normalize_vndirect_history, vendors.normalize_ssi_history, vendors.normalize_tcbs_history)
+    quotes = vendors.normalize_quotes(payloads).withColumn("received_at", F.col("timestamp"))
+    points = reduce(DataFrame.unionByName, [*(f(payloads, with_arrival=True) for f in history), quotes])
+    return to_bronze(points, F.col("source"), F.col("received_at"), keep=("payload_id",))
+
+
+def accepted_responses(rows: DataFrame, min_score: float = 0.5) -> tuple[DataFrame, DataFrame]:
+    """The rows of responses that reach ``min_score``, and the report of every response; each is judged at its arrival."""
+    reports = quality.batch_reports(rows, "payload_id", F.col("ingestion_timestamp"), min_score)
+    good = reports.where("accepted").select(F.col("payload_id").alias("_good"))
+    return rows.join(good, F.col("payload_id").eqNullSafe(F.col("_good")), "left_semi").drop("payload_id"), reports
+
+
+def ingest_responses(payloads: DataFrame, table_path: str, min_score: float = 0.5) -> DataFrame:
+    """Append the rows of accepted vendor responses to the bronze table; return the report of every response."""
+    accepted, reports = accepted_responses(response_points(payloads), min_score)
+    lake.write_partitioned(accepted, table_path, lake.DAY_PARTITION)
+    return reports
+
+
+def bronze_ingest_gate(spark: SparkSession, root: str, min_score: float = 0.5) -> DataFrame:
+    """The bronze rows of all vendor responses whose quality score is high enough to land."""
+    return accepted_responses(response_points(read_table(spark, root, "vendor_payloads")), min_score)[0]
+
+
 SILVER_COLUMNS = [
     "symbol", "timestamp", "date", "exchange", "sector", "industry", "market_cap_category", "open_price",
     "high_price", "low_price", "close_price", "volume", "value", "adj_open", "adj_high", "adj_low", "adj_close",
@@ -198,7 +227,7 @@ def minute_bar_features(spark: SparkSession, root: str) -> DataFrame:
 
 def silver_rule_counts(spark: SparkSession, root: str) -> DataFrame:
     """The silver rule suite per year and month of the silver table: level, passed, affected rows."""
-    return quality.run_rules(silver_bars(spark, root), quality.silver_rules(), ["year", "month"]).drop("_rows")
+    return quality.run_rules(quality.with_previous_close(silver_bars(spark, root)), quality.silver_rules(), ["year", "month"]).drop("_rows")
 
 
 def gold_rule_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -36,14 +36,14 @@ def scan_date_range(spark: SparkSession, path: str, start: dt.date, end: dt.date
 
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet", mode: str = "append",
                       options: dict[str, str] | None = None) -> None:
-    """Write ``df`` partitioned by ``partition_by``; one file set per partition."""
-    df.repartition(*partition_by).write.mode(mode).options(**(options or {})).partitionBy(*partition_by).format(fmt).save(path)
+    """Write ``df`` partitioned by ``partition_by``; large partitions are split over several tasks and files."""
+    df.hint("rebalance", *map(F.col, partition_by)).write.mode(mode).options(**(options or {})).partitionBy(*partition_by).format(fmt).save(path)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Overwrite only the partitions present in ``df`` (dynamic partition overwrite)."""
     (
-        df.repartition(*partition_by)
+        df.hint("rebalance", *map(F.col, partition_by))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)

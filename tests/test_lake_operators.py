@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from equilake.functions.columns import trading_session
 from equilake.operators import cleanse, history as hist, messages as msg, quality, tables as tb
-from equilake.plans import tables as table_jobs
+from equilake.plans import layers, tables as table_jobs
 
 BRONZE = (
     "source string, ingestion_timestamp timestamp_ntz, data_timestamp timestamp_ntz, sequence_id bigint, symbol string, "
@@ -193,13 +193,12 @@ def test_label_restore_and_store_change(spark, tmp_path):
 
 
 def test_layer_suites_and_table_writes(spark, tmp_path):
-    from equilake.plans import layers
     from equilake.sources import lake
     from equilake.operators import scores
 
     root = data_dir("sf0.01")
     silver = layers.silver_bars(spark, root)
-    rep = quality.layer_quality_report(silver, quality.silver_rules()).first()
+    rep = quality.layer_quality_report(quality.with_previous_close(silver), quality.silver_rules()).first()
     assert 0.0 <= rep.score <= 1.0 and rep.total_records == silver.count()
     gold = layers.gold_analytics(spark, root)
     g = quality.layer_quality_report(gold, quality.gold_rules()).first()
@@ -212,7 +211,6 @@ def test_layer_suites_and_table_writes(spark, tmp_path):
 
 
 def test_ingest_gate_rejects_bad_batch(spark, tmp_path):
-    from equilake.plans import layers
 
     points = spark.createDataFrame(
         [("VIC", dt.datetime(2024, 1, 2, 10, 0), 100.0, 102.0, 98.5, 101.0, 1_000_000, 101e6)],
@@ -278,3 +276,27 @@ def test_json_export_keeps_microseconds(spark, tmp_path):
     lake.export_json(df, f"{tmp_path}/json").collect()
     back = spark.read.schema(df.schema).options(**lake.JSON_TIMES).json(f"{tmp_path}/json")
     assert back.collect() == df.collect()
+
+
+def test_wrong_previous_close_is_reported(spark):
+    # Bars made up for the test: the second one claims a change from 90 instead of 100.
+    rows = [("AAA", i, 100.0 + 10 * i, 20.0 if i else None, 2 / 9 if i else None) for i in range(2)]
+    silver = quality.with_previous_close(spark.createDataFrame(
+        rows, "symbol string, timestamp int, close_price double, price_change double, price_change_pct double"))
+    for c in ("open_price", "high_price", "low_price", "vwap"):
+        silver = silver.withColumn(c, F.col("close_price"))
+    rule = next(r for r in quality.silver_rules() if r.name == "calculated_fields")
+    silver = silver.withColumn("volume", F.lit(1))
+    assert [r.timestamp for r in silver.where(rule.violation).collect()] == [1]
+
+
+def test_response_gate_lands_accepted_responses(spark, tmp_path):
+    # Responses made up for the test; the second has an unknown symbol.
+    body = '{"code": "200", "data": [{"date": "2024-01-02", "open": 10, "high": 12, "low": 9, "close": 11, "volume": 5, "value": 55}]}'
+    payloads = spark.createDataFrame(
+        [(1, "VNDIRECT", "history", "AAA", dt.datetime(2024, 1, 3), body), (2, "VNDIRECT", "history", "A1", dt.datetime(2024, 1, 3), body)],
+        "payload_id bigint, source string, endpoint string, symbol string, received_at timestamp_ntz, body string")
+    reports = {r.payload_id: r for r in layers.ingest_responses(payloads, str(tmp_path / "bronze"), min_score=0.95).collect()}
+    assert reports[1].accepted and not reports[2].accepted
+    assert "symbol_format" in reports[2].failed_rules and reports[2].invalid_symbols == ["A1"]
+    assert [r.symbol for r in spark.read.parquet(str(tmp_path / "bronze")).collect()] == ["AAA"]
