@@ -31,7 +31,8 @@ KEPT_WORDS = 1_000_000
 #: New words encoded in one call.
 TOGETHER = 500
 #: Letters before ASCII punctuation; every supported tokenizer splits there, so "word," and "word." share "word".
-LETTERS = r"[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[!-/:-@[-`{-~])"
+LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
+LETTERS = rf"{LETTER}++(?=[!-/:-@[-`{{-~])"
 
 
 class Encoder:
@@ -40,38 +41,60 @@ class Encoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
-        spaced = bool(self._direct(" "))
+        self.spaced = bool(self._direct(" "))
         # A tokenizer that keeps white space has the space before a word in the word's first piece.
-        self.split = re.compile(rf" ?{LETTERS}| ?\S+|\s+(?!\S)|\s+" if spaced else rf"{LETTERS}|\S+").findall
-        self.between = "\n" if spaced else " \x01 "
+        self.split = re.compile(rf" ?{LETTERS}| ?\S+|\s+(?!\S)|\s+" if self.spaced else rf"{LETTERS}|\S+").findall
+        self.between = "\n" if self.spaced else " \x01 "
         self.mark = np.frombuffer(self._direct(self.between), "<u4")[-1]
+        # Where a word's last piece shows that it is the last, words of letters need no mark between them.
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.plain = re.compile(f"{LETTER}+" if suffix and not self.spaced else r"(?!)").fullmatch
+        pieces = self.tokenizer.get_vocab()
+        self.is_last = np.zeros(max(pieces.values()) + 1, bool)
+        self.is_last[[i for x, i in pieces.items() if suffix and x.endswith(suffix)]] = True
         # Texts with special tokens' names, the mark or separators on which libraries differ are encoded whole.
-        self.odd = re.compile("[\x01\x1c-\x1f]|" + "|".join(
-            re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())).search
+        names = (t.content for t in self.tokenizer.get_added_tokens_decoder().values())
+        self.odd = ["\x01", "\x1c", "\x1d", "\x1e", "\x1f", *names]
 
     def _direct(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: list[str], plain: bool) -> None:
         for i in range(0, len(words), TOGETHER):
             part = words[i : i + TOGETHER]
-            [found] = self.tokenizer.encode_batch_fast([self.between.join(part)], add_special_tokens=False)
+            [found] = self.tokenizer.encode_batch_fast([(" " if plain else self.between).join(part)], add_special_tokens=False)
             ids = np.array(found.ids, "<u4")
-            ends = (4 * np.flatnonzero(ids == self.mark)).tolist()
             data = ids.tobytes()
-            for word, a, b in zip(part, [0, *(e + 4 for e in ends)], [*ends, len(data)], strict=True):
+            if plain:
+                ends = (4 * np.flatnonzero(self.is_last[ids]) + 4).tolist()
+                starts = [0, *ends[:-1]]
+            else:
+                marks = (4 * np.flatnonzero(ids == self.mark)).tolist()
+                starts, ends = [0, *(x + 4 for x in marks)], [*marks, len(data)]
+            for word, a, b in zip(part, starts, ends, strict=True):
                 self.known[word] = data[a:b]
 
+    def _learn_all(self, words: set[str]) -> None:
+        spaces = {x for x in words if x.isspace()}
+        self.known.update((x, self._direct(x)) for x in spaces)
+        plain = {x for x in words if self.plain(x)}
+        self._learn(list(plain), True)
+        self._learn(list(words - spaces - plain), False)
+
     def encode(self, batch: list[str]) -> list[bytes]:
         if len(self.known) > KEPT_WORDS:
             self.known.clear()
-        split = [None if self.odd(x) else self.split(x) for x in batch]
-        new = set().union(*filter(None, split)).difference(self.known)
-        spaces = {x for x in new if x.isspace()}
-        self.known.update((x, self._direct(x)) for x in spaces)
-        self._learn(list(new - spaces))
+        split = self.split if self.spaced else str.split
+        words = [None if any(o in x for o in self.odd) else split(x) for x in batch]
+        new = set().union(*filter(None, words)).difference(self.known)
         get = self.known.__getitem__
-        return [self._direct(x) if w is None else b"".join(map(get, w)) for x, w in zip(batch, split)]
+        if self.spaced:
+            self._learn_all(new)
+        else:  # split at white space alone, which is quicker; only new words are looked at more closely
+            parts = {x: self.split(x) for x in new}
+            self._learn_all(set().union(*parts.values()).difference(self.known))
+            self.known.update((x, b"".join(map(get, p))) for x, p in parts.items() if len(p) > 1)
+        return [self._direct(x) if w is None else b"".join(map(get, w)) for x, w in zip(batch, words)]
 
 
 @lru_cache(maxsize=2)
