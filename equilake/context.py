@@ -16,23 +16,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when it arrives in fewer splits.
-
-    CPU-heavy per-row decoding of a table stored in one or two large row
-    groups would otherwise run in one task. Inputs that already have at
-    least one split per core (any large table) are returned unchanged, so no
-    shuffle is added at scale.
-    """
-    spark = df.sparkSession
-    try:
-        target = min_partitions or spark.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(target) if current < target else df
-
-
 def table_glob(root: str, name: str) -> str:
     """A path pattern for a table that a file stream source can follow.
 

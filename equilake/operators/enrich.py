@@ -116,7 +116,7 @@ def liquidity_fields(bars: DataFrame, ticks: DataFrame, listings: DataFrame) ->
 
 
 def with_adjustment(bars: DataFrame, dividends: DataFrame) -> DataFrame:
-    """Add prices and volume back-adjusted for cash and stock dividends.
+    """Add prices and volume back-adjusted for cash and share dividends.
 
     Bars and dividend events of a symbol are merged into one date-ordered
     stream (an event sorts before a bar of the same date). The close before
@@ -128,7 +128,7 @@ def with_adjustment(bars: DataFrame, dividends: DataFrame) -> DataFrame:
         F.max_by(
             F.struct(
                 F.coalesce(F.col("cash_dividend"), F.lit(0.0)).alias("cash"),
-                F.coalesce(F.col("stock_dividend"), F.lit(0.0)).alias("stock"),
+                F.coalesce(F.col("share_dividend"), F.lit(0.0)).alias("shares"),
             ),
             F.struct("received_at", "payload_id"),
         ).alias("ev")
@@ -138,14 +138,14 @@ def with_adjustment(bars: DataFrame, dividends: DataFrame) -> DataFrame:
         F.col("ex_date").alias("_d"),
         F.lit(0).alias("_kind"),
         F.col("ev.cash").alias("_cash"),
-        F.col("ev.stock").alias("_stock"),
+        F.col("ev.shares").alias("_new_shares"),
     )
     bar_rows = bars.select(
         "*",
         F.col("trade_date").alias("_d"),
         F.lit(1).alias("_kind"),
         F.lit(None).cast("double").alias("_cash"),
-        F.lit(None).cast("double").alias("_stock"),
+        F.lit(None).cast("double").alias("_new_shares"),
     )
     # Event rows carry NULL for every bar column; bar rows keep all of theirs.
     stream = bar_rows.unionByName(ev_rows, allowMissingColumns=True)
@@ -163,11 +163,11 @@ def with_adjustment(bars: DataFrame, dividends: DataFrame) -> DataFrame:
         (F.col("_kind") == 0),
         F.when(
             F.col("_p").isNotNull() & (F.col("_p") > F.col("_cash")),
-            ((F.col("_p") - F.col("_cash")) / F.col("_p")) / (1.0 + F.col("_stock")),
+            ((F.col("_p") - F.col("_cash")) / F.col("_p")) / (1.0 + F.col("_new_shares")),
         ).otherwise(F.lit(1.0)),
     )
     stream = stream.withColumns(
-        {"_f": factor, "_vf": F.when(F.col("_kind") == 0, 1.0 + F.col("_stock"))}
+        {"_f": factor, "_vf": F.when(F.col("_kind") == 0, 1.0 + F.col("_new_shares"))}
     )
 
     def product(col):
@@ -184,7 +184,7 @@ def with_adjustment(bars: DataFrame, dividends: DataFrame) -> DataFrame:
             "adjustment_factor": F.col("_F"),
         }
     )
-    return out.drop("_d", "_kind", "_cash", "_stock", "_p", "_f", "_vf", "_F", "_VF")
+    return out.drop("_d", "_kind", "_cash", "_new_shares", "_p", "_f", "_vf", "_F", "_VF")
 
 
 def adjust_prices(bars: DataFrame, dividends: DataFrame) -> DataFrame:

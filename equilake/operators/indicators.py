@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -75,13 +74,7 @@ def ema_recursive(bars: DataFrame) -> DataFrame:
     # Defined inside so the function ships to Python workers by value,
     # without requiring this package to be installed on every executor.
     def ewm(values, span):
-        alpha = 2.0 / (span + 1.0)
-        out = np.empty(len(values), dtype="float64")
-        acc = 0.0
-        for i, x in enumerate(values):
-            acc = x if i == 0 else alpha * x + (1.0 - alpha) * acc
-            out[i] = acc
-        return out
+        return pd.Series(values).ewm(span=span, adjust=False).mean().to_numpy()
 
     def per_symbol(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("timestamp", kind="mergesort")
@@ -671,18 +664,18 @@ WITH bars AS ({_BARS}), d AS (
 ), ev AS (
   SELECT symbol, CAST(TRY_STRPTIME(json_extract_string(el, '$.exDate'), '%Y-%m-%d') AS DATE) AS ex_date,
     coalesce(TRY_CAST(json_extract(el, '$.cashDividend') AS DOUBLE), 0) AS cash,
-    coalesce(TRY_CAST(json_extract(el, '$.stockDividend') AS DOUBLE), 0) AS stock, received_at, payload_id
+    coalesce(TRY_CAST(json_extract(el, '$.stockDividend') AS DOUBLE), 0) AS shares, received_at, payload_id
   FROM d WHERE json_type(el, '$.exDate') = 'VARCHAR'
     AND regexp_matches(json_extract_string(el, '$.exDate'), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
 ), e AS (
-  SELECT symbol, ex_date, cash, stock FROM ev WHERE ex_date IS NOT NULL
+  SELECT symbol, ex_date, cash, shares FROM ev WHERE ex_date IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY symbol, ex_date ORDER BY received_at DESC, payload_id DESC) = 1
 ), f AS (
   SELECT e.*, (SELECT arg_max(b.close, b.trade_date) FROM bars b WHERE b.symbol = e.symbol AND b.trade_date < e.ex_date) AS p
   FROM e
 ), fac AS (
-  SELECT symbol, ex_date, CASE WHEN p IS NOT NULL AND p > cash THEN ((p - cash) / p) / (1 + stock) ELSE 1.0 END AS factor,
-    1 + stock AS vfactor
+  SELECT symbol, ex_date, CASE WHEN p IS NOT NULL AND p > cash THEN ((p - cash) / p) / (1 + shares) ELSE 1.0 END AS factor,
+    1 + shares AS vfactor
   FROM f
 ), adj AS (
   SELECT b.symbol, b.timestamp, b.open, b.high, b.low, b.close, b.volume,

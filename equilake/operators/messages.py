@@ -471,7 +471,8 @@ def with_key_sequence(df: DataFrame, key: str, order: str) -> DataFrame:
     )
 
 
-BAR_PAYLOAD = ["open_price", "high_price", "low_price", "close_price", "volume", "value"]
+PRICE_PAYLOAD = ["open_price", "high_price", "low_price", "close_price", "volume", "value"]
+BAR_PAYLOAD = [*PRICE_PAYLOAD, "timeframe"]
 
 
 def minute_bar_messages(bars: DataFrame) -> DataFrame:

@@ -77,38 +77,32 @@ COMPOSITE_COLUMNS = [
 
 
 def with_composite_scores(bars: DataFrame) -> DataFrame:
-    """Add momentum scores, Sharpe ratio, and quality, liquidity and volatility scores."""
-    pc = {n: ind.prev("close", n) for n in (1, 21, 63, 126, 252)}
-    out = bars.withColumns({f"_r{n}": ind.guarded_div(F.col("close"), c) - 1.0 for n, c in pc.items()})
-    scale = market.TRADING_DAYS**0.5
-    out = out.withColumns(
-        {
-            "_vol30": F.stddev_samp("_r1").over(ind.trailing(30)) * scale,
-            "_vol60": F.stddev_samp("_r1").over(ind.trailing(60)) * scale,
-            "_vsma": F.avg("volume").over(ind.trailing(20)),
-        }
-    )
-    out = bar_quality(out)
-    ratio = F.when(F.col("_vsma") > 0, F.col("volume") / F.col("_vsma")).otherwise(F.lit(1.0))
-    vol30 = F.col("_vol30")
+    """Add momentum scores, Sharpe ratio, and quality, liquidity and volatility scores.
+
+    ``bars`` have the columns of ``returns_volatility`` and ``volume_indicators``.
+    """
+    half_year = ind.guarded_div(F.col("close"), ind.prev("close", 126)) - 1.0
+    out = bar_quality(bars.withColumn("returns_126d", half_year))
+    ratio, vol30 = F.col("volume_ratio"), F.col("volatility_30d")
     out = out.withColumns(
         {
             **{
-                f"momentum_score_{name}": F.coalesce(F.col(f"_r{n}") * 100.0, F.lit(0.0))
+                f"momentum_score_{name}": F.coalesce(F.col(f"returns_{n}d") * 100.0, F.lit(0.0))
                 for n, name in ((21, "1m"), (63, "3m"), (126, "6m"), (252, "12m"))
             },
-            "sharpe_ratio_60d": F.coalesce(ind.guarded_div(F.col("_r63"), F.col("_vol60")), F.lit(0.0)),
+            "sharpe_ratio_60d": F.coalesce(ind.guarded_div(F.col("returns_63d"), F.col("volatility_60d")), F.lit(0.0)),
             "quality_score": blended_quality(F.col("completeness"), F.col("accuracy"), F.col("reliability")),
             "liquidity_score": F.when(ratio > 1.5, 1.0).when(ratio > 1.0, 0.8).when(ratio > 0.5, 0.6).otherwise(0.3),
             "volatility_score": F.when(vol30 < 0.2, 1.0).when(vol30 < 0.4, 0.8).when(vol30 < 0.6, 0.6).otherwise(0.3),
         }
     )
-    return out.drop(*[f"_r{n}" for n in pc], "_vol30", "_vol60", "_vsma", "completeness", "accuracy", "reliability")
+    return out.drop("returns_126d", "completeness", "accuracy", "reliability")
 
 
 def composite_scores(bars: DataFrame) -> DataFrame:
     """Momentum, Sharpe, quality, liquidity and volatility scores per bar."""
-    return with_composite_scores(bars).select("symbol", "timestamp", *COMPOSITE_COLUMNS)
+    series = ind.volume_indicators(ind.returns_volatility(bars))
+    return with_composite_scores(series).select("symbol", "timestamp", *COMPOSITE_COLUMNS)
 
 
 def silver_derived_fields(bars: DataFrame) -> DataFrame:

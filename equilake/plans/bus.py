@@ -7,9 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equilake.context import read_table, spread
+from equilake.context import read_table
 from equilake.operators import messages as msg
 from equilake.plans.bars import bars
+from equilake.sources.lake import write_messages
 from equilake.sources.messages import drop_redeliveries, not_late, parse_envelope, risk_rows, signal_rows, tick_rows
 
 TICK_COLUMNS = [
@@ -21,8 +22,8 @@ RISK_COLUMNS = ["kafka_partition", "kafka_offset", "symbol", "event_time", "even
 
 
 def records(spark: SparkSession, root: str) -> DataFrame:
-    """Landed bus records, spread over the cores before JSON decoding."""
-    return spread(read_table(spark, root, "market_messages"))
+    """Landed bus records."""
+    return read_table(spark, root, "market_messages")
 
 
 def parsed(spark, root) -> DataFrame:
@@ -138,6 +139,16 @@ def publish_minute_bars(spark, root):
     return msg.minute_bar_messages(b)
 
 
+def send_minute_bars(spark, root, path):
+    """Write the minute bars as JSON envelopes, keyed by symbol and timeframe; return the count sent."""
+    return write_messages(msg.encode_messages(publish_minute_bars(spark, root), "market.bars", msg.BAR_PAYLOAD), path)
+
+
+def send_backfill(spark, root, path, start=dt.date(2024, 12, 2), end=dt.date(2024, 12, 31)):
+    """Write the daily bars from ``start`` to ``end`` as tick envelopes keyed by symbol; return the count sent."""
+    return write_messages(msg.encode_messages(historical_backfill(spark, root, start, end), "market.ticks", msg.PRICE_PAYLOAD), path)
+
+
 def historical_backfill(spark, root, start=dt.date(2024, 12, 2), end=dt.date(2024, 12, 31)):
     b = bars(spark, root, start, end)
     return msg.backfill_messages(b)

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equilake.context import read_table, spread
+from equilake.context import read_table
 from equilake.functions.columns import date_parts, trading_session
 from equilake.operators import enrich, indicators as ind, quality, risk, scores
 from equilake.plans.bars import bars as trusted_bars
@@ -113,7 +113,7 @@ def silver_bars(spark: SparkSession, root: str) -> DataFrame:
     listings = read_table(spark, root, "listings")
     bars = trusted_bars(spark, root)
     derived = enrich.with_classification(scores.bar_quality(ind.price_change(bars)), listings)
-    ticks = first_deliveries(tick_rows(parse_envelope(spread(read_table(spark, root, "market_messages"))), keep=DELIVERY))
+    ticks = first_deliveries(tick_rows(parse_envelope(read_table(spark, root, "market_messages")), keep=DELIVERY))
     out = enrich.with_liquidity(derived, ticks, listings)
     out = enrich.with_adjustment(out, normalize_dividends(read_table(spark, root, "vendor_payloads")))
     spread_abs = F.col("ask_price") - F.col("bid_price")
@@ -138,24 +138,36 @@ def silver_bars(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gold_analytics(spark: SparkSession, root: str) -> DataFrame:
-    """The 61-column gold table: indicators, returns, risk, market structure and scores per bar.
+    """The 61-column gold table: indicators, returns, risk, market structure and scores per bar."""
+    return gold_columns(trusted_bars(spark, root), read_table(spark, root, "listings"))
 
-    Every measure is a column added to one chain over the trusted bars: series
-    indicators are windows by symbol, the index return, member weights and
-    sector means are windows by day, so the bars are computed once and no
-    result is joined back on (symbol, timestamp).
+
+def gold_of_day(spark: SparkSession, root: str, day: dt.date, lookback: int = 730) -> DataFrame:
+    """The gold rows of one day, from the bronze partitions of that day and ``lookback`` days before it.
+
+    Two years hold the 252 earlier bars that the longest measure needs. The
+    running ``on_balance_volume`` starts with the first day that is read.
+    """
+    bars = trusted_bars(spark, root, day - dt.timedelta(days=lookback), day)
+    return gold_columns(bars, read_table(spark, root, "listings")).where(F.col("date") == F.lit(day))
+
+
+def gold_columns(bars: DataFrame, listings: DataFrame) -> DataFrame:
+    """Trusted bars as gold rows.
+
+    Every measure is a column added to one chain, so the bars are computed
+    once. First come the windows by symbol, then those by day (member weights,
+    sector means, index return), and last the measures against the index, again
+    by symbol: each group shares one shuffle.
     """
-    listings = read_table(spark, root, "listings")
-    bars = trusted_bars(spark, root)
     series = bars
     for step in (ind.moving_averages, ind.rsi, ind.stochastic, ind.bollinger_bands, ind.average_true_range,
-                 ind.volume_indicators, ind.returns_volatility, ind.money_flow_index, ind.max_drawdown):
+                 ind.volume_indicators, ind.returns_volatility, ind.money_flow_index, ind.max_drawdown,
+                 scores.with_composite_scores):
         series = step(series)
-    members = listings.where(F.col("is_index_member"))
     out = enrich.with_market_structure(series, listings)
-    out = risk.with_index_correlation_beta(out, members)
     out = risk.with_sector_relative_strength(out, listings)
-    out = scores.with_composite_scores(out)
+    out = risk.with_index_correlation_beta(out, listings.where(F.col("is_index_member")))
     vwap = F.when(F.col("volume") > 0, F.col("value") / F.col("volume")).otherwise(F.col("close"))
     return out.select(
         "symbol", F.col("trade_date").alias("date"), "timestamp", "open", "high", "low", "close", "volume", "value",

@@ -215,7 +215,7 @@ def normalize_ratios(payloads: DataFrame) -> DataFrame:
 
 
 def normalize_dividends(payloads: DataFrame) -> DataFrame:
-    """Dividend events: ex, record and payment dates, cash and stock amounts."""
+    """Dividend events: ex, record and payment dates, cash and share amounts."""
     df = _elements(_responses(payloads, None, "dividends").where(is_json_object(F.col("_body"))))
     el = F.col("_el")
 
@@ -232,7 +232,7 @@ def normalize_dividends(payloads: DataFrame) -> DataFrame:
         day("$.recordDate").alias("record_date"),
         day("$.paymentDate").alias("payment_date"),
         lenient_double(el, "$.cashDividend").alias("cash_dividend"),
-        lenient_double(el, "$.stockDividend").alias("stock_dividend"),
+        lenient_double(el, "$.stockDividend").alias("share_dividend"),
         "received_at",
     )
     return out.where(F.col("ex_date").isNotNull())
@@ -457,6 +457,6 @@ WITH d AS (
   FROM d
 )
 SELECT payload_id, source, symbol, ex_date, record_date, payment_date, {_lenient_sql('$.cashDividend')} AS cash_dividend,
-  {_lenient_sql('$.stockDividend')} AS stock_dividend
+  {_lenient_sql('$.stockDividend')} AS share_dividend
 FROM t WHERE ex_date IS NOT NULL
 """

@@ -5,6 +5,7 @@ import os
 import shutil
 import tempfile
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -61,3 +62,33 @@ def test_cluster_keeps_rows_and_sorts_files(spark):
     src = spark.read.parquet(os.path.join(root, "bronze_prices.parquet"))
     out = lake.cluster_bronze(spark, root)
     assert sorted(map(repr, out.collect())) == sorted(map(repr, src.select(*out.columns).collect()))
+
+
+def test_gold_columns_equal_single_measures(spark):
+    root = data_dir("sf0.001")
+    gold = layers.gold_analytics(spark, root).toPandas().set_index(["symbol", "timestamp"]).sort_index()
+    for job, renamed in ((bars.composite_scores, {}), (bars.money_flow_index, {}), (bars.returns_volatility, {}),
+                         (bars.market_structure_weights, {"index_weight": "vn30_weight"}),
+                         (bars.sector_relative_strength, {}),
+                         (bars.index_correlation_beta, {"index_correlation_30d": "vn_index_correlation_30d"})):
+        alone = job(spark, root).toPandas().set_index(["symbol", "timestamp"]).sort_index().rename(columns=renamed)
+        shared = [c for c in alone.columns if c in gold.columns]
+        assert shared
+        pd.testing.assert_frame_equal(gold[shared], alone[shared], check_dtype=False, rtol=1e-9, atol=1e-12)
+
+
+def test_gold_of_a_day_equals_that_day_of_all(spark):
+    root = data_dir("sf0.001")
+    everything = layers.gold_analytics(spark, root).drop("on_balance_volume").toPandas()
+    day = everything["date"].max()
+    whole = everything[everything["date"] == day].sort_values("symbol").reset_index(drop=True)
+    one = layers.gold_of_day(spark, root, day).drop("on_balance_volume").toPandas().sort_values("symbol").reset_index(drop=True)
+    pd.testing.assert_frame_equal(one, whole, rtol=1e-6, atol=1e-9)
+
+
+def test_minute_bars_are_sent_with_their_timeframe(spark, tmp_path):
+    root = data_dir("sf0.001")
+    sent = bus.send_minute_bars(spark, root, str(tmp_path / "out")).first()
+    rows = spark.read.json(str(tmp_path / "out"))
+    assert sent["sent"] == rows.count() == bus.publish_minute_bars(spark, root).count() > 0
+    assert rows.where(F.get_json_object("value", "$.data.timeframe") == "1m").count() == sent["sent"]
