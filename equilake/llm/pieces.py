@@ -3,7 +3,8 @@
 A word's pieces form a lattice. The best score from the word's start to each
 position (forward Viterbi) is the exact remaining cost of a search that starts
 at the end, so A* finds the best segmentations in order and opens no path in
-vain. Pieces don't cross spaces: a text's segmentations are made of its words'.
+vain. Pieces have spaces only at their start, so a text's segmentations are made
+of those of its words, each with all the spaces before it.
 """
 
 from __future__ import annotations
@@ -66,7 +67,7 @@ class Segmenter:
                 cost = BYTE_SCORE * len(raw)
                 arcs[i + 1].append((i, tuple(self.bytes[b] for b in raw), cost))
                 forward[i + 1] = max(forward[i + 1], here + cost)
-        heap, done, count = [(-forward[n], 0, n, 0.0, None)], [], 0
+        heap, done, count, opened = [(-forward[n], 0, n, 0.0, None)], [], 0, [0] * (n + 1)
         while heap and len(done) < self.best:
             total, _, at, after, path = heappop(heap)
             if not at:
@@ -76,6 +77,9 @@ class Segmenter:
                     path = path[1]
                 done.append((-total, np.array(ids, "<u4").tobytes()))
                 continue
+            opened[at] += 1
+            if opened[at] > self.best:  # as many better ways lead on from here; long runs of spaces have very many equal ones
+                continue
             for i, ids, score in arcs[at]:
                 count += 1
                 heappush(heap, (-(forward[i] + score + after), count, i, after + score, (ids, path)))
@@ -85,7 +89,7 @@ class Segmenter:
         """The same for a text: its words' best, and then the changes that cost least."""
         if len(self.known) > KEPT_WORDS:
             self.known.clear()
-        words, known = re.findall(" ?[^ ]+| ", text), self.known
+        words, known = re.findall(" *[^ ]+| +", text), self.known
         for w in set(words).difference(known):
             known[w] = self.word(w)
         found = [known[w] for w in words]

@@ -166,3 +166,34 @@ def test_segmentations_decode(spark, docs):
     assert all(s.decode(bytes(r.ids)) == texts[r.doc_id] for r in found)
     assert {r.doc_id for r in found if r["rank"] == 1} == set(texts)
     assert zlib.crc32(s.text("")[0][1]) == 0
+
+
+@pytest.mark.parametrize("text", ["    return", "a  b", "x   ", "  ", " a    b  cd", "if a:\n        b"])
+def test_best_segmentations_with_runs_of_spaces(text):
+    import os
+
+    s = pieces.Segmenter(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    marked = text.replace(" ", pieces.SPACE)
+
+    def every(at):
+        if at == len(marked):
+            yield 0.0, ()
+        for end in range(at + 1, len(marked) + 1):
+            if marked[at:end] in s.pieces or marked[at:end] == "\n":
+                i, score = s.pieces.get(marked[at:end], (s.bytes[10], pieces.BYTE_SCORE))
+                yield from ((score + x, (i, *ids)) for x, ids in every(end))
+
+    expected = dict((ids, score) for score, ids in every(0))
+    found = [(tuple(np.frombuffer(ids, "<u4").tolist()), score) for score, ids in s.text(text)]
+    assert [x for _, x in found] == pytest.approx(sorted(expected.values(), reverse=True)[: pieces.BEST])
+    assert len({ids for ids, _ in found}) == len(found)
+    assert all(expected[ids] == pytest.approx(score) for ids, score in found)
+
+
+def test_long_runs_of_spaces():
+    import os
+
+    s = pieces.Segmenter(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    text = " " * 5000 + "x"
+    found = s.text(text)
+    assert len(found) == pieces.BEST and all(s.decode(ids) == text for _, ids in found)
