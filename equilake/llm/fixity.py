@@ -1,67 +1,158 @@
 """Fixity audit of WARC files with Merkle trees.
 
-Each record is hashed, and so are ranges of records in the order of their
-offsets, ranges of ranges, and so on up to one root a file. Replicas with equal
-roots are equal. Where roots differ, only the branches that differ are followed
-down to the damaged records.
+Pages are stored as WARC files in which each record is a gzip member of its
+own. An audit reads the stored bytes of each replica and hashes every record,
+then groups of records, groups of groups, and so on up to one root a file.
+Replicas with equal roots hold the same records. Where roots differ, only the
+branches that differ are followed down to the damaged records.
+
+A record's group comes from its id, not from its place: a lost or added record
+changes its own branch only, though all records after it have moved.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+import zlib
+from collections import defaultdict
+from collections.abc import Iterator
+from hashlib import sha256
+
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from equilake.context import new_location
 from equilake.llm.corpus import staged
 
-#: Records of a file, about; branches of a node; levels above the records.
-FILE_RECORDS = 10_000
+#: Bytes after which a file is full; branches of a node; levels above the records.
+FILE_BYTES = 32 << 20
 BRANCHES = 32
 LEVELS = 3
+#: How each record's gzip member begins. Text in UTF-8 can't contain it.
+MEMBER = b"\x1f\x8b\x08" + bytes(5)
+RECORD_ID = re.compile(rb"WARC/1\.1\r\nWARC-Record-ID: <urn:page:([^>\r\n]*)>\r\n")
+RECORDS = "file string, record binary"
+TREE = "file string, level int, node int, page_id string, offset bigint, length bigint, digest string"
+
+
+def warc_record(page_id: int | None, url: str | None, html: str | None) -> bytes:
+    """A page as a compressed WARC resource record. Null addresses and pages are empty; the pages have no capture time."""
+    body = (html or "").encode()
+    address = re.sub(r"[\x00-\x20\x7f]", lambda x: f"%{ord(x[0]):02X}", url or "")
+    head = (f"WARC/1.1\r\nWARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>\r\nWARC-Type: resource\r\nWARC-Date: 1970-01-01T00:00:00Z\r\n"
+            f"WARC-Target-URI: {address}\r\nContent-Type: text/html\r\nContent-Length: {len(body)}\r\n\r\n")
+    pack = zlib.compressobj(1, zlib.DEFLATED, 31)
+    return pack.compress(head.encode() + body + b"\r\n\r\n") + pack.flush()
 
 
 def warc_records(pages: DataFrame) -> DataFrame:
-    """``page_id``, ``file``, ``offset``, ``length`` and ``digest`` of each page as a WARC resource record.
+    """``file`` and ``record`` of each page; every input partition fills files of its own, so no page moves."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, size = TaskContext.get().partitionId(), 0
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                found = [warc_record(*x) for x in zip(*(c.to_pylist() for c in batch.slice(at, 500).columns))]
+                name = f"pages-{part:05d}-{size // FILE_BYTES:05d}"
+                size += sum(map(len, found))
+                yield pa.RecordBatch.from_arrays([pa.array([name] * len(found)), pa.array(found, pa.binary())], ["file", "record"])
 
-    Pages are dealt to files by a hash of ``page_id`` and lie there in its order. Null addresses and pages are empty.
+    return pages.select("page_id", "url", "html").mapInArrow(pack, RECORDS)
+
+
+def write_archive(records: DataFrame) -> str:
+    """Store ``file`` and ``record`` in a new folder of the shared work folder, one WARC file in each folder below it.
+
+    The text writer ends each row with a separator. The last byte of a gzip
+    member serves as such: it is null, as the top byte of a size below 16 MB.
+    Larger records get an empty member after them, which ends in a null too.
     """
-    files = pages.count() // FILE_RECORDS + 1
-    body = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    head = F.format_string(
-        "WARC/1.1\r\nWARC-Type: resource\r\nWARC-Target-URI: %s\r\nWARC-Record-ID: <urn:page:%s>\r\nContent-Type: text/html\r\nContent-Length: %d\r\n\r\n",
-        F.coalesce("url", F.lit("")), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.octet_length(body))
-    record = F.concat(head.cast("binary"), body, F.lit("\r\n\r\n").cast("binary"))
-    rows = pages.select("page_id", F.pmod(F.xxhash64("page_id"), F.lit(files)).alias("file"),
-                        F.octet_length(record).cast("bigint").alias("length"), F.sha2(record, 256).alias("digest"))
-    before = F.sum("length").over(W.partitionBy("file").orderBy("page_id", "digest").rowsBetween(W.unboundedPreceding, 0)) - F.col("length")
-    return rows.select("page_id", "file", before.alias("offset"), "length", "digest")
-
-
-def merkle_tree(records: DataFrame) -> DataFrame:
-    """``file``, ``level``, ``node``, ``offset``, ``length`` and ``digest`` of all nodes; level 0 are the records."""
-    place = F.row_number().over(W.partitionBy("file").orderBy("offset")) - 1
-    level = staged(records.select("file", F.lit(0).alias("level"), place.cast("bigint").alias("node"), "offset", "length", "digest"), "records")
-    tree = level
-    for i in range(1, LEVELS + 1):
-        parts = F.array_sort(F.collect_list(F.struct("node", "digest")))
-        level = level.groupBy("file", F.floor(F.col("node") / BRANCHES).alias("node")).agg(
-            F.min("offset").alias("offset"), F.sum("length").alias("length"), F.sha2(F.array_join(parts["digest"], ""), 256).alias("digest"))
-        level = level.select("file", F.lit(i).alias("level"), "node", "offset", "length", "digest")
-        tree = tree.unionByName(level)
-    return staged(tree, "merkle")
+    pack = zlib.compressobj(1, zlib.DEFLATED, 31)
+    record, empty = F.col("record"), F.lit(pack.compress(b"") + pack.flush())
+    record = F.when(F.substring(record, -1, 1) == F.lit(b"\0"), record).otherwise(F.concat(record, empty))
+    path = new_location(records.sparkSession, "warc")
+    rows = records.select("file", record.alias("record"))
+    rows = rows.select("file", F.expr("substring(record, 1, octet_length(record) - 1)").cast("string").alias("value"))
+    rows.write.partitionBy("file").option("lineSep", "\0").option("maxRecordsPerFile", 0).text(path)
+    return path
+
+
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """``file`` and ``content``, the stored bytes, of each WARC file."""
+    return spark.read.format("binaryFile").load(path).select(F.regexp_extract("path", "file=([^/]+)/[^/]*$", 1).alias("file"), "content")
+
+
+def stored_records(content: bytes) -> Iterator[tuple[int, int, str | None]]:
+    """Start, end and page id of each record in a file; the id is None where damage has made it unreadable."""
+    starts = [x.start() for x in re.finditer(re.escape(MEMBER), content)]
+    if content and starts[:1] != [0]:
+        starts.insert(0, 0)
+    for start, end in zip(starts, [*starts[1:], len(content)]):
+        member, rest, name = zlib.decompressobj(31), b"", None
+        try:
+            head = member.decompress(content[start:end], 200)
+            name = (found := RECORD_ID.match(head)) and found[1].decode(errors="replace")
+            member.decompress(member.unconsumed_tail)
+            rest = member.unused_data
+        except zlib.error:
+            pass
+        yield start, end - len(rest), name
+        if rest:  # the beginning of the next record is damaged
+            yield end - len(rest), end, None
+
+
+def merkle_tree(spark: SparkSession, path: str) -> DataFrame:
+    """All nodes of the files' trees, from the bytes stored at ``path``; level 0 are the records, with their places."""
+
+    def digests(file: str, content: bytes) -> Iterator[tuple]:
+        below = defaultdict(list)
+        for start, end, name in stored_records(content):
+            node = zlib.crc32((name or "").encode()) % BRANCHES ** (LEVELS - 1)
+            digest = sha256(memoryview(content)[start:end]).hexdigest()
+            below[node].append(digest)
+            yield file, 0, node, name, start, end - start, digest
+        for level in range(1, LEVELS + 1):
+            above = defaultdict(list)
+            for node, found in sorted(below.items()):
+                digest = sha256("".join(sorted(found) if level == 1 else found).encode()).hexdigest()
+                above[node // BRANCHES].append(f"{node}:{digest}")
+                yield file, level, node, None, None, None, digest
+            below = above
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = (pa.string(), pa.int32(), pa.int32(), pa.string(), pa.int64(), pa.int64(), pa.string())
+        for batch in batches:
+            for file, content in zip(batch["file"], batch["content"]):
+                columns = list(zip(*digests(file.as_py(), content.as_py()))) or [()] * len(kinds)
+                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, kinds)], [x.split()[0] for x in TREE.split(", ")])
+
+    return staged(read_archive(spark, path).mapInArrow(build, TREE), "merkle")
 
 
 def damaged(tree: DataFrame, replica: DataFrame) -> DataFrame:
-    """Records that differ between two trees: ``file``, ``node``, ``offset`` and ``length`` in the first, both digests.
+    """Records that differ between two trees: ``file``, ``page_id``, and place and digest on both sides.
 
-    A record that only one side has is reported with a null digest for the other.
+    A record that only one side has is null on the other. One whose id can't be
+    read any more is lost, and what stands there instead has no ``page_id``.
     """
     found = None
     for i in range(LEVELS, -1, -1):
-        left = tree.where(F.col("level") == i).select("file", "node", "offset", "length", "digest")
-        right = replica.where(F.col("level") == i).select("file", "node", F.col("digest").alias("replica_digest"))
+        left, right = (x.where(F.col("level") == i) for x in (tree, replica))
         if found is not None:
-            above = found.select("file", F.col("node").alias("above"))
-            left, right = (x.join(above, (x["file"] == above["file"]) & (F.floor(x["node"] / BRANCHES) == above["above"]), "left_semi") for x in (left, right))
-        found = staged(left.join(right, ["file", "node"], "full").where(~F.col("digest").eqNullSafe(F.col("replica_digest"))), "damaged")
-    return found
+            parent = F.col("node") if i == 0 else F.floor(F.col("node") / BRANCHES)
+            left, right = (x.withColumn("above", parent.cast("int")).join(found.withColumnRenamed("node", "above"), ["file", "above"], "left_semi") for x in (left, right))
+        if i:
+            left, right = left.select("file", "node", "digest"), right.select("file", "node", F.col("digest").alias("other"))
+            found = staged(left.join(right, ["file", "node"], "full").where(~F.col("digest").eqNullSafe(F.col("other"))).select("file", "node"), "damaged")
+    # Ids may repeat: equal records cancel each other one by one, and what is left of an id is paired in order.
+    both = left.withColumn("side", F.lit(0)).unionByName(right.withColumn("side", F.lit(1)))
+    same = ["file", "page_id", "digest"]
+    both = both.withColumn("copy", F.row_number().over(W.partitionBy(*same, "side").orderBy("offset")))
+    both = both.withColumn("sides", F.count("*").over(W.partitionBy(*same, "copy"))).where("sides = 1")
+    both = both.withColumn("pair", F.row_number().over(W.partitionBy("file", "page_id", "side").orderBy("offset")))
+    first, second = (lambda c, side=side: F.max(F.when(F.col("side") == side, F.col(c))) for side in (0, 1))
+    return both.groupBy("file", "page_id", "pair").agg(
+        *(first(c).alias(c) for c in ("offset", "length", "digest")), *(second(c).alias(f"replica_{c}") for c in ("offset", "length", "digest"))).drop("pair")

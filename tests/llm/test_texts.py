@@ -147,13 +147,35 @@ def test_nearest_vectors(spark):
     assert neighbours.nearest(df.limit(0), F.lit(True)).count() == 0
 
 
-def test_audit_finds_damaged_records(spark):
+def test_audit_finds_damaged_records(spark, tmp_path):
+    import gzip
+    from pathlib import Path
+
     # Pages and their damage are made up for the test.
-    pages = spark.createDataFrame([(i, f"http://a/{i}", f"<p>{i}</p>") for i in range(100)] + [(None, None, None)], "page_id bigint, url string, html string")
-    tree = fixity.merkle_tree(fixity.warc_records(pages))
-    assert fixity.damaged(tree, tree).count() == 0
-    other = pages.selectExpr("page_id", "url", "if(page_id in (5, 70), '<p>!</p>', html) as html")
-    assert fixity.damaged(tree, fixity.merkle_tree(fixity.warc_records(other))).count() == 2
+    pages = [(i, f"http://a/{i}", f"<p>{i}</p>" * 9) for i in range(100)] + [(None, None, None)] * 2
+    pages = spark.createDataFrame(pages, "page_id bigint, url string, html string").coalesce(1)
+    archive = fixity.write_archive(fixity.warc_records(pages))
+    tree = fixity.merkle_tree(spark, archive)
+    (stored,) = Path(archive.removeprefix("file:")).glob("file=*/part-*")
+    content = stored.read_bytes()
+    assert gzip.decompress(content).count(b"WARC/1.1\r\n") == 102
+    places = {name: (start, end) for start, end, name in fixity.stored_records(content)}
+    records = [content[a:b] for a, b, _ in fixity.stored_records(content)]
+    assert b"".join(records) == content and places.keys() == {"", *map(str, range(100))}
+
+    def found(name, records):
+        copy = tmp_path / name / stored.parent.name / stored.name
+        copy.parent.mkdir(parents=True)
+        copy.write_bytes(b"".join(records))
+        rows = fixity.damaged(tree, fixity.merkle_tree(spark, str(tmp_path / name))).collect()
+        assert all(r.offset is None or r.page_id in ("", None) or (r.offset, r.offset + r.length) == places[r.page_id] for r in rows)
+        return sorted((r.page_id or "", r.digest is not None, r.replica_digest is not None) for r in rows)
+
+    flipped = records[70][:-6] + bytes([records[70][-6] ^ 1]) + records[70][-5:]
+    assert found("same", records) == []
+    assert found("flipped", [*records[:70], flipped, *records[71:]]) == [("70", True, True)]
+    assert found("header", [*records[:8], b"?" + records[8][1:], *records[9:]]) == [("", False, True), ("8", True, False)]
+    assert found("cut off", [*records[:98], records[98][:-9]]) == [("", True, False)] * 2 + [("98", True, True), ("99", True, False)]
 
 
 def test_segmentations_decode(spark, docs):
