@@ -172,9 +172,13 @@ def test_audit_finds_damaged_records(spark, tmp_path):
         return sorted((r.page_id or "", r.digest is not None, r.replica_digest is not None) for r in rows)
 
     flipped = records[70][:-6] + bytes([records[70][-6] ^ 1]) + records[70][-5:]
+    added = fixity.warc_record(500, "http://a/500", "")
     assert found("same", records) == []
     assert found("flipped", [*records[:70], flipped, *records[71:]]) == [("70", True, True)]
+    assert found("lost", records[:5] + records[6:]) == [("5", True, False)]
+    assert found("added", [*records[:5], added, *records[5:]]) == [("500", False, True)]
     assert found("header", [*records[:8], b"?" + records[8][1:], *records[9:]]) == [("", False, True), ("8", True, False)]
+    assert found("one of two equal", records[:-1]) == [("", True, False)]
     assert found("cut off", [*records[:98], records[98][:-9]]) == [("", True, False)] * 2 + [("98", True, True), ("99", True, False)]
 
 
