@@ -63,15 +63,20 @@ def names(slots: np.ndarray) -> np.ndarray:
     return found
 
 
-def buckets(longest: float, queries: bool):
-    """Column function: for each table, the bucket of a vector or those that a query visits."""
+def buckets(longest: dict[int, float], queries: bool):
+    """Column function: for each table, the bucket of a vector or those that a query visits.
+
+    ``longest`` has the greatest norm for each number of components.
+    """
     steps = np.array(list(product(range(-REACH, REACH + 1), repeat=PROJECTIONS)))
 
     @F.pandas_udf("array<struct<table: int, bucket: bigint>>")
     def found(vectors: pd.Series) -> pd.Series:
         if not len(vectors):
             return pd.Series([], dtype=object)
-        at = places(np.stack(vectors.to_numpy()).astype(float), longest, queries)
+        sizes, at = vectors.map(len).to_numpy(), np.empty((len(vectors), TABLES * PROJECTIONS))
+        for n in np.unique(sizes):
+            at[sizes == n] = places(np.stack(vectors[sizes == n].to_numpy()).astype(float), longest[n], queries)
         rows = [[] for _ in range(len(at))]
         for t in range(TABLES):
             own = at[:, t * PROJECTIONS : (t + 1) * PROJECTIONS]
@@ -102,11 +107,11 @@ def best(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: n
 
 
 def compared(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """The best of each query in each block; both sides have ``table``, ``bucket``, ``vec_id`` and ``vector``.
+    """The best of each query in each block; both sides have ``n`` (components), ``table``, ``bucket``, ``vec_id`` and ``vector``.
 
     A bucket is cut into as many parts as its vectors and its queries need, so that no task gets more than a block of each.
     """
-    key = ["table", "bucket"]
+    key = ["n", "table", "bucket"]
     sizes = vectors.groupBy(key).agg(F.ceil(F.count("*") / BLOCK).alias("parts")).join(
         queries.groupBy(key).agg(F.ceil(F.count("*") / BLOCK).alias("query_parts")), key)
     part, query_part = (F.pmod(F.xxhash64("vec_id"), F.col(n)) for n in ("parts", "query_parts"))
@@ -134,28 +139,27 @@ def ranked(found: DataFrame, k: int) -> DataFrame:
 def nearest(rows: DataFrame, is_query: Column, k: int = NEAREST) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` nearest rows found for each query row.
 
-    Takes ``vec_id`` and ``embedding``. Unusable vectors, and those shorter
-    than the longest array, take no part. Queries whose buckets hold fewer than
-    ``k`` vectors are compared with all rows.
+    Takes ``vec_id`` and ``embedding``. Unusable vectors take no part. Vectors
+    are compared with those of their own length only. Queries whose buckets hold
+    fewer than ``k`` vectors are compared with all rows of that length.
     """
     good = staged(rows.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).select(
         F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"),
         F.coalesce(is_query, F.lit(False)).alias("is_query")), "vectors")
     size = good.select(F.size("vector").alias("n"), F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)).alias("norm"))
-    size = size.groupBy("n").agg(F.max("norm").alias("norm")).orderBy(F.desc("n")).first()
-    if size is None:
+    longest = {r["n"]: r["norm"] for r in size.groupBy("n").agg(F.max("norm").alias("norm")).collect()}
+    if not longest:
         return good.select(F.col("vec_id").alias("query_id"), F.lit(0).alias("rank"), "vec_id", F.lit(0.0).alias("score"))
-    good = good.where(F.size("vector") == size["n"])
     queries = good.where("is_query")
 
     def placed(df: DataFrame, as_queries: bool) -> DataFrame:
-        at = buckets(size["norm"], as_queries)("vector")
-        return df.select("vec_id", "vector", F.explode(at).alias("at")).select("at.*", "vec_id", "vector")
+        at = buckets(longest, as_queries)("vector")
+        return df.select("vec_id", "vector", F.explode(at).alias("at")).select(F.size("vector").alias("n"), "at.*", "vec_id", "vector")
 
     found = staged(ranked(compared(placed(good, False), placed(queries, True), k), k), "neighbours")
     served = found.where(F.col("rank") == k).select("vec_id", "query_id")
     short = queries.join(served.select(F.col("query_id").alias("vec_id")), "vec_id", "left_anti")
-    whole = lambda df: df.select(F.lit(0).alias("table"), F.lit(0).cast("bigint").alias("bucket"), "vec_id", "vector")
+    whole = lambda df: df.select(F.size("vector").alias("n"), F.lit(0).alias("table"), F.lit(0).cast("bigint").alias("bucket"), "vec_id", "vector")
     rest = ranked(compared(whole(good), whole(short), k), k)
     return found.join(short.select(F.col("vec_id").alias("query_id")), "query_id", "left_anti").unionByName(rest).select(
         "query_id", "rank", "vec_id", "score")

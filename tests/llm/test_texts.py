@@ -147,6 +147,17 @@ def test_nearest_vectors(spark):
     assert neighbours.nearest(df.limit(0), F.lit(True)).count() == 0
 
 
+def test_vectors_of_another_length_exclude_no_others(spark):
+    x = np.random.default_rng(4).standard_normal((60, 8))
+    data = [(i, v.tolist()) for i, v in enumerate(x)]
+    others = [(100, [1.0] * 9), (120, [1.0] * 4), (121, [2.0] * 4), (122, [3.0] * 4)]
+    near = lambda rows: {(r.query_id, r["rank"]): r.vec_id for r in neighbours.nearest(
+        spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), F.col("vec_id") % 20 == 0, 5).collect()}
+    alone = near(data)
+    assert len(alone) == 3 * 5
+    assert near(data + others) == alone | {(120, 1): 122, (120, 2): 121}
+
+
 def test_audit_finds_damaged_records(spark, tmp_path):
     import gzip
     from pathlib import Path
