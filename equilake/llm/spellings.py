@@ -35,7 +35,7 @@ LEAF = 32
 #: Words with more letters are compared one by one.
 WIDE = 40
 #: Pairs compared at once.
-PAIRS = 1 << 19
+PAIRS = 1 << 16
 #: Different words that a task counts before it passes them on.
 COUNTED = 300_000
 MIN_LENGTH, MIN_COUNT = 5, 3
