@@ -7,6 +7,9 @@ has to sort a whole (symbol, day) group.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,7 +57,7 @@ WITH v AS (
          CASE source WHEN 'SSI' THEN 0 WHEN 'VNDIRECT' THEN 1 WHEN 'TCBS' THEN 2 ELSE 3 END,
          ingestion_timestamp DESC, sequence_id DESC NULLS LAST,
          open DESC, high DESC, low DESC, close DESC, volume DESC, value DESC NULLS LAST,
-         bid_price DESC NULLS LAST, ask_price DESC NULLS LAST) AS rn
+         bid_price DESC NULLS LAST, ask_price DESC NULLS LAST, source) AS rn
   FROM f
 )
 SELECT symbol, data_timestamp AS timestamp, CAST(data_timestamp AS DATE) AS trade_date, source,
@@ -62,6 +65,18 @@ SELECT symbol, data_timestamp AS timestamp, CAST(data_timestamp AS DATE) AS trad
 FROM r WHERE rn = 1
 """
 
+# Reference SQL of restated_bars: the same steps over the rows that arrived in time, and over all rows.
+RESTATED_BARS_SQL = f"""
+WITH now AS ({CLEAN_DAILY_BARS_SQL}),
+first AS ({CLEAN_DAILY_BARS_SQL.replace("WHERE is_valid", "WHERE CAST(ingestion_timestamp AS DATE) <= CAST(data_timestamp AS DATE) AND is_valid")})
+SELECT n.symbol, n.timestamp, CASE WHEN f.symbol IS NULL THEN 'added' ELSE 'changed' END AS change,
+       f.source AS first_source, f.close AS first_close, f.volume AS first_volume,
+       n.source, n.close, n.volume, n.ingestion_timestamp AS restated_at
+FROM now n LEFT JOIN first f ON f.symbol = n.symbol AND f.timestamp = n.timestamp
+WHERE f.symbol IS NULL OR (f.source, f.open, f.high, f.low, f.close, f.volume, f.value)
+      IS DISTINCT FROM (n.source, n.open, n.high, n.low, n.close, n.volume, n.value)
+"""
+
 
 def _positive_or_null(c: Column) -> Column:
     return F.when(F.isnan(c) | (c <= 0), F.lit(None)).otherwise(c)
@@ -115,25 +130,35 @@ def repair_ohlc(df: DataFrame) -> DataFrame:
     )
 
 
-def choose_one_per_day(df: DataFrame, priority=market.SOURCE_PRIORITY) -> DataFrame:
-    """One row per symbol and data_timestamp.
+def _first_in_order(text: Column) -> Column:
+    """A text that is greatest for the least ``text``: its bytes' complements, and a last character above all digits."""
+    return F.concat(F.translate(F.hex(text), "0123456789ABCDEF", "FEDCBA9876543210"), F.lit("G"))
+
+
+def preference(payload: list[str], priority=market.SOURCE_PRIORITY) -> Column:
+    """Greatest for the row to trust among those of a symbol and day.
 
-    Preference: source priority, then latest ingestion, then highest
-    sequence id (nulls last). Rows still tied are compared on their values,
-    highest first, so the choice never depends on row order. Expressed as
-    ``max_by`` over a sort key so the choice is a partial/final hash aggregate.
+    Source priority, then latest ingestion, then highest sequence id (nulls
+    last). Rows still tied are compared on their values, highest first, and then
+    on the source's name, so the choice never depends on row order.
     """
-    payload = [c for c in df.columns if c not in ("symbol", "data_timestamp")]
-    order_key = F.struct(
+    return F.struct(
         (-priority_rank(F.col("source"), priority)).alias("p"),
         F.col("ingestion_timestamp").alias("i"),
         F.col("sequence_id").isNotNull().alias("has_seq"),
         F.col("sequence_id").alias("s"),
         F.struct(*[c for c in payload if c not in ("source", "ingestion_timestamp", "sequence_id")]).alias("tie"),
+        _first_in_order(F.col("source")).alias("name"),
     )
-    chosen = df.groupBy("symbol", "data_timestamp").agg(
-        F.max_by(F.struct(*payload), order_key).alias("row")
-    )
+
+
+def choose_one_per_day(df: DataFrame, priority=market.SOURCE_PRIORITY) -> DataFrame:
+    """One row per symbol and data_timestamp, by :func:`preference`.
+
+    Expressed as ``max_by`` over a sort key so the choice is a partial/final hash aggregate.
+    """
+    payload = [c for c in df.columns if c not in ("symbol", "data_timestamp")]
+    chosen = df.groupBy("symbol", "data_timestamp").agg(F.max_by(F.struct(*payload), preference(payload, priority)).alias("row"))
     return chosen.select("symbol", "data_timestamp", "row.*")
 
 
@@ -157,6 +182,32 @@ def clean_daily_bars(bronze: DataFrame, priority=market.SOURCE_PRIORITY) -> Data
     )
 
 
+COMPARED = ("source", "open_price", "high_price", "low_price", "close_price", "volume", "value")
+
+
+def restated_bars(bronze: DataFrame, priority=market.SOURCE_PRIORITY) -> DataFrame:
+    """Trusted bars that deliveries after their trading day added or changed.
+
+    Both versions of a bar, the one known at the end of its day and today's, come from one grouped pass over the landed
+    rows. A later delivery with the same source and values is no change.
+    """
+    rows = repair_ohlc(cleanse_prices(bronze))
+    payload = [c for c in rows.columns if c not in ("symbol", "data_timestamp")]
+    in_time = F.to_date("ingestion_timestamp") <= F.to_date("data_timestamp")
+    row, key = F.struct(*payload), preference(payload, priority)
+    both = rows.groupBy("symbol", "data_timestamp").agg(
+        F.max_by(row, F.when(in_time, key)).alias("first"), F.max_by(row, key).alias("now"))
+    same = reduce(and_, (F.col(f"first.{c}").eqNullSafe(F.col(f"now.{c}")) for c in COMPARED))
+    return both.where(F.col("first").isNull() | ~same).select(
+        "symbol", F.col("data_timestamp").alias("timestamp"),
+        F.when(F.col("first").isNull(), "added").otherwise("changed").alias("change"),
+        F.col("first.source").alias("first_source"), F.col("first.close_price").alias("first_close"),
+        F.col("first.volume").alias("first_volume"),
+        F.col("now.source").alias("source"), F.col("now.close_price").alias("close"), F.col("now.volume").alias("volume"),
+        F.col("now.ingestion_timestamp").alias("restated_at"),
+    )
+
+
 def latest_source_rows(df: DataFrame) -> DataFrame:
     """Per source, symbol and day, the latest landed row (then highest sequence id, then values)."""
     payload = [c for c in df.columns if c not in ("source", "symbol", "data_timestamp")]

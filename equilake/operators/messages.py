@@ -717,6 +717,9 @@ first_sig AS (
   QUALIFY row_number() OVER (PARTITION BY topic, message_key, message_value ORDER BY broker_time, kafka_offset) = 1
 )"""
 
+#: Common table expressions that other reference SQL over signals starts with; ``first_sig`` has each signal's first delivery.
+DECODED_SIGNALS_SQL = f"{_DECODED}, {_SIGNALS}"
+
 STREAM_SIGNAL_SUMMARY_SQL = f"""
 WITH {_DECODED}, {_SIGNALS}
 SELECT strategy, time_bucket(INTERVAL 1 HOUR, event_time) AS window_start,

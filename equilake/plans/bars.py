@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from equilake import market
 from equilake.context import read_table
 from equilake.operators import enrich, indicators as ind, risk, scores
-from equilake.operators.cleanse import BAR_COLUMNS, clean_daily_bars as _clean, cross_source_consistency as _xsrc
+from equilake.operators.cleanse import BAR_COLUMNS, clean_daily_bars as _clean, cross_source_consistency as _xsrc, restated_bars as _restated
+from equilake.sources.lake import in_date_range
 
 BRONZE_COLUMNS = [
     "source", "ingestion_timestamp", "data_timestamp", "sequence_id", "symbol", "open_price",
@@ -19,13 +20,11 @@ BRONZE_COLUMNS = [
 
 
 def bars(spark: SparkSession, root: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
-    """Trusted daily bars of the bronze table, of the days from ``start`` to ``end`` if both are given.
+    """Trusted daily bars of the bronze table, of the days from ``start`` to ``end`` where these are given.
 
     Only the columns cleansing needs are read, and only the partitions of these days.
     """
-    landed = read_table(spark, root, "bronze_prices")
-    if start and end:
-        landed = landed.where(F.make_date("year", "month", "day").between(F.lit(start), F.lit(end)))
+    landed = in_date_range(read_table(spark, root, "bronze_prices"), start, end)
     return _clean(landed.select(*BRONZE_COLUMNS))
 
 
@@ -37,6 +36,10 @@ def clean_daily_bars(spark, root):
     return bars(spark, root).select(*BAR_COLUMNS)
 
 
+def restated_bars(spark, root):
+    return _restated(read_table(spark, root, "bronze_prices").select(*BRONZE_COLUMNS))
+
+
 def latest_bar(spark, root):
     b = bars(spark, root)
     payload = ["trade_date", "open", "high", "low", "close", "volume", "value", "source"]

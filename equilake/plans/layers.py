@@ -12,10 +12,13 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from equilake.context import read_table
+from equilake.context import new_location, read_table, table_glob
 from equilake.functions.columns import date_parts, trading_session
 from equilake.operators import enrich, indicators as ind, quality, risk, scores
+from equilake.operators.cleanse import cleanse_prices
+from equilake.plans import bars as stored_bars
 from equilake.plans.bars import bars as trusted_bars
 from equilake.plans.bus import DELIVERY, first_deliveries
 from equilake.sources import lake, vendors
@@ -110,8 +113,12 @@ SILVER_COLUMNS = [
 
 def silver_bars(spark: SparkSession, root: str) -> DataFrame:
     """The 39-column silver table: cleansed, classified, derived and scored daily bars."""
+    return silver_rows(spark, root, trusted_bars(spark, root))
+
+
+def silver_rows(spark: SparkSession, root: str, bars: DataFrame) -> DataFrame:
+    """Silver rows of whole series of trusted bars, with the ticks, dividends and listings of ``root``."""
     listings = read_table(spark, root, "listings")
-    bars = trusted_bars(spark, root)
     derived = enrich.with_classification(scores.bar_quality(ind.price_change(bars)), listings)
     ticks = first_deliveries(tick_rows(parse_envelope(read_table(spark, root, "market_messages")), keep=DELIVERY))
     out = enrich.with_liquidity(derived, ticks, listings)
@@ -137,6 +144,42 @@ def silver_bars(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def refresh_silver(spark: SparkSession, root: str, symbols: DataFrame, table_path: str, staging_root: str) -> None:
+    """Bring the stored silver rows of ``symbols`` up to date with the landed bars.
+
+    A changed bar also moves the next bar's price change and, before an ex-date, the adjusted prices of all earlier ones.
+    So the symbols' series are computed anew and compared with the stored rows, and only rows that differ are written.
+    """
+    fresh = silver_rows(spark, root, trusted_bars(spark, root).join(symbols.select("symbol").distinct(), "symbol", "left_semi"))
+    if lake.has_files(spark, table_path):
+        fresh = fresh.exceptAll(spark.read.parquet(table_path).select(*fresh.columns))
+    lake.upsert_rows(fresh, table_path, ["symbol", "timestamp"], lake.MONTH_PARTITION, staging_root)
+
+
+def refresh_restated(spark: SparkSession, root: str, table_path: str) -> DataFrame:
+    """Refresh the silver rows of bars that late deliveries added or changed; return those bars."""
+    restated = stored_bars.restated_bars(spark, root)
+    refresh_silver(spark, root, restated, table_path, new_location(spark, "silver"))
+    return restated
+
+
+def follow_bronze(spark: SparkSession, root: str, table_path: str, checkpoint: str, trigger=None) -> StreamingQuery:
+    """Keep the silver table current with the bronze files of ``root``; by default, take what is new and end.
+
+    The checkpoint remembers the files that were taken, so a run without new ones reads none. Others tell which symbols
+    have news, and only their rows are computed.
+    """
+    schema = read_table(spark, root, "bronze_prices").schema
+    landed = spark.readStream.schema(schema).parquet(table_glob(root, "bronze_prices"))
+
+    def refresh(batch: DataFrame, _: int) -> None:
+        symbols = cleanse_prices(batch).select("symbol").distinct()
+        refresh_silver(batch.sparkSession, root, symbols, table_path, new_location(spark, "silver"))
+
+    return (landed.writeStream.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True}))
+            .foreachBatch(refresh).queryName("silver").start())
+
+
 def gold_analytics(spark: SparkSession, root: str) -> DataFrame:
     """The 61-column gold table: indicators, returns, risk, market structure and scores per bar."""
     return gold_columns(trusted_bars(spark, root), read_table(spark, root, "listings"))

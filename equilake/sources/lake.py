@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,13 +27,14 @@ def scan_day(spark: SparkSession, path: str, day: dt.date) -> DataFrame:
     )
 
 
-def scan_date_range(spark: SparkSession, path: str, start: dt.date, end: dt.date, ts: str = "data_timestamp") -> DataFrame:
-    """Rows with ``start <= ts < end + 1 day``, pruned to the partitions of that range."""
-    df = spark.read.parquet(path)
-    part_date = F.make_date("year", "month", "day")
-    return df.where(part_date.between(F.lit(start), F.lit(end))).where(
-        (F.col(ts) >= F.lit(dt.datetime.combine(start, dt.time()))) & (F.col(ts) < F.lit(dt.datetime.combine(end + dt.timedelta(days=1), dt.time())))
-    )
+def in_date_range(df: DataFrame, start: dt.date | None, end: dt.date | None, ts: str = "data_timestamp") -> DataFrame:
+    """Rows whose ``ts`` falls on the days from ``start`` to ``end``, pruned to their partitions; no end is open."""
+    for day in (F.make_date("year", "month", "day"), F.to_date(ts)):
+        if start:
+            df = df.where(day >= F.lit(start))
+        if end:
+            df = df.where(day <= F.lit(end))
+    return df
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet", mode: str = "append",
@@ -51,6 +54,41 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
     )
 
 
+def _store(spark: SparkSession, path: str):
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder, folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether a folder with anything in it is at ``path``, in whichever store the path names."""
+    folder, store = _store(spark, path)
+    return store.exists(folder) and len(store.listStatus(folder)) > 0
+
+
+def upsert_rows(rows: DataFrame, table_path: str, key: list[str], partition_by: list[str], staging_root: str) -> None:
+    """Put ``rows`` into a Parquet table, in place of those with the same ``key``; create the table if there is none.
+
+    Only partitions that ``rows`` touch are rewritten. The rows and the merged partitions are staged in fresh folders
+    first, because a path cannot be overwritten while it is being read; both copies go again in the end. Doing it again
+    gives the same table.
+    """
+    spark = rows.sparkSession
+    work = os.path.join(staging_root, uuid.uuid4().hex)
+    new, merged = os.path.join(work, "new"), os.path.join(work, "merged")
+    rows.write.parquet(new)
+    fresh = spark.read.schema(rows.schema).parquet(new)
+    if not fresh.isEmpty():
+        if has_files(spark, table_path):
+            current = spark.read.parquet(table_path)
+            touched = fresh.select(*partition_by).distinct()
+            kept = current.join(touched, partition_by, "left_semi").join(fresh.select(*key), key, "left_anti")
+            fresh = kept.unionByName(fresh.select(*current.columns))
+        fresh.write.partitionBy(*partition_by).parquet(merged)
+        replace_partitions(spark.read.parquet(merged), table_path, partition_by)
+    folder, store = _store(spark, work)
+    store.delete(folder, True)
+
+
 #: Times keep their microseconds in JSON files; readers need the same options.
 JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 

@@ -15,7 +15,6 @@ are appended that much later.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from equilake import market
 from equilake.operators import messages as msg
+from equilake.sources.lake import upsert_rows
 from equilake.sources.messages import BUS_COLUMNS, not_late, parse_envelope, risk_rows, signal_rows, tick_rows
 
 BUS_SCHEMA = (
@@ -126,46 +126,9 @@ def risk_summary(records: DataFrame, sink: str, checkpoint: str, trigger=None) -
 # --- upserted tables --------------------------------------------------------------
 
 
-def has_files(spark: SparkSession, path: str) -> bool:
-    """Whether a folder with anything in it is at ``path``, in whichever store the path names."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    store = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    return store.exists(folder) and len(store.listStatus(folder)) > 0
-
-
 def upsert_into(table_path: str, key: list[str], partition_by: list[str], staging_root: str):
-    """foreachBatch function that upserts a micro-batch into a Parquet table by ``key``.
-
-    Only partitions touched by the batch are rewritten. The merged partitions
-    are staged in a fresh folder first, because a path cannot be overwritten
-    while it is being read. Replaying an epoch gives the same table.
-    """
-
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        if not batch.take(1):
-            return
-        staged_batch = os.path.join(staging_root, f"batch-{epoch_id}-{uuid.uuid4().hex}")
-        batch.write.parquet(staged_batch)
-        fresh = spark.read.parquet(staged_batch)
-        if has_files(spark, table_path):
-            current = spark.read.parquet(table_path)
-            touched = fresh.select(*partition_by).distinct()
-            kept = current.join(touched, partition_by, "left_semi").join(fresh.select(*key), key, "left_anti")
-            merged = kept.unionByName(fresh.select(*current.columns))
-        else:
-            merged = fresh
-        staged = os.path.join(staging_root, f"merged-{epoch_id}-{uuid.uuid4().hex}")
-        merged.write.partitionBy(*partition_by).parquet(staged)
-        (
-            spark.read.parquet(staged)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-            .parquet(table_path)
-        )
-
-    return write
+    """foreachBatch function that upserts a micro-batch into a Parquet table by ``key``; a replayed epoch changes nothing."""
+    return lambda batch, _: upsert_rows(batch, table_path, key, partition_by, staging_root)
 
 
 def daily_summary(records: DataFrame, table_path: str, checkpoint: str, staging_root: str, trigger=None,

@@ -6,12 +6,15 @@ from conftest import data_dir
 from oracle import assert_matches
 
 from equilake.operators import cleanse, history as hist, indicators as ind, messages as msg, quality, tables as tb
-from equilake.plans import bars, bus, lake as lake_jobs, layers, tables
+from equilake.operators import strategies as strategy_results
+from equilake.plans import bars, bus, lake as lake_jobs, layers, strategies, tables
 from equilake.sources import csv_bars, lake, vendors as vendor_io
 from equilake.plans import vendors
 
 CASES = {
     "clean_daily_bars": (bars.clean_daily_bars, cleanse.CLEAN_DAILY_BARS_SQL, [0, 1]),
+    "restated_bars": (bars.restated_bars, cleanse.RESTATED_BARS_SQL, [0, 1]),
+    "strategy_performance": (strategies.strategy_performance, strategy_results.STRATEGY_PERFORMANCE_SQL, [0, 1]),
     "latest_bar": (bars.latest_bar, ind.LATEST_BAR_SQL, [0]),
     "moving_averages": (bars.moving_averages, ind.MOVING_AVERAGES_SQL, [0, 1]),
     "rsi": (bars.rsi, ind.RSI_SQL, [0, 1]),
