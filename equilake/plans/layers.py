@@ -245,8 +245,8 @@ def start_stream_pipeline(spark: SparkSession, source: str, out_root: str, trigg
 
     started = [
         stream_jobs.land_ticks(bus(), *paths("ticks"), trigger=trigger),
-        stream_jobs.minute_bars(bus(), *paths("bars_1m"), "1 minute", "1m", trigger=trigger),
-        stream_jobs.minute_bars(bus(), *paths("bars_5m"), "5 minutes", "5m", trigger=trigger),
+        stream_jobs.minute_bars(bus(), *paths("bars_1m"), 60, "1m", trigger=trigger),
+        stream_jobs.minute_bars(bus(), *paths("bars_5m"), 300, "5m", trigger=trigger),
         stream_jobs.daily_summary(bus(), *paths("daily"), os.path.join(out_root, "_staging", "daily"), trigger=trigger),
         stream_jobs.land_signals(bus(), *paths("signals"), trigger=trigger),
         stream_jobs.signal_summary(bus(), *paths("signal_summary"), trigger=trigger),

@@ -65,6 +65,12 @@ def has_files(spark: SparkSession, path: str) -> bool:
     return store.exists(folder) and len(store.listStatus(folder)) > 0
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made itself, in whichever store it is."""
+    folder, store = _store(spark, path)
+    store.delete(folder, True)
+
+
 def upsert_rows(rows: DataFrame, table_path: str, key: list[str], partition_by: list[str], staging_root: str) -> None:
     """Put ``rows`` into a Parquet table, in place of those with the same ``key``; create the table if there is none.
 
@@ -85,8 +91,7 @@ def upsert_rows(rows: DataFrame, table_path: str, key: list[str], partition_by:
             fresh = kept.unionByName(fresh.select(*current.columns))
         fresh.write.partitionBy(*partition_by).parquet(merged)
         replace_partitions(spark.read.parquet(merged), table_path, partition_by)
-    folder, store = _store(spark, work)
-    store.delete(folder, True)
+    remove_folder(spark, work)
 
 
 #: Times keep their microseconds in JSON files; readers need the same options.

@@ -7,9 +7,9 @@ where it left off without losing or repeating output.
 
 Late data: a record whose event time is more than the allowed lateness before
 its broker time is removed by a per-record filter, which is exactly the batch
-rule. The event-time watermark only evicts state and waits for ``PATIENCE``, so
-that bus partitions which are read later than others lose no records; windows
-are appended that much later.
+rule. Windows close when all bus partitions have passed them. Tables that are
+kept current by key need not wait: there a watermark only ends the memory of
+redeliveries and finished days, after ``PATIENCE``.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from equilake import market
 from equilake.operators import messages as msg
 from equilake.sources.lake import upsert_rows
+from equilake.streaming.windows import closed_windows
 from equilake.sources.messages import BUS_COLUMNS, not_late, parse_envelope, risk_rows, signal_rows, tick_rows
 
 BUS_SCHEMA = (
@@ -30,8 +31,8 @@ BUS_SCHEMA = (
     "broker_time timestamp_ntz"
 )
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
-#: How far one bus partition may be read behind another.
-PATIENCE = "6 hours"
+#: How far one bus partition may be read behind another before a table kept by key forgets deliveries.
+PATIENCE = "7 days"
 DEDUP_KEY = ["topic", "message_key", "message_value"]
 
 
@@ -101,26 +102,40 @@ def land_risk_events(records: DataFrame, sink: str, checkpoint: str, trigger=Non
 def _clean_stream(records: DataFrame, patience: str, lateness_seconds: int) -> DataFrame:
     """Parsed records, late ones removed, watermarked, redeliveries dropped."""
     parsed = parse_envelope(records).where(F.col("env_ok")).where(not_late(lateness_seconds))
-    return _with_event_watermark(parsed, patience).dropDuplicatesWithinWatermark(DEDUP_KEY)
+    return _first_deliveries(_with_event_watermark(parsed, patience))
 
 
-def minute_bars(records: DataFrame, sink: str, checkpoint: str, duration: str = "1 minute", timeframe: str = "1m",
-                trigger=None, patience: str = PATIENCE,
-                lateness_seconds: int = market.LATENESS_SECONDS) -> StreamingQuery:
+def _first_deliveries(stream: DataFrame) -> DataFrame:
+    """Drop redeliveries within the watermark; the state keeps 16 bytes for each message, not its text."""
+    parts = [F.coalesce(F.concat(F.lit("="), c), F.lit("-")) for c in DEDUP_KEY]
+    return stream.withColumn("_delivery", F.unhex(F.md5(F.concat_ws("\n", *parts)))).dropDuplicatesWithinWatermark(["_delivery"])
+
+
+def _start_windows(records: DataFrame, topic: str, select, summarize, seconds: int, sink: str, checkpoint: str, name: str, trigger,
+                   **waiting) -> StreamingQuery:
+    """Append each window once all bus partitions have passed it; open windows are kept beside the checkpoint."""
+    write = closed_windows(lambda batch: select(parse_envelope(batch)), summarize, seconds, sink, os.path.join(checkpoint, "open-windows"), **waiting)
+    return (records.where(F.col("topic") == topic).writeStream.option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or DEFAULT_TRIGGER)).foreachBatch(write).queryName(name).start())
+
+
+def minute_bars(records: DataFrame, sink: str, checkpoint: str, seconds: int = 60, timeframe: str = "1m", trigger=None, **waiting) -> StreamingQuery:
     """Append each bar once its window closes; one sink and checkpoint per timeframe."""
-    ticks = tick_rows(_clean_stream(records, patience, lateness_seconds), keep=("_t",))
-    bars = msg.ticks_to_bars(ticks, duration, timeframe)
-    return _start(bars, sink, checkpoint, trigger=trigger, name=f"bars_{timeframe}")
+    return _start_windows(
+        records, "market.ticks", lambda parsed: tick_rows(parsed, keep=tuple(DEDUP_KEY)),
+        lambda ticks: msg.ticks_to_bars_multi(ticks, {timeframe: seconds}), seconds, sink, checkpoint, f"bars_{timeframe}", trigger, **waiting)
 
 
-def signal_summary(records: DataFrame, sink: str, checkpoint: str, trigger=None) -> StreamingQuery:
-    s = signal_rows(_clean_stream(records, PATIENCE, market.LATENESS_SECONDS), keep=("_t",))
-    return _start(msg.signal_summary(s.where(F.col("valid"))), sink, checkpoint, trigger=trigger, name="signal_summary")
+def signal_summary(records: DataFrame, sink: str, checkpoint: str, trigger=None, **waiting) -> StreamingQuery:
+    """Append each hour's signal counts per strategy once the hour closes."""
+    return _start_windows(records, "trading.signals", lambda parsed: signal_rows(parsed).where(F.col("valid")), msg.signal_summary, 3600,
+                          sink, checkpoint, "signal_summary", trigger, **waiting)
 
 
-def risk_summary(records: DataFrame, sink: str, checkpoint: str, trigger=None) -> StreamingQuery:
-    r = risk_rows(_clean_stream(records, PATIENCE, market.LATENESS_SECONDS), keep=("_t",))
-    return _start(msg.risk_summary(r.where(F.col("valid"))), sink, checkpoint, trigger=trigger, name="risk_summary")
+def risk_summary(records: DataFrame, sink: str, checkpoint: str, trigger=None, **waiting) -> StreamingQuery:
+    """Append each quarter of an hour's risk events per severity once it closes."""
+    return _start_windows(records, "risk.events", lambda parsed: risk_rows(parsed).where(F.col("valid")).drop("metrics"), msg.risk_summary, 900,
+                          sink, checkpoint, "risk_summary", trigger, **waiting)
 
 
 # --- upserted tables --------------------------------------------------------------
@@ -166,11 +181,11 @@ def daily_summary(records: DataFrame, table_path: str, checkpoint: str, staging_
 def latest_prices(records: DataFrame, table_path: str, checkpoint: str, staging_root: str, trigger=None) -> StreamingQuery:
     """Keyed last price and running volume per symbol, upserted each micro-batch.
 
-    Redeliveries are dropped however late they come, so the state keeps a key for each record; the
-    per-symbol aggregate state lives in the state store and is restored from
-    the checkpoint on restart, so totals stay exact.
+    Per-symbol totals live in the state store and are restored from the checkpoint on restart, so they stay exact.
+    Deliveries are remembered as short digests until ``PATIENCE`` after their broker time.
     """
-    parsed = parse_envelope(records).dropDuplicates(DEDUP_KEY)
+    arrived = parse_envelope(records).where(F.col("env_ok")).withColumn("_t", msg.as_instant(F.col("broker_time")))
+    parsed = _first_deliveries(arrived.withWatermark("_t", PATIENCE))
     state = msg.latest_prices(parsed).withColumn("_part", F.lit(0))
     return (
         state.writeStream.outputMode("update")

@@ -1,5 +1,6 @@
 """Stream jobs equal their batch form, across several files and a restart."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -7,9 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from equilake.operators import messages as msg
-from equilake.plans import bus
-from equilake.sources.messages import not_late, parse_envelope
+from equilake.plans import bus, layers
 from equilake.streaming import jobs
 
 
@@ -57,23 +56,73 @@ def test_tick_landing_restart_equals_batch(spark, landed):
     assert _rows(spark.read.parquet(sink), cols) == _rows(bus.stream_tick_landing(spark, root), cols)
 
 
-def test_minute_bars_stream_equals_batch_for_closed_windows(spark, landed):
+def _passed(spark, root, topic):
+    """Two minutes before the time that every partition of ``topic`` has reached."""
+    records = spark.read.parquet(os.path.join(root, "market_messages.parquet")).where(F.col("topic") == topic)
+    return records.groupBy("kafka_partition").agg(F.max("broker_time").alias("t")).select(F.min("t") - F.expr("interval 120 seconds")).first()[0]
+
+
+def _closed(df, passed):
+    return sorted(map(repr, df.where(F.col("window_end") <= F.lit(passed)).collect()))
+
+
+def test_minute_bars_close_two_minutes_after_their_window(spark, landed):
     root, tmp, staging = landed
     inbox, sink, ckpt = (os.path.join(tmp, x) for x in ("inbox_bars", "bars", "ckpt_bars"))
     _feed(staging, inbox, [0, 1])
     _run(jobs.minute_bars(jobs.read_bus(spark, inbox, 1), sink, ckpt, trigger={"availableNow": True}))
+    assert not spark.read.parquet(sink).isEmpty()
     _feed(staging, inbox, [2, 3])
     _run(jobs.minute_bars(jobs.read_bus(spark, inbox, 1), sink, ckpt, trigger={"availableNow": True}))
-    streamed = spark.read.parquet(sink)
     batch = bus.stream_minute_bars(spark, root).where(F.col("timeframe") == "1m")
-    # The stream emits a window once the watermark passes its end; compare those.
-    seen = parse_envelope(spark.read.parquet(os.path.join(root, "market_messages.parquet")))
-    cutoff = seen.where(F.col("env_ok") & not_late()).select(F.max("event_time")).first()[0]
-    cols = batch.columns
-    got = _rows(streamed, cols)
-    closed = [r for r in _rows(batch, cols) if r[3] <= cutoff]
-    assert set(got) <= set(_rows(batch, cols))
-    assert len(got) >= len([r for r in closed if (cutoff - r[3]).total_seconds() >= 6 * 3600])
+    streamed = spark.read.parquet(sink).select(*batch.columns)
+    assert sorted(map(repr, streamed.collect())) == _closed(batch, _passed(spark, root, "market.ticks")) != []
+
+
+def test_a_partition_read_late_loses_nothing(spark, landed):
+    """All records of some partitions are read after those of the others, many hours behind them."""
+    root, tmp, _ = landed
+    inbox, sink, ckpt = (os.path.join(tmp, x) for x in ("inbox_lag", "bars_lag", "ckpt_lag"))
+    records = spark.read.parquet(os.path.join(root, "market_messages.parquet")).where(F.col("topic") == "market.ticks")
+    partitions = records.select("kafka_partition").distinct().count()
+    behind = F.col("kafka_partition") % 4 == 1
+    for part in (records.where(~behind), records.where(behind)):
+        part.coalesce(1).write.mode("append").parquet(inbox)
+        _run(jobs.minute_bars(jobs.read_bus(spark, inbox), sink, ckpt, 300, "5m", {"availableNow": True}, partitions=partitions))
+    batch = bus.stream_minute_bars(spark, root).where(F.col("timeframe") == "5m")
+    streamed = spark.read.parquet(sink).select(*batch.columns)
+    assert sorted(map(repr, streamed.collect())) == _closed(batch, _passed(spark, root, "market.ticks")) != []
+
+
+def test_idle_partitions_can_be_left_behind(spark, tmp_path):
+    # Made-up ticks of two partitions, one of which falls silent.
+    def tick(partition, offset, time):
+        value = ('{"source": "SSI", "symbol": "AAA", "timestamp": "2024-12-02T%s.000000", "message_type": "tick", '
+                 '"data": {"close_price": 5.0, "volume": 1}, "sequence_id": 1}') % time
+        return ("market.ticks", partition, offset, "AAA", value, dt.datetime.fromisoformat(f"2024-12-02T{time}"))
+
+    inbox = str(tmp_path / "inbox")
+    rows = [tick(0, 0, "09:00:10"), tick(1, 0, "09:00:20"), tick(0, 1, "09:30:00")]
+    spark.createDataFrame(rows, jobs.BUS_SCHEMA).coalesce(1).write.parquet(inbox)
+    for name, idle, bars in (("waits", None, []), ("leaves", 600, [2])):
+        sink = str(tmp_path / name)
+        _run(jobs.minute_bars(jobs.read_bus(spark, inbox), sink, sink + "-seen", trigger={"availableNow": True}, idle_seconds=idle))
+        assert [r.tick_count for r in spark.read.parquet(sink).collect()] == bars
+
+
+def test_all_stream_outputs_run(spark, landed):
+    root, tmp, staging = landed
+    inbox, out = os.path.join(tmp, "inbox_all"), os.path.join(tmp, "all")
+    _feed(staging, inbox, [0, 1, 2, 3])
+    started = layers.start_stream_pipeline(spark, inbox, out, trigger={"availableNow": True})
+    assert len(started) == 8
+    for query in started:
+        _run(query)
+    expected = {"ticks": bus.stream_tick_landing, "signals": bus.stream_signals, "risk_events": bus.stream_risk_events, "daily": bus.stream_daily_summary}
+    for name, job in expected.items():
+        assert spark.read.parquet(os.path.join(out, name)).count() == job(spark, root).count()
+    for name in ("bars_1m", "bars_5m", "signal_summary", "risk_summary"):
+        assert not spark.read.parquet(os.path.join(out, name)).isEmpty()
 
 
 def test_daily_summary_upsert_equals_batch(spark, landed):
@@ -118,23 +167,19 @@ def test_signal_and_risk_landing_restart_equals_batch(spark, landed):
         )
 
 
-def test_window_summaries_emit_only_batch_rows(spark, landed):
+def test_window_summaries_equal_batch(spark, landed):
     root, tmp, staging = landed
-    for name, start, batch_job in (
-        ("sig_summary", jobs.signal_summary, bus.stream_signal_summary),
-        ("risk_summary", jobs.risk_summary, bus.stream_risk_summary),
+    for name, topic, start, batch_job in (
+        ("sig_summary", "trading.signals", jobs.signal_summary, bus.stream_signal_summary),
+        ("risk_summary", "risk.events", jobs.risk_summary, bus.stream_risk_summary),
     ):
         inbox, sink, ckpt = (os.path.join(tmp, f"{x}_{name}") for x in ("inbox", "sink", "ckpt"))
         _feed(staging, inbox, [0, 1, 2, 3])
         _run(start(jobs.read_bus(spark, inbox, 1), sink, ckpt, trigger={"availableNow": True}))
-        key = batch_job(spark, root).columns[:2]
-        want = {tuple(r[:2]): r for r in batch_job(spark, root).collect()}
-        got = spark.read.parquet(sink).collect()
-        assert got
-        for r in got:
-            w = want[tuple(r[:2])]
-            for a, b in zip(r, w):
-                assert a == pytest.approx(b) if isinstance(a, float) else a == b, (key, r, w)
+        batch = batch_job(spark, root)
+        means = [F.round(c, 9).alias(c) if t == "double" else F.col(c) for c, t in batch.dtypes]
+        streamed = spark.read.parquet(sink).select(*means)
+        assert sorted(map(repr, streamed.collect())) == _closed(batch.select(*means), _passed(spark, root, topic)) != []
 
 
 def test_active_signals_and_routing_streams(spark, landed):
