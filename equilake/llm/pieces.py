@@ -27,8 +27,8 @@ from equilake.llm.corpus import documents, texts
 SPACE = "▁"
 #: Segmentations of each text.
 BEST = 3
-#: Words whose segmentations a worker keeps.
-KEPT_WORDS = 400_000
+#: Words whose segmentations a worker keeps, up to 1000 bytes each.
+KEPT_WORDS = 100_000
 #: Score of a byte that stands for part of a character without a piece.
 BYTE_SCORE = -20.0
 
@@ -44,19 +44,24 @@ class Segmenter:
         if all(s == int(s) for s in scores.values()):  # merge ranks of a BPE model: frequencies fall as one over the rank
             scores = {i: -math.log(2 - s) for i, s in scores.items()}
         self.pieces = {model.id_to_piece(i): (i, s) for i, s in scores.items()}
-        self.longest = max(map(len, self.pieces))
+        # Beginnings of pieces that are no pieces themselves; where neither is found, no longer piece starts.
+        self.begun = {p[:n]: None for p in self.pieces for n in range(1, len(p))} | self.pieces
         self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.texts = {i: p.replace(SPACE, " ").encode() for p, (i, _) in self.pieces.items()} | {i: bytes([b]) for b, i in enumerate(self.bytes)}
 
     def word(self, word: str) -> list[tuple[float, bytes]]:
         """Score and ids (unsigned 32 bits) of the best segmentations of a word, best first."""
         text = word.replace(SPACE, "\0" + SPACE).replace(" ", SPACE)  # a mark after a null is the text's own
-        n, get = len(text), self.pieces.get
+        n, begun, marked = len(text), self.begun, "\0" in text
         forward, arcs = [0.0] + [-math.inf] * n, [[] for _ in range(n + 1)]
         for i in range(n):
             here = forward[i]
-            for j in range(i + 1, min(n, i + self.longest) + 1):
-                if (found := get(text[i:j])) is not None and "\0" not in text[max(i - 1, 0) : j]:
+            for j in range(i + 1, n + 1):
+                part = text[i:j]
+                if part not in begun:
+                    break
+                found = begun[part]
+                if found and not (marked and "\0" in text[max(i - 1, 0) : j]):
                     arcs[j].append((i, (found[0],), found[1]))
                     if here + found[1] > forward[j]:
                         forward[j] = here + found[1]
@@ -111,22 +116,31 @@ def segmenter(path: str) -> Segmenter:
     return Segmenter(path)
 
 
+ROWS = "doc_id bigint, rank int, score double, ids binary"
+DIGESTS = "doc_id bigint, rank int, score double, n_pieces bigint, ids_crc32 bigint, text_crc32 bigint"
+
+
+def segments(batches: Iterator[pa.RecordBatch], model: str) -> Iterator[list[tuple]]:
+    """Rows of ``doc_id``, ``rank``, ``score`` and ``ids``, for a few texts at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 50):
+            part = batch.slice(at, 50)
+            yield [(i, k + 1, score, ids) for i, x in zip(part["doc_id"].to_pylist(), part["body"].to_pylist())
+                   for k, (score, ids) in enumerate(segmenter(model).text(x.decode()))]
+
+
+def record_batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    kinds = {"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "binary": pa.binary()}
+    names, types = zip(*(c.split() for c in schema.split(", ")))
+    return pa.RecordBatch.from_arrays([pa.array(x, kinds[t]) for x, t in zip(zip(*rows), types)], names)
+
+
 def segmented(docs: DataFrame, model: str) -> DataFrame:
     """``doc_id``, ``rank`` from 1, ``score`` and ``ids`` of each text's best segmentations; fewer if there are no more.
 
     Null and empty texts have one, without ids. Decoding gives the text back exactly.
     """
-
-    def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                part = batch.slice(at, 200)
-                rows = [(i, k + 1, score, ids) for i, x in zip(part["doc_id"].to_pylist(), part["body"].to_pylist())
-                        for k, (score, ids) in enumerate(segmenter(model).text(x.decode()))]
-                kinds = (pa.int64(), pa.int32(), pa.float64(), pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), kinds)], ["doc_id", "rank", "score", "ids"])
-
-    return texts(docs).mapInArrow(segment, "doc_id bigint, rank int, score double, ids binary")
+    return texts(docs).mapInArrow(lambda batches: (record_batch(rows, ROWS) for rows in segments(batches, model)), ROWS)
 
 
 def segmentations(spark: SparkSession, root: str) -> DataFrame:
@@ -134,11 +148,8 @@ def segmentations(spark: SparkSession, root: str) -> DataFrame:
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch["ids"].to_pylist()
-            columns = ([len(x) // 4 for x in ids], [zlib.crc32(x) for x in ids], [zlib.crc32(segmenter(model).decode(x).encode()) for x in ids])
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], *(pa.array(x, pa.int64()) for x in columns)],
-                                             ["doc_id", "rank", "score", "n_pieces", "ids_crc32", "text_crc32"])
-
-    return segmented(documents(spark, root), model).mapInArrow(
-        digest, "doc_id bigint, rank int, score double, n_pieces bigint, ids_crc32 bigint, text_crc32 bigint")
+        for rows in segments(batches, model):
+            yield record_batch([(i, rank, score, len(ids) // 4, zlib.crc32(ids), zlib.crc32(segmenter(model).decode(ids).encode()))
+                                for i, rank, score, ids in rows], DIGESTS)
+
+    return texts(documents(spark, root)).mapInArrow(digest, DIGESTS)
