@@ -15,17 +15,21 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equilake.context import read_table
-from equilake.llm.corpus import documents
+from equilake.llm.corpus import documents, staged
 
 #: Insults that vote whether or not the examples have them.
 LEXICON = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
 #: Labelled documents used, and patterns kept from them.
 SAMPLE = 16_000
 PATTERNS = 1_000
+#: Voters in the generative model, whose cost grows with their square: the lexicon and the patterns that are surest to be
+#: toxic. The classifier learns from all patterns.
+VOTERS = 300
 #: Lengths of the word beginnings that are patterns; a whole word ends in a full stop.
 BEGINNINGS = (3, 4, 5, 6)
 WORD = re.compile(r"[^\W\d_]+")
@@ -97,12 +101,15 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     )
 
-    @F.pandas_udf("array<string>")
-    def patterns_of(text: pd.Series) -> pd.Series:
-        return text.map(lambda x: list(patterns(x)))
+    def patterns_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 100):  # a text has many times its size in patterns
+                part = batch.slice(at, 100)
+                found = pa.array([list(patterns(x.as_py())) for x in part["text"]], pa.list_(pa.string()))
+                yield pa.RecordBatch.from_arrays([part["toxic"], found], ["toxic", "patterns"])
 
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    rows = rows.select("doc_id", "toxic", patterns_of("text").alias("patterns")).checkpoint()
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.col("toxic").cast("bigint").alias("toxic"), "text")
+    rows = staged(rows.mapInArrow(patterns_of, "toxic bigint, patterns array<string>"), "patterns")
     often = (
         rows.select("toxic", F.explode("patterns").alias("pattern")).groupBy("pattern")
         .agg(F.count("*").alias("n"), F.sum("toxic").alias("t")).where("n >= 4 and 2 * t > n")
@@ -117,7 +124,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     for i, r in enumerate(found):
         x[i, [place[p] for p in r["p"]]] = 1
     sure = {r["pattern"] for r in often if r["t"] > 0.95 * r["n"]}
-    voters = [i for i, p in enumerate(names) if i < len(LEXICON) or p in sure][:300]
+    voters = [i for i, p in enumerate(names) if i < len(LEXICON) or p in sure][:VOTERS]
     bias, weights = linear(x, posteriors(x[:, voters].astype(float)))
     return Model(bias, {p: float(w) for p, w in zip(names, weights) if w})
 
