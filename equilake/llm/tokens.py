@@ -17,7 +17,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
@@ -138,7 +138,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end: int = 0) -> No
                     ["doc_id", "start", "n_tokens", "tokens"])
 
     (
-        texts(docs).orderBy("doc_id", "body")
+        texts(docs).orderBy("doc_id", F.xxhash64("body"), F.octet_length("body"))  # Spark sends samples of these keys to the driver
         .mapInArrow(encode, "doc_id bigint, start bigint, n_tokens bigint, tokens array<int>")
         .write.option("orc.bloom.filter.columns", "doc_id").option("orc.bloom.filter.fpp", "0.01")
         .option("orc.create.index", "true").option("orc.row.index.stride", "10000")
@@ -147,13 +147,18 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end: int = 0) -> No
     )
 
 
+def file_number(name: Column) -> Column:
+    """The number that Spark gives a file by its task; names sort like it only up to five digits."""
+    return F.regexp_extract(name, r"^part-(\d+)", 1).cast("bigint")
+
+
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """Documents of a token table, with ``start`` counted from the table's first id.
 
     Only the files' totals, one row a file, are summed in order and sent to all tasks.
     """
     rows = spark.read.schema("doc_id bigint, start bigint, n_tokens bigint, tokens array<int>").orc(path)
-    rows = rows.withColumn("file", F.col("_metadata.file_name"))
+    rows = rows.withColumn("file", file_number(F.col("_metadata.file_name")))
     totals = rows.groupBy("file").agg(F.max(F.col("start") + F.col("n_tokens")).alias("total"))
     before = totals.select("file", (F.sum("total").over(W.orderBy("file")) - F.col("total")).alias("before"))
     return rows.join(F.broadcast(before), "file").select(
