@@ -166,9 +166,16 @@ def groups(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The document with the least id of each group, with all columns; groups without any id stay."""
-    first = groups(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_first")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi")
+    """One document of each group, with all columns: that with the least id, nulls last.
+
+    Rows that share an id, repeated rows among them, are told apart by a number given to each row, so one alone stays.
+    """
+    numbered = staged(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")), "numbered")
+    keys = groups(numbered.select(F.col("number").alias("doc_id"), F.col("row.text").alias("text")))
+    ids = numbered.select("number", F.col("row.doc_id").alias("id"))
+    kept = keys.join(ids, keys["doc_id"] == ids["number"]).groupBy("component_id").agg(
+        F.min_by("number", F.struct(F.col("id").isNull(), "id", "number")).alias("number"))
+    return numbered.join(kept, "number", "left_semi").select("row.*")
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
