@@ -167,12 +167,19 @@ def average_true_range(bars: DataFrame, period: int = 14) -> DataFrame:
 
 
 def volume_indicators(bars: DataFrame, period: int = 20) -> DataFrame:
+    """Mean volume, volume ratio and on-balance volume.
+
+    The running sum starts at zero or, where a series goes on from an earlier run, at the first bar's
+    ``known_on_balance_volume``.
+    """
     pc = prev("close")
     signed = (
         F.when(F.col("close") > pc, F.col("volume"))
         .when(F.col("close") < pc, -F.col("volume"))
         .otherwise(F.lit(0))
     )
+    if "known_on_balance_volume" in bars.columns:
+        signed = F.when(pc.isNull(), F.coalesce("known_on_balance_volume", F.lit(0.0))).otherwise(signed)
     out = bars.withColumns(
         {
             "volume_sma_20": F.avg("volume").over(trailing(period)),

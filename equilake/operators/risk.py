@@ -52,12 +52,16 @@ def with_index_return(ret: DataFrame, members: DataFrame) -> DataFrame:
     """Add the equal-weight index return of each trade_date: mean member returns_1d.
 
     Computed as a window over the day's bars (one row per listed symbol), so
-    the bar pipeline is evaluated once instead of once more for the index.
+    the bar pipeline is evaluated once instead of once more for the index. Bars
+    that an earlier run has seen keep their ``known_index_return``.
     """
     flags = members.select("symbol").distinct().withColumn("_member", F.lit(True))
     day = Window.partitionBy("trade_date")
     member_ret = F.when(F.col("_member") & F.col("returns_1d").isNotNull(), F.col("returns_1d"))
-    return ret.join(flags, "symbol", "left").withColumn("index_return", F.avg(member_ret).over(day)).drop("_member")
+    index = F.avg(member_ret).over(day)
+    if "known_index_return" in ret.columns:
+        index = F.when(F.col("known"), F.col("known_index_return")).otherwise(index)
+    return ret.join(flags, "symbol", "left").withColumn("index_return", index).drop("_member")
 
 
 def with_index_correlation_beta(bars: DataFrame, members: DataFrame) -> DataFrame:

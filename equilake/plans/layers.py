@@ -10,14 +10,14 @@ import datetime as dt
 import os
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from equilake.context import new_location, read_table, table_glob
 from equilake.functions.columns import date_parts, trading_session
 from equilake.operators import enrich, indicators as ind, quality, risk, scores
-from equilake.operators.cleanse import cleanse_prices
+from equilake.operators.cleanse import BAR_COLUMNS, cleanse_prices
 from equilake.plans import bars as stored_bars
 from equilake.plans.bars import bars as trusted_bars
 from equilake.plans.bus import DELIVERY, first_deliveries
@@ -182,21 +182,48 @@ def follow_bronze(spark: SparkSession, root: str, table_path: str, checkpoint: s
 
 def gold_analytics(spark: SparkSession, root: str) -> DataFrame:
     """The 61-column gold table: indicators, returns, risk, market structure and scores per bar."""
-    return gold_columns(trusted_bars(spark, root), read_table(spark, root, "listings"))
+    return gold_columns(gold_series(trusted_bars(spark, root), read_table(spark, root, "listings")))
 
 
-def gold_of_day(spark: SparkSession, root: str, day: dt.date, lookback: int = 730) -> DataFrame:
-    """The gold rows of one day, from the bronze partitions of that day and ``lookback`` days before it.
+#: Earlier bars of a symbol that its next bar's measures look back on.
+CARRIED_BARS = 252
 
-    Two years hold the 252 earlier bars that the longest measure needs. The
-    running ``on_balance_volume`` starts with the first day that is read.
-    """
-    bars = trusted_bars(spark, root, day - dt.timedelta(days=lookback), day)
-    return gold_columns(bars, read_table(spark, root, "listings")).where(F.col("date") == F.lit(day))
+
+def carried_bars(series: DataFrame) -> DataFrame:
+    """The last bars of each symbol with the values that a later run can't compute from them alone."""
+    age = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("timestamp")))
+    kept = series.select(*BAR_COLUMNS, F.col("index_return").alias("known_index_return"), F.col("on_balance_volume").alias("known_on_balance_volume"))
+    return kept.withColumn("_age", age).where(F.col("_age") <= CARRIED_BARS).drop("_age")
+
+
+def carry_gold(spark: SparkSession, root: str, day: dt.date, state: str) -> None:
+    """Start the table ``state`` for :func:`gold_of_day` from all bars up to ``day``; needed once, or after old bars were restated."""
+    series = gold_series(trusted_bars(spark, root, end=day), read_table(spark, root, "listings"))
+    lake.replace_partitions(carried_bars(series).withColumn("as_of", F.lit(day)), state, ["as_of"])
 
 
-def gold_columns(bars: DataFrame, listings: DataFrame) -> DataFrame:
-    """Trusted bars as gold rows.
+def gold_of_day(spark: SparkSession, root: str, day: dt.date, state: str) -> DataFrame:
+    """The gold rows of one day, equal to those of a full run; days are run in order.
+
+    Reads the bronze partition of that day, and from ``state`` the last year of bars that the day before left. Stores the
+    same for the next day, under this day's date, so that a day can be run again.
+    """
+    stored = spark.read.parquet(state).where(F.col("as_of") < F.lit(day))
+    last = stored.agg(F.max("as_of")).first()[0]
+    before = stored.where(F.col("as_of") == F.lit(last)).drop("as_of").withColumn("known", F.lit(True))
+    today = trusted_bars(spark, root, day, day).withColumn("known", F.lit(False))
+    series = gold_series(before.unionByName(today, allowMissingColumns=True), read_table(spark, root, "listings"))
+    path = new_location(spark, "gold")
+    series.where(~F.col("known")).write.parquet(path)
+    found = spark.read.schema(series.schema).parquet(path)
+    seen = before.withColumnsRenamed({"known_index_return": "index_return", "known_on_balance_volume": "on_balance_volume"})
+    carried = carried_bars(seen.unionByName(found.select(*seen.columns)))
+    lake.replace_partitions(carried.withColumn("as_of", F.lit(day)), state, ["as_of"])
+    return gold_columns(found)
+
+
+def gold_series(bars: DataFrame, listings: DataFrame) -> DataFrame:
+    """Trusted bars with all measures of the gold table.
 
     Every measure is a column added to one chain, so the bars are computed
     once. First come the windows by symbol, then those by day (member weights,
@@ -210,7 +237,11 @@ def gold_columns(bars: DataFrame, listings: DataFrame) -> DataFrame:
         series = step(series)
     out = enrich.with_market_structure(series, listings)
     out = risk.with_sector_relative_strength(out, listings)
-    out = risk.with_index_correlation_beta(out, listings.where(F.col("is_index_member")))
+    return risk.with_index_correlation_beta(out, listings.where(F.col("is_index_member")))
+
+
+def gold_columns(out: DataFrame) -> DataFrame:
+    """Measured bars in the layout of the gold table."""
     vwap = F.when(F.col("volume") > 0, F.col("value") / F.col("volume")).otherwise(F.col("close"))
     return out.select(
         "symbol", F.col("trade_date").alias("date"), "timestamp", "open", "high", "low", "close", "volume", "value",

@@ -77,13 +77,17 @@ def test_gold_columns_equal_single_measures(spark):
         pd.testing.assert_frame_equal(gold[shared], alone[shared], check_dtype=False, rtol=1e-9, atol=1e-12)
 
 
-def test_gold_of_a_day_equals_that_day_of_all(spark):
-    root = data_dir("sf0.001")
-    everything = layers.gold_analytics(spark, root).drop("on_balance_volume").toPandas()
-    day = everything["date"].max()
-    whole = everything[everything["date"] == day].sort_values("symbol").reset_index(drop=True)
-    one = layers.gold_of_day(spark, root, day).drop("on_balance_volume").toPandas().sort_values("symbol").reset_index(drop=True)
-    pd.testing.assert_frame_equal(one, whole, rtol=1e-6, atol=1e-9)
+def test_gold_of_one_day_after_another_equals_the_full_run(spark, tmp_path):
+    root, state = data_dir("sf0.001"), str(tmp_path / "state")
+    everything = layers.gold_analytics(spark, root).toPandas()
+    days = sorted(everything["date"].unique())[-4:]
+    layers.carry_gold(spark, root, days[0], state)
+    for day in (days[1], days[2], days[2], days[3]):  # a day may be run again
+        whole = everything[everything["date"] == day].sort_values("symbol").reset_index(drop=True)
+        one = layers.gold_of_day(spark, root, day, state).toPandas().sort_values("symbol").reset_index(drop=True)
+        assert len(one) and one["beta_252d"].notna().any()
+        pd.testing.assert_frame_equal(one, whole, rtol=1e-9, atol=1e-9)
+
 
 
 def test_minute_bars_are_sent_with_their_timeframe(spark, tmp_path):
