@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equilake.operators import indicators as ind
@@ -69,33 +69,32 @@ def with_index_correlation_beta(bars: DataFrame, members: DataFrame) -> DataFram
     base = bars if "returns_1d" in bars.columns else ind.returns(bars, periods=(1,))
     joined = with_index_return(base, members)
     both = F.col("returns_1d").isNotNull() & F.col("index_return").isNotNull()
-    joined = joined.withColumns({"_x": F.when(both, F.col("returns_1d")), "_y": F.when(both, F.col("index_return"))})
+    return with_rolling_pairs(joined, F.when(both, F.col("returns_1d")), F.when(both, F.col("index_return")))
 
-    def stats(n):
-        w = ind.trailing(n)
-        return F.count("_x").over(w), F.covar_samp("_x", "_y").over(w), F.var_samp("_x").over(w), F.var_samp("_y").over(w)
 
-    n30, cov30, vx30, vy30 = stats(30)
-    n60, cov60, _, vy60 = stats(60)
-    n252, cov252, _, vy252 = stats(252)
-    out = joined.withColumns(
-        {
-            "_n30": n30, "_c30": cov30, "_vx30": vx30, "_vy30": vy30,
-            "_n60": n60, "_c60": cov60, "_vy60": vy60,
-            "_n252": n252, "_c252": cov252, "_vy252": vy252,
-        }
-    )
-    out = out.withColumns(
-        {
-            "index_correlation_30d": F.when(
-                (F.col("_n30") >= 2) & (F.col("_vx30") > 0) & (F.col("_vy30") > 0),
-                F.col("_c30") / F.sqrt(F.col("_vx30") * F.col("_vy30")),
-            ),
-            "beta_60d": F.when((F.col("_n60") >= 2) & (F.col("_vy60") > 0), F.col("_c60") / F.col("_vy60")),
-            "beta_252d": F.when((F.col("_n252") >= 2) & (F.col("_vy252") > 0), F.col("_c252") / F.col("_vy252")),
-        }
-    )
-    return out.drop("_x", "_y", "_n30", "_c30", "_vx30", "_vy30", "_n60", "_c60", "_vy60", "_n252", "_c252", "_vy252")
+def with_rolling_pairs(bars: DataFrame, x: Column, y: Column) -> DataFrame:
+    """Add the correlation over 30 bars and the betas over 60 and 252 bars of ``x`` against ``y``.
+
+    A frame's sums are the running sums at its end less those before its start, so a row costs the same for any length.
+    Daily returns lie around zero, so little precision is lost, and frames without any movement stay exactly zero.
+    """
+    running = ind.series_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    terms = {"n": (x.isNotNull()).cast("double"), "x": x, "y": y, "xx": x * x, "xy": x * y, "yy": y * y}
+    out = bars.withColumns({f"_{k}": F.coalesce(v, F.lit(0.0)) for k, v in terms.items()})
+    out = out.withColumn("_sums", F.struct(*[F.sum(f"_{k}").over(running).alias(k) for k in terms]))
+    frames = (30, 60, 252)
+    out = out.withColumns({f"_before{f}": F.lag("_sums", f).over(ind.series_window()) for f in frames})
+
+    def moments(frame):
+        s = {k: F.col(f"_sums.{k}") - F.coalesce(F.col(f"_before{frame}.{k}"), F.lit(0.0)) for k in terms}
+        return s["n"] >= 2, *(s[a + b] - s[a] * s[b] / s["n"] for a, b in ("xx", "xy", "yy"))
+
+    enough, xx, xy, yy = moments(30)
+    measures = {"index_correlation_30d": F.when(enough & (xx > 0) & (yy > 0), xy / F.sqrt(xx * yy))}
+    for frame in frames[1:]:
+        enough, _, xy, yy = moments(frame)
+        measures[f"beta_{frame}d"] = F.when(enough & (yy > 0), xy / yy)
+    return out.withColumns(measures).drop("_sums", *(f"_{k}" for k in terms), *(f"_before{f}" for f in frames))
 
 
 def index_correlation_beta(bars: DataFrame, members: DataFrame) -> DataFrame:
