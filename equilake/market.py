@@ -64,3 +64,10 @@ LATENESS_SECONDS = 120
 # Retention of the bronze layer, in days.
 BRONZE_HOT_DAYS = 7
 BRONZE_KEEP_DAYS = 30
+# Retention of the other layers: partition columns, days before cold storage (None: never), days kept.
+LAYER_RETENTION = {
+    "silver": (("year", "month"), 90, 365),
+    "gold": (("year", "month"), None, 1095),
+    "signals": (("year", "month", "day"), 30, 90),
+    "risk_events": (("year", "month"), None, 730),
+}

@@ -161,6 +161,17 @@ def label_version(labels: DataFrame, history: DataFrame, label: str) -> DataFram
     return labels.where((F.col("label") == F.lit(label)) & (F.col("version") <= latest))
 
 
+def label_problem(labels: DataFrame, history: DataFrame, label: str) -> str | None:
+    """Why ``label`` names no stored version, or None if it does."""
+    named = labels.where(F.col("label") == F.lit(label)).agg(F.max("version")).first()[0]
+    if named is None:
+        return f"no snapshot has the label {label!r}"
+    latest = history.agg(F.max("_version")).first()[0]
+    if latest is None or named > latest:
+        return f"label {label!r} names version {named}, but the latest is {latest}"
+    return None
+
+
 def snapshot_by_label(history: DataFrame, labels: DataFrame, label: str, key=KEY, values=VALUES) -> DataFrame:
     """The table at the version a label names; no rows when the label does not resolve."""
     chosen = label_version(labels, history, label).select("version")

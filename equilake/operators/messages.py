@@ -451,7 +451,8 @@ def envelope_json(df: DataFrame, payload: list[str]) -> Column:
             F.col("message_type"),
             F.struct(*payload).alias("data"),
             F.col("sequence_id"),
-        )
+        ),
+        {"ignoreNullFields": "false"},
     )
 
 
@@ -471,6 +472,26 @@ def with_key_sequence(df: DataFrame, key: str, order: str) -> DataFrame:
     )
 
 
+def vendor_feed(quotes: DataFrame, levels: DataFrame) -> DataFrame:
+    """Vendor quotes as tick messages and index levels as index messages, stamped with their arrival, numbered by key.
+
+    Rows without a symbol give no message.
+    """
+    ticks = quotes.select(F.lit("market.ticks").alias("topic"), F.lit("tick").alias("message_type"), "symbol", "source",
+                          F.col("timestamp").alias("event_time"), "payload_id", F.struct(*PRICE_PAYLOAD).alias("data"))
+    index = levels.select(F.lit("market.indices").alias("topic"), F.lit("index").alias("message_type"), F.col("index_code").alias("symbol"),
+                          F.lit("composite").alias("source"), F.col("received_at").alias("event_time"), "payload_id",
+                          F.struct(F.col("level").alias("close_price"), "change", "volume", "value").alias("data"))
+
+    def encoded(rows):
+        numbered = F.row_number().over(Window.partitionBy("symbol").orderBy("event_time", "payload_id")).cast("bigint")
+        rows = rows.where(F.col("symbol").isNotNull()).withColumns({"message_key": F.col("symbol"), "sequence_id": numbered})
+        return rows.select("topic", "message_key", "message_type", "symbol", "source", "event_time", "sequence_id",
+                           envelope_json(rows, ["data.*"]).alias("message_value"))
+
+    return encoded(ticks).unionByName(encoded(index))
+
+
 PRICE_PAYLOAD = ["open_price", "high_price", "low_price", "close_price", "volume", "value"]
 BAR_PAYLOAD = [*PRICE_PAYLOAD, "timeframe"]
 
@@ -570,6 +591,9 @@ ticks AS (
     AND {_num('$.data.volume')} >= 0
 )"""
 
+#: The same tables for reference SQL of other modules; ``env`` has the records whose envelope is sound, ``j`` their JSON.
+DECODED_SQL = _DECODED
+
 STREAM_TICK_LANDING_SQL = f"""
 WITH {_DECODED}
 SELECT kafka_partition, kafka_offset, symbol, event_time, source, open_price, high_price, low_price, close_price,

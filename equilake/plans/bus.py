@@ -7,11 +7,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equilake.context import read_table
+from equilake.context import new_location, read_table
 from equilake.operators import messages as msg
+from equilake.operators import schemas
 from equilake.plans.bars import bars
-from equilake.sources.lake import write_messages
-from equilake.sources.messages import drop_redeliveries, not_late, parse_envelope, risk_rows, signal_rows, tick_rows
+from equilake.sources.lake import has_files, write_messages
+from equilake.sources.messages import BUS_COLUMNS, drop_redeliveries, not_late, parse_envelope, risk_rows, signal_rows, tick_rows
 
 TICK_COLUMNS = [
     "kafka_partition", "kafka_offset", "symbol", "event_time", "source", "open_price", "high_price", "low_price",
@@ -139,6 +140,33 @@ def publish_minute_bars(spark, root):
     return msg.minute_bar_messages(b)
 
 
+def load_evolving_ticks(spark, root, table):
+    """Load tick payloads into ``table``/accepted, whose columns may grow; return the fields with what each loaded and refused.
+
+    ``table``/fields records every field with the schema version that brought it, and is taken up by the next load.
+    Refused records are kept with the fields that they break.
+    """
+    landed, fields_path = new_location(spark, "ticks"), f"{table}/fields"
+    processed = F.col("env_ok") & (F.col("topic") == "market.ticks") & (F.col("message_type") == "tick")
+    schemas.with_payload_types(parsed(spark, root).where(processed).select(*BUS_COLUMNS)).write.parquet(landed)
+    ticks = spark.read.parquet(landed)
+    known = spark.read.schema(schemas.FIELDS).parquet(fields_path) if has_files(spark, fields_path) else schemas.first_fields(spark)
+    listed = schemas.with_new_fields(ticks, known).orderBy("schema_version", "field").collect()  # one row a column
+    fields = spark.createDataFrame(listed, schemas.FIELDS)
+    judged = schemas.judge_records(ticks, listed)
+    schemas.payload_columns(judged.where(F.size("broken") == 0), listed).write.mode("append").parquet(f"{table}/accepted")
+    judged.where(F.size("broken") > 0).select("kafka_partition", "kafka_offset", "message_key", "message_value", "broker_time", "broken").write.mode(
+        "append").parquet(f"{table}/refused")
+    new = fields.join(known.select("field"), "field", "left_anti") if has_files(spark, fields_path) else fields
+    new.coalesce(1).write.mode("append").parquet(fields_path)
+    return schemas.field_report(judged, fields)
+
+
+def tick_schema_evolution(spark, root):
+    """Fields of the tick payloads, the schema version that brought each, and the records loaded and refused by it."""
+    return load_evolving_ticks(spark, root, new_location(spark, "tick-table"))
+
+
 def send_minute_bars(spark, root, path):
     """Write the minute bars as JSON envelopes, keyed by symbol and timeframe; return the count sent."""
     return write_messages(msg.encode_messages(publish_minute_bars(spark, root), "market.bars", msg.BAR_PAYLOAD), path)

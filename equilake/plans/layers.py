@@ -90,10 +90,14 @@ def accepted_responses(rows: DataFrame, min_score: float = 0.5) -> tuple[DataFra
 
 
 def ingest_responses(payloads: DataFrame, table_path: str, min_score: float = 0.5) -> DataFrame:
-    """Append the rows of accepted vendor responses to the bronze table; return the report of every response."""
+    """Append the rows of accepted vendor responses to the bronze table; return the report of every response.
+
+    A response without any point is rejected with a score of zero.
+    """
     accepted, reports = accepted_responses(response_points(payloads), min_score)
     lake.write_partitioned(accepted, table_path, lake.DAY_PARTITION)
-    return reports
+    sent = payloads.where(F.col("endpoint").isin("history", "quote")).select("payload_id")
+    return sent.join(reports, "payload_id", "left").fillna({"score": 0.0, "accepted": False})
 
 
 def bronze_ingest_gate(spark: SparkSession, root: str, min_score: float = 0.5) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import functions as F
 
@@ -78,7 +79,11 @@ def change_feed(spark, root, start: int = 5, end: int = 15):
 
 
 def snapshot_by_label(spark, root, label: str = "eom-2024-11"):
-    return hist.snapshot_by_label(_history(spark, root), read_table(spark, root, "snapshot_labels"), label)
+    """The close table at the version that ``label`` names; without one, no rows and the reason in the log."""
+    labels = read_table(spark, root, "snapshot_labels")
+    if problem := hist.label_problem(labels, _history(spark, root), label):
+        logging.getLogger(__name__).warning(problem)
+    return hist.snapshot_by_label(_history(spark, root), labels, label)
 
 
 def history_vacuum(spark, root, as_of: dt.datetime = dt.datetime(2024, 12, 31)):

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from equilake import market
 
@@ -40,13 +42,15 @@ def in_date_range(df: DataFrame, start: dt.date | None, end: dt.date | None, ts:
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet", mode: str = "append",
                       options: dict[str, str] | None = None) -> None:
     """Write ``df`` partitioned by ``partition_by``; large partitions are split over several tasks and files."""
+    if mode == "append":
+        df = with_table_schema(df, path)
     df.hint("rebalance", *map(F.col, partition_by)).write.mode(mode).options(**(options or {})).partitionBy(*partition_by).format(fmt).save(path)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Overwrite only the partitions present in ``df`` (dynamic partition overwrite)."""
     (
-        df.hint("rebalance", *map(F.col, partition_by))
+        with_table_schema(df, path).hint("rebalance", *map(F.col, partition_by))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
@@ -60,9 +64,9 @@ def _store(spark: SparkSession, path: str):
 
 
 def has_files(spark: SparkSession, path: str) -> bool:
-    """Whether a folder with anything in it is at ``path``, in whichever store the path names."""
+    """Whether a folder with files or folders that aren't hidden is at ``path``, in whichever store the path names."""
     folder, store = _store(spark, path)
-    return store.exists(folder) and len(store.listStatus(folder)) > 0
+    return store.exists(folder) and any(not f.getPath().getName().startswith(("_", ".")) for f in store.listStatus(folder))
 
 
 def remove_folder(spark: SparkSession, path: str) -> None:
@@ -85,10 +89,10 @@ def upsert_rows(rows: DataFrame, table_path: str, key: list[str], partition_by:
     fresh = spark.read.schema(rows.schema).parquet(new)
     if not fresh.isEmpty():
         if has_files(spark, table_path):
-            current = spark.read.parquet(table_path)
+            current = spark.read.option("mergeSchema", True).parquet(table_path)
             touched = fresh.select(*partition_by).distinct()
             kept = current.join(touched, partition_by, "left_semi").join(fresh.select(*key), key, "left_anti")
-            fresh = kept.unionByName(fresh.select(*current.columns))
+            fresh = kept.unionByName(fresh, allowMissingColumns=True)
         fresh.write.partitionBy(*partition_by).parquet(merged)
         replace_partitions(spark.read.parquet(merged), table_path, partition_by)
     remove_folder(spark, work)
@@ -126,24 +130,31 @@ def cluster_table(df: DataFrame, path: str, partition_by=MONTH_PARTITION, sort_b
     return df.sparkSession.read.parquet(path).select(*df.columns)
 
 
+def partition_tiers(df: DataFrame, as_of: dt.date, hot_days: int | None, keep_days: int, partition_by=DAY_PARTITION) -> DataFrame:
+    """hot / cold / expired per day or month partition, by the age of its last day at ``as_of``; without ``hot_days`` none goes cold."""
+    parts = df.groupBy(*partition_by).agg(F.count("*").alias("rows"))
+    last = F.make_date("year", "month", "day") if "day" in partition_by else F.last_day(F.make_date("year", "month", F.lit(1)))
+    age = F.datediff(F.lit(as_of), last)
+    tier = F.when(age > keep_days, "expired").when(F.lit(hot_days is not None) & (age > (hot_days or 0)), "cold").otherwise("hot")
+    return parts.select(*partition_by, age.cast("int").alias("age_days"), tier.alias("tier"), "rows")
+
+
 def retention_tiers(df: DataFrame, as_of: dt.date, hot_days: int = market.BRONZE_HOT_DAYS,
                     keep_days: int = market.BRONZE_KEEP_DAYS) -> DataFrame:
-    """hot / cold / expired per day partition by its age at ``as_of``."""
-    parts = df.groupBy(*DAY_PARTITION).agg(F.count("*").alias("rows"))
-    age = F.datediff(F.lit(as_of), F.make_date("year", "month", "day"))
-    tier = F.when(age <= hot_days, "hot").when(age <= keep_days, "cold").otherwise("expired")
-    return parts.select(*DAY_PARTITION, age.cast("int").alias("age_days"), tier.alias("tier"), "rows")
+    """hot / cold / expired per day partition of bronze by its age at ``as_of``."""
+    return partition_tiers(df, as_of, hot_days, keep_days)
 
 
-def apply_retention(df: DataFrame, hot_path: str, cold_path: str, as_of: dt.date, **limits) -> DataFrame:
+def apply_retention(df: DataFrame, hot_path: str, cold_path: str, as_of: dt.date, hot_days: int | None = market.BRONZE_HOT_DAYS,
+                    keep_days: int = market.BRONZE_KEEP_DAYS, partition_by=DAY_PARTITION) -> DataFrame:
     """Write hot partitions to ``hot_path`` and cold ones to ``cold_path``; expired ones are left out.
 
     The source is not modified; the caller swaps the new locations in.
     """
-    tiers = retention_tiers(df, as_of, **limits).select(*DAY_PARTITION, "tier")
-    tagged = df.join(tiers, DAY_PARTITION)
-    write_partitioned(tagged.where(F.col("tier") == "hot").drop("tier"), hot_path, DAY_PARTITION, mode="errorifexists")
-    write_partitioned(tagged.where(F.col("tier") == "cold").drop("tier"), cold_path, DAY_PARTITION, mode="errorifexists")
+    tiers = partition_tiers(df, as_of, hot_days, keep_days, partition_by).select(*partition_by, "tier")
+    tagged = df.join(tiers, list(partition_by))
+    write_partitioned(tagged.where(F.col("tier") == "hot").drop("tier"), hot_path, partition_by, mode="errorifexists")
+    write_partitioned(tagged.where(F.col("tier") == "cold").drop("tier"), cold_path, partition_by, mode="errorifexists")
     return tiers
 
 
@@ -214,7 +225,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str], fmt: str = "p
     from pyspark.sql import Observation
 
     seen = Observation("rows_written")
-    observed = df.observe(seen, F.count(F.lit(1)).alias("rows"))
+    observed = with_table_schema(df, path).observe(seen, F.count(F.lit(1)).alias("rows"))
     observed.write.mode("append").partitionBy(*partition_by).format(fmt).save(path)
     return int(seen.get.get("rows", 0))
 
@@ -226,8 +237,6 @@ def conform(df: DataFrame, schema, required: list[str], allow_drop: bool = False
     when ``allow_drop`` (the gold layer), and a column whose type differs
     from the schema raises instead of being silently cast.
     """
-    from pyspark.sql.types import StructType
-
     schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
     missing = [c for c in required if c not in df.columns]
     if missing:
@@ -241,6 +250,32 @@ def conform(df: DataFrame, schema, required: list[str], allow_drop: bool = False
             raise ValueError(f"column {f.name} is {types[f.name]}, the table has {f.dataType.simpleString()}")
     return df.select(*[F.col(f.name) if f.name in types else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
 
+
+def schema_versions(spark: SparkSession, path: str) -> list[StructType]:
+    """The schemas that the table at ``path`` has had, oldest first; they are recorded in a hidden folder of the table."""
+    folder = os.path.join(path, "_schemas")
+    if not has_files(spark, folder):
+        return []
+    rows = spark.read.schema("version int, fields string").json(folder).orderBy("version").collect()
+    return [StructType.fromJson(json.loads(r.fields)) for r in rows]
+
+
+def with_table_schema(df: DataFrame, path: str) -> DataFrame:
+    """``df`` in the columns of the table at ``path``, to which it may add new ones at the end; a changed type raises.
+
+    A schema that differs from the last one is recorded as a new version.
+    """
+    spark = df.sparkSession
+    versions = schema_versions(spark, path)
+    known = versions[-1] if versions else StructType([])
+    whole = StructType([*known.fields, *(StructField(f.name, f.dataType) for f in df.schema if f.name not in known.fieldNames())])
+    shaped = conform(df, whole, [])
+    if whole != known:
+        row = spark.createDataFrame([(len(versions) + 1, whole.json())], "version int, fields string")
+        row.coalesce(1).write.mode("append").json(os.path.join(path, "_schemas"))
+    return shaped
+
+
 SCAN_BRONZE_DAY_SQL = """
 SELECT * FROM bronze_prices WHERE year = 2024 AND month = 6 AND day = 14 AND is_valid
 """

@@ -238,7 +238,7 @@ def normalize_dividends(payloads: DataFrame) -> DataFrame:
     return out.where(F.col("ex_date").isNotNull())
 
 
-def market_overview(payloads: DataFrame) -> DataFrame:
+def market_overview(payloads: DataFrame, with_arrival: bool = False) -> DataFrame:
     """Index levels from both vendor formats; turnover stays in its own column."""
     df = _responses(payloads, None, "index").where(is_json_object(F.col("_body")))
     b = F.col("_body")
@@ -253,6 +253,7 @@ def market_overview(payloads: DataFrame) -> DataFrame:
         lenient_double(b, "$.changePercent").alias("change_pct"),
         F.when(vnd, lenient_long(b, "$.totalVolume")).otherwise(lenient_long(b, "$.volume")).alias("volume"),
         F.when(vnd, lenient_double(b, "$.totalValue")).alias("value"),
+        *(["received_at"] if with_arrival else []),
     )
 
 
