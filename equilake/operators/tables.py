@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from equilake.context import staged
+
 PRICE_KEY = ["symbol", "date"]
 
 
@@ -34,7 +36,8 @@ def upsert_daily_prices(table: DataFrame, updates: DataFrame) -> Change:
     Source rows with a null key are rejected. One source row per key wins
     (latest received_at, then higher update_id). Matching keys update prices,
     volume, value and data_source; the rest are inserted with new price ids
-    numbered after the table's current maximum, per symbol in date order.
+    numbered after the table's current maximum, per symbol in date order. The
+    merged table is staged once, so that the counts and ids read no more than that.
     """
     keyed = updates.where(F.col("symbol").isNotNull() & F.col("date").isNotNull())
     rejected = updates.where(F.col("symbol").isNull() | F.col("date").isNull())
@@ -49,58 +52,38 @@ def upsert_daily_prices(table: DataFrame, updates: DataFrame) -> Change:
         F.col("data_source"),
         F.col("received_at"),
     )
-    t = table.alias("t")
-    s = src.alias("s")
-    matched = t.join(s, PRICE_KEY, "inner")
-    updated = matched.select(
-        F.col("t.price_id"),
-        *PRICE_KEY,
-        *[F.col(f"s.{c}").alias(c) for c in ("open_price", "high_price", "low_price", "close_price")],
-        F.col("t.vwap"),
-        F.col("s.volume"),
-        F.col("s.value"),
-        F.col("t.trades_count"),
-        F.col("s.data_source"),
-        F.col("t.data_quality_score"),
-        F.col("t.created_at"),
-        F.col("s.received_at").alias("updated_at"),
-    )
-    untouched = table.join(src.select(*PRICE_KEY), PRICE_KEY, "left_anti")
-    new = src.join(table.select(*PRICE_KEY), PRICE_KEY, "left_anti")
+    merged = staged(merge_by_key(table, src), "merged")
+    new = merged.where("change = 'inserted'")
     # Contiguous ids without a global sort: per-symbol offsets from a small count table.
-    per_symbol = new.groupBy("symbol").agg(F.count("*").alias("_n"))
-    offsets = per_symbol.withColumn(
+    offsets = new.groupBy("symbol").agg(F.count("*").alias("_n")).withColumn(
         "_off", F.sum("_n").over(Window.orderBy("symbol").rowsBetween(Window.unboundedPreceding, -1))
     )
-    base = table.select(F.coalesce(F.max("price_id"), F.lit(0)).alias("_base")).scalar()
-    new = new.join(offsets.select("symbol", "_off"), "symbol").withColumn(
-        "price_id",
-        base + F.coalesce(F.col("_off"), F.lit(0)) + F.row_number().over(Window.partitionBy("symbol").orderBy("date")),
-    )
-    inserted = new.select(
-        F.col("price_id").cast("bigint"),
-        *PRICE_KEY,
-        "open_price", "high_price", "low_price", "close_price",
-        F.lit(None).cast("decimal(15,2)").alias("vwap"),
-        "volume", "value",
-        F.lit(None).cast("int").alias("trades_count"),
-        "data_source",
-        F.lit(None).cast("decimal(3,2)").alias("data_quality_score"),
-        F.col("received_at").alias("created_at"),
-        F.col("received_at").alias("updated_at"),
-    )
-    result = untouched.select(*table.columns).unionByName(updated.select(*table.columns)).unionByName(
-        inserted.select(*table.columns)
-    )
-    tags = (
-        new.select(F.lit("inserted").alias("_k"))
-        .unionByName(matched.select(F.lit("updated").alias("_k")))
-        .unionByName(rejected.select(F.lit("rejected").alias("_k")))
-    )
-    counts = tags.agg(*[F.count_if(F.col("_k") == k).alias(k) for k in ("inserted", "updated", "rejected")])
+    base = merged.select(F.coalesce(F.max("price_id"), F.lit(0)).alias("_base")).scalar()
+    number = base + F.coalesce(F.col("_off"), F.lit(0)) + F.row_number().over(Window.partitionBy("symbol").orderBy("date"))
+    inserted = new.join(offsets.select("symbol", "_off"), "symbol").withColumn("price_id", number.cast("bigint"))
+    result = merged.where("change IS NULL OR change = 'updated'").select(*table.columns).unionByName(inserted.select(*table.columns))
+    tags = merged.where("change IS NOT NULL").select("change").unionByName(rejected.select(F.lit("rejected").alias("change")))
+    counts = tags.agg(*[F.count_if(F.col("change") == k).alias(k) for k in ("inserted", "updated", "rejected")])
     return Change(result, counts)
 
 
+def merge_by_key(table: DataFrame, src: DataFrame) -> DataFrame:
+    """Price rows after the updates ``src``, with ``change``: inserted, updated or null. New rows have no ``price_id`` yet.
+
+    One full outer join reads the table once. If it is stored in buckets of its key (:func:`equilake.sources.lake.bucket_table`),
+    only the updates are shuffled.
+    """
+    both = table.withColumn("_stored", F.lit(True)).alias("t").join(src.withColumn("_sent", F.lit(True)).alias("s"), PRICE_KEY, "full_outer")
+    sent = F.col("_sent").isNotNull()
+    values = {c: F.when(sent, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")) for c in
+              ("open_price", "high_price", "low_price", "close_price", "volume", "value", "data_source")}
+    values |= {c: F.col(f"t.{c}") for c in ("price_id", "vwap", "trades_count", "data_quality_score")}
+    values |= {"created_at": F.when(F.col("_stored"), F.col("t.created_at")).otherwise(F.col("s.received_at")),
+               "updated_at": F.when(sent, F.col("s.received_at")).otherwise(F.col("t.updated_at"))}
+    change = F.when(F.col("_stored").isNull(), "inserted").when(sent, "updated")
+    return both.select(*(F.col(c) if c in PRICE_KEY else values[c].alias(c) for c in table.columns), change.alias("change"))
+
+
 def delete_where(table: DataFrame, condition: str) -> Change:
     """Remove rows where the SQL condition is true; false or NULL keeps the row."""
     hit = F.coalesce(F.expr(condition), F.lit(False))

@@ -130,6 +130,15 @@ def cluster_table(df: DataFrame, path: str, partition_by=MONTH_PARTITION, sort_b
     return df.sparkSession.read.parquet(path).select(*df.columns)
 
 
+def bucket_table(df: DataFrame, name: str, path: str, key: list[str], buckets: int) -> DataFrame:
+    """Store ``df`` as the catalog table ``name`` at ``path``, dealt into files by ``key``.
+
+    Joins on the key then shuffle only their other side, if there are at least as many buckets as shuffle partitions.
+    """
+    df.write.bucketBy(buckets, *key).sortBy(*key).option("path", path).saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
 def partition_tiers(df: DataFrame, as_of: dt.date, hot_days: int | None, keep_days: int, partition_by=DAY_PARTITION) -> DataFrame:
     """hot / cold / expired per day or month partition, by the age of its last day at ``as_of``; without ``hot_days`` none goes cold."""
     parts = df.groupBy(*partition_by).agg(F.count("*").alias("rows"))

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from conftest import data_dir
 from equilake.functions.columns import trading_session
 from equilake.operators import cleanse, history as hist, messages as msg, quality, tables as tb
 from equilake.plans import layers, tables as table_jobs
+from equilake.sources import lake
 
 BRONZE = (
     "source string, ingestion_timestamp timestamp_ntz, data_timestamp timestamp_ntz, sequence_id bigint, symbol string, "
@@ -300,3 +302,20 @@ def test_response_gate_lands_accepted_responses(spark, tmp_path):
     assert reports[1].accepted and not reports[2].accepted
     assert "symbol_format" in reports[2].failed_rules and reports[2].invalid_symbols == ["A1"]
     assert [r.symbol for r in spark.read.parquet(str(tmp_path / "bronze")).collect()] == ["AAA"]
+
+
+def test_upsert_shuffles_only_the_updates_of_a_bucketed_table(spark, tmp_path):
+    root = data_dir("sf0.01")
+    prices, updates = (spark.read.parquet(os.path.join(root, f"{n}.parquet")) for n in ("daily_prices", "price_updates"))
+    stored = lake.bucket_table(prices, "prices_by_key", str(tmp_path / "prices"), ["symbol", "date"], 8)
+    try:
+        one = updates.where("symbol IS NOT NULL AND date IS NOT NULL").dropDuplicates(["symbol", "date"])
+        plan = tb.merge_by_key(stored, one.hint("merge"))._jdf.queryExecution().executedPlan().toString()
+        table_side = plan[plan.index("SortMergeJoin") : plan.index("prices_by_key")]
+        assert plan.count("prices_by_key") == 1 and "Exchange" not in table_side
+        changed = tb.upsert_daily_prices(stored, updates)
+        plain = tb.upsert_daily_prices(prices, updates)
+        assert changed.counts.collect() == plain.counts.collect()
+        assert changed.table.exceptAll(plain.table).isEmpty() and plain.table.exceptAll(changed.table).isEmpty()
+    finally:
+        spark.sql("DROP TABLE prices_by_key")
