@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from equilake.context import read_table
+from equilake.context import read_table, staged
 from equilake.llm import packing, quality, simhash, suffixes, toxicity
-from equilake.llm.corpus import documents, staged
+from equilake.llm.corpus import documents
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -24,8 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from equilake.context import new_location
-from equilake.llm.corpus import staged
+from equilake.context import new_location, staged
 
 #: Bytes after which a file is full; branches of a node; levels above the records.
 FILE_BYTES = 32 << 20

@@ -20,8 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from equilake.context import read_table
-from equilake.llm.corpus import staged
+from equilake.context import read_table, staged
 
 NEAREST = 20
 TABLES = 2

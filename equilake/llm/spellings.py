@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from equilake.llm.corpus import staged, texts
+from equilake.context import staged
+from equilake.llm.corpus import texts
 
 #: Runs of letters; the counting step lower-cases A to Z first.
 WORD = re.compile("[A-Za-zÀ-ÿ]+")

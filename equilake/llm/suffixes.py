@@ -22,8 +22,9 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from equilake.context import staged
 from equilake.llm import sketch
-from equilake.llm.corpus import documents, mixed, spans, staged
+from equilake.llm.corpus import documents, mixed, spans
 
 LENGTH = 100
 GRAM = 32

@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equilake.context import read_table
-from equilake.llm.corpus import documents, staged
+from equilake.context import read_table, staged
+from equilake.llm.corpus import documents
 
 #: Insults that vote whether or not the examples have them.
 LEXICON = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
