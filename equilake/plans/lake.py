@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from equilake import market
 from equilake.context import new_location, read_table
 from equilake.functions.columns import date_parts
-from equilake.operators import quality
+from equilake.operators import quality, statistics
 from equilake.operators.cleanse import CLEAN_DAILY_BARS_SQL, cleanse_prices
 from equilake.operators.messages import DECODED_SIGNALS_SQL
 from equilake.plans import bus
@@ -80,6 +80,20 @@ def table_statistics(spark, root):
     )
 
 
+def record_statistics(spark, root, path, start: dt.date | None = None, end: dt.date | None = None):
+    """Compute the statistics of the bronze days from ``start`` to ``end`` and put them in place of those stored at ``path``.
+
+    Returns the stored days, from which :func:`equilake.operators.statistics.period_statistics` sums up any period.
+    """
+    rows = lake.in_date_range(read_table(spark, root, "bronze_prices"), start, end)
+    days, names = os.path.join(path, "days"), os.path.join(path, "symbols")
+    known = spark.read.schema(statistics.NUMBERS).parquet(names) if lake.has_files(spark, names) else spark.createDataFrame([], statistics.NUMBERS)
+    statistics.number_symbols(rows, known).write.mode("append").parquet(names)
+    found = statistics.day_statistics(rows, spark.read.schema(statistics.NUMBERS).parquet(names))
+    lake.replace_partitions(found, days, lake.DAY_PARTITION)
+    return spark.read.parquet(days)
+
+
 def bronze_rule_counts(spark, root, as_of: dt.datetime = dt.datetime(2025, 1, 1)):
     return quality.bronze_rule_counts(read_table(spark, root, "bronze_prices"), as_of)
 

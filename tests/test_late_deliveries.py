@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from equilake.operators import cleanse, strategies
-from equilake.plans import layers
+from equilake.operators import cleanse, statistics, strategies
+from equilake.plans import lake as lake_jobs, layers
 
 DAY = dt.datetime(2024, 6, 3)
 BRONZE = ("source string, ingestion_timestamp timestamp_ntz, data_timestamp timestamp_ntz, sequence_id bigint, symbol string, open_price double, "
@@ -88,3 +88,16 @@ def test_silver_follows_bronze_and_late_deliveries(spark, tmp_path):
     assert whole.exceptAll(stored()).isEmpty() and stored().count() == whole.count()
     assert not [p for p in follow().recentProgress if p.numInputRows]
     assert files(table) == before
+
+
+def test_statistics_of_a_month_come_from_those_of_its_days(spark, tmp_path):
+    root, path = data_dir("odd"), str(tmp_path / "statistics")
+    split = dt.date(2024, 6, 14)
+    lake_jobs.record_statistics(spark, root, path, end=split)
+    days = lake_jobs.record_statistics(spark, root, path, start=split)  # the day itself is counted anew, not twice
+    whole = lake_jobs.table_statistics(spark, root)
+    found = statistics.period_statistics(days, ["year", "month"]).select(*whole.columns)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, whole.collect()))
+    year = statistics.period_statistics(days, ["year"])
+    bronze = spark.read.parquet(os.path.join(root, "bronze_prices.parquet"))
+    assert {r.year: r.distinct_symbols for r in year.collect()} == {r.year: r.n for r in bronze.groupBy("year").agg(F.count_distinct("symbol").alias("n")).collect()}
