@@ -71,3 +71,6 @@ LAYER_RETENTION = {
     "signals": (("year", "month", "day"), 30, 90),
     "risk_events": (("year", "month"), None, 730),
 }
+
+# Exposure limits in VND for one symbol, one sector and all positions.
+EXPOSURE_LIMITS = {"SYMBOL": 200_000_000.0, "SECTOR": 500_000_000.0, "PORTFOLIO": 2_000_000_000.0}

@@ -1,12 +1,14 @@
-"""Results of trading strategies: what each signal earned at the next close, per strategy and day."""
+"""Trading strategies: the signals that they give, what these earned at the next close, and the positions that they open."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from equilake.operators.messages import DECODED_SIGNALS_SQL
+from equilake import market
+from equilake.operators import indicators as ind
 from equilake.operators.cleanse import CLEAN_DAILY_BARS_SQL
+from equilake.operators.messages import DECODED_SIGNALS_SQL, STREAM_DAILY_SUMMARY_SQL, encode_messages
 
 
 def next_closes(days: DataFrame, bars: DataFrame) -> DataFrame:
@@ -52,6 +54,81 @@ def strategy_performance(scored: DataFrame) -> DataFrame:
     )
 
 
+def _trades(bars: DataFrame, strategy: str, decision: Column, confidence: Column) -> DataFrame:
+    """A signal for each bar that changes the position, which is the last ``decision`` (1 or 0) that was not null, at first 0."""
+    so_far = ind.series_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    held = bars.withColumn("_held", F.coalesce(F.last(decision, ignorenulls=True).over(so_far), F.lit(0)))
+    changed = held.withColumn("_before", F.lag("_held", 1, 0).over(ind.series_window())).where("_held != _before")
+    return changed.select(
+        F.lit(strategy).alias("strategy_name"), "symbol", "timestamp", F.when(F.col("_held") == 1, "BUY").otherwise("SELL").alias("signal_type"),
+        F.col("close").alias("market_price"), F.coalesce(F.least(F.lit(1.0), confidence), F.lit(0.0)).alias("confidence"))
+
+
+def mean_reversion_signals(bars: DataFrame) -> DataFrame:
+    """Buy two deviations below the mean of 20 bars, sell half a deviation below it; surer the farther the close is away."""
+    frame = ind.trailing(20)
+    spread = F.stddev_samp("close").over(frame)
+    scored = bars.withColumn("_z", F.when(spread > 0, (F.col("close") - F.avg("close").over(frame)) / spread))
+    return _trades(scored, "MEAN_REVERSION", F.when(F.col("_z") <= -2, 1).when(F.col("_z") >= -0.5, 0), F.abs("_z") / 4)
+
+
+def momentum_signals(bars: DataFrame) -> DataFrame:
+    """Buy 5 % above the mean of 50 bars on more than twice the usual volume, sell below that mean; surer the farther away."""
+    seen = ind.volume_indicators(ind.moving_averages(bars))
+    decision = F.when((F.col("close") > 1.05 * F.col("sma_50")) & (F.col("volume_ratio") > 2), 1).when(F.col("close") < F.col("sma_50"), 0)
+    return _trades(seen, "MOMENTUM", decision, F.abs(F.col("close") / F.col("sma_50") - 1) * 5)
+
+
+def signal_messages(signals: DataFrame) -> DataFrame:
+    """Strategy signals as (topic, key, value) messages keyed by symbol and numbered by time."""
+    rows = signals.select(
+        F.col("strategy_name").alias("source"), "symbol", F.col("symbol").alias("message_key"), F.col("timestamp").alias("event_time"),
+        F.lit("signal").alias("message_type"), F.col("signal_type").alias("action"), "confidence", F.col("market_price").alias("price"),
+        F.col("strategy_name").alias("strategy"))
+    number = F.row_number().over(Window.partitionBy("symbol").orderBy("event_time", "strategy")).cast("bigint")
+    return encode_messages(rows.withColumn("sequence_id", number), "trading.signals", ["action", "confidence", "price", "strategy"])
+
+
+def exposures(signals: DataFrame, closes: DataFrame) -> DataFrame:
+    """``position`` and ``exposure`` of each symbol on every ``trade_date`` with a signal, from the symbol's first one on.
+
+    ``signals`` (``symbol``, ``trade_date``, ``action``, ``quantity``) are summed per symbol and day first. Positions and
+    the days' ``closes`` then form one stream per symbol, in which each day takes the last close up to it.
+    """
+    signed = F.when(F.col("action") == "BUY", F.col("quantity")).otherwise(-F.col("quantity"))
+    daily = signals.groupBy("symbol", "trade_date").agg(F.sum(F.coalesce(signed, F.lit(0))).alias("bought"))
+    days = daily.select(F.collect_set("trade_date")).scalar()  # one entry for each trading day
+    grid = daily.groupBy("symbol").agg(F.min("trade_date").alias("first")).withColumn("days", days).select(
+        "symbol", F.explode(F.filter("days", lambda d: d >= F.col("first"))).alias("trade_date"))
+    stream = grid.join(daily, ["symbol", "trade_date"], "left").withColumn("asked", F.lit(True)).unionByName(
+        closes.select("symbol", "trade_date", "close"), allowMissingColumns=True)
+    # A day's close stands before the position that it values.
+    so_far = Window.partitionBy("symbol").orderBy("trade_date", F.col("asked").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    valued = stream.withColumns({"position": F.coalesce(F.sum("bought").over(so_far), F.lit(0)), "price": F.last("close", ignorenulls=True).over(so_far)})
+    return valued.where("asked AND price IS NOT NULL").select("symbol", "trade_date", "position", (F.abs("position") * F.col("price")).alias("exposure"))
+
+
+def position_limits(exposed: DataFrame, listings: DataFrame, limits: dict[str, float] = market.EXPOSURE_LIMITS) -> DataFrame:
+    """Exposure of every symbol, sector and the whole portfolio per day against its limit; long and short don't offset."""
+    sectors = listings.select("symbol", "sector")
+    groups = F.array(*(F.struct(F.lit(kind).alias("position_type"), name.alias("name"), F.lit(limits[kind]).alias("limit_value")) for kind, name in (
+        ("SYMBOL", F.col("symbol")), ("SECTOR", F.coalesce("sector", F.lit("Other"))), ("PORTFOLIO", F.lit("PORTFOLIO")))))
+    stacked = exposed.join(sectors, "symbol", "left").select("trade_date", "exposure", F.inline(groups))
+    summed = stacked.groupBy("trade_date", "position_type", "name").agg(F.sum("exposure").alias("exposure"), F.max("limit_value").alias("limit_value"))
+    return summed.withColumn("breached", F.col("exposure") > F.col("limit_value"))
+
+
+def breach_messages(checked: DataFrame) -> DataFrame:
+    """Breached limits as (topic, key, value) risk messages; sectors and the portfolio bear the portfolio's symbol."""
+    symbol = F.when(F.col("position_type") == "SYMBOL", F.col("name")).otherwise(market.PORTFOLIO_SYMBOL)
+    rows = checked.where("breached").select(
+        F.lit(market.RISK_SOURCE).alias("source"), symbol.alias("symbol"), symbol.alias("message_key"), F.lit("risk").alias("message_type"),
+        F.col("trade_date").cast("timestamp_ntz").alias("event_time"), F.lit("POSITION_LIMIT_BREACH").alias("event_type"), F.lit("HIGH").alias("severity"),
+        F.struct("position_type", "name", "limit_value").alias("details"), F.struct("exposure").alias("metrics"))
+    number = F.row_number().over(Window.partitionBy("symbol").orderBy("event_time", "details")).cast("bigint")
+    return encode_messages(rows.withColumn("sequence_id", number), "risk.events", ["event_type", "severity", "details", "metrics"])
+
+
 # Reference SQL (DuckDB) over market_messages and bronze_prices: each signal looks up its exit by itself.
 STRATEGY_PERFORMANCE_SQL = f"""
 WITH {DECODED_SIGNALS_SQL}, bars AS ({CLEAN_DAILY_BARS_SQL}),
@@ -67,3 +144,23 @@ SELECT strategy AS strategy_name, trade_date, count(*) AS signals, count(pnl) AS
   quantile_cont(pnl, 0.05) AS var_5pct, quantile_cont(pnl, 0.01) AS var_1pct
 FROM scored GROUP BY ALL
 """
+
+# Reference SQL (DuckDB) over market_messages and listings: exposures as correlated sums and lookups.
+POSITION_LIMITS_SQL = f"""
+WITH {DECODED_SIGNALS_SQL}, days_of AS ({STREAM_DAILY_SUMMARY_SQL}),
+traded AS (
+  SELECT symbol, CAST(event_time AS DATE) AS d, coalesce(CASE action WHEN 'BUY' THEN quantity ELSE -quantity END, 0) AS q
+  FROM first_sig WHERE valid AND action IN ('BUY', 'SELL')
+), grid AS (SELECT DISTINCT x.symbol, y.d FROM traded x JOIN (SELECT DISTINCT d FROM traded) y ON y.d >= x.d),
+valued AS (
+  SELECT g.symbol, g.d, abs((SELECT sum(q) FROM traded t WHERE t.symbol = g.symbol AND t.d <= g.d))
+    * (SELECT arg_max(close, trade_date) FROM days_of t WHERE t.symbol = g.symbol AND t.trade_date <= g.d) AS exposure
+  FROM grid g
+), stacked AS (
+  SELECT d, 'SYMBOL' AS position_type, symbol AS name, 2e8 AS limit_value, exposure FROM valued WHERE exposure IS NOT NULL
+  UNION ALL SELECT d, 'SECTOR', coalesce(sector, 'Other'), 5e8, exposure FROM valued LEFT JOIN listings USING (symbol) WHERE exposure IS NOT NULL
+  UNION ALL SELECT d, 'PORTFOLIO', 'PORTFOLIO', 2e9, exposure FROM valued WHERE exposure IS NOT NULL
+)
+SELECT d AS trade_date, position_type, name, sum(exposure) AS exposure, CAST(limit_value AS DOUBLE) AS limit_value, sum(exposure) > limit_value AS breached
+FROM stacked GROUP BY d, position_type, name, limit_value
+"""

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equilake.context import new_location
+from equilake.context import new_location, read_table, staged
+from equilake.functions.columns import date_parts
 from equilake.operators import strategies
 from equilake.plans import bars, bus
 from equilake.sources import lake
+from equilake.sources.messages import signal_rows
 
 
 def load_scored_signals(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -28,3 +30,31 @@ def load_scored_signals(spark: SparkSession, root: str, table: str) -> DataFrame
 def strategy_performance(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Per strategy and day, hit rate, mean and spread of profit and loss at the next close, and value at risk."""
     return strategies.strategy_performance(load_scored_signals(spark, root, table or new_location(spark, "scored-signals")))
+
+
+def strategy_signals(spark: SparkSession, root: str) -> DataFrame:
+    """Buy and sell signals of the mean-reversion strategy, on index members, and of the momentum strategy, on all symbols."""
+    series = bars.bars(spark, root)
+    members = read_table(spark, root, "listings").where("is_index_member").select("symbol")
+    return strategies.mean_reversion_signals(series.join(members, "symbol", "left_semi")).unionByName(strategies.momentum_signals(series))
+
+
+def send_strategy_signals(spark: SparkSession, root: str, table: str, sink: str) -> DataFrame:
+    """Append the strategies' signals to the signal table by day and publish them; return the messages sent."""
+    signals = staged(strategy_signals(spark, root), "strategy-signals")
+    rows = signals.withColumns({"signal_id": F.concat_ws("-", "strategy_name", "symbol", F.date_format("timestamp", "yyyyMMddHHmmss")),
+                                "is_active": F.lit(True), "created_at": F.localtimestamp(), **date_parts(F.col("timestamp"))})
+    lake.write_partitioned(rows, table, lake.DAY_PARTITION)
+    return lake.write_messages(strategies.signal_messages(signals), sink)
+
+
+def position_limits(spark: SparkSession, root: str) -> DataFrame:
+    """Exposure that trading signals have built up per symbol, sector and in all, day by day, against the risk limits."""
+    signals = bus.first_deliveries(signal_rows(bus.parsed(spark, root))).where(F.col("valid") & F.col("action").isin("BUY", "SELL"))
+    exposed = strategies.exposures(signals.withColumn("trade_date", F.to_date("event_time")), bus.stream_daily_summary(spark, root))
+    return strategies.position_limits(exposed, read_table(spark, root, "listings"))
+
+
+def send_limit_breaches(spark: SparkSession, root: str, sink: str) -> DataFrame:
+    """Publish every breached limit as a risk message; return the messages sent."""
+    return lake.write_messages(strategies.breach_messages(position_limits(spark, root)), sink)

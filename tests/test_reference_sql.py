@@ -17,6 +17,7 @@ CASES = {
     "strategy_performance": (strategies.strategy_performance, strategy_results.STRATEGY_PERFORMANCE_SQL, [0, 1]),
     "layer_retention": (lake_jobs.layer_retention, lake_jobs.LAYER_RETENTION_SQL, [0, 1, 2, 3]),
     "tick_schema_evolution": (bus.tick_schema_evolution, schemas.TICK_SCHEMA_EVOLUTION_SQL, [0]),
+    "position_limits": (strategies.position_limits, strategy_results.POSITION_LIMITS_SQL, [0, 1, 2]),
     "latest_bar": (bars.latest_bar, ind.LATEST_BAR_SQL, [0]),
     "moving_averages": (bars.moving_averages, ind.MOVING_AVERAGES_SQL, [0, 1]),
     "rsi": (bars.rsi, ind.RSI_SQL, [0, 1]),
