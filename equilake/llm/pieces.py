@@ -16,6 +16,7 @@ import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heappop, heappush, nsmallest
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -43,11 +44,12 @@ class Segmenter:
             model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))}
         if all(s == int(s) for s in scores.values()):  # merge ranks of a BPE model: frequencies fall as one over the rank
             scores = {i: -math.log(2 - s) for i, s in scores.items()}
-        self.pieces = {model.id_to_piece(i): (i, s) for i, s in scores.items()}
+        self.pieces = {model.id_to_piece(i): (i.to_bytes(4, "little"), s) for i, s in scores.items()}
         # Beginnings of pieces that are no pieces themselves; where neither is found, no longer piece starts.
         self.begun = {p[:n]: None for p in self.pieces for n in range(1, len(p))} | self.pieces
-        self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.texts = {i: p.replace(SPACE, " ").encode() for p, (i, _) in self.pieces.items()} | {i: bytes([b]) for b, i in enumerate(self.bytes)}
+        self.bytes = [model.piece_to_id(f"<0x{b:02X}>").to_bytes(4, "little") for b in range(256)]
+        texts = {i: p.replace(SPACE, " ").encode() for p, (i, _) in self.pieces.items()} | {i: bytes([b]) for b, i in enumerate(self.bytes)}
+        self.texts = {int.from_bytes(i, "little"): x for i, x in texts.items()}
 
     def word(self, word: str) -> list[tuple[float, bytes]]:
         """Score and ids (unsigned 32 bits) of the best segmentations of a word, best first."""
@@ -62,32 +64,33 @@ class Segmenter:
                     break
                 found = begun[part]
                 if found and not (marked and "\0" in text[max(i - 1, 0) : j]):
-                    arcs[j].append((i, (found[0],), found[1]))
-                    if here + found[1] > forward[j]:
-                        forward[j] = here + found[1]
+                    ids, score = found
+                    total = here + score
+                    arcs[j].append((-total, i, ids, score))
+                    if total > forward[j]:
+                        forward[j] = total
             if forward[i + 1] == -math.inf or text[i] == "\0":
                 raw = text[i].encode()
                 if text[i] == "\0" and text[i + 1 : i + 2] == SPACE:
                     raw = b""  # only a sign for the mark that follows
                 cost = BYTE_SCORE * len(raw)
-                arcs[i + 1].append((i, tuple(self.bytes[b] for b in raw), cost))
+                arcs[i + 1].append((-here - cost, i, b"".join(self.bytes[b] for b in raw), cost))
                 forward[i + 1] = max(forward[i + 1], here + cost)
-        heap, done, count, opened = [(-forward[n], 0, n, 0.0, None)], [], 0, [0] * (n + 1)
-        while heap and len(done) < self.best:
-            total, _, at, after, path = heappop(heap)
+        best = self.best
+        heap, done, count, opened = [(-forward[n], 0, n, 0.0, b"")], [], 0, [0] * (n + 1)
+        while heap and len(done) < best:
+            total, _, at, after, ids = heappop(heap)
             if not at:
-                ids = []
-                while path:
-                    ids += path[0]
-                    path = path[1]
-                done.append((-total, np.array(ids, "<u4").tobytes()))
+                done.append((-total, ids))
                 continue
             opened[at] += 1
-            if opened[at] > self.best:  # as many better ways lead on from here; long runs of spaces have very many equal ones
+            if opened[at] == 1 and len(arcs[at]) > best:  # each of the others has as many better ways beside it
+                arcs[at] = sorted(arcs[at], key=itemgetter(0))[:best]
+            if opened[at] > best:  # as many better ways lead on from here; long runs of spaces have very many equal ones
                 continue
-            for i, ids, score in arcs[at]:
+            for cost, i, piece, score in arcs[at]:
                 count += 1
-                heappush(heap, (-(forward[i] + score + after), count, i, after + score, (ids, path)))
+                heappush(heap, (cost - after, count, i, after + score, piece + ids))
         return done
 
     def text(self, text: str) -> list[tuple[float, bytes]]:
