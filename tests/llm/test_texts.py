@@ -214,14 +214,14 @@ def test_best_segmentations_with_runs_of_spaces(text):
 
     def every(at):
         if at == len(marked):
-            yield 0.0, ()
+            yield 0.0, b""
         for end in range(at + 1, len(marked) + 1):
             if marked[at:end] in s.pieces or marked[at:end] == "\n":
                 i, score = s.pieces.get(marked[at:end], (s.bytes[10], pieces.BYTE_SCORE))
-                yield from ((score + x, (i, *ids)) for x, ids in every(end))
+                yield from ((score + x, i + ids) for x, ids in every(end))
 
     expected = dict((ids, score) for score, ids in every(0))
-    found = [(tuple(np.frombuffer(ids, "<u4").tolist()), score) for score, ids in s.text(text)]
+    found = [(ids, score) for score, ids in s.text(text)]
     assert [x for _, x in found] == pytest.approx(sorted(expected.values(), reverse=True)[: pieces.BEST])
     assert len({ids for ids, _ in found}) == len(found)
     assert all(expected[ids] == pytest.approx(score) for ids, score in found)
