@@ -64,9 +64,13 @@ def _store(spark: SparkSession, path: str):
 
 
 def has_files(spark: SparkSession, path: str) -> bool:
-    """Whether a folder with files or folders that aren't hidden is at ``path``, in whichever store the path names."""
+    """Whether a folder with files or partitions of a table is at ``path``, in whichever store the path names.
+
+    As Spark has it, names that begin with an underscore are hidden, but for partitions such as ``_part=0``.
+    """
     folder, store = _store(spark, path)
-    return store.exists(folder) and any(not f.getPath().getName().startswith(("_", ".")) for f in store.listStatus(folder))
+    names = [f.getPath().getName() for f in store.listStatus(folder)] if store.exists(folder) else []
+    return any(not n.startswith(("_", ".")) or "=" in n for n in names)
 
 
 def remove_folder(spark: SparkSession, path: str) -> None:
