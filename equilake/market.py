@@ -74,3 +74,6 @@ LAYER_RETENTION = {
 
 # Exposure limits in VND for one symbol, one sector and all positions.
 EXPOSURE_LIMITS = {"SYMBOL": 200_000_000.0, "SECTOR": 500_000_000.0, "PORTFOLIO": 2_000_000_000.0}
+
+# Cost of one change of a position as a share of its value: fee and price impact.
+TRADING_COST = 0.0015 + 0.001

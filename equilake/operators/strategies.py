@@ -54,29 +54,76 @@ def strategy_performance(scored: DataFrame) -> DataFrame:
     )
 
 
-def _trades(bars: DataFrame, strategy: str, decision: Column, confidence: Column) -> DataFrame:
-    """A signal for each bar that changes the position, which is the last ``decision`` (1 or 0) that was not null, at first 0."""
+def _positions(bars: DataFrame, decision: Column) -> DataFrame:
+    """Adds ``_held``, the position after each bar, and ``_before``: the last ``decision`` (1 or 0) that was not null, at first 0."""
     so_far = ind.series_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     held = bars.withColumn("_held", F.coalesce(F.last(decision, ignorenulls=True).over(so_far), F.lit(0)))
-    changed = held.withColumn("_before", F.lag("_held", 1, 0).over(ind.series_window())).where("_held != _before")
-    return changed.select(
+    return held.withColumn("_before", F.lag("_held", 1, 0).over(ind.series_window()))
+
+
+def _trades(held: DataFrame, strategy: str, confidence: Column) -> DataFrame:
+    """A signal for each bar that changes the position."""
+    return held.where("_held != _before").select(
         F.lit(strategy).alias("strategy_name"), "symbol", "timestamp", F.when(F.col("_held") == 1, "BUY").otherwise("SELL").alias("signal_type"),
         F.col("close").alias("market_price"), F.coalesce(F.least(F.lit(1.0), confidence), F.lit(0.0)).alias("confidence"))
 
 
-def mean_reversion_signals(bars: DataFrame) -> DataFrame:
-    """Buy two deviations below the mean of 20 bars, sell half a deviation below it; surer the farther the close is away."""
+def _mean_reversion(bars: DataFrame) -> DataFrame:
+    """Positions that open two deviations below the mean of 20 bars and close half a deviation below it; ``_z`` is the distance."""
     frame = ind.trailing(20)
     spread = F.stddev_samp("close").over(frame)
     scored = bars.withColumn("_z", F.when(spread > 0, (F.col("close") - F.avg("close").over(frame)) / spread))
-    return _trades(scored, "MEAN_REVERSION", F.when(F.col("_z") <= -2, 1).when(F.col("_z") >= -0.5, 0), F.abs("_z") / 4)
+    return _positions(scored, F.when(F.col("_z") <= -2, 1).when(F.col("_z") >= -0.5, 0))
+
+
+def mean_reversion_signals(bars: DataFrame) -> DataFrame:
+    """Buy two deviations below the mean of 20 bars, sell half a deviation below it; surer the farther the close is away."""
+    return _trades(_mean_reversion(bars), "MEAN_REVERSION", F.abs("_z") / 4)
 
 
 def momentum_signals(bars: DataFrame) -> DataFrame:
     """Buy 5 % above the mean of 50 bars on more than twice the usual volume, sell below that mean; surer the farther away."""
     seen = ind.volume_indicators(ind.moving_averages(bars))
     decision = F.when((F.col("close") > 1.05 * F.col("sma_50")) & (F.col("volume_ratio") > 2), 1).when(F.col("close") < F.col("sma_50"), 0)
-    return _trades(seen, "MOMENTUM", decision, F.abs(F.col("close") / F.col("sma_50") - 1) * 5)
+    return _trades(_positions(seen, decision), "MOMENTUM", F.abs(F.col("close") / F.col("sma_50") - 1) * 5)
+
+
+def mean_reversion_returns(bars: DataFrame, cost: float = market.TRADING_COST) -> DataFrame:
+    """Daily returns of the mean-reversion strategy with equal weights on all symbols of ``bars``, before and after costs.
+
+    A position earns the change from one close to the next, and ``cost`` is paid on each change of a position. ``equity``
+    is what 1 has become, ``drawdown`` its distance from its highest value so far. Only the last step, with one row a
+    trading day, runs in one task.
+    """
+    before = ind.prev("close")
+    gross = F.when(before.isNotNull(), F.col("_before") * (F.col("close") / before - 1)).otherwise(F.lit(0.0))
+    changed = (F.col("_held") != F.col("_before")).cast("int")
+    rows = _mean_reversion(bars).select("trade_date", "_held", changed.alias("_changed"), gross.alias("_gross"))
+    daily = rows.groupBy("trade_date").agg(
+        F.count("*").alias("members"), F.sum("_held").alias("held"), F.sum("_changed").alias("trades"),
+        F.avg("_gross").alias("gross_return"), F.avg(F.col("_gross") - cost * F.col("_changed")).alias("net_return"))
+    so_far = Window.orderBy("trade_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    grown = daily.withColumn("equity", F.product(1 + F.col("net_return")).over(so_far))
+    return grown.withColumn("drawdown", F.col("equity") / F.greatest(F.lit(1.0), F.max("equity").over(so_far)) - 1)
+
+
+def closed_trades(signals: DataFrame, cost: float = market.TRADING_COST) -> DataFrame:
+    """Each buy of a strategy's ``signals`` with its exit and its return after costs; both are null while the position is open."""
+    order = Window.partitionBy("strategy_name", "symbol").orderBy("timestamp")
+    price = F.lead("market_price").over(order)
+    return signals.select(
+        "strategy_name", "symbol", "signal_type", F.col("timestamp").alias("entry"), F.col("market_price").alias("entry_price"),
+        F.lead("timestamp").over(order).alias("exit"), price.alias("exit_price"),
+        (price / F.col("market_price") - 1 - 2 * cost).alias("trade_return")).where("signal_type = 'BUY'").drop("signal_type")
+
+
+def backtest_report(daily: DataFrame, trades: DataFrame) -> DataFrame:
+    """One row: yearly Sharpe ratio of the ``daily`` net returns, deepest drawdown, and the share of closed ``trades`` that gained."""
+    sharpe = ind.guarded_div(F.avg("net_return"), F.stddev_samp("net_return")) * market.TRADING_DAYS**0.5
+    closed = trades.where("exit IS NOT NULL").select(
+        F.struct(F.count("*").alias("closed_trades"), F.avg((F.col("trade_return") > 0).cast("double")).alias("win_rate")))
+    return daily.agg(sharpe.alias("sharpe_ratio"), F.min("drawdown").alias("max_drawdown")).withColumn("_closed", closed.scalar()).select(
+        "sharpe_ratio", "max_drawdown", "_closed.*")
 
 
 def signal_messages(signals: DataFrame) -> DataFrame:
@@ -164,3 +211,21 @@ valued AS (
 SELECT d AS trade_date, position_type, name, sum(exposure) AS exposure, CAST(limit_value AS DOUBLE) AS limit_value, sum(exposure) > limit_value AS breached
 FROM stacked GROUP BY d, position_type, name, limit_value
 """
+
+# Reference SQL (DuckDB) over bronze_prices and listings: positions, then returns per day.
+MEAN_REVERSION_BACKTEST_SQL = f"""
+WITH bars AS (SELECT b.* FROM ({CLEAN_DAILY_BARS_SQL}) b WHERE symbol IN (SELECT symbol FROM listings WHERE is_index_member)),
+z AS (
+  SELECT symbol, trade_date, timestamp, close / lag(close) OVER (PARTITION BY symbol ORDER BY timestamp) - 1 AS r,
+    CASE WHEN min(close) OVER w < max(close) OVER w THEN (close - avg(close) OVER w) / stddev_samp(close) OVER w END AS z
+  FROM bars WINDOW w AS (PARTITION BY symbol ORDER BY timestamp ROWS 19 PRECEDING)
+), h AS (
+  SELECT *, coalesce(last_value(CASE WHEN z <= -2 THEN 1 WHEN z >= -0.5 THEN 0 END IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY timestamp), 0) AS held FROM z
+), p AS (SELECT *, lag(held, 1, 0) OVER (PARTITION BY symbol ORDER BY timestamp) AS before FROM h),
+d AS (
+  SELECT trade_date, count(*) AS members, CAST(sum(held) AS BIGINT) AS held, CAST(sum((held != before)::INT) AS BIGINT) AS trades,
+    avg(before * coalesce(r, 0)) AS gross_return, avg(before * coalesce(r, 0) - 0.0025 * (held != before)::INT) AS net_return
+  FROM p GROUP BY trade_date
+), e AS (SELECT *, product(1 + net_return) OVER (ORDER BY trade_date) AS equity FROM d)
+SELECT *, equity / greatest(1, max(equity) OVER (ORDER BY trade_date)) - 1 AS drawdown FROM e
+"""

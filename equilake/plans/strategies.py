@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from equilake.context import new_location, read_table, staged
 from equilake.functions.columns import date_parts
-from equilake.operators import strategies
+from equilake.operators import executions, pairs, strategies
 from equilake.plans import bars, bus
 from equilake.sources import lake
-from equilake.sources.messages import signal_rows
+from equilake.sources.messages import signal_rows, tick_rows
 
 
 def load_scored_signals(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -32,11 +32,43 @@ def strategy_performance(spark: SparkSession, root: str, table: str | None = Non
     return strategies.strategy_performance(load_scored_signals(spark, root, table or new_location(spark, "scored-signals")))
 
 
+def of_members(spark: SparkSession, root: str, series: DataFrame) -> DataFrame:
+    """The bars of index members."""
+    return series.join(read_table(spark, root, "listings").where("is_index_member").select("symbol"), "symbol", "left_semi")
+
+
 def strategy_signals(spark: SparkSession, root: str) -> DataFrame:
     """Buy and sell signals of the mean-reversion strategy, on index members, and of the momentum strategy, on all symbols."""
     series = bars.bars(spark, root)
-    members = read_table(spark, root, "listings").where("is_index_member").select("symbol")
-    return strategies.mean_reversion_signals(series.join(members, "symbol", "left_semi")).unionByName(strategies.momentum_signals(series))
+    return strategies.mean_reversion_signals(of_members(spark, root, series)).unionByName(strategies.momentum_signals(series))
+
+
+def mean_reversion_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """What the mean-reversion strategy would have earned on index members, day by day, after trading costs."""
+    return strategies.mean_reversion_returns(of_members(spark, root, bars.bars(spark, root)))
+
+
+def mean_reversion_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Every trade of that backtest with entry, exit and return."""
+    return strategies.closed_trades(strategies.mean_reversion_signals(of_members(spark, root, bars.bars(spark, root))))
+
+
+def mean_reversion_report(spark: SparkSession, root: str) -> DataFrame:
+    """Sharpe ratio, deepest drawdown and win rate of that backtest."""
+    return strategies.backtest_report(mean_reversion_backtest(spark, root), mean_reversion_trades(spark, root))
+
+
+def pair_spreads(spark: SparkSession, root: str, sessions: int = 252) -> DataFrame:
+    """Pairs of symbols that moved together over the last ``sessions`` trading days, and how far apart they are now."""
+    days = bars.bars(spark, root).select("trade_date").distinct().orderBy(F.desc("trade_date")).limit(sessions)
+    days = sorted(r.trade_date for r in days.collect())
+    return pairs.pair_spreads(bars.bars(spark, root, *(days[:1] + days[-1:])), days)
+
+
+def execution_slippage(spark: SparkSession, root: str) -> DataFrame:
+    """Price of every trading signal against the market's volume-weighted price in the five minutes after it."""
+    ticks = bus.first_deliveries(tick_rows(bus.parsed(spark, root), keep=bus.DELIVERY))
+    return executions.execution_slippage(bus.signal_table_load(spark, root), ticks)
 
 
 def send_strategy_signals(spark: SparkSession, root: str, table: str, sink: str) -> DataFrame:

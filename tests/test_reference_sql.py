@@ -6,7 +6,7 @@ from conftest import data_dir
 from oracle import assert_matches
 
 from equilake.operators import cleanse, history as hist, indicators as ind, messages as msg, quality, tables as tb
-from equilake.operators import schemas, strategies as strategy_results
+from equilake.operators import executions, pairs, schemas, strategies as strategy_results
 from equilake.plans import bars, bus, lake as lake_jobs, layers, strategies, tables
 from equilake.sources import csv_bars, lake, vendors as vendor_io
 from equilake.plans import vendors
@@ -18,6 +18,9 @@ CASES = {
     "layer_retention": (lake_jobs.layer_retention, lake_jobs.LAYER_RETENTION_SQL, [0, 1, 2, 3]),
     "tick_schema_evolution": (bus.tick_schema_evolution, schemas.TICK_SCHEMA_EVOLUTION_SQL, [0]),
     "position_limits": (strategies.position_limits, strategy_results.POSITION_LIMITS_SQL, [0, 1, 2]),
+    "execution_slippage": (strategies.execution_slippage, executions.EXECUTION_SLIPPAGE_SQL, [0]),
+    "pair_spreads": (strategies.pair_spreads, pairs.PAIR_SPREADS_SQL, [0, 1]),
+    "mean_reversion_backtest": (strategies.mean_reversion_backtest, strategy_results.MEAN_REVERSION_BACKTEST_SQL, [0]),
     "latest_bar": (bars.latest_bar, ind.LATEST_BAR_SQL, [0]),
     "moving_averages": (bars.moving_averages, ind.MOVING_AVERAGES_SQL, [0, 1]),
     "rsi": (bars.rsi, ind.RSI_SQL, [0, 1]),
