@@ -7,13 +7,16 @@ Replicas with equal roots hold the same records. Where roots differ, only the
 branches that differ are followed down to the damaged records.
 
 A record's group comes from its id, not from its place: a lost or added record
-changes its own branch only, though all records after it have moved.
+changes its own branch only, though all records after it have moved. A second
+tree hashes ranges of a file in the order in which they are stored. It shows
+whether records have changed places, and from which range on.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 from hashlib import sha256
@@ -30,6 +33,8 @@ from equilake.context import new_location, staged
 FILE_BYTES = 32 << 20
 BRANCHES = 32
 LEVELS = 3
+#: Levels of the tree of stored order: its root, and ranges of so many records.
+ORDER, RANGES, RANGE = LEVELS + 1, LEVELS + 2, 64
 #: How each record's gzip member begins. Text in UTF-8 can't contain it.
 MEMBER = b"\x1f\x8b\x08" + bytes(5)
 RECORD_ID = re.compile(rb"WARC/1\.1\r\nWARC-Record-ID: <urn:page:([^>\r\n]*)>\r\n")
@@ -107,12 +112,19 @@ def merkle_tree(spark: SparkSession, path: str) -> DataFrame:
     """All nodes of the files' trees, from the bytes stored at ``path``; level 0 are the records, with their places."""
 
     def digests(file: str, content: bytes) -> Iterator[tuple]:
-        below = defaultdict(list)
+        below, stored = defaultdict(list), []
         for start, end, name in stored_records(content):
             node = zlib.crc32((name or "").encode()) % BRANCHES ** (LEVELS - 1)
             digest = sha256(memoryview(content)[start:end]).hexdigest()
             below[node].append(digest)
+            stored.append((start, end, digest))
             yield file, 0, node, name, start, end - start, digest
+        ranges = []
+        for at in range(0, len(stored), RANGE):
+            part = stored[at : at + RANGE]
+            ranges.append(sha256("".join(x[2] for x in part).encode()).hexdigest())
+            yield file, RANGES, at // RANGE, None, part[0][0], part[-1][1] - part[0][0], ranges[-1]
+        yield file, ORDER, 0, None, 0, len(content), sha256("".join(ranges).encode()).hexdigest()
         for level in range(1, LEVELS + 1):
             above = defaultdict(list)
             for node, found in sorted(below.items()):
@@ -131,11 +143,52 @@ def merkle_tree(spark: SparkSession, path: str) -> DataFrame:
     return staged(read_archive(spark, path).mapInArrow(build, TREE), "merkle")
 
 
+def out_of_order(places: list[int]) -> list[int]:
+    """Indexes of all ``places`` but a longest choice of them that rises."""
+    ends, at, before = [], [], []
+    for i, place in enumerate(places):
+        k = bisect_left(ends, place)
+        ends[k : k + 1], at[k : k + 1] = [place], [i]
+        before.append(at[k - 1] if k else -1)
+    kept, i = set(), at[-1] if at else -1
+    while i >= 0:
+        kept.add(i)
+        i = before[i]
+    return [i for i in range(len(places)) if i not in kept]
+
+
+def moved(tree: DataFrame, replica: DataFrame) -> DataFrame:
+    """Undamaged records that stand in another order on the other side, as few as explain it; columns as in ``damaged``.
+
+    Only files whose stored order differs are looked at, from their first range that differs on. A task compares the
+    places of one file's records, and a file's size is bounded.
+    """
+    def differing(level: int) -> DataFrame:
+        left, right = (x.where(F.col("level") == level) for x in (tree, replica))
+        return left.join(right.select("file", "node", F.col("digest").alias("other")), ["file", "node"]).where("digest != other")
+
+    starts = differing(RANGES).join(differing(ORDER).select("file"), "file", "left_semi").groupBy("file").agg(F.min("offset").alias("from"))
+    same = ["file", "page_id", "digest"]
+    left, right = (
+        x.where("level = 0").join(starts, "file").where(F.col("offset") >= F.col("from"))
+        .withColumn("copy", F.row_number().over(W.partitionBy(*same).orderBy("offset"))).select(*same, "copy", "offset", "length")
+        for x in (tree, replica))
+    both = left.join(right.withColumnsRenamed({"offset": "replica_offset", "length": "replica_length"}), [*same, "copy"]).select(
+        "file", "page_id", "offset", "length", "digest", "replica_offset", "replica_length", F.col("digest").alias("replica_digest"))
+
+    def find(records: pa.Table) -> pa.Table:
+        records = records.sort_by("replica_offset")
+        return records.take(pa.array(out_of_order(records["offset"].to_pylist()), pa.int64()))
+
+    return both.groupBy("file").applyInArrow(find, both.schema)
+
+
 def damaged(tree: DataFrame, replica: DataFrame) -> DataFrame:
     """Records that differ between two trees: ``file``, ``page_id``, and place and digest on both sides.
 
     A record that only one side has is null on the other. One whose id can't be
     read any more is lost, and what stands there instead has no ``page_id``.
+    One that has only changed places has the same digest on both sides.
     """
     found = None
     for i in range(LEVELS, -1, -1):
@@ -153,5 +206,6 @@ def damaged(tree: DataFrame, replica: DataFrame) -> DataFrame:
     both = both.withColumn("sides", F.count("*").over(W.partitionBy(*same, "copy"))).where("sides = 1")
     both = both.withColumn("pair", F.row_number().over(W.partitionBy("file", "page_id", "side").orderBy("offset")))
     first, second = (lambda c, side=side: F.max(F.when(F.col("side") == side, F.col(c))) for side in (0, 1))
-    return both.groupBy("file", "page_id", "pair").agg(
+    changed = both.groupBy("file", "page_id", "pair").agg(
         *(first(c).alias(c) for c in ("offset", "length", "digest")), *(second(c).alias(f"replica_{c}") for c in ("offset", "length", "digest"))).drop("pair")
+    return changed.unionByName(moved(tree, replica))

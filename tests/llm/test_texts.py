@@ -189,6 +189,8 @@ def test_audit_finds_damaged_records(spark, tmp_path):
     assert found("lost", records[:5] + records[6:]) == [("5", True, False)]
     assert found("added", [*records[:5], added, *records[5:]]) == [("500", False, True)]
     assert found("header", [*records[:8], b"?" + records[8][1:], *records[9:]]) == [("", False, True), ("8", True, False)]
+    assert found("swapped", [*records[:20], records[80], *records[21:80], records[20], *records[81:]]) == [("20", True, True), ("80", True, True)]
+    assert found("moved and lost", [*records[:5], *records[6:90], *records[91:], records[90]]) == [("5", True, False), ("90", True, True)]
     assert found("one of two equal", records[:-1]) == [("", True, False)]
     assert found("cut off", [*records[:98], records[98][:-9]]) == [("", True, False)] * 2 + [("98", True, True), ("99", True, False)]
 
