@@ -209,22 +209,15 @@ def top_symbols_by_rows(spark, root, n: int = 10):
 
 
 def analytics_summary(spark, root):
-    b = bars(spark, root)
-    listings = read_table(spark, root, "listings")
-    latest = b.select(F.max("trade_date").alias("trade_date"))
-    full = ind.returns_volatility(b)
-    full = scores.bar_quality(full)
-    full = full.withColumn(
-        "quality_score",
-        scores.blended_quality(F.col("completeness"), F.col("accuracy"), F.col("reliability")),
-    )
-    weights = enrich.market_structure_weights(b, listings).select("symbol", "timestamp", "index_weight")
-    day = full.join(latest, "trade_date", "left_semi").join(weights, ["symbol", "timestamp"], "left")
+    """Quality, volatility, returns and volume over all symbols on the latest trading day, and the returns of index members."""
+    full = scores.bar_quality(ind.returns_volatility(bars(spark, root)))
+    full = enrich.with_market_structure(full, read_table(spark, root, "listings"))
+    quality_score = scores.blended_quality(F.col("completeness"), F.col("accuracy"), F.col("reliability"))
     member = F.col("index_weight") > 0
-    return day.agg(
-        F.max("trade_date").alias("trade_date"),
+    # Every day is summed up in the same pass, one row each, so the latest needs no join.
+    daily = full.groupBy("trade_date").agg(
         F.count("*").alias("rows"),
-        F.avg("quality_score").alias("avg_quality_score"),
+        F.avg(quality_score).alias("avg_quality_score"),
         F.avg("volatility_30d").alias("avg_volatility_30d"),
         F.avg("returns_21d").alias("avg_returns_21d"),
         F.min("volume").alias("min_volume"),
@@ -232,6 +225,8 @@ def analytics_summary(spark, root):
         F.count_if(member).alias("member_rows"),
         F.avg(F.when(member, F.col("returns_21d"))).alias("member_avg_returns_21d"),
     )
+    latest = daily.agg(F.max_by(F.struct(*daily.columns), "trade_date").alias("day")).select("day.*")
+    return latest.withColumns({c: F.coalesce(c, F.lit(0)) for c in ("rows", "member_rows")})
 
 
 def price_limit_breaches(spark, root):

@@ -317,7 +317,9 @@ def minute_bar_features(spark: SparkSession, root: str) -> DataFrame:
 
 def silver_rule_counts(spark: SparkSession, root: str) -> DataFrame:
     """The silver rule suite per year and month of the silver table: level, passed, affected rows."""
-    return quality.run_rules(quality.with_previous_close(silver_bars(spark, root)), quality.silver_rules(), ["year", "month"]).drop("_rows")
+    flags = stored_bars.cross_source_consistency(spark, root).select("symbol", "timestamp", "price_inconsistent", "volume_inconsistent")
+    silver = quality.with_previous_close(silver_bars(spark, root)).join(flags, ["symbol", "timestamp"], "left")
+    return quality.run_rules(silver, [*quality.silver_rules(), quality.cross_source_rule()], ["year", "month"]).drop("_rows")
 
 
 def gold_rule_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from equilake.functions.columns import trading_session
 from equilake.operators import cleanse, history as hist, messages as msg, quality, tables as tb
-from equilake.plans import layers, tables as table_jobs
+from equilake.plans import bars, layers, tables as table_jobs
 from equilake.sources import lake
 
 BRONZE = (
@@ -319,3 +319,10 @@ def test_upsert_shuffles_only_the_updates_of_a_bucketed_table(spark, tmp_path):
         assert changed.table.exceptAll(plain.table).isEmpty() and plain.table.exceptAll(changed.table).isEmpty()
     finally:
         spark.sql("DROP TABLE prices_by_key")
+
+
+def test_silver_suite_counts_bars_on_which_sources_disagree(spark):
+    root = data_dir("sf0.001")
+    counts = layers.silver_rule_counts(spark, root).where("rule_name = 'data_consistency'")
+    differ = bars.cross_source_consistency(spark, root).where("price_inconsistent OR volume_inconsistent").count()
+    assert counts.agg({"affected_records": "sum"}).first()[0] == differ > 0
