@@ -19,6 +19,7 @@ import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from equilake.context import staged
@@ -139,12 +140,14 @@ def linked(fps: DataFrame) -> DataFrame:
     def links_in(members: pd.Series) -> pd.Series:
         return pd.Series([[{"a": a, "b": b} for a, b in spanning_links(x)] for x in members])
 
-    keyed = fps.select("fp", F.explode(keys_of("fp")).alias("key"))
-    shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    # Spark takes the keys for as few as the fingerprints: it would deal them to a few tasks, and send them whole to the
+    # driver for a join. So the number of tasks is given, and keys are counted in place.
+    tasks = int(fps.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = fps.repartition(tasks, "fp").select("fp", F.explode(keys_of("fp")).alias("key"))
     parts = F.ceil(F.col("n") / PART)
     own = F.pmod(F.xxhash64("fp"), parts)
     groups = (
-        keyed.join(shared, "key")
+        keyed.withColumn("n", F.count("*").over(W.partitionBy("key"))).where("n > 1")
         .select("key", "fp", own.alias("own"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
         .groupBy("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
         .agg(F.collect_list("fp").alias("members"))

@@ -28,6 +28,12 @@ def test_one_row_of_each_group_stays(spark):
     assert simhash.keep_one_of_each_group(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_keys_of_fingerprints_stay_off_the_driver(spark):
+    found = simhash.linked(spark.range(8).withColumnRenamed("id", "fp"))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {x for link in found.collect() for x in link} == {*range(8)}
+
+
 def test_token_table_holds_the_librarys_ids(spark, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
