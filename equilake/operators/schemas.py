@@ -37,15 +37,19 @@ def first_fields(spark) -> DataFrame:
 def with_new_fields(records: DataFrame, known: DataFrame) -> DataFrame:
     """The ``known`` fields and those that ``records`` add, each with a schema version of its own.
 
-    A field's type is that of its earliest value, and new fields are numbered in the order of these. Records are reduced to
-    one row a field before anything is ordered.
+    A field's type is that of its earliest value, and new fields are numbered in the order of these. The new fields' names are
+    found first, so that one aggregate over all records keeps a single value a field and nothing is sorted.
     """
-    place = F.struct("broker_time", "kafka_partition", "kafka_offset")
-    found = records.select(F.explode("types").alias("field", "json_type"), place.alias("place")).groupBy("field").agg(
-        F.min_by("json_type", "place").alias("json_type"), F.min("place").alias("place"))
-    new = found.join(known.select("field"), "field", "left_anti")
+    names = records.select(F.explode(F.map_keys("types")).alias("field")).distinct()
+    added = [r.field for r in names.join(known.select("field"), "field", "left_anti").collect()]  # one row a column
+    if not added:
+        return known
+    place = ["broker_time", "kafka_partition", "kafka_offset", "field"]
+    first = [F.min(F.when(F.map_contains_key("types", F.lit(f)), F.struct(
+        *place[:-1], F.lit(f).alias("field"), F.element_at("types", F.lit(f)).alias("json_type")))) for f in added]
+    new = records.agg(F.array(*first).alias("first")).select(F.inline("first"))
     last = known.select(F.max("schema_version")).scalar()
-    version = last + F.row_number().over(Window.orderBy("place", "field"))
+    version = last + F.row_number().over(Window.orderBy(*place))
     return known.unionByName(new.select("field", "json_type", F.lit(False).alias("required"), version.cast("int").alias("schema_version")))
 
 

@@ -45,6 +45,15 @@ def tick(offset, data, time="09:00:00"):
     return ("market.ticks", 0, offset, "AAA", json.dumps(value), dt.datetime(2024, 12, 2, 9, 0, offset))
 
 
+def test_new_fields_are_found_without_sorting_records(spark):
+    records = spark.createDataFrame(
+        [(9, 0, 1, {"a": "string", "close_price": "number"}), (8, 1, 5, {"a": "number", "b": "boolean"}), (8, 1, 4, {"b": "string"}), (7, 0, 0, {})],
+        "broker_time int, kafka_partition int, kafka_offset bigint, types map<string,string>")
+    found = schemas.with_new_fields(records, schemas.first_fields(spark))
+    assert "SortAggregate(key=[field" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in found.where("schema_version > 1").collect()] == [("b", "string", False, 2), ("a", "number", False, 3)]
+
+
 def test_payload_schemas_grow_and_keep_their_types(spark, tmp_path):
     bus_schema = "topic string, kafka_partition int, kafka_offset bigint, message_key string, message_value string, broker_time timestamp_ntz"
     table = str(tmp_path / "ticks")
