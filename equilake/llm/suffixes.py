@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from equilake.context import staged
 from equilake.llm import sketch
@@ -265,7 +265,8 @@ class Repeats:
 def without_repeats(docs: DataFrame, carried: bool = False) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs removed) and ``body``, the bytes left.
 
-    If ``carried``, the struct ``row`` has the document's other columns.
+    If ``carried``, ``text`` stands in place of ``body``, without the rests of characters that were cut, and the struct
+    ``row`` has the document's other columns.
 
     A byte goes if a string of ``LENGTH`` bytes over it also starts earlier, in a
     document with a smaller ``doc_id`` or before in the same one. Shorter texts
@@ -280,28 +281,23 @@ def without_repeats(docs: DataFrame, carried: bool = False) -> DataFrame:
             gone = known.covered(doc_id, body)
             starts, _ = spans(gone)
             left = np.frombuffer(body, np.uint8)[~gone].tobytes() if len(starts) else body
-            rows.append((doc_id, len(body), len(body) - len(left), len(starts), left))
+            # Decoded here: another Python function in the same task would take a worker of its own.
+            rows.append((doc_id, len(body), len(body) - len(left), len(starts), left.decode(errors="ignore") if carried else left))
         columns = zip(*rows) if rows else [()] * 5
-        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
-        names = ("doc_id", "n_bytes", "n_removed", "n_spans", "body")
+        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string() if carried else pa.binary())
+        names = ("doc_id", "n_bytes", "n_removed", "n_spans", "text" if carried else "body")
         table = pa.table({name: pa.array(x, kind) for name, kind, x in zip(names, kinds, columns)})
         return table.append_column("row", block["row"]) if carried else table
 
-    schema = StructType.fromDDL("doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, body binary")
+    schema = StructType.fromDDL(f"doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, {'text string' if carried else 'body binary'}")
     schema = StructType([*schema, *(f for f in blocks.schema if f.name == "row")])
     left = blocks.groupBy("block").cogroup(repeated_regions(blocks, stripes).groupBy("block")).applyInArrow(remove, schema)
     return left.withColumn("doc_id", F.when(F.col("doc_id") > sketch.LEAST_ID, F.col("doc_id")))
 
 
-@F.pandas_udf(StringType())
-def whole_characters(body: pd.Series) -> pd.Series:
-    """Bytes as text, without the rests of characters that were cut."""
-    return body.map(lambda x: x.decode(errors="ignore"))
-
-
 def drop_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with all their columns, each text without what occurs earlier, ``n_chars`` as it is then."""
-    left = without_repeats(docs, carried=True).select("row", whole_characters("body").alias("text"))
+    left = without_repeats(docs, carried=True)
     columns = {c: F.col("row").getField(c) for c in docs.columns if c != "text"} | {"text": F.col("text")}
     if "n_chars" in columns:
         columns["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)

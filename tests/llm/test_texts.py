@@ -69,6 +69,15 @@ def test_repeated_strings(docs, none, monkeypatch, regions_in_a_shard):
     assert suffixes.drop_repeats(none).count() == 0
 
 
+def test_texts_without_repeats_take_one_python_worker_a_task(spark):
+    first = "".join(chr(97 + i * i % 23) for i in range(120)) + "é"
+    rows = spark.createDataFrame([(1, first), (2, "ê" + first[:-1] + "ê"), (3, first[20:] + "ë"), (4, None)], "doc_id bigint, text string")
+    left = suffixes.drop_repeats(rows)
+    assert "EvalPython" not in left._jdf.queryExecution().executedPlan().toString()
+    # "é" and "ê" begin with the same byte, so the repeat cuts the last "ê" of the second text in half.
+    assert {r.doc_id: r.text for r in left.collect()} == {1: first, 2: "ê", 3: "ë", 4: ""}
+
+
 def test_suffix_array_is_sorted():
     text = np.frombuffer(b"banana bandana banana bandana" * 5, np.uint8)
     order, rank = suffixes.suffix_ranks(text, 20)
