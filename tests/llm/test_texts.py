@@ -245,3 +245,16 @@ def test_long_runs_of_spaces():
     text = " " * 5000 + "x"
     found = s.text(text)
     assert len(found) == pieces.BEST and all(s.decode(ids) == text for _, ids in found)
+
+
+def test_few_words_are_searched_for_other_segmentations():
+    import os
+
+    s = pieces.Segmenter(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    words = [f" {a}{b}{c}" for a in ("stra", "compu", "é", "x\n", "") for b in ("nger", "tation", "ò%%%", "--") for c in ("s", "ally,", "日", "")]
+    search, searched = s.word, []
+    s.word = lambda word: searched.append(word) or search(word)
+    found = s.text("".join(words))
+    assert len(found) == pieces.BEST and len(searched) < len(words) / 2
+    best = [search(w)[0] for w in words]
+    assert found[0] == (pytest.approx(sum(x for x, _ in best)), b"".join(ids for _, ids in best))
