@@ -9,12 +9,15 @@ from equilake.context import work_dir
 
 
 def _to_least_neighbour(links: DataFrame, upwards: bool) -> DataFrame:
-    """Link nodes to the least node beside them: a node's larger neighbours if ``upwards``, else its smaller ones and itself."""
+    """Link nodes to the least node beside them: a node's larger neighbours if ``upwards``, else its smaller ones and itself.
+
+    Spark can't foresee how many links there are, so the join is kept from sending them whole to the driver.
+    """
     pairs = links.select("a", "b")
     if upwards:
         pairs = pairs.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = pairs.groupBy("a").agg(F.min("b").alias("least"))
-    met = pairs.join(least, "a").withColumn("least", F.least("a", "least"))
+    met = pairs.join(least.hint("merge"), "a").withColumn("least", F.least("a", "least"))
     if upwards:
         found = met.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
     else:

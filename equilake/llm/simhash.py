@@ -160,13 +160,17 @@ def groups(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
 
     Null and empty texts have fingerprint 0 and link like others. A null
     ``doc_id`` takes part, but names a component only if all its ids are null.
+    Joins are sorted merges, as fingerprints and links grow with the documents
+    and Spark would take them for small enough to pass through the driver.
     """
     prints = staged(fingerprints(docs, shingle), "fingerprints")
     distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("first"))
-    found = distinct.join(components(linked(distinct.select("fp"))).withColumnRenamed("node", "fp"), "fp", "left")
+    reached = components(linked(distinct.select("fp"))).withColumnRenamed("node", "fp")
+    found = distinct.join(reached.hint("merge"), "fp", "left")
     found = found.withColumn("component", F.coalesce("component", "fp"))
     least = found.groupBy("component").agg(F.min("first").alias("component_id"))
-    return prints.join(found.join(least, "component").select("fp", "component_id"), "fp").select("doc_id", "fp", "component_id")
+    named = found.join(least.hint("merge"), "component").select("fp", "component_id")
+    return prints.join(named.hint("merge"), "fp").select("doc_id", "fp", "component_id")
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from equilake.llm import packing, quality, simhash, tokens
+from equilake.llm import components, packing, quality, simhash, tokens
 
 SCHEMA = "doc_id bigint, text string, number bigint, row string, component_id int"
 LONG = " ".join(f"word{i}" for i in range(80))
@@ -34,6 +34,15 @@ def test_keys_of_fingerprints_stay_off_the_driver(spark):
     assert {x for link in found.collect() for x in link} == {*range(8)}
 
 
+def test_links_and_fingerprints_stay_off_the_driver(spark):
+    links = spark.createDataFrame([(1, 2), (2, 3), (5, 4)], "a bigint, b bigint")
+    found = simhash.groups(documents(spark, [(3, LONG), (5, LONG), (6, OTHER)]))
+    for rows in (components._to_least_neighbour(links, True), components._to_least_neighbour(links, False), found):
+        assert "Broadcast" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert {r.node: r.component for r in components.components(links).collect()} == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4}
+    assert {r.doc_id: r.component_id for r in found.collect()} == {3: 3, 5: 3, 6: 6}
+
+
 def test_token_table_holds_the_librarys_ids(spark, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
